@@ -45,12 +45,15 @@ def final_bars(raw: DataFrame) -> DataFrame:
     """One row per ``(ticker, date)``: the delivery with the greatest ``fetched_at``.
 
     Rows equal in ``(ticker, date, fetched_at)`` are copies, so the winner is
-    unique.  The result does not depend on row order or partitioning.
+    unique and each column's ``max_by`` reads the same delivery.  One
+    ``max_by`` per column keeps fixed-width aggregation buffers, so the merge
+    runs as a code-generated hash aggregate with a map-side partial step.  The
+    result does not depend on row order or partitioning.
     """
-    payload = F.struct(*[F.col(c) for c in BAR_COLUMNS if c not in ("ticker", "date")])
-    latest = (raw.groupBy("ticker", "date")
-              .agg(F.max_by(payload, F.col("fetched_at")).alias("bar"))
-              .select("ticker", "date", "bar.*"))
+    values = [c for c in BAR_COLUMNS if c not in ("ticker", "date", "fetched_at")]
+    latest = raw.groupBy("ticker", "date").agg(
+        *[F.max_by(c, "fetched_at").alias(c) for c in values],
+        F.max("fetched_at").alias("fetched_at"))
     return clean_prices(latest).select(*BAR_COLUMNS)
 
 
@@ -70,10 +73,9 @@ def latest_close(bars: DataFrame) -> DataFrame:
     Carrying closes forward and taking the last value gives the same number.
     Tickers whose closes are all NULL keep a row with NULLs.
     """
-    last = F.max(F.when(F.col("close").isNotNull(), F.struct("date", "close")))
-    return (bars.groupBy("ticker").agg(last.alias("last"))
-            .select("ticker", F.col("last.close").alias("latest_close"),
-                    F.col("last.date").alias("price_date")))
+    known = F.when(F.col("close").isNotNull(), F.col("date"))
+    return bars.groupBy("ticker").agg(F.max_by("close", known).alias("latest_close"),
+                                      F.max(known).alias("price_date"))
 
 
 def quality_report(raw: DataFrame) -> DataFrame:

@@ -160,31 +160,41 @@ def catalog_with_ratios(obs: DataFrame, pairs=params.RATIO_PAIRS) -> DataFrame:
 
 
 def yoy_expr(x: Column, lag, is_rate: Column) -> Column:
-    """Year-over-year change now minus the same change a quarter earlier."""
+    """Year-over-year change now minus the same change a quarter earlier.
+
+    ``lag(x, n)`` returns the value ``n`` rows back.
+    """
     y, q, yq = params.YOY_OFFSETS
     diff = (x - lag(x, y)) - (lag(x, q) - lag(x, yq))
     rets = (ratio(x, lag(x, y)) - 1) - (ratio(lag(x, q), lag(x, yq)) - 1)
     return nonfinite_to_null(F.when(is_rate, diff).otherwise(rets))
 
 
+def _window_columns(grid: DataFrame) -> DataFrame:
+    """Per series by date: the value, its lags and full-window means and deviations."""
+    w = Window.partitionBy("series").orderBy("date")
+    x = F.col("value")
+    lags = sorted(set(params.MOMENTUM_OFFSETS) | set(params.YOY_OFFSETS))
+    return grid.select(
+        "series", "date", "value",
+        *[F.lag(x, n).over(w).alias(f"lag{n}") for n in lags],
+        full_window(x, F.avg, w, params.MACRO_SMA).alias("m200"),
+        full_window(x, F.avg, w, params.ZSCORE_WINDOW).alias("m504"),
+        full_window(x, F.stddev_samp, w, params.ZSCORE_WINDOW).alias("s504"))
+
+
 def feature_rows(grid: DataFrame, kinds: DataFrame) -> DataFrame:
     """Long macro features ``(feature, date, value)`` before dropping and filling.
 
     One window pass per series computes every candidate; an array of
     ``(name, value)`` structs keeps only the features of the series' kind.
     """
-    w = Window.partitionBy("series").orderBy("date")
-    x = F.col("value")
-    kind = F.col("kind")
+    cols = _window_columns(grid).join(F.broadcast(kinds), "series")
+    x, kind = F.col("value"), F.col("kind")
+    zscore = (x - F.col("m504")) / (F.col("s504") + F.lit(params.ZSCORE_EPS))
 
-    def lag(col, n):
-        return F.lag(col, n).over(w)
-
-    m200 = full_window(x, F.avg, w, params.MACRO_SMA)
-    m504 = full_window(x, F.avg, w, params.ZSCORE_WINDOW)
-    s504 = full_window(x, F.stddev_samp, w, params.ZSCORE_WINDOW)
-    zscore = (x - m504) / (s504 + F.lit(params.ZSCORE_EPS))
-    is_rate_name = contains_any("series", params.RATE_KEYWORDS)
+    def lag(_col, n):
+        return F.col(f"lag{n}")
 
     def entry(cond: Column, suffix: str, value: Column) -> Column:
         name = F.concat(F.col("series"), F.lit("_" + suffix))
@@ -195,12 +205,12 @@ def feature_rows(grid: DataFrame, kinds: DataFrame) -> DataFrame:
     for n in params.MOMENTUM_OFFSETS:
         entries.append(entry(rate, f"{n}D_diff", x - lag(x, n)))
         entries.append(entry(price, f"{n}D_ret", ratio(x, lag(x, n)) - 1))
-    entries.append(entry(rate, "Dist_SMA200", x - m200))
-    entries.append(entry(price, "Dist_SMA200", ratio(x, m200) - 1))
+    entries.append(entry(rate, "Dist_SMA200", x - F.col("m200")))
+    entries.append(entry(price, "Dist_SMA200", ratio(x, F.col("m200")) - 1))
     entries.append(entry(F.col("is_stress"), "Roll_ZScore_2Y", zscore))
-    entries.append(entry(F.col("has_accel"), "YoY_Accel_3M", yoy_expr(x, lag, is_rate_name)))
-    tagged = grid.join(F.broadcast(kinds), "series")
-    exploded = tagged.select("date", F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+    entries.append(entry(F.col("has_accel"), "YoY_Accel_3M",
+                         yoy_expr(x, lag, contains_any("series", params.RATE_KEYWORDS))))
+    exploded = cols.select("date", F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
     return exploded.select("feature", "date", nonfinite_to_null("value").alias("value"))
 
 
@@ -225,12 +235,12 @@ def yoy_acceleration(grid: DataFrame) -> DataFrame:
     Economic series are included here; the formula uses differences for names
     with a rate keyword and returns otherwise.  No filling.
     """
-    w = Window.partitionBy("series").orderBy("date")
     applicable = grid.filter(contains_any("series", params.ACCEL_KEYWORDS))
+    cols = _window_columns(applicable)
 
-    def lag(col, n):
-        return F.lag(col, n).over(w)
+    def lag(_col, n):
+        return F.col(f"lag{n}")
 
     value = yoy_expr(F.col("value"), lag, contains_any("series", params.RATE_KEYWORDS))
-    return applicable.select(F.concat(F.col("series"), F.lit("_YoY_Accel_3M")).alias("feature"),
-                             "date", value.alias("value"))
+    return cols.select(F.concat(F.col("series"), F.lit("_YoY_Accel_3M")).alias("feature"),
+                       "date", value.alias("value"))

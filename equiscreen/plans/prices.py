@@ -121,3 +121,14 @@ def history_features_for(spark: SparkSession, data_dir: str, tickers: DataFrame,
     bars = window_bars(spark, data_dir, as_of, years).join(tickers.select("ticker"), "ticker", "left_semi")
     return technicals.technical_features(bars)
 
+
+
+def low_price_flag(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
+                   years: int = params.HISTORY_YEARS) -> DataFrame:
+    """Qualified tickers whose latest close is 30 EUR or less are flagged unreliable."""
+    from equiscreen.operators.report import low_price_flag as flag
+    from equiscreen.plans.universe import qualified_tickers
+
+    prices = latest_close_per_ticker(spark, data_dir, as_of, years)
+    rows = qualified_tickers(spark, data_dir).select("ticker").join(prices, "ticker", "left")
+    return flag(rows).select("ticker", "latest_close", "low_price")

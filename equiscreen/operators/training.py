@@ -96,24 +96,34 @@ def fit_models(design: DataFrame, n_select: int | None = params.FEATURES_TO_SELE
 
 
 def model_terms(models: DataFrame, stats: DataFrame) -> DataFrame:
-    """Model terms with the scaling statistics of their scope (intercept separate)."""
+    """Model terms with the scaling statistics of their scope (intercept separate).
+
+    Terms whose feature has no usable statistics (no value, or zero spread) are
+    left out of the sum.
+    """
     feats = models.filter(F.col("term") != INTERCEPT).withColumnRenamed("term", "feature")
-    return feats.join(stats.select(*KEYS, "feature", "median", "mean", "std"), [*KEYS, "feature"])
+    usable = stats.filter((F.col("std") > 0) & F.col("mean").isNotNull())
+    return feats.join(usable.select(*KEYS, "feature", "median", "mean", "std"), [*KEYS, "feature"])
 
 
-def score(rows_long: DataFrame, models: DataFrame, stats: DataFrame) -> DataFrame:
+def score(rows_long: DataFrame, models: DataFrame, stats: DataFrame,
+          keep_all_rows: bool = False) -> DataFrame:
     """Probability of each row under each model of its ticker.
 
     ``rows_long``: ``(ticker, scope, date, feature, value)`` rows to score (the
     scope picks the model).  Missing values take the training median, values
     are scaled with the scope's mean and std, and the sigmoid is applied to the
     intercept plus the weighted sum.  Pure Spark: a join and a grouped sum.
+    The inner join keeps only the model's features of each row; with
+    ``keep_all_rows`` a row without any usable term still gets the intercept's
+    probability (use it when ``rows_long`` holds few features).
     """
     terms = model_terms(models, stats)
-    contrib = rows_long.join(terms, [*KEYS, "feature"]).select(
+    how = "left" if keep_all_rows else "inner"
+    contrib = rows_long.join(terms, [*KEYS, "feature"], how).select(
         *KEYS, "date",
-        (F.col("weight") * (F.coalesce(F.col("value"), F.col("median")) - F.col("mean"))
-         / F.col("std")).alias("c"))
+        F.coalesce(F.col("weight") * (F.coalesce(F.col("value"), F.col("median")) - F.col("mean"))
+                   / F.col("std"), F.lit(0.0)).alias("c"))
     sums = contrib.groupBy(*KEYS, "date").agg(F.sum("c").alias("s"))
     intercepts = models.filter(F.col("term") == INTERCEPT).select(*KEYS, F.col("weight").alias("b"))
     return sums.join(intercepts, list(KEYS)).select(*KEYS, "date", sigmoid(F.col("b") + F.col("s"))

@@ -31,11 +31,13 @@ def _tag(as_of: dt.date, years: int) -> str:
 
 
 def model_matrix_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     as_of: dt.date = params.AS_OF, years: int = params.HISTORY_YEARS) -> DataFrame:
+                     as_of: dt.date = params.AS_OF, years: int = params.HISTORY_YEARS,
+                     macro: DataFrame | None = None) -> DataFrame:
     """Write the long training / prediction matrix of every ticker and return it."""
     path = table_dir(spark, data_dir, f"model_matrix_{_tag(as_of, years)}", out_dir)
     rows = technical_frame(spark, data_dir, as_of, years, carry=CARRIED)
-    macro = macro_feature_job(spark, data_dir, as_of=as_of, years=years)
+    if macro is None:
+        macro = macro_feature_job(spark, data_dir, as_of=as_of, years=years)
     long = matrix.model_matrix(rows, macro)
     long.repartition("split", "ticker").write.mode("overwrite").partitionBy("split", "ticker").parquet(path)
     return sinks.read_parquet_table(spark, path, MATRIX_SCHEMA).select(*MATRIX_COLUMNS)
@@ -81,12 +83,26 @@ class ModelStage:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  as_of: dt.date = params.AS_OF, years: int = params.HISTORY_YEARS,
-                 tickers: DataFrame | None = None):
+                 tickers: DataFrame | None = None, universe: DataFrame | None = None):
+        """``universe``: tickers the stage considers (default: the qualified tickers);
+        ``tickers``: an optional further restriction (one ticker, a shard)."""
         self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir
         self.as_of, self.years = as_of, years
         self.tickers = tickers
+        self.universe = universe
         self._cache: dict[str, DataFrame] = {}
 
+    @property
+    def eligibility(self) -> DataFrame:
+        def build():
+            uni = self.universe if self.universe is not None else qualified_tickers(self.spark, self.data_dir)
+            uni = uni.select("ticker").distinct()
+            if self.tickers is not None:
+                uni = uni.join(self.tickers.select("ticker"), "ticker", "left_semi")
+            tech = technical_frame(self.spark, self.data_dir, self.as_of, self.years)
+            return sinks.materialise(selection.eligibility(uni, tech.join(uni, "ticker", "left_semi")))
+        return self._once("eligibility", build)
+
     def _once(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
@@ -96,10 +112,8 @@ class ModelStage:
     def matrix(self) -> DataFrame:
         def build():
             m = model_matrix_job(self.spark, self.data_dir, self.out_dir and f"{self.out_dir}/matrix",
-                                 self.as_of, self.years)
-            elig = eligible_tickers(self.spark, self.data_dir, self.as_of, self.years)
-            if self.tickers is not None:
-                elig = elig.join(self.tickers.select("ticker"), "ticker", "left_semi")
+                                 self.as_of, self.years, self.macro)
+            elig = self.eligibility.filter("eligible").select("ticker")
             return m.join(elig, "ticker", "left_semi")
         return self._once("matrix", build)
 
@@ -115,8 +129,9 @@ class ModelStage:
     @property
     def folds(self) -> DataFrame:
         def build():
-            lab = self.matrix.filter(F.col("split") == "train").select("ticker", "date", "target").distinct()
-            return selection.stratified_folds(lab)
+            lab = (self.matrix.filter((F.col("split") == "train") & (F.col("feature") == "close"))
+                   .select("ticker", "date", "target"))
+            return sinks.materialise(selection.stratified_folds(lab))
         return self._once("folds", build)
 
     @property
@@ -135,9 +150,16 @@ class ModelStage:
         return self._once("train_scoped", build)
 
     def screened(self, scoped: bool = True):
-        key = "screened_scoped" if scoped else "screened_all"
-        rows = self.train_scoped if scoped else self.train_all
-        return self._once(key, lambda: training.screen_features(rows, self.ordinals))
+        """Statistics, F scores and top features; the small results are checkpointed."""
+        def build():
+            rows = self.train_scoped if scoped else self.train_all
+            stats = sinks.materialise(selection.feature_stats(rows, training.KEYS))
+            f_scores = sinks.materialise(
+                selection.anova_f(stats, selection.class_stats(rows, training.KEYS), training.KEYS))
+            top = sinks.materialise(selection.top_k_features(f_scores, self.ordinals, params.ANOVA_K,
+                                                             training.KEYS))
+            return stats, f_scores, top
+        return self._once("screened_scoped" if scoped else "screened_all", build)
 
     def models(self, scoped: bool = True) -> DataFrame:
         """Fitted terms of every (ticker, scope), materialised once."""
@@ -160,8 +182,8 @@ class ModelStage:
             long = rows.select("ticker", F.col("fold").alias("scope"), "date", "feature", "value")
             probs = training.score(long, self.models(True), stats)
             labels = self.folds.select("ticker", "date", "target", "fold")
-            return probs.join(labels, ["ticker", "date"]).select(
-                "ticker", "date", "fold", "target", "prob")
+            return sinks.materialise(probs.join(labels, ["ticker", "date"]).select(
+                "ticker", "date", "fold", "target", "prob"))
         return self._once("oof", build)
 
     def final_scores(self) -> DataFrame:
@@ -172,14 +194,15 @@ class ModelStage:
                                       "feature", "value")
             probs = training.score(long, self.models(True).filter(F.col("scope") == selection.SCOPE_ALL),
                                    stats)
-            labels = self.matrix.select("ticker", "date", "target").distinct()
-            return probs.join(labels, ["ticker", "date"]).select("ticker", "date", "target", "prob")
+            labels = self.matrix.filter(F.col("feature") == "close").select("ticker", "date", "target")
+            return sinks.materialise(
+                probs.join(labels, ["ticker", "date"]).select("ticker", "date", "target", "prob"))
         return self._once("final", build)
 
     def decision(self) -> DataFrame:
         """Stage-one decision from out-of-fold cutoffs and the final model's latest score."""
-        return self._once("decision", lambda: diagnostics.stage1_decision(
-            self.final_scores(), accuracy_scores=self.oof_scores()))
+        return self._once("decision", lambda: sinks.materialise(diagnostics.stage1_decision(
+            self.final_scores(), accuracy_scores=self.oof_scores())))
 
 
 def _single_scope_stats(spark, data_dir, as_of, years):

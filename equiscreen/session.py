@@ -31,10 +31,12 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "equiscreen", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "equiscreen", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with the recommended settings (used by tests and local runs)."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)

@@ -36,3 +36,86 @@ def rule_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fund.rule_history(fundamentals_wide(spark, data_dir))
 
 
+
+
+# Reference SQL (DuckDB, raw tables as views) of what the accounting queries return.
+FUNDAMENTALS_WIDE_SQL_CTE = """s AS (
+  SELECT ticker, period_end, item,
+         CASE statement WHEN 'income' THEN 0 WHEN 'balance' THEN 1 WHEN 'cash_flow' THEN 2 END AS rk,
+         CASE WHEN (NOT isfinite(value) AND NOT isinf(value)) THEN NULL ELSE value END AS value
+  FROM fin_statements),
+best AS (SELECT ticker, item, min(rk) AS rk FROM s GROUP BY ticker, item),
+chosen AS (SELECT s.* FROM s JOIN best USING (ticker, item, rk)),
+periods AS (SELECT DISTINCT ticker, period_end FROM fin_statements),
+wide AS (
+  SELECT p.ticker, p.period_end,
+    max(value) FILTER (WHERE item = 'Total Revenue') AS total_revenue,
+    max(value) FILTER (WHERE item = 'Net Income') AS net_income,
+    max(value) FILTER (WHERE item = 'Operating Cash Flow') AS operating_cash_flow,
+    max(value) FILTER (WHERE item = 'Free Cash Flow') AS free_cash_flow,
+    max(value) FILTER (WHERE item = 'Operating Income') AS operating_income,
+    max(value) FILTER (WHERE item = 'Current Assets') AS current_assets,
+    max(value) FILTER (WHERE item = 'Current Liabilities') AS current_liabilities,
+    max(value) FILTER (WHERE item = 'Total Debt') AS total_debt,
+    max(value) FILTER (WHERE item = 'Stockholders Equity') AS stockholders_equity
+  FROM periods p LEFT JOIN chosen c USING (ticker, period_end)
+  GROUP BY p.ticker, p.period_end)"""
+
+FUNDAMENTALS_WIDE_SQL = "WITH " + FUNDAMENTALS_WIDE_SQL_CTE + " SELECT * FROM wide"
+
+SCORECARD_SQL = ("WITH " + FUNDAMENTALS_WIDE_SQL_CTE + """,
+ranked AS (
+  SELECT ticker, period_end,
+    coalesce(total_revenue, 0) AS rev, coalesce(net_income, 0) AS ni,
+    coalesce(operating_cash_flow, 0) AS ocf, coalesce(free_cash_flow, 0) AS fcf,
+    coalesce(operating_income, 0) AS oi, coalesce(current_assets, 0) AS ca,
+    coalesce(current_liabilities, 0) AS cl, coalesce(total_debt, 0) AS debt,
+    coalesce(stockholders_equity, 0) AS eq,
+    row_number() OVER (PARTITION BY ticker ORDER BY period_end DESC) AS rn
+  FROM wide),
+pairs AS (
+  SELECT q.ticker, q.period_end AS latest_date, p.period_end AS previous_date,
+    q.rev > p.rev AS f1, q.ni > 0 AS f2, q.ni > p.ni AS f3, q.ocf > 0 AS f4, q.ocf > q.ni AS f5,
+    q.fcf > 0 AS f6,
+    (CASE WHEN q.rev > 0 THEN q.oi / q.rev ELSE -1 END) > (CASE WHEN p.rev > 0 THEN p.oi / p.rev ELSE -1 END)
+      AS f7,
+    (CASE WHEN q.cl > 0 THEN q.ca / q.cl ELSE 0 END) > 1.2 AS f8,
+    q.debt < p.debt AS f9,
+    (CASE WHEN q.eq > 0 THEN q.ni / q.eq ELSE -1 END) > 0.03 AS f10
+  FROM ranked q LEFT JOIN ranked p ON p.ticker = q.ticker AND p.rn = 2
+  WHERE q.rn = 1),
+flags AS (
+  SELECT ticker, latest_date, previous_date,
+    CASE WHEN previous_date IS NOT NULL THEN f1 END AS r1, CASE WHEN previous_date IS NOT NULL THEN f2 END AS r2,
+    CASE WHEN previous_date IS NOT NULL THEN f3 END AS r3, CASE WHEN previous_date IS NOT NULL THEN f4 END AS r4,
+    CASE WHEN previous_date IS NOT NULL THEN f5 END AS r5, CASE WHEN previous_date IS NOT NULL THEN f6 END AS r6,
+    CASE WHEN previous_date IS NOT NULL THEN f7 END AS r7, CASE WHEN previous_date IS NOT NULL THEN f8 END AS r8,
+    CASE WHEN previous_date IS NOT NULL THEN f9 END AS r9, CASE WHEN previous_date IS NOT NULL THEN f10 END AS r10
+  FROM pairs),
+scored AS (
+  SELECT *, CAST(r1 AS INT) + CAST(r2 AS INT) + CAST(r3 AS INT) + CAST(r4 AS INT) + CAST(r5 AS INT)
+            + CAST(r6 AS INT) + CAST(r7 AS INT) + CAST(r8 AS INT) + CAST(r9 AS INT) + CAST(r10 AS INT) AS score
+  FROM flags)
+SELECT *, CASE WHEN score >= 7 THEN 'UP' ELSE 'NOT_UP' END AS predicted_class FROM scored""")
+
+RULE_HISTORY_SQL = ("WITH " + FUNDAMENTALS_WIDE_SQL_CTE + """,
+lagged AS (
+  SELECT *, lag(total_revenue) OVER w AS p_rev, lag(net_income) OVER w AS p_ni,
+         lag(operating_income) OVER w AS p_oi, lag(total_debt) OVER w AS p_debt
+  FROM wide WINDOW w AS (PARTITION BY ticker ORDER BY period_end)),
+scored AS (
+  SELECT ticker, period_end,
+    (CASE WHEN total_revenue > p_rev THEN 1 ELSE 0 END)
+    + (CASE WHEN net_income > 0 THEN 1 ELSE 0 END)
+    + (CASE WHEN net_income > p_ni THEN 1 ELSE 0 END)
+    + (CASE WHEN operating_cash_flow > 0 THEN 1 ELSE 0 END)
+    + (CASE WHEN operating_cash_flow > net_income THEN 1 ELSE 0 END)
+    + (CASE WHEN free_cash_flow > 0 THEN 1 ELSE 0 END)
+    + (CASE WHEN total_revenue > 0 AND p_rev > 0 AND operating_income / total_revenue > p_oi / p_rev
+            THEN 1 ELSE 0 END)
+    + (CASE WHEN current_liabilities > 0 AND current_assets / current_liabilities > 1.2 THEN 1 ELSE 0 END)
+    + (CASE WHEN total_debt < p_debt THEN 1 ELSE 0 END)
+    + (CASE WHEN stockholders_equity > 0 AND net_income / stockholders_equity > 0.03 THEN 1 ELSE 0 END)
+      AS total_score
+  FROM lagged)
+SELECT *, CASE WHEN total_score >= 7 THEN 'UP' ELSE 'NOT_UP' END AS step2_prediction FROM scored""")

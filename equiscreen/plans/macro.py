@@ -56,3 +56,24 @@ def yoy_acceleration(spark: SparkSession, data_dir: str, as_of: dt.date = params
                      years: int = params.HISTORY_YEARS) -> DataFrame:
     """YoY acceleration of the growth-sensitive series on the row-carrying grid."""
     return macro.yoy_acceleration(macro_business_day_grid(spark, data_dir, as_of, years))
+
+
+# Reference SQL (DuckDB, raw tables as views) of the series classification.
+SERIES_CLASSIFICATION_SQL = """
+WITH catalog AS (
+  SELECT series, bool_or(source = 'economic') AS economic FROM macro_obs GROUP BY series),
+pairs(series, a, b) AS (VALUES ('ratio_copper_gold', 'HG=F', 'GC=F'), ('ratio_credit_spread', 'HYG', 'LQD'),
+  ('ratio_consumer_risk', 'XLY', 'XLP'), ('ratio_risk_on_off', 'SPY', 'TLT'),
+  ('ratio_tech_dominance', 'XLK', 'SPY'), ('ratio_intl_vs_us_bonds', 'IGOV', 'TLT')),
+everything AS (
+  SELECT * FROM catalog
+  UNION ALL
+  SELECT series, false FROM pairs
+  WHERE a IN (SELECT series FROM catalog) AND b IN (SELECT series FROM catalog))
+SELECT series,
+  CASE WHEN economic THEN 'economic'
+       WHEN regexp_matches(series, 'TNX|IRX|VIX|UNRATE|T10Y2Y|EPU|ratio_|HUTTTT|NFCI|BAML|UMCSENT') THEN 'rate'
+       ELSE 'price' END AS kind,
+  NOT economic AND regexp_matches(series, 'VIX|credit_spread|EPU') AS is_stress,
+  NOT economic AND regexp_matches(series, 'CPIAUCSL|M2SL|PAYEMS|UNRATE|ASSETS|PROIND|PERMIT') AS has_accel
+FROM everything"""

@@ -132,3 +132,104 @@ def low_price_flag(spark: SparkSession, data_dir: str, as_of: dt.date = params.A
     prices = latest_close_per_ticker(spark, data_dir, as_of, years)
     rows = qualified_tickers(spark, data_dir).select("ticker").join(prices, "ticker", "left")
     return flag(rows).select("ticker", "latest_close", "low_price")
+
+
+# Reference SQL (DuckDB, raw tables as views) of what the price queries return.
+FINAL_BARS_SQL_CTE = """final_bars AS (
+  SELECT ticker, date,
+         CASE WHEN (NOT isfinite(open) AND NOT isinf(open)) THEN NULL ELSE open END AS open,
+         CASE WHEN (NOT isfinite(high) AND NOT isinf(high)) THEN NULL ELSE high END AS high,
+         CASE WHEN (NOT isfinite(low) AND NOT isinf(low)) THEN NULL ELSE low END AS low,
+         CASE WHEN (NOT isfinite(close) AND NOT isinf(close)) THEN NULL ELSE close END AS close,
+         CASE WHEN (NOT isfinite(adj_close) AND NOT isinf(adj_close)) THEN NULL ELSE adj_close END AS adj_close,
+         volume, fetched_at
+  FROM daily_bars
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC) = 1)"""
+
+WINDOW_BARS_SQL_CTE = FINAL_BARS_SQL_CTE + """,
+window_bars AS (
+  SELECT * FROM final_bars WHERE date >= DATE '2025-12-30' - 1095 AND date < DATE '2025-12-30')"""
+
+BAR_DELIVERY_MERGE_SQL = "WITH " + FINAL_BARS_SQL_CTE + " SELECT * FROM final_bars"
+
+CLOSED_HISTORY_WINDOW_SQL = ("WITH " + WINDOW_BARS_SQL_CTE + """
+SELECT ticker, date, open, high, low, close, adj_close, volume FROM window_bars""")
+
+LATEST_CLOSE_SQL = ("WITH " + WINDOW_BARS_SQL_CTE + """
+SELECT ticker, arg_max(close, date) FILTER (WHERE close IS NOT NULL) AS latest_close,
+       max(date) FILTER (WHERE close IS NOT NULL) AS price_date
+FROM window_bars GROUP BY ticker""")
+
+BAR_QUALITY_SQL = """
+WITH distinct_rows AS (SELECT ticker, count(*) AS n FROM (SELECT DISTINCT * FROM daily_bars) GROUP BY ticker),
+days AS (SELECT ticker, date, count(DISTINCT fetched_at) AS deliveries FROM daily_bars GROUP BY ticker, date)
+SELECT b.ticker, count(*) AS rows, count(*) - any_value(d.n) AS repeated_rows,
+       count(DISTINCT b.date) AS bar_days,
+       (SELECT count(*) FROM days WHERE days.ticker = b.ticker AND deliveries > 1) AS redelivered_days,
+       count(*) FILTER (WHERE (NOT isfinite(close) AND NOT isinf(close))) AS nan_close,
+       count(*) FILTER (WHERE close IS NULL) AS null_close,
+       count(*) FILTER (WHERE close = 0 AND NOT (NOT isfinite(close) AND NOT isinf(close))) AS zero_price,
+       count(*) FILTER (WHERE volume IS NULL) AS null_volume,
+       min(b.date) AS first_date, max(b.date) AS last_date, max(fetched_at) AS last_fetched_at
+FROM daily_bars b JOIN distinct_rows d USING (ticker) GROUP BY b.ticker"""
+
+TECHNICAL_ROWS_SQL_CTE = WINDOW_BARS_SQL_CTE + """,
+carried AS (
+  SELECT ticker, date, last_value(close IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS close
+  FROM window_bars),
+step AS (
+  SELECT *, close / NULLIF(lag(close, 1) OVER w, 0) - 1 AS r1
+  FROM carried WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+tech AS (
+  SELECT ticker, date, close,
+         close / NULLIF(lag(close, 21) OVER w, 0) - 1 AS ret_21d,
+         close / NULLIF(lag(close, 63) OVER w, 0) - 1 AS ret_63d,
+         close / NULLIF(lag(close, 126) OVER w, 0) - 1 AS ret_126d,
+         close / NULLIF(lag(close, 252) OVER w, 0) - 1 AS ret_252d,
+         (close - m50) / NULLIF(m50, 0) AS dist_sma_50,
+         (close - m200) / NULLIF(m200, 0) AS dist_sma_200,
+         vol_21d,
+         lead(close, 126) OVER w / NULLIF(close, 0) - 1 AS future_return
+  FROM (SELECT *,
+          CASE WHEN count(close) OVER (PARTITION BY ticker ORDER BY date ROWS 49 PRECEDING) = 50
+               THEN avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 49 PRECEDING) END AS m50,
+          CASE WHEN count(close) OVER (PARTITION BY ticker ORDER BY date ROWS 199 PRECEDING) = 200
+               THEN avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 199 PRECEDING) END AS m200,
+          CASE WHEN count(r1) OVER (PARTITION BY ticker ORDER BY date ROWS 20 PRECEDING) = 21
+               THEN stddev_samp(r1) OVER (PARTITION BY ticker ORDER BY date ROWS 20 PRECEDING) END AS vol_21d
+        FROM step)
+  WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+labelled AS (
+  SELECT *, CASE WHEN future_return IS NULL THEN NULL WHEN future_return >= 0.15 THEN 1 ELSE 0 END AS target
+  FROM tech)"""
+
+TECHNICAL_FEATURES_SQL = "WITH " + TECHNICAL_ROWS_SQL_CTE + " SELECT * FROM labelled"
+
+MOMENTUM_SCREEN_SQL = ("WITH " + TECHNICAL_ROWS_SQL_CTE + """
+SELECT ticker, max(date) AS last_date, arg_max(close, date) AS latest_close,
+       arg_max(ret_63d, date) AS ret_63d, arg_max(ret_252d, date) AS ret_252d,
+       arg_max(vol_21d, date) AS vol_21d, count(target) AS labelled_days,
+       count(*) FILTER (WHERE target = 1) AS hit_days,
+       (count(*) FILTER (WHERE target = 1)) / NULLIF(count(target), 0) AS hit_rate
+FROM labelled GROUP BY ticker""")
+
+SQL_FEATURE_VIEW_SQL = ("WITH " + WINDOW_BARS_SQL_CTE + """,
+step AS (
+  SELECT ticker, date, close, close / NULLIF(lag(close, 1) OVER w, 0) - 1 AS r1
+  FROM window_bars WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+feats AS (
+  SELECT ticker, date, close,
+         close / NULLIF(lag(close, 21) OVER w, 0) - 1 AS ret_21d,
+         close / NULLIF(lag(close, 63) OVER w, 0) - 1 AS ret_63d,
+         close / NULLIF(lag(close, 126) OVER w, 0) - 1 AS ret_126d,
+         close / NULLIF(lag(close, 252) OVER w, 0) - 1 AS ret_252d,
+         close / NULLIF(avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 49 PRECEDING), 0) - 1
+           AS dist_sma_50,
+         close / NULLIF(avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS 199 PRECEDING), 0) - 1
+           AS dist_sma_200,
+         stddev_samp(r1) OVER (PARTITION BY ticker ORDER BY date ROWS 20 PRECEDING) AS vol_21d,
+         lead(close, 126) OVER w / NULLIF(close, 0) - 1 AS future_return
+  FROM step WINDOW w AS (PARTITION BY ticker ORDER BY date))
+SELECT *, CASE WHEN future_return IS NULL THEN NULL WHEN future_return >= 0.15 THEN 1.0 ELSE 0.0 END
+  AS target FROM feats""")

@@ -24,42 +24,46 @@ def _scores(X, theta):
     return np.matmul(X, theta[:, :, None])[:, :, 0]
 
 
-def _objective(theta, X, y, w, c):
-    z = _scores(X, theta)
+def _objective(theta, z, y, w, c):
     softplus = np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z)))
     return 0.5 * np.sum(theta * theta, axis=1) + c * np.sum(w * (softplus - y * z), axis=1)
 
 
 def fit_batch(X: np.ndarray, y: np.ndarray, w: np.ndarray, c: float = 1.0,
-              max_iter: int = 100, tol: float = 1e-10) -> np.ndarray:
+              max_iter: int = 100, tol: float = 1e-10, theta0: np.ndarray | None = None) -> np.ndarray:
     """Solve a batch of fits.
 
     ``X``: (B, n, d) designs whose first column is the constant 1 (intercept);
-    ``y``: (n,) labels in {0, 1}; ``w``: (B, n) row weights, 0 excludes a row.
-    Returns ``theta`` (B, d) with the intercept first.
+    ``y``: (n,) labels in {0, 1}; ``w``: (B, n) row weights, 0 excludes a row;
+    ``theta0``: optional (B, d) starting point.  Returns ``theta`` (B, d) with
+    the intercept first.  Each Newton step is halved until the objective does
+    not increase; the scores of the accepted point feed the next iteration.
     """
     b, _, d = X.shape
-    theta = np.zeros((b, d))
+    theta = np.zeros((b, d)) if theta0 is None else theta0.astype(float).copy()
     eye = np.eye(d)
     y = np.broadcast_to(y, w.shape)
-    current = _objective(theta, X, y, w, c)
+    Xt = X.transpose(0, 2, 1)
+    z = _scores(X, theta)
+    current = _objective(theta, z, y, w, c)
     for _ in range(max_iter):
-        p = sigmoid(_scores(X, theta))
-        Xt = X.transpose(0, 2, 1)
+        p = sigmoid(z)
         grad = c * np.matmul(Xt, (w * (p - y))[:, :, None])[:, :, 0] + theta
         hess = c * np.matmul(Xt * (w * p * (1.0 - p))[:, None, :], X) + eye
         step = np.linalg.solve(hess, grad[..., None])[..., 0]
         t = np.ones(b)
         trial = theta - step
-        value = _objective(trial, X, y, w, c)
+        z_trial = _scores(X, trial)
+        value = _objective(trial, z_trial, y, w, c)
         for _ in range(30):
             worse = value > current + 1e-12 * np.abs(current)
             if not worse.any():
                 break
             t = np.where(worse, t * 0.5, t)
             trial = theta - t[:, None] * step
-            value = _objective(trial, X, y, w, c)
-        theta, current = trial, value
+            z_trial = _scores(X, trial)
+            value = _objective(trial, z_trial, y, w, c)
+        theta, z, current = trial, z_trial, value
         if np.max(np.abs(t[:, None] * step)) < tol:
             break
     return theta
@@ -107,19 +111,25 @@ def forward_select(X: np.ndarray, y: np.ndarray, folds: np.ndarray, n_select: in
     test = np.stack([folds == f for f in fold_ids])
     chosen: list[int] = []
     scores: list[float] = []
+    nf = len(fold_ids)
+    # Solution of each fold's model on the features chosen so far: the warm
+    # start of every candidate (its new coefficient starts at 0).
+    base = np.zeros((nf, 1))
     for _ in range(min(n_select, p)):
         candidates = [j for j in range(p) if j not in chosen]
         designs = np.stack([with_intercept(X[:, chosen + [j]]) for j in candidates])
-        nc, nf = len(candidates), len(fold_ids)
+        nc = len(candidates)
         Xb = np.repeat(designs, nf, axis=0)
         Wb = np.tile(train_w, (nc, 1))
-        theta = fit_batch(Xb, y, Wb)
+        start = np.tile(np.concatenate([base, np.zeros((nf, 1))], axis=1), (nc, 1))
+        theta = fit_batch(Xb, y, Wb, theta0=start)
         z = _scores(Xb, theta)
         hit = ((z > 0).astype(float) == y)
         tb = np.tile(test, (nc, 1))
         acc = (hit * tb).sum(axis=1) / tb.sum(axis=1)
         mean_acc = acc.reshape(nc, nf).mean(axis=1)
         best = int(np.argmax(mean_acc))
+        base = theta[best * nf:(best + 1) * nf]
         chosen.append(candidates[best])
         scores.append(float(mean_acc[best]))
     return chosen, scores

@@ -322,11 +322,14 @@ def consolidate_survivors(spark: SparkSession, data_dir: str, out_dir: str | Non
     passed.withColumnRenamed("ticker", "Ticker").write.mode("overwrite").partitionBy("shard") \
         .option("header", True).csv(f"{base}/survivors")
     signal.write.mode("overwrite").partitionBy("shard").json(f"{base}/signal_dates")
-    return consolidate(spark, f"{base}/survivors/*/*.csv", f"{base}/signal_dates/*/*.json")
+    return consolidate(spark, f"{base}/survivors", f"{base}/signal_dates")
 
 
 def consolidate(spark: SparkSession, survivor_pattern: str, signal_pattern: str) -> DataFrame:
-    """Merge shard outputs: distinct survivors, sorted, with their signal dates."""
+    """Merge shard outputs: distinct survivors, sorted, with their signal dates.
+
+    Both arguments are folders or glob patterns; a folder whose shards found no
+    survivor holds no data file and reads as empty."""
     survivors = read_survivor_lists(spark, survivor_pattern)
     maps = (spark.read.schema("ticker string, dates array<date>").json(signal_pattern)
             .select("ticker", "dates", F.col("_metadata.file_path").alias("file")))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from equiscreen import params
 from equiscreen.functions import sigmoid
 from equiscreen.operators import logistic, selection
+from equiscreen.session import ship_package
 
 INTERCEPT = "(intercept)"
 MODEL_SCHEMA = ("ticker string, scope int, term string, ordinal int, weight double, "
@@ -92,6 +93,7 @@ def fit_models(design: DataFrame, n_select: int | None = params.FEATURES_TO_SELE
     data = design.select(*cols)
     if partitions:
         data = data.repartition(partitions, *KEYS)
+    ship_package(design.sparkSession)
     return data.groupBy(*KEYS).applyInPandas(_fit_group(n_select), MODEL_SCHEMA)
 
 

@@ -13,11 +13,15 @@ import hashlib
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "spark.equiscreen.outputRoot"
 
+# Application ids of the contexts this package has been shipped to.
+_SHIPPED: set[str] = set()
+
 # Settings the jobs are written for: adaptive execution re-plans shuffles and
 # splits skewed partitions at run time.
 RECOMMENDED_CONF = {
@@ -36,6 +40,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session with the recommended settings (used by tests and local runs)."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
@@ -102,3 +107,27 @@ def table_dir(spark: SparkSession, source_dir: str, name: str, out_dir: str | No
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job (streaming checkpoints, staging)."""
     return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Grouped model fits run functions of this package on the executors, which
+    import them by module name.  Where the package is not installed on the
+    executors, a zip of its sources is added to the context once -- the
+    programmatic form of ``--py-files``; Spark distributes it to every worker.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="equiscreen-pyfiles-"), "equiscreen.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from equiscreen import params
 from equiscreen.operators import bars as bar_ops
 from equiscreen.operators import technicals
+from equiscreen.plans.universe import UNIVERSE_SQL_CTE
 from equiscreen.session import table_dir
 from equiscreen.sources import sinks
 from equiscreen.sources.tables import RAW_SCHEMAS, read_table
@@ -233,3 +234,19 @@ feats AS (
   FROM step WINDOW w AS (PARTITION BY ticker ORDER BY date))
 SELECT *, CASE WHEN future_return IS NULL THEN NULL WHEN future_return >= 0.15 THEN 1.0 ELSE 0.0 END
   AS target FROM feats""")
+
+LOW_PRICE_FLAG_SQL = ("WITH " + UNIVERSE_SQL_CTE + ", " + WINDOW_BARS_SQL_CTE + """,
+latest AS (SELECT ticker, arg_max(close, date) FILTER (WHERE close IS NOT NULL) AS latest_close
+           FROM window_bars GROUP BY ticker)
+SELECT t.ticker, l.latest_close, coalesce(l.latest_close <= 30, false) AS low_price
+FROM tickers t LEFT JOIN latest l USING (ticker)""")
+
+TICKER_ELIGIBILITY_SQL = ("WITH " + UNIVERSE_SQL_CTE + ", " + TECHNICAL_ROWS_SQL_CTE + """,
+counts AS (SELECT ticker, count(*) AS bars, count(target) AS labelled,
+                  count(*) FILTER (WHERE target = 1) AS positives FROM labelled GROUP BY ticker),
+rows AS (SELECT t.ticker, coalesce(c.bars, 0) AS bars, coalesce(c.labelled, 0) AS labelled,
+                coalesce(c.positives, 0) AS positives FROM tickers t LEFT JOIN counts c USING (ticker)),
+reasons AS (SELECT *, CASE WHEN bars = 0 THEN 'no_bars' WHEN labelled = 0 THEN 'no_labelled_rows'
+                           WHEN positives = 0 OR positives = labelled THEN 'single_class' END AS reason
+            FROM rows)
+SELECT *, reason IS NULL AS eligible FROM reasons""")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from equiscreen.operators import profiles
-from equiscreen.plans.universe import qualified_tickers
+from equiscreen.plans.universe import UNIVERSE_SQL_CTE, qualified_tickers
 from equiscreen.session import table_dir
 from equiscreen.sources import sinks
 from equiscreen.sources.tables import RAW_SCHEMAS, read_table
@@ -37,3 +37,22 @@ def profile_cache_upsert_job(spark: SparkSession, data_dir: str, out_dir: str |
                                     read_table(spark, data_dir, "profile_arrivals"))
     sinks.write_table(sinks.materialise(updated), path)
     return sinks.read_parquet_table(spark, path, CACHE_SCHEMA).select(*profiles.CACHE_COLUMNS)
+
+
+# DuckDB statements of what the profile jobs return, over the raw tables.
+PROFILE_ENRICHMENT_SQL = ("WITH " + UNIVERSE_SQL_CTE + """
+SELECT t.ticker,
+       CASE WHEN c.ticker IS NULL THEN t.listed_name ELSE c.full_name END AS full_name,
+       CASE WHEN c.ticker IS NULL THEN 'No description available.' ELSE c.description END AS description,
+       c.ticker IS NOT NULL AS from_cache
+FROM tickers t LEFT JOIN profile_cache c USING (ticker)""")
+
+PROFILE_CACHE_UPSERT_SQL = ("WITH " + UNIVERSE_SQL_CTE + """,
+newest AS (
+  SELECT ticker, description, generated_at FROM profile_arrivals WHERE description IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY generated_at DESC, description) = 1)
+SELECT ticker, full_name, description, cached_at FROM profile_cache
+UNION ALL
+SELECT t.ticker, t.listed_name, n.description, n.generated_at
+FROM tickers t JOIN newest n USING (ticker)
+WHERE t.ticker NOT IN (SELECT ticker FROM profile_cache)""")

@@ -49,3 +49,55 @@ def instrument_dump_quarantine(spark: SparkSession, data_dir: str, out_dir: str
         return sinks.read_parquet_table(
             spark, path, "line_no bigint, line string, field_count int, reason string")
     return bad
+
+
+# DuckDB statements of what the universe jobs return, over the raw tables.
+# ``dump_fields`` splits every line into its raw fields (a ';' is prepended so
+# each field follows one); ``records`` unquotes them and maps empty fields and
+# the missing-value texts to NULL; ``tickers`` is one row per qualified ticker.
+UNIVERSE_SQL_CTE = r"""
+dump_fields AS (
+  SELECT line_no, line, row_number() OVER (ORDER BY line_no) AS pos,
+         regexp_extract_all(';' || line, ';("(?:[^"]|"")*(?:"|$)[^;]*|[^;]*)', 1) AS raw
+  FROM instrument_dump),
+dump_header AS (
+  SELECT line_no AS header_no, len(raw) AS width,
+         list_transform(raw, lambda f: CASE WHEN starts_with(f, '"')
+           THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)"?(.*)$', 1), '""', '"')
+                || regexp_extract(f, '^"((?:[^"]|"")*)"?(.*)$', 2) ELSE f END) AS names
+  FROM dump_fields WHERE pos = 3),
+unquoted AS (
+  SELECT d.line_no, list_transform(d.raw, lambda f: CASE WHEN starts_with(f, '"')
+           THEN replace(regexp_extract(f, '^"((?:[^"]|"")*)"?(.*)$', 1), '""', '"')
+                || regexp_extract(f, '^"((?:[^"]|"")*)"?(.*)$', 2) ELSE f END) AS vals, h.names
+  FROM dump_fields d, dump_header h
+  WHERE d.line_no > h.header_no AND len(d.raw) <= h.width),
+records AS (
+  SELECT line_no,
+         vals[list_position(names, 'Mnemonic')] AS mnemonic,
+         vals[list_position(names, 'Instrument')] AS instrument,
+         vals[list_position(names, 'Instrument Type')] AS instrument_type,
+         vals[list_position(names, 'Product Assignment Group Description')] AS product_group
+  FROM unquoted),
+cleaned AS (
+  SELECT line_no,
+         CASE WHEN mnemonic = '' OR mnemonic IN ('NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '#N/A')
+              THEN NULL ELSE mnemonic END AS mnemonic,
+         CASE WHEN instrument = '' OR instrument IN ('NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None', 'n/a', '#N/A')
+              THEN NULL ELSE instrument END AS instrument,
+         instrument_type, product_group
+  FROM records),
+universe AS (
+  SELECT line_no, mnemonic || '.DE' AS ticker, instrument AS company FROM cleaned
+  WHERE mnemonic IS NOT NULL AND instrument IS NOT NULL AND instrument_type = 'CS'
+    AND product_group IN ('DAX', 'MDAX', 'SDAX', 'DEUTSCHLAND')),
+tickers AS (
+  SELECT ticker, arg_min(company, line_no) AS listed_name FROM universe GROUP BY ticker)"""
+
+TICKER_UNIVERSE_SQL = "WITH " + UNIVERSE_SQL_CTE + " SELECT ticker, company FROM universe ORDER BY line_no"
+
+DUMP_QUARANTINE_SQL = ("WITH " + UNIVERSE_SQL_CTE + """
+SELECT d.line_no, d.line, CAST(len(d.raw) AS INTEGER) AS field_count,
+       CASE WHEN len(d.raw) > h.width THEN 'too_many_fields' ELSE 'too_few_fields' END AS reason
+FROM dump_fields d, dump_header h
+WHERE d.line_no > h.header_no AND len(d.raw) <> h.width""")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscreen.operators import bars as bar_ops
-from equiscreen.plans.prices import FINAL_BARS_SCHEMA, merge_into_final
+from equiscreen.plans.prices import BAR_DELIVERY_MERGE_SQL, FINAL_BARS_SCHEMA, FINAL_BARS_SQL_CTE, merge_into_final
 from equiscreen.session import table_dir
 from equiscreen.sources import sinks
 from equiscreen.sources.tables import stream_table
@@ -75,3 +75,12 @@ def latest_price_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     upsert_bar_stream(spark, deliveries, bars_path, f"{base}/_checkpoint",
                       lambda bars, touched: refresh_latest(spark, latest_path, bars, touched))
     return sinks.read_parquet_table(spark, latest_path, LATEST_SCHEMA)
+
+
+# DuckDB statements of the tables the streams converge to, over the raw tables:
+# the final bar table, and the latest non-null final close of each ticker.
+BAR_STREAM_UPSERT_SQL = BAR_DELIVERY_MERGE_SQL
+
+LATEST_PRICE_STREAM_SQL = ("WITH " + FINAL_BARS_SQL_CTE + """
+SELECT ticker, max(date) AS price_date, arg_max(close, date) AS latest_close
+FROM final_bars WHERE close IS NOT NULL GROUP BY ticker""")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscreen.operators import profiles
+from equiscreen.plans.profiles import PROFILE_CACHE_UPSERT_SQL
 from equiscreen.plans.universe import qualified_tickers
 from equiscreen.session import table_dir
 from equiscreen.sources import sinks
@@ -54,3 +55,7 @@ def profile_arrival_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     sinks.write_table(result, cache_path)
     return sinks.read_parquet_table(spark, cache_path, "ticker string, full_name string, "
                                     "description string, cached_at timestamp")
+
+
+# DuckDB statement of the cache the stream converges to: the batch upsert's result.
+PROFILE_ARRIVAL_STREAM_SQL = PROFILE_CACHE_UPSERT_SQL

@@ -60,3 +60,13 @@ def assert_same(df, sql: str, data_dir: str, keys: list[str], columns: list[str]
         for c in columns:
             a, b = _norm(row[c]), _norm(want[key][c])
             assert _same(a, b), f"{key} {c}: {a!r} != {b!r}"
+
+
+def assert_same_sequence(df, sql: str, data_dir: str):
+    """Rows of ``df`` equal the rows of ``sql`` in the same order, repeats included."""
+    got = [tuple(_norm(v) for v in r) for r in df.collect()]
+    con = duck(data_dir)
+    want = [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
+    assert len(got) == len(want), f"{len(got)} rows against {len(want)} expected"
+    for i, (a, b) in enumerate(zip(got, want)):
+        assert all(_same(x, y) for x, y in zip(a, b)), f"row {i}: {a!r} != {b!r}"

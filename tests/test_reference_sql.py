@@ -6,8 +6,10 @@ import os
 
 import pytest
 
-from equiscreen.plans import fundamentals, macro, prices
-from tests.compare import assert_same
+from equiscreen.plans import fundamentals, macro, prices, profiles, universe
+from equiscreen.streaming import bars as bar_stream
+from equiscreen.streaming import profiles as profile_stream
+from tests.compare import assert_same, assert_same_sequence
 
 CASES = [
     (prices.bar_delivery_merge, prices.BAR_DELIVERY_MERGE_SQL, ["ticker", "date"]),
@@ -22,6 +24,14 @@ CASES = [
     (fundamentals.fundamental_scorecard, fundamentals.SCORECARD_SQL, ["ticker"]),
     (fundamentals.rule_history, fundamentals.RULE_HISTORY_SQL, ["ticker", "period_end"]),
     (macro.series_classification, macro.SERIES_CLASSIFICATION_SQL, ["series"]),
+    (universe.instrument_dump_quarantine, universe.DUMP_QUARANTINE_SQL, ["line_no"]),
+    (prices.low_price_flag, prices.LOW_PRICE_FLAG_SQL, ["ticker"]),
+    (prices.ticker_eligibility, prices.TICKER_ELIGIBILITY_SQL, ["ticker"]),
+    (profiles.profile_enrichment, profiles.PROFILE_ENRICHMENT_SQL, ["ticker"]),
+    (profiles.profile_cache_upsert_job, profiles.PROFILE_CACHE_UPSERT_SQL, ["ticker"]),
+    (bar_stream.bar_stream_upsert, bar_stream.BAR_STREAM_UPSERT_SQL, ["ticker", "date"]),
+    (bar_stream.latest_price_stream, bar_stream.LATEST_PRICE_STREAM_SQL, ["ticker"]),
+    (profile_stream.profile_arrival_stream, profile_stream.PROFILE_ARRIVAL_STREAM_SQL, ["ticker"]),
 ]
 
 
@@ -30,7 +40,17 @@ def test_matches_reference_sql(spark, medium_dir, query, sql, keys):
     assert_same(query(spark, medium_dir), sql, medium_dir, keys)
 
 
-ODD_CASES = CASES[:4] + CASES[7:10]
+ODD_CASES = CASES[:4] + CASES[7:10] + CASES[11:]
+
+
+@pytest.mark.parametrize("sample", ["sf0.1", "odd"])
+def test_universe_matches_reference_sql(spark, data_root, sample):
+    """Qualified records in line order, repeats kept (the dump is small at every size)."""
+    folder = os.path.join(data_root, sample)
+    if not os.path.isdir(folder):
+        pytest.skip("sample not present")
+    rows = universe.ticker_universe_job(spark, folder, write=False)
+    assert_same_sequence(rows, universe.TICKER_UNIVERSE_SQL, folder)
 
 
 @pytest.mark.parametrize("query,sql,keys", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])

@@ -22,7 +22,7 @@ from equiscreen.operators import bars as bar_ops
 from equiscreen.operators import cascade, diagnostics, fundamentals, profiles, report, selection, training
 from equiscreen.plans.fundamentals import fundamentals_wide
 from equiscreen.plans.model import ModelStage, audit_lists
-from equiscreen.plans.prices import raw_bars, window_bars
+from equiscreen.plans.prices import window_bars
 from equiscreen.plans.universe import qualified_tickers
 from equiscreen.session import table_dir
 from equiscreen.sources import sinks
@@ -130,7 +130,8 @@ def stage1_screen_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns one row per ticker: eligibility, out-of-fold accuracy at the KS
     cutoff, latest probability and UP / NOT_UP.
     """
-    stage = ModelStage(spark, data_dir, out_dir, as_of, years, tickers=tickers)
+    stage = ModelStage(spark, data_dir, out_dir, as_of, years, tickers=tickers,
+                       universe=qualified_tickers(spark, data_dir))
     path = _out(spark, data_dir, out_dir, "stage1")
     sinks.write_table(stage1_results(stage), path)
     results = sinks.read_parquet_table(spark, path, STAGE1_SCHEMA)
@@ -277,13 +278,9 @@ def report_view(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return report.sort_rows(rows, sort_key, ascending)
 
 
-def _bar_universe(spark, data_dir):
-    return raw_bars(spark, data_dir).select("ticker").distinct()
-
-
 def signal_dates_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For stage-one survivors among all tickers with bars, the dates the final model signalled."""
-    stage = ModelStage(spark, data_dir, out_dir, universe=_bar_universe(spark, data_dir))
+    stage = ModelStage(spark, data_dir, out_dir)
     results = stage1_results(stage)
     passed = cascade.survivors(results)
     cut = results.select("ticker", F.col("ks_cutoff").alias("cutoff"))
@@ -296,7 +293,7 @@ def signal_dates_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def diagnostics_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per ticker: the stage-one feature audit and the stage-two rule details in one document."""
-    stage = ModelStage(spark, data_dir, out_dir, universe=_bar_universe(spark, data_dir))
+    stage = ModelStage(spark, data_dir, out_dir)
     s1 = step1_diagnostics(stage)
     card = fundamentals.scorecard(fundamentals_wide(spark, data_dir))
     doc = s1.join(rule_details(card), "ticker", "full")
@@ -310,7 +307,7 @@ def consolidate_survivors(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Run stage one in ticker shards, each writing its survivor list and signal-date
     map, then merge them: survivors de-duplicated and sorted with their signal dates
     (for a ticker in several maps, the last file read wins)."""
-    stage = ModelStage(spark, data_dir, out_dir, universe=_bar_universe(spark, data_dir))
+    stage = ModelStage(spark, data_dir, out_dir)
     results = stage1_results(stage)
     shard = F.pmod(F.xxhash64("ticker"), F.lit(shards)).alias("shard")
     passed = cascade.survivors(results).select("ticker", shard)

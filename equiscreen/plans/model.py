@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from equiscreen import params
 from equiscreen.operators import diagnostics, matrix, selection, training
 from equiscreen.plans.macro import macro_feature_job
-from equiscreen.plans.prices import technical_frame
-from equiscreen.plans.universe import qualified_tickers
+from equiscreen.plans.prices import TECHNICAL_ROWS_SQL_CTE, technical_frame
 from equiscreen.session import table_dir
 from equiscreen.sources import sinks
 
@@ -44,14 +43,18 @@ def model_matrix_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def eligibility_table(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
-                      years: int = params.HISTORY_YEARS) -> DataFrame:
-    return selection.eligibility(qualified_tickers(spark, data_dir).select("ticker"),
-                                 technical_frame(spark, data_dir, as_of, years))
+                      years: int = params.HISTORY_YEARS, universe: DataFrame | None = None) -> DataFrame:
+    """Eligibility of each ticker of ``universe`` (default: every ticker with bars in the window)."""
+    tech = technical_frame(spark, data_dir, as_of, years)
+    if universe is None:
+        return selection.eligibility(tech.select("ticker").distinct(), tech)
+    uni = universe.select("ticker").distinct()
+    return selection.eligibility(uni, tech.join(uni, "ticker", "left_semi"))
 
 
 def eligible_tickers(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
-                     years: int = params.HISTORY_YEARS) -> DataFrame:
-    return eligibility_table(spark, data_dir, as_of, years).filter("eligible").select("ticker")
+                     years: int = params.HISTORY_YEARS, universe: DataFrame | None = None) -> DataFrame:
+    return eligibility_table(spark, data_dir, as_of, years, universe).filter("eligible").select("ticker")
 
 
 def labelled_rows(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
@@ -84,7 +87,8 @@ class ModelStage:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  as_of: dt.date = params.AS_OF, years: int = params.HISTORY_YEARS,
                  tickers: DataFrame | None = None, universe: DataFrame | None = None):
-        """``universe``: tickers the stage considers (default: the qualified tickers);
+        """``universe``: tickers the stage considers (default: every ticker with bars
+        in the look-back window; the screen passes the qualified tickers);
         ``tickers``: an optional further restriction (one ticker, a shard)."""
         self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir
         self.as_of, self.years = as_of, years
@@ -95,11 +99,11 @@ class ModelStage:
     @property
     def eligibility(self) -> DataFrame:
         def build():
-            uni = self.universe if self.universe is not None else qualified_tickers(self.spark, self.data_dir)
+            tech = technical_frame(self.spark, self.data_dir, self.as_of, self.years)
+            uni = self.universe if self.universe is not None else tech
             uni = uni.select("ticker").distinct()
             if self.tickers is not None:
                 uni = uni.join(self.tickers.select("ticker"), "ticker", "left_semi")
-            tech = technical_frame(self.spark, self.data_dir, self.as_of, self.years)
             return sinks.materialise(selection.eligibility(uni, tech.join(uni, "ticker", "left_semi")))
         return self._once("eligibility", build)
 
@@ -311,3 +315,14 @@ def audit_lists(stage: ModelStage) -> DataFrame:
                       F.array_except("fetched", F.coalesce("top", empty)).alias("removed_by_anova"),
                       F.array_except(F.coalesce("top", empty), F.coalesce("chosen", empty))
                       .alias("removed_by_sfs"))
+
+
+# DuckDB statement of the class weights, over the raw tables: labelled rows of
+# tickers whose window holds both classes, weighted n / (2 n_class).
+BALANCED_CLASS_WEIGHTS_SQL = ("WITH " + TECHNICAL_ROWS_SQL_CTE + """,
+rows AS (SELECT ticker, date, CAST(target AS INTEGER) AS target FROM labelled WHERE target IS NOT NULL),
+counts AS (SELECT ticker, count(*) AS n, count(*) FILTER (WHERE target = 1) AS pos FROM rows GROUP BY ticker
+           HAVING pos > 0 AND pos < n)
+SELECT r.ticker, r.date, r.target,
+       c.n / (2.0 * CASE WHEN r.target = 1 THEN c.pos ELSE c.n - c.pos END) AS weight
+FROM rows r JOIN counts c USING (ticker)""")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from equiscreen.plans import fundamentals, macro, prices, profiles, universe
+from equiscreen.plans import fundamentals, macro, model, prices, profiles, universe
 from equiscreen.streaming import bars as bar_stream
 from equiscreen.streaming import profiles as profile_stream
 from tests.compare import assert_same, assert_same_sequence
@@ -29,6 +29,7 @@ CASES = [
     (prices.ticker_eligibility, prices.TICKER_ELIGIBILITY_SQL, ["ticker"]),
     (profiles.profile_enrichment, profiles.PROFILE_ENRICHMENT_SQL, ["ticker"]),
     (profiles.profile_cache_upsert_job, profiles.PROFILE_CACHE_UPSERT_SQL, ["ticker"]),
+    (model.balanced_class_weights, model.BALANCED_CLASS_WEIGHTS_SQL, ["ticker", "date"]),
     (bar_stream.bar_stream_upsert, bar_stream.BAR_STREAM_UPSERT_SQL, ["ticker", "date"]),
     (bar_stream.latest_price_stream, bar_stream.LATEST_PRICE_STREAM_SQL, ["ticker"]),
     (profile_stream.profile_arrival_stream, profile_stream.PROFILE_ARRIVAL_STREAM_SQL, ["ticker"]),

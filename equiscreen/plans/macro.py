@@ -77,3 +77,111 @@ SELECT series,
   NOT economic AND regexp_matches(series, 'VIX|credit_spread|EPU') AS is_stress,
   NOT economic AND regexp_matches(series, 'CPIAUCSL|M2SL|PAYEMS|UNRATE|ASSETS|PROIND|PERMIT') AS has_accel
 FROM everything"""
+
+
+# DuckDB statements of the macro grid, its value-carrying variant, the YoY
+# acceleration and the feature table, over the raw tables.  ``row_grid`` carries
+# the latest observed row; ``value_grid`` each series' latest non-null value.
+MACRO_GRID_SQL_CTE = """
+obs AS (
+  SELECT series, max(source) AS source, date,
+         any_value(CASE WHEN isfinite(value) OR isinf(value) THEN value END) AS value
+  FROM macro_obs WHERE date >= DATE '2025-12-30' - 1095 AND date < DATE '2025-12-30'
+  GROUP BY series, date),
+observed AS (SELECT DISTINCT date FROM obs),
+grid_days AS (
+  SELECT date FROM (
+    SELECT CAST(unnest(generate_series(CAST(min(date) AS TIMESTAMP), CAST(max(date) AS TIMESTAMP),
+                                       INTERVAL 1 DAY)) AS DATE) AS date FROM obs)
+  WHERE isodow(date) <= 5),
+series_list AS (SELECT DISTINCT series FROM obs),
+pairs(name, a, b) AS (VALUES
+  ('ratio_copper_gold', 'HG=F', 'GC=F'), ('ratio_credit_spread', 'HYG', 'LQD'),
+  ('ratio_consumer_risk', 'XLY', 'XLP'), ('ratio_risk_on_off', 'SPY', 'TLT'),
+  ('ratio_tech_dominance', 'XLK', 'SPY'), ('ratio_intl_vs_us_bonds', 'IGOV', 'TLT')),
+grid_map AS (
+  SELECT g.date, max(o.date) AS obs_date FROM grid_days g JOIN observed o ON o.date <= g.date GROUP BY g.date),
+row_cells AS (
+  SELECT s.series, m.date, o.value FROM series_list s CROSS JOIN grid_map m
+  LEFT JOIN obs o ON o.series = s.series AND o.date = m.obs_date),
+row_kept AS (
+  SELECT * FROM row_cells WHERE date IN (SELECT date FROM row_cells GROUP BY date HAVING count(value) > 0)),
+row_grid AS (
+  SELECT * FROM row_kept
+  UNION ALL
+  SELECT p.name, x.date, x.value / NULLIF(y.value, 0)
+  FROM pairs p JOIN row_kept x ON x.series = p.a JOIN row_kept y ON y.series = p.b AND y.date = x.date),
+value_cells AS (
+  SELECT s.series, g.date, arg_max(o.value, o.date) AS value
+  FROM series_list s CROSS JOIN grid_days g
+  LEFT JOIN obs o ON o.series = s.series AND o.date <= g.date AND o.value IS NOT NULL
+  GROUP BY s.series, g.date),
+value_kept AS (
+  SELECT * FROM value_cells WHERE date IN (SELECT date FROM value_cells GROUP BY date HAVING count(value) > 0)),
+value_grid AS (
+  SELECT * FROM value_kept
+  UNION ALL
+  SELECT p.name, x.date, x.value / NULLIF(y.value, 0)
+  FROM pairs p JOIN value_kept x ON x.series = p.a JOIN value_kept y ON y.series = p.b AND y.date = x.date),
+kinds AS (
+  SELECT series,
+         CASE WHEN economic THEN 'economic'
+              WHEN regexp_matches(series, 'TNX|IRX|VIX|UNRATE|T10Y2Y|EPU|ratio_|HUTTTT|NFCI|BAML|UMCSENT')
+              THEN 'rate' ELSE 'price' END AS kind,
+         NOT economic AND regexp_matches(series, 'VIX|credit_spread|EPU') AS is_stress,
+         NOT economic AND regexp_matches(series, 'CPIAUCSL|M2SL|PAYEMS|UNRATE|ASSETS|PROIND|PERMIT') AS has_accel,
+         regexp_matches(series, 'TNX|IRX|VIX|UNRATE|T10Y2Y|EPU|ratio_|HUTTTT|NFCI|BAML|UMCSENT') AS rate_name
+  FROM (SELECT series, bool_or(source = 'economic') AS economic FROM obs GROUP BY series
+        UNION ALL
+        SELECT name, false FROM pairs
+        WHERE a IN (SELECT series FROM series_list) AND b IN (SELECT series FROM series_list))),
+win AS (
+  SELECT g.series, g.date, g.value AS x, k.kind, k.is_stress, k.has_accel, k.rate_name,
+    lag(g.value, 21) OVER w AS l21, lag(g.value, 63) OVER w AS l63, lag(g.value, 126) OVER w AS l126,
+    lag(g.value, 252) OVER w AS l252, lag(g.value, 315) OVER w AS l315,
+    CASE WHEN count(g.value) OVER (PARTITION BY g.series ORDER BY g.date ROWS 199 PRECEDING) = 200
+         THEN avg(g.value) OVER (PARTITION BY g.series ORDER BY g.date ROWS 199 PRECEDING) END AS m200,
+    CASE WHEN count(g.value) OVER (PARTITION BY g.series ORDER BY g.date ROWS 503 PRECEDING) = 504
+         THEN avg(g.value) OVER (PARTITION BY g.series ORDER BY g.date ROWS 503 PRECEDING) END AS m504,
+    CASE WHEN count(g.value) OVER (PARTITION BY g.series ORDER BY g.date ROWS 503 PRECEDING) = 504
+         THEN stddev_samp(g.value) OVER (PARTITION BY g.series ORDER BY g.date ROWS 503 PRECEDING) END AS s504
+  FROM row_grid g JOIN kinds k USING (series)
+  WINDOW w AS (PARTITION BY g.series ORDER BY g.date)),
+yoy AS (
+  SELECT *, CASE WHEN rate_name THEN (x - l252) - (l63 - l315)
+                 ELSE (x / NULLIF(l252, 0) - 1) - (l63 / NULLIF(l315, 0) - 1) END AS accel
+  FROM win),
+feature_cells AS (
+  SELECT series || '_Level' AS feature, date, x AS value FROM yoy WHERE kind IN ('economic', 'rate')
+  UNION ALL SELECT series || '_ZScore', date, (x - m504) / (s504 + 1e-8) FROM yoy WHERE kind = 'economic'
+  UNION ALL SELECT series || '_21D_diff', date, x - l21 FROM yoy WHERE kind = 'rate'
+  UNION ALL SELECT series || '_63D_diff', date, x - l63 FROM yoy WHERE kind = 'rate'
+  UNION ALL SELECT series || '_126D_diff', date, x - l126 FROM yoy WHERE kind = 'rate'
+  UNION ALL SELECT series || '_252D_diff', date, x - l252 FROM yoy WHERE kind = 'rate'
+  UNION ALL SELECT series || '_21D_ret', date, x / NULLIF(l21, 0) - 1 FROM yoy WHERE kind = 'price'
+  UNION ALL SELECT series || '_63D_ret', date, x / NULLIF(l63, 0) - 1 FROM yoy WHERE kind = 'price'
+  UNION ALL SELECT series || '_126D_ret', date, x / NULLIF(l126, 0) - 1 FROM yoy WHERE kind = 'price'
+  UNION ALL SELECT series || '_252D_ret', date, x / NULLIF(l252, 0) - 1 FROM yoy WHERE kind = 'price'
+  UNION ALL SELECT series || '_Dist_SMA200', date, x - m200 FROM yoy WHERE kind = 'rate'
+  UNION ALL SELECT series || '_Dist_SMA200', date, x / NULLIF(m200, 0) - 1 FROM yoy WHERE kind = 'price'
+  UNION ALL SELECT series || '_Roll_ZScore_2Y', date, (x - m504) / (s504 + 1e-8) FROM yoy WHERE is_stress
+  UNION ALL SELECT series || '_YoY_Accel_3M', date, accel FROM yoy WHERE has_accel),
+finite_cells AS (
+  SELECT feature, date, CASE WHEN isfinite(value) THEN value END AS value FROM feature_cells),
+kept_features AS (
+  SELECT * FROM finite_cells
+  WHERE feature IN (SELECT feature FROM finite_cells GROUP BY feature HAVING count(value) > 0)),
+macro_features AS (
+  SELECT feature, date, last_value(value IGNORE NULLS) OVER (
+           PARTITION BY feature ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value
+  FROM kept_features)"""
+
+MACRO_GRID_SQL = "WITH " + MACRO_GRID_SQL_CTE + " SELECT series, date, value FROM row_grid"
+
+MACRO_GRID_VALUE_FILL_SQL = "WITH " + MACRO_GRID_SQL_CTE + " SELECT series, date, value FROM value_grid"
+
+YOY_ACCELERATION_SQL = ("WITH " + MACRO_GRID_SQL_CTE + """
+SELECT series || '_YoY_Accel_3M' AS feature, date, CASE WHEN isfinite(accel) THEN accel END AS value
+FROM yoy WHERE regexp_matches(series, 'CPIAUCSL|M2SL|PAYEMS|UNRATE|ASSETS|PROIND|PERMIT')""")
+
+MACRO_FEATURES_SQL = "WITH " + MACRO_GRID_SQL_CTE + " SELECT feature, date, value FROM macro_features"

@@ -24,6 +24,10 @@ CASES = [
     (fundamentals.fundamental_scorecard, fundamentals.SCORECARD_SQL, ["ticker"]),
     (fundamentals.rule_history, fundamentals.RULE_HISTORY_SQL, ["ticker", "period_end"]),
     (macro.series_classification, macro.SERIES_CLASSIFICATION_SQL, ["series"]),
+    (macro.macro_business_day_grid, macro.MACRO_GRID_SQL, ["series", "date"]),
+    (macro.macro_grid_value_fill, macro.MACRO_GRID_VALUE_FILL_SQL, ["series", "date"]),
+    (macro.yoy_acceleration, macro.YOY_ACCELERATION_SQL, ["feature", "date"]),
+    (macro.macro_feature_job, macro.MACRO_FEATURES_SQL, ["feature", "date"]),
     (universe.instrument_dump_quarantine, universe.DUMP_QUARANTINE_SQL, ["line_no"]),
     (prices.low_price_flag, prices.LOW_PRICE_FLAG_SQL, ["ticker"]),
     (prices.ticker_eligibility, prices.TICKER_ELIGIBILITY_SQL, ["ticker"]),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from equiscreen import params
 from equiscreen.operators import diagnostics, matrix, selection, training
-from equiscreen.plans.macro import macro_feature_job
+from equiscreen.plans.macro import MACRO_GRID_SQL_CTE, macro_feature_job
 from equiscreen.plans.prices import TECHNICAL_ROWS_SQL_CTE, technical_frame
 from equiscreen.session import table_dir
 from equiscreen.sources import sinks
@@ -326,3 +326,97 @@ counts AS (SELECT ticker, count(*) AS n, count(*) FILTER (WHERE target = 1) AS p
 SELECT r.ticker, r.date, r.target,
        c.n / (2.0 * CASE WHEN r.target = 1 THEN c.pos ELSE c.n - c.pos END) AS weight
 FROM rows r JOIN counts c USING (ticker)""")
+
+# DuckDB statements of the model matrix and the per-ticker training statistics,
+# over the raw tables.  ``keyed`` gives each ticker row the latest macro grid
+# date among the ticker's rows so far; ``train`` holds the labelled matrix rows
+# of tickers whose window has both classes; ``status`` / ``filled`` describe
+# the median-filled kept features.
+MODEL_MATRIX_SQL_CTE = TECHNICAL_ROWS_SQL_CTE + ", " + MACRO_GRID_SQL_CTE + """,
+bar_carry AS (
+  SELECT ticker, date,
+         last_value(open IGNORE NULLS) OVER w AS open, last_value(high IGNORE NULLS) OVER w AS high,
+         last_value(low IGNORE NULLS) OVER w AS low, last_value(volume IGNORE NULLS) OVER w AS volume
+  FROM window_bars
+  WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+grid_dates AS (SELECT DISTINCT date FROM macro_features),
+keyed AS (
+  SELECT l.*, b.open, b.high, b.low, b.volume,
+         max(CASE WHEN g.date IS NOT NULL THEN l.date END) OVER (
+           PARTITION BY l.ticker ORDER BY l.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS macro_date
+  FROM labelled l JOIN bar_carry b USING (ticker, date) LEFT JOIN grid_dates g ON g.date = l.date),
+own_long AS (
+  SELECT ticker, date, target, future_return, feature, value FROM (
+    SELECT ticker, date, target, future_return, CAST(open AS DOUBLE) AS open, CAST(high AS DOUBLE) AS high,
+           CAST(low AS DOUBLE) AS low, CAST(close AS DOUBLE) AS close, CAST(volume AS DOUBLE) AS volume,
+           ret_21d, ret_63d, ret_126d, ret_252d, dist_sma_50, dist_sma_200, vol_21d
+    FROM keyed)
+  UNPIVOT INCLUDE NULLS (value FOR feature IN (open, high, low, close, volume, ret_21d, ret_63d, ret_126d,
+                                                 ret_252d, dist_sma_50, dist_sma_200, vol_21d))),
+macro_names AS (SELECT DISTINCT feature FROM macro_features),
+macro_long AS (
+  SELECT k.ticker, k.date, k.target, k.future_return, n.feature, m.value
+  FROM keyed k CROSS JOIN macro_names n
+  LEFT JOIN macro_features m ON m.feature = n.feature AND m.date = k.macro_date),
+matrix AS (
+  SELECT ticker, date, feature, value, CASE WHEN target IS NULL THEN 'predict' ELSE 'train' END AS split,
+         CAST(target AS INTEGER) AS target, future_return
+  FROM (SELECT * FROM own_long UNION ALL SELECT * FROM macro_long)),
+eligible AS (
+  SELECT ticker FROM labelled GROUP BY ticker
+  HAVING count(*) FILTER (WHERE target = 1) > 0 AND count(*) FILTER (WHERE target = 0) > 0),
+train AS (SELECT m.* FROM matrix m JOIN eligible USING (ticker) WHERE m.split = 'train'),
+status AS (
+  SELECT ticker, feature, count(*) AS n, count(value) AS n_values, median(value) AS median,
+         CASE WHEN count(value) = 0 THEN 'all_missing' WHEN min(value) = max(value) THEN 'constant'
+              ELSE 'kept' END AS status
+  FROM train GROUP BY ticker, feature),
+filled AS (
+  SELECT t.ticker, t.feature, t.target, coalesce(t.value, s.median) AS x
+  FROM train t JOIN status s USING (ticker, feature) WHERE s.status = 'kept'),
+scaling AS (
+  SELECT ticker, feature, count(*) AS n, avg(x) AS mean, stddev_pop(x) AS std FROM filled GROUP BY ticker, feature),
+class_means AS (
+  SELECT ticker, feature, target, count(*) AS n_c, avg(x) AS m_c FROM filled GROUP BY ticker, feature, target),
+anova AS (
+  SELECT s.ticker, s.feature, s.n,
+         (SELECT sum(c.n_c * (c.m_c - s.mean) * (c.m_c - s.mean)) FROM class_means c
+          WHERE c.ticker = s.ticker AND c.feature = s.feature) AS ssb,
+         (SELECT sum((f.x - c.m_c) * (f.x - c.m_c)) FROM filled f JOIN class_means c USING (ticker, feature, target)
+          WHERE f.ticker = s.ticker AND f.feature = s.feature) AS ssw
+  FROM scaling s),
+f_scores AS (
+  SELECT ticker, feature,
+         CASE WHEN ssw = 0 AND ssb > 0 THEN CAST('Infinity' AS DOUBLE) ELSE ssb / (ssw / (n - 2)) END AS f_score
+  FROM anova),
+ordinals AS (
+  SELECT feature, ordinal FROM (VALUES ('open', 1), ('high', 2), ('low', 3), ('close', 4), ('volume', 5)) v(feature, ordinal)
+  UNION ALL
+  SELECT feature, CAST(5 + row_number() OVER (ORDER BY feature) AS INTEGER) FROM macro_names
+  UNION ALL
+  SELECT feature, CAST(5 + (SELECT count(*) FROM macro_names) + k AS INTEGER) FROM (VALUES
+    ('ret_21d', 1), ('ret_63d', 2), ('ret_126d', 3), ('ret_252d', 4), ('dist_sma_50', 5), ('dist_sma_200', 6),
+    ('vol_21d', 7)) v(feature, k))"""
+
+MODEL_MATRIX_SQL = "WITH " + MODEL_MATRIX_SQL_CTE + " SELECT * FROM matrix"
+
+FEATURE_MEDIANS_SQL = ("WITH " + MODEL_MATRIX_SQL_CTE + """
+SELECT ticker, feature, n_values, median FROM status WHERE n_values > 0""")
+
+CONSTANT_FEATURES_SQL = ("WITH " + MODEL_MATRIX_SQL_CTE + """
+SELECT ticker, feature, n_values, status FROM status""")
+
+FEATURE_SCALING_STATS_SQL = ("WITH " + MODEL_MATRIX_SQL_CTE + """
+SELECT ticker, feature, n, mean, std FROM scaling""")
+
+ANOVA_F_SCORES_SQL = ("WITH " + MODEL_MATRIX_SQL_CTE + """
+SELECT ticker, feature, f_score FROM f_scores""")
+
+ANOVA_TOP_FEATURES_SQL = ("WITH " + MODEL_MATRIX_SQL_CTE + """,
+ranked AS (
+  SELECT f.ticker, f.feature, f.f_score, o.ordinal,
+         CAST(row_number() OVER (PARTITION BY f.ticker ORDER BY
+           CASE WHEN f.f_score IS NULL OR isnan(f.f_score) THEN 1 ELSE 0 END, f.f_score DESC, o.ordinal DESC)
+           AS INTEGER) AS rank
+  FROM f_scores f JOIN ordinals o USING (feature))
+SELECT ticker, feature, f_score, rank, ordinal FROM ranked WHERE rank <= 40""")

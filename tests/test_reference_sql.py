@@ -65,3 +65,30 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, query, sql, keys):
     if not os.path.isdir(odd):
         pytest.skip("no sample with odd rows")
     assert_same(query(spark, odd), sql, odd, keys)
+
+
+MODEL_CASES = [
+    (model.feature_medians, model.FEATURE_MEDIANS_SQL, ["ticker", "feature"]),
+    (model.constant_features, model.CONSTANT_FEATURES_SQL, ["ticker", "feature"]),
+    (model.feature_scaling_stats, model.FEATURE_SCALING_STATS_SQL, ["ticker", "feature"]),
+    (model.anova_f_scores, model.ANOVA_F_SCORES_SQL, ["ticker", "feature"]),
+    (model.anova_top_features, model.ANOVA_TOP_FEATURES_SQL, ["ticker", "feature"]),
+]
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql,keys", MODEL_CASES, ids=[c[0].__name__ for c in MODEL_CASES])
+def test_model_statistics_match_reference_sql(spark, data_root, sample, query, sql, keys):
+    folder = os.path.join(data_root, sample)
+    if not os.path.isdir(folder):
+        pytest.skip("sample not present")
+    assert_same(query(spark, folder), sql, folder, keys)
+
+
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_model_matrix_matches_reference_sql(spark, data_root, sample):
+    folder = os.path.join(data_root, sample)
+    if not os.path.isdir(folder):
+        pytest.skip("sample not present")
+    assert_same(model.model_matrix_job(spark, folder), model.MODEL_MATRIX_SQL, folder,
+                ["ticker", "date", "feature"])

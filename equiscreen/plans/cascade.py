@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from equiscreen import params
 from equiscreen.operators import bars as bar_ops
 from equiscreen.operators import cascade, diagnostics, fundamentals, profiles, report, selection, training
-from equiscreen.plans.fundamentals import fundamentals_wide
+from equiscreen.plans.fundamentals import SCORECARD_SQL, fundamentals_wide
 from equiscreen.plans.model import ModelStage, audit_lists
 from equiscreen.plans.prices import window_bars
-from equiscreen.plans.universe import qualified_tickers
+from equiscreen.plans.universe import UNIVERSE_SQL_CTE, qualified_tickers
 from equiscreen.session import table_dir
 from equiscreen.sources import sinks
 from equiscreen.sources.tables import read_table
@@ -332,3 +332,12 @@ def consolidate(spark: SparkSession, survivor_pattern: str, signal_pattern: str)
             .select("ticker", "dates", F.col("_metadata.file_path").alias("file")))
     last = maps.groupBy("ticker").agg(F.max_by("dates", "file").alias("signal_dates"))
     return survivors.join(last, "ticker", "left").orderBy("ticker")
+
+
+# DuckDB statement of stage two with every qualified ticker as a survivor.
+STAGE2_SCREEN_SQL = ("WITH " + UNIVERSE_SQL_CTE + """,
+card AS (""" + SCORECARD_SQL + """),
+scored AS (
+  SELECT t.ticker, c.latest_date, c.previous_date, c.score, coalesce(c.predicted_class, 'NOT_UP') AS step2_class
+  FROM tickers t LEFT JOIN card c USING (ticker))
+SELECT *, CASE WHEN step2_class = 'UP' THEN 'UP_FINAL_BUY' ELSE 'UP' END AS final_prediction FROM scored""")

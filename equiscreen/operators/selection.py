@@ -107,6 +107,110 @@ def feature_stats(long_train: DataFrame, keys: tuple[str, ...] = ("ticker", "sco
         F.when(kept, F.sqrt(m2 / F.col("n").cast("double"))).alias("std"))
 
 
+def _pooled(parts: DataFrame, group: list[str], n: str, k: str, mean: str, m2: str) -> DataFrame:
+    """Pools partial moments of non-null values per ``group`` (stable pairwise form).
+
+    ``M2 = sum(M2_i) + sum(k_i * (mean_i - mean)^2)`` with the pooled mean from a
+    window over the few partials of each group, so no large sums of squares
+    cancel.  Returns ``group + (n, k, mean, m2, lo, hi)``.
+    """
+    w = Window.partitionBy(*group)
+    k_d = F.col(k).cast("double")
+    pooled_mean = F.try_divide(F.sum(k_d * F.col(mean)).over(w), F.sum(k_d).over(w))
+    spread = (parts.withColumn("_pm", pooled_mean)
+              .withColumn("_dev", F.when(F.col(k) > 0, k_d * (F.col(mean) - F.col("_pm")) ** 2)))
+    return spread.groupBy(*group).agg(
+        F.sum(n).alias("n"), F.sum(k).alias("k"), F.first("_pm", ignorenulls=True).alias("mean"),
+        (F.sum(m2) + F.coalesce(F.sum("_dev"), F.lit(0.0))).alias("m2"),
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+
+def _scope_array(fold: Column, n_folds: int, with_folds: bool) -> Column:
+    """Scopes a row of ``fold`` belongs to: -1 always, and ``f`` for every other fold."""
+    scopes = [F.lit(SCOPE_ALL)]
+    if with_folds:
+        scopes += [F.when(fold != f, F.lit(f)) for f in range(n_folds)]
+    return F.filter(F.array(*scopes), lambda s: s.isNotNull())
+
+
+def _with_scopes(parts: DataFrame, n_folds: int, with_folds: bool) -> DataFrame:
+    return parts.withColumn("scope", F.explode(_scope_array(F.col("fold"), n_folds, with_folds)))
+
+
+def _medians(scoped_parts: DataFrame, key: str) -> DataFrame:
+    """Median of each ``(key, scope, feature)``: middle of the sorted union of its parts."""
+    merged = scoped_parts.groupBy(key, "scope", "feature").agg(
+        F.array_sort(F.flatten(F.collect_list("vals"))).alias("_sorted"))
+    n = F.size("_sorted")
+    lo = F.try_element_at("_sorted", (F.floor((n - 1) / 2) + 1).cast("int"))
+    hi = F.try_element_at("_sorted", (F.ceil((n - 1) / 2) + 1).cast("int"))
+    return merged.select(key, "scope", "feature", F.when(n > 0, (lo + hi) / 2).alias("median"))
+
+
+def scoped_medians(train: DataFrame, n_folds: int = params.N_FOLDS, with_folds: bool = True,
+                   key: str = "ticker") -> DataFrame:
+    """Exact median of every ``(key, scope, feature)`` without copying rows per scope.
+
+    Each ``(key, fold, feature)`` collects its non-null values -- one ticker's
+    values of one feature in one fold, bounded by the look-back window -- and a
+    scope's median is the middle of the sorted union of its folds' lists.
+    """
+    parts = train.groupBy(key, "fold", "feature").agg(F.collect_list("value").alias("vals"))
+    return _medians(_with_scopes(parts, n_folds, with_folds), key)
+
+
+def scoped_class_moments(train: DataFrame, n_folds: int = params.N_FOLDS, with_folds: bool = True,
+                         key: str = "ticker") -> DataFrame:
+    """Per ``(key, scope, feature, target)``: the columns of :func:`class_stats`
+    plus ``m2_kc`` and the value range, pooled from per-fold moments.
+
+    ``train``: ``(key, fold, date, target, feature, value)`` labelled rows.
+    Scope -1 is every row; with ``with_folds`` scope ``f`` is every row
+    outside fold ``f``.  Moments are aggregated once per ``(key, fold,
+    feature, target)`` and pooled per scope, so no row is copied per scope.
+    """
+    v = F.col("value")
+    parts = train.groupBy(key, "fold", "feature", "target").agg(
+        F.count(F.lit(1)).alias("n"), F.count(v).alias("k"), F.avg(v).alias("mean"),
+        (F.var_pop(v) * F.count(v)).alias("m2"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+    per_class = _pooled(_with_scopes(parts, n_folds, with_folds), [key, "scope", "feature", "target"],
+                        "n", "k", "mean", "m2")
+    return per_class.select(
+        key, "scope", "feature", "target", F.col("n").alias("n_c"), F.col("k").alias("k_c"),
+        F.col("mean").alias("mean_kc"), F.try_divide(F.col("m2"), F.col("k")).alias("var_kc"),
+        F.col("m2").alias("m2_kc"), "lo", "hi")
+
+
+def scoped_feature_stats(train: DataFrame, classes: DataFrame, n_folds: int = params.N_FOLDS,
+                         with_folds: bool = True, key: str = "ticker") -> DataFrame:
+    """The columns of :func:`feature_stats` for every ``(key, scope, feature)``.
+
+    Moments pool the two classes of ``classes`` (from :func:`scoped_class_moments`);
+    each scope's median is the middle of the sorted union of its folds' values.
+    """
+    parts = classes.select(key, "scope", "feature", F.col("n_c").alias("n"), F.col("k_c").alias("k"),
+                           F.col("mean_kc").alias("mean"), F.col("m2_kc").alias("m2"), "lo", "hi")
+    pooled = _pooled(parts, [key, "scope", "feature"], "n", "k", "mean", "m2")
+    medians = scoped_medians(train, n_folds, with_folds, key)
+    joined = pooled.join(medians, [key, "scope", "feature"], "left")
+    status = (F.when(F.col("k") == 0, "all_missing")
+              .when(F.col("lo") == F.col("hi"), "constant").otherwise("kept"))
+    mean, m2 = _filled_moments(F.col("k"), F.col("mean"), F.col("m2"), F.col("n"), F.col("median"))
+    kept = status == "kept"
+    return joined.select(
+        key, "scope", "feature", F.col("n").cast("bigint").alias("n"),
+        F.col("k").cast("bigint").alias("n_values"), F.col("median").cast("double").alias("median"),
+        status.alias("status"), F.when(kept, mean).alias("mean"),
+        F.when(kept, F.sqrt(m2 / F.col("n").cast("double"))).alias("std"))
+
+
+def scoped_statistics(train: DataFrame, n_folds: int = params.N_FOLDS, with_folds: bool = True,
+                      key: str = "ticker") -> tuple[DataFrame, DataFrame]:
+    """``(stats, classes)`` of every training scope; see the two functions above."""
+    classes = scoped_class_moments(train, n_folds, with_folds, key)
+    return scoped_feature_stats(train, classes, n_folds, with_folds, key), classes
+
+
 def class_stats(long_train: DataFrame, keys: tuple[str, ...] = ("ticker", "scope")) -> DataFrame:
     """Per ``keys + (feature, target)``: rows, non-null values, their mean and variance."""
     v = F.col("value")

@@ -40,11 +40,23 @@ def inner_folds(design: DataFrame, n_folds: int = params.N_FOLDS, seed: int = pa
 def scaled_design(train_long: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per ``(ticker, scope, date)``: the scaled values of the scope's features.
 
-    ``train_long`` has ``(ticker, scope, date, target, feature, value)``;
+    ``train_long`` has ``(ticker, scope, date, target, feature, value)``, or
+    ``fold`` instead of ``scope``: then each row joins the terms of every
+    scope it trains (scope -1 and the scopes of the other folds), so rows are
+    never copied per scope before the join keeps the selected features.
     ``terms`` has ``(ticker, scope, feature, ordinal, median, mean, std)``.
     ``x`` is ordered by ordinal, and ``names`` gives the feature of each slot.
     """
-    joined = train_long.join(terms, [*KEYS, "feature"])
+    if "scope" in train_long.columns:
+        joined = train_long.join(terms, [*KEYS, "feature"])
+    else:
+        t = terms.alias("t")
+        r = train_long.alias("r")
+        cond = ((F.col("r.ticker") == F.col("t.ticker")) & (F.col("r.feature") == F.col("t.feature"))
+                & ((F.col("t.scope") == selection.SCOPE_ALL) | (F.col("t.scope") != F.col("r.fold"))))
+        joined = r.join(t, cond).select(
+            "r.ticker", "t.scope", "r.date", "r.target", "r.feature", "r.value",
+            "t.ordinal", "t.median", "t.mean", "t.std")
     z = (F.coalesce(F.col("value"), F.col("median")) - F.col("mean")) / F.col("std")
     rows = joined.groupBy(*KEYS, "date", "target").agg(
         F.array_sort(F.collect_list(F.struct("ordinal", "feature", z.alias("z")))).alias("cells"))

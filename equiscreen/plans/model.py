@@ -145,21 +145,27 @@ class ModelStage:
             "ticker", F.lit(selection.SCOPE_ALL).alias("scope"), "date", "target", "feature", "value"))
 
     @property
-    def train_scoped(self) -> DataFrame:
-        """Training rows of every scope (all rows, and all rows outside each fold)."""
+    def train_folded(self) -> DataFrame:
+        """Training rows with their outer fold, long form (one copy of each row)."""
         def build():
             train = self.matrix.filter(F.col("split") == "train").join(
                 self.folds.select("ticker", "date", "fold"), ["ticker", "date"])
-            return selection.with_scopes(train).select("ticker", "scope", "date", "target", "feature", "value")
-        return self._once("train_scoped", build)
+            return train.select("ticker", "fold", "date", "target", "feature", "value")
+        return self._once("train_folded", build)
 
     def screened(self, scoped: bool = True):
-        """Statistics, F scores and top features; the small results are checkpointed."""
+        """Statistics, F scores and top features; the small results are checkpointed.
+
+        Scoped statistics pool per-fold moments, so no row is copied per scope.
+        """
         def build():
-            rows = self.train_scoped if scoped else self.train_all
-            stats = sinks.materialise(selection.feature_stats(rows, training.KEYS))
-            f_scores = sinks.materialise(
-                selection.anova_f(stats, selection.class_stats(rows, training.KEYS), training.KEYS))
+            if scoped:
+                rows = self.train_folded
+            else:
+                rows = self.train_all.drop("scope").withColumn("fold", F.lit(0))
+            classes = sinks.materialise(selection.scoped_class_moments(rows, with_folds=scoped))
+            stats = sinks.materialise(selection.scoped_feature_stats(rows, classes, with_folds=scoped))
+            f_scores = sinks.materialise(selection.anova_f(stats, classes, training.KEYS))
             top = sinks.materialise(selection.top_k_features(f_scores, self.ordinals, params.ANOVA_K,
                                                              training.KEYS))
             return stats, f_scores, top
@@ -171,7 +177,7 @@ class ModelStage:
             stats, _, top = self.screened(scoped)
             terms = top.join(stats, [*training.KEYS, "feature"]).select(
                 *training.KEYS, "feature", "ordinal", "median", "mean", "std")
-            rows = self.train_scoped if scoped else self.train_all
+            rows = self.train_folded if scoped else self.train_all
             design = training.inner_folds(training.scaled_design(rows, terms))
             n = self.spark.sparkContext.defaultParallelism * 2
             return sinks.materialise(training.fit_models(design, params.FEATURES_TO_SELECT, n))
@@ -211,7 +217,8 @@ class ModelStage:
 
 def _single_scope_stats(spark, data_dir, as_of, years):
     stage = ModelStage(spark, data_dir, as_of=as_of, years=years)
-    return selection.feature_stats(stage.train_all.drop("scope"), ("ticker",))
+    stats, _, _ = stage.screened(scoped=False)
+    return stats.drop("scope")
 
 
 def feature_medians(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
@@ -257,9 +264,8 @@ def anova_top_features(spark: SparkSession, data_dir: str, as_of: dt.date = para
                        years: int = params.HISTORY_YEARS, k: int = params.ANOVA_K) -> DataFrame:
     """The k best F scores per ticker, with rank and ordinal."""
     stage = ModelStage(spark, data_dir, as_of=as_of, years=years)
-    stats = selection.feature_stats(stage.train_all, training.KEYS)
-    f = selection.anova_f(stats, selection.class_stats(stage.train_all, training.KEYS), training.KEYS)
-    top = selection.top_k_features(f, stage.ordinals, k, training.KEYS)
+    _, f_scores, _ = stage.screened(scoped=False)
+    top = selection.top_k_features(f_scores, stage.ordinals, k, training.KEYS)
     return top.select("ticker", "feature", "f_score", "rank", "ordinal")
 
 

@@ -86,3 +86,54 @@ def test_top_k_ties_prefer_higher_ordinal(spark):
     ords = spark.createDataFrame([("x", 1), ("y", 2), ("z", 3)], "feature string, ordinal int")
     got = [r.feature for r in selection.top_k_features(f, ords, k=3).orderBy("rank").collect()]
     assert got == ["y", "x", "z"]
+
+
+def _folded_rows(seed: int):
+    """Small labelled rows of two tickers with nulls, ties, a constant and an empty feature."""
+    rng = random.Random(seed)
+    rows = []
+    for ticker in ("A", "B"):
+        for i in range(37):
+            date = D0 + dt.timedelta(days=i)
+            target, fold = rng.randint(0, 1), i % 3
+            rows.append((ticker, fold, date, target, "x", rng.choice([None, 1.0, 2.0, 2.0, rng.random()])))
+            rows.append((ticker, fold, date, target, "y", rng.gauss(100.0, 3.0)))
+            rows.append((ticker, fold, date, target, "flat", 5.0 if i % 4 else None))
+            rows.append((ticker, fold, date, target, "empty", None))
+    return rows
+
+
+def test_scoped_statistics_equal_per_scope_aggregates(spark):
+    schema = "ticker string, fold int, date date, target int, feature string, value double"
+    train = spark.createDataFrame(_folded_rows(7), schema)
+    stats, classes = selection.scoped_statistics(train)
+    copied = selection.with_scopes(train)
+    want_stats = {(r.ticker, r.scope, r.feature): r for r in
+                  selection.feature_stats(copied, ("ticker", "scope")).collect()}
+    want_classes = {(r.ticker, r.scope, r.feature, r.target): r for r in
+                    selection.class_stats(copied, ("ticker", "scope")).collect()}
+    got_stats = {(r.ticker, r.scope, r.feature): r for r in stats.collect()}
+    got_classes = {(r.ticker, r.scope, r.feature, r.target): r for r in classes.collect()}
+    assert set(got_stats) == set(want_stats) and len(got_stats) == 2 * 4 * 4
+    assert set(got_classes) == set(want_classes)
+
+    def close(a, b):
+        return (a is None and b is None) or (a is not None and b is not None and abs(a - b) <= 1e-9 * max(1, abs(b)))
+
+    for key, want in want_stats.items():
+        got = got_stats[key]
+        assert (got.n, got.n_values, got.status) == (want.n, want.n_values, want.status), key
+        for col in ("median", "mean", "std"):
+            assert close(got[col], want[col]), (key, col, got[col], want[col])
+    for key, want in want_classes.items():
+        got = got_classes[key]
+        assert (got.n_c, got.k_c) == (want.n_c, want.k_c), key
+        for col in ("mean_kc", "var_kc"):
+            assert close(got[col], want[col]), (key, col, got[col], want[col])
+
+
+def test_scoped_medians_single_scope(spark):
+    rows = [("A", 0, D0 + dt.timedelta(days=i), 0, "x", v) for i, v in enumerate([3.0, 1.0, None, 2.0, 2.0, 9.0])]
+    train = spark.createDataFrame(rows, "ticker string, fold int, date date, target int, feature string, value double")
+    med = selection.scoped_medians(train, with_folds=False).collect()
+    assert [(r.scope, r.median) for r in med] == [(-1, 2.0)]

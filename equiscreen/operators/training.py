@@ -45,7 +45,9 @@ def scaled_design(train_long: DataFrame, terms: DataFrame) -> DataFrame:
     scope it trains (scope -1 and the scopes of the other folds), so rows are
     never copied per scope before the join keeps the selected features.
     ``terms`` has ``(ticker, scope, feature, ordinal, median, mean, std)``.
-    ``x`` is ordered by ordinal, and ``names`` gives the feature of each slot.
+    ``x`` is ordered by ordinal and ``ordinals`` gives the ordinal of each
+    slot; feature names stay out of the rows (the fits name their terms by a
+    join on the ordinal), which keeps the shuffle and the Arrow batches lean.
     """
     if "scope" in train_long.columns:
         joined = train_long.join(terms, [*KEYS, "feature"])
@@ -59,9 +61,9 @@ def scaled_design(train_long: DataFrame, terms: DataFrame) -> DataFrame:
             "t.ordinal", "t.median", "t.mean", "t.std")
     z = (F.coalesce(F.col("value"), F.col("median")) - F.col("mean")) / F.col("std")
     rows = joined.groupBy(*KEYS, "date", "target").agg(
-        F.array_sort(F.collect_list(F.struct("ordinal", "feature", z.alias("z")))).alias("cells"))
+        F.array_sort(F.collect_list(F.struct("ordinal", z.alias("z")))).alias("cells"))
     return rows.select(*KEYS, "date", "target", F.col("cells.z").alias("x"),
-                       F.col("cells.feature").alias("names"), F.col("cells.ordinal").alias("ordinals"))
+                       F.col("cells.ordinal").alias("ordinals"))
 
 
 def _fit_group(n_select: int | None):
@@ -70,12 +72,11 @@ def _fit_group(n_select: int | None):
         ticker, scope = pdf["ticker"].iloc[0], int(pdf["scope"].iloc[0])
         X = np.vstack(pdf["x"].to_numpy()).astype(float)
         y = pdf["target"].to_numpy().astype(float)
-        names = list(pdf["names"].iloc[0])
         ordinals = list(pdf["ordinals"].iloc[0])
-        steps: list[int | None] = [None] * len(names)
-        cv: list[float | None] = [None] * len(names)
+        steps: list[int | None] = [None] * len(ordinals)
+        cv: list[float | None] = [None] * len(ordinals)
         if n_select is None:
-            chosen = list(range(len(names)))
+            chosen = list(range(len(ordinals)))
         else:
             chosen, scores = logistic.forward_select(X, y, pdf["inner_fold"].to_numpy(), n_select)
             for i, (j, s) in enumerate(zip(chosen, scores)):
@@ -84,29 +85,34 @@ def _fit_group(n_select: int | None):
         theta = logistic.fit_one(X[:, order], y)
         out = [(ticker, scope, INTERCEPT, None, float(theta[0]), None, None)]
         for j, coef in zip(order, theta[1:]):
-            out.append((ticker, scope, names[j], int(ordinals[j]), float(coef), steps[j], cv[j]))
+            out.append((ticker, scope, None, int(ordinals[j]), float(coef), steps[j], cv[j]))
         return pd.DataFrame(out, columns=["ticker", "scope", "term", "ordinal", "weight", "step",
                                           "cv_accuracy"])
     return fit
 
 
-def fit_models(design: DataFrame, n_select: int | None = params.FEATURES_TO_SELECT,
+def fit_models(design: DataFrame, terms: DataFrame, n_select: int | None = params.FEATURES_TO_SELECT,
                partitions: int | None = None) -> DataFrame:
     """Fit every ``(ticker, scope)`` group; returns the model terms.
 
     With ``n_select`` the features are first chosen by forward selection over
-    ``inner_fold``; without it all features of the design are used.  The groups
-    are spread with an explicit repartition because their cost is CPU, which
-    adaptive coalescing (it sees bytes) would otherwise pack into few tasks.
+    ``inner_fold``; without it all features of the design are used.  ``terms``
+    (``ticker, scope, feature, ordinal``) names the fitted coefficients.  The
+    groups are spread with an explicit repartition because their cost is CPU,
+    which adaptive coalescing (it sees bytes) would otherwise pack into few tasks.
     """
-    cols = [*KEYS, "date", "target", "x", "names", "ordinals"]
+    cols = [*KEYS, "date", "target", "x", "ordinals"]
     if n_select is not None:
         cols.append("inner_fold")
     data = design.select(*cols)
     if partitions:
         data = data.repartition(partitions, *KEYS)
     ship_package(design.sparkSession)
-    return data.groupBy(*KEYS).applyInPandas(_fit_group(n_select), MODEL_SCHEMA)
+    fitted = data.groupBy(*KEYS).applyInPandas(_fit_group(n_select), MODEL_SCHEMA)
+    named = terms.select(*KEYS, "ordinal", F.col("feature").alias("_feature"))
+    return fitted.join(named, [*KEYS, "ordinal"], "left").select(
+        *KEYS, F.coalesce(F.col("term"), F.col("_feature")).alias("term"), "ordinal", "weight", "step",
+        "cv_accuracy")
 
 
 def model_terms(models: DataFrame, stats: DataFrame) -> DataFrame:

@@ -180,7 +180,7 @@ class ModelStage:
             rows = self.train_folded if scoped else self.train_all
             design = training.inner_folds(training.scaled_design(rows, terms))
             n = self.spark.sparkContext.defaultParallelism * 2
-            return sinks.materialise(training.fit_models(design, params.FEATURES_TO_SELECT, n))
+            return sinks.materialise(training.fit_models(design, terms, params.FEATURES_TO_SELECT, n))
         return self._once("models_scoped" if scoped else "models_all", build)
 
     def oof_scores(self) -> DataFrame:
@@ -282,7 +282,7 @@ def grouped_logistic_fit(spark: SparkSession, data_dir: str, as_of: dt.date = pa
     terms = stats.filter(F.col("status") == "kept").join(F.broadcast(order), "feature").select(
         *training.KEYS, "feature", "ordinal", "median", "mean", "std")
     design = training.scaled_design(long, terms)
-    models = training.fit_models(design, None, spark.sparkContext.defaultParallelism * 2)
+    models = training.fit_models(design, terms, None, spark.sparkContext.defaultParallelism * 2)
     return models.select("ticker", "term", "weight")
 
 

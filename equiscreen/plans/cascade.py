@@ -341,3 +341,23 @@ scored AS (
   SELECT t.ticker, c.latest_date, c.previous_date, c.score, coalesce(c.predicted_class, 'NOT_UP') AS step2_class
   FROM tickers t LEFT JOIN card c USING (ticker))
 SELECT *, CASE WHEN step2_class = 'UP' THEN 'UP_FINAL_BUY' ELSE 'UP' END AS final_prediction FROM scored""")
+
+
+def out_of_fold_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        as_of: dt.date = params.AS_OF, years: int = params.HISTORY_YEARS) -> DataFrame:
+    """Model quality per ticker from its out-of-fold scores, as one flat table.
+
+    Every ticker with bars whose window holds both classes: labelled rows and
+    positives, the KS statistic and cutoff, the accuracy at the cutoff and the
+    two-by-two confusion counts -- the figures stage one bases its decision on,
+    for reviewing models across the whole universe at once.
+    """
+    stage = ModelStage(spark, data_dir, out_dir, as_of, years)
+    oof = diagnostics.labelled(stage.oof_scores())
+    cut = diagnostics.ks_cutoff(diagnostics.roc_points(oof))
+    acc = diagnostics.cutoff_accuracy(oof, cut).select("ticker", "accuracy")
+    conf = diagnostics.confusion(oof, cut)
+    counts = oof.groupBy("ticker").agg(F.count(F.lit(1)).cast("bigint").alias("labelled"),
+                                       F.count_if(F.col("target") == 1).cast("bigint").alias("positives"))
+    return (counts.join(cut, "ticker").join(acc, "ticker").join(conf, "ticker")
+            .select("ticker", "labelled", "positives", "ks", "cutoff", "accuracy", "tn", "fp", "fn", "tp"))

@@ -62,3 +62,24 @@ def test_grouped_fit_gradient_vanishes(spark, small_dir):
         theta = np.array([terms["(intercept)"]] + [terms[f] for f, _ in cols])
         w = logistic.balanced_weights(y, np.ones(len(y), dtype=bool))
         assert np.max(np.abs(logistic.gradient(theta, X, y, w))) < 1e-6, ticker
+
+
+def test_out_of_fold_quality_is_consistent(spark, small_dir):
+    from equiscreen.plans import cascade
+
+    rows = cascade.out_of_fold_quality(spark, small_dir).collect()
+    oof = model.out_of_fold_scores(spark, small_dir).filter(F.col("target").isNotNull()).toPandas()
+    assert rows
+    for r in rows:
+        scores = oof[oof.ticker == r.ticker]
+        assert r.labelled == len(scores) == r.tn + r.fp + r.fn + r.tp
+        assert r.positives == int(scores.target.sum()) == r.fn + r.tp
+        assert 0 < r.positives < r.labelled
+        assert abs(r.accuracy - (r.tn + r.tp) / r.labelled) < 1e-12
+        assert 0 <= r.ks <= 1 and (r.cutoff is None) == (r.ks == 0)
+        if r.cutoff is not None:
+            hit = scores.prob >= r.cutoff
+            assert r.tp == int((hit & (scores.target == 1)).sum())
+            tpr = r.tp / r.positives
+            fpr = r.fp / (r.labelled - r.positives)
+            assert abs((tpr - fpr) - r.ks) < 1e-12

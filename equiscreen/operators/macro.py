@@ -184,7 +184,7 @@ def _window_columns(grid: DataFrame) -> DataFrame:
 
 
 def feature_rows(grid: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Long macro features ``(feature, date, value)`` before dropping and filling.
+    """Long macro features ``(series, kind, feature, date, value)`` before dropping and filling.
 
     One window pass per series computes every candidate; an array of
     ``(name, value)`` structs keeps only the features of the series' kind.
@@ -210,8 +210,9 @@ def feature_rows(grid: DataFrame, kinds: DataFrame) -> DataFrame:
     entries.append(entry(F.col("is_stress"), "Roll_ZScore_2Y", zscore))
     entries.append(entry(F.col("has_accel"), "YoY_Accel_3M",
                          yoy_expr(x, lag, contains_any("series", params.RATE_KEYWORDS))))
-    exploded = cols.select("date", F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
-    return exploded.select("feature", "date", nonfinite_to_null("value").alias("value"))
+    exploded = cols.select("series", "kind", "date",
+                           F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
+    return exploded.select("series", "kind", "feature", "date", nonfinite_to_null("value").alias("value"))
 
 
 def finish_features(rows: DataFrame) -> DataFrame:
@@ -222,6 +223,24 @@ def finish_features(rows: DataFrame) -> DataFrame:
     return kept.select("feature", "date", F.last("value", ignorenulls=True).over(running).alias("value"))
 
 
+def feature_catalog(obs: DataFrame) -> DataFrame:
+    """Every candidate macro feature with its series, kind and how often it has a value.
+
+    ``kept`` is false for features that are never non-null on the grid (the
+    feature table drops them).  One row per feature; the catalogue is bounded
+    by series x feature kinds.
+    """
+    grid = grid_with_ratios(obs, "row")
+    rows = feature_rows(grid, classify(catalog_with_ratios(obs)))
+    counts = rows.groupBy("feature").agg(
+        F.first("series").alias("series"), F.first("kind").alias("kind"),
+        F.count(F.lit(1)).cast("bigint").alias("grid_dates"),
+        F.count("value").cast("bigint").alias("non_null"),
+        F.min(F.when(F.col("value").isNotNull(), F.col("date"))).alias("first_value_date"))
+    return counts.select("feature", "series", "kind", "grid_dates", "non_null", "first_value_date",
+                         (F.col("non_null") > 0).alias("kept"))
+
+
 def macro_features(obs: DataFrame) -> DataFrame:
     """The macro feature table ``(feature, date, value)`` from clean observations."""
     grid = grid_with_ratios(obs, "row")

@@ -52,6 +52,12 @@ def macro_feature_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sinks.read_parquet_table(spark, path, MACRO_FEATURE_SCHEMA)
 
 
+def macro_feature_catalog(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
+                          years: int = params.HISTORY_YEARS) -> DataFrame:
+    """Candidate macro features before empty ones are dropped: series, kind, counts, kept."""
+    return macro.feature_catalog(observations(spark, data_dir, as_of, years))
+
+
 def yoy_acceleration(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
                      years: int = params.HISTORY_YEARS) -> DataFrame:
     """YoY acceleration of the growth-sensitive series on the row-carrying grid."""
@@ -152,22 +158,22 @@ yoy AS (
                  ELSE (x / NULLIF(l252, 0) - 1) - (l63 / NULLIF(l315, 0) - 1) END AS accel
   FROM win),
 feature_cells AS (
-  SELECT series || '_Level' AS feature, date, x AS value FROM yoy WHERE kind IN ('economic', 'rate')
-  UNION ALL SELECT series || '_ZScore', date, (x - m504) / (s504 + 1e-8) FROM yoy WHERE kind = 'economic'
-  UNION ALL SELECT series || '_21D_diff', date, x - l21 FROM yoy WHERE kind = 'rate'
-  UNION ALL SELECT series || '_63D_diff', date, x - l63 FROM yoy WHERE kind = 'rate'
-  UNION ALL SELECT series || '_126D_diff', date, x - l126 FROM yoy WHERE kind = 'rate'
-  UNION ALL SELECT series || '_252D_diff', date, x - l252 FROM yoy WHERE kind = 'rate'
-  UNION ALL SELECT series || '_21D_ret', date, x / NULLIF(l21, 0) - 1 FROM yoy WHERE kind = 'price'
-  UNION ALL SELECT series || '_63D_ret', date, x / NULLIF(l63, 0) - 1 FROM yoy WHERE kind = 'price'
-  UNION ALL SELECT series || '_126D_ret', date, x / NULLIF(l126, 0) - 1 FROM yoy WHERE kind = 'price'
-  UNION ALL SELECT series || '_252D_ret', date, x / NULLIF(l252, 0) - 1 FROM yoy WHERE kind = 'price'
-  UNION ALL SELECT series || '_Dist_SMA200', date, x - m200 FROM yoy WHERE kind = 'rate'
-  UNION ALL SELECT series || '_Dist_SMA200', date, x / NULLIF(m200, 0) - 1 FROM yoy WHERE kind = 'price'
-  UNION ALL SELECT series || '_Roll_ZScore_2Y', date, (x - m504) / (s504 + 1e-8) FROM yoy WHERE is_stress
-  UNION ALL SELECT series || '_YoY_Accel_3M', date, accel FROM yoy WHERE has_accel),
+  SELECT series, kind, series || '_Level' AS feature, date, x AS value FROM yoy WHERE kind IN ('economic', 'rate')
+  UNION ALL SELECT series, kind, series || '_ZScore', date, (x - m504) / (s504 + 1e-8) FROM yoy WHERE kind = 'economic'
+  UNION ALL SELECT series, kind, series || '_21D_diff', date, x - l21 FROM yoy WHERE kind = 'rate'
+  UNION ALL SELECT series, kind, series || '_63D_diff', date, x - l63 FROM yoy WHERE kind = 'rate'
+  UNION ALL SELECT series, kind, series || '_126D_diff', date, x - l126 FROM yoy WHERE kind = 'rate'
+  UNION ALL SELECT series, kind, series || '_252D_diff', date, x - l252 FROM yoy WHERE kind = 'rate'
+  UNION ALL SELECT series, kind, series || '_21D_ret', date, x / NULLIF(l21, 0) - 1 FROM yoy WHERE kind = 'price'
+  UNION ALL SELECT series, kind, series || '_63D_ret', date, x / NULLIF(l63, 0) - 1 FROM yoy WHERE kind = 'price'
+  UNION ALL SELECT series, kind, series || '_126D_ret', date, x / NULLIF(l126, 0) - 1 FROM yoy WHERE kind = 'price'
+  UNION ALL SELECT series, kind, series || '_252D_ret', date, x / NULLIF(l252, 0) - 1 FROM yoy WHERE kind = 'price'
+  UNION ALL SELECT series, kind, series || '_Dist_SMA200', date, x - m200 FROM yoy WHERE kind = 'rate'
+  UNION ALL SELECT series, kind, series || '_Dist_SMA200', date, x / NULLIF(m200, 0) - 1 FROM yoy WHERE kind = 'price'
+  UNION ALL SELECT series, kind, series || '_Roll_ZScore_2Y', date, (x - m504) / (s504 + 1e-8) FROM yoy WHERE is_stress
+  UNION ALL SELECT series, kind, series || '_YoY_Accel_3M', date, accel FROM yoy WHERE has_accel),
 finite_cells AS (
-  SELECT feature, date, CASE WHEN isfinite(value) THEN value END AS value FROM feature_cells),
+  SELECT series, kind, feature, date, CASE WHEN isfinite(value) THEN value END AS value FROM feature_cells),
 kept_features AS (
   SELECT * FROM finite_cells
   WHERE feature IN (SELECT feature FROM finite_cells GROUP BY feature HAVING count(value) > 0)),
@@ -185,3 +191,9 @@ SELECT series || '_YoY_Accel_3M' AS feature, date, CASE WHEN isfinite(accel) THE
 FROM yoy WHERE regexp_matches(series, 'CPIAUCSL|M2SL|PAYEMS|UNRATE|ASSETS|PROIND|PERMIT')""")
 
 MACRO_FEATURES_SQL = "WITH " + MACRO_GRID_SQL_CTE + " SELECT feature, date, value FROM macro_features"
+
+MACRO_FEATURE_CATALOG_SQL = ("WITH " + MACRO_GRID_SQL_CTE + """
+SELECT feature, any_value(series) AS series, any_value(kind) AS kind, count(*) AS grid_dates,
+       count(value) AS non_null,
+       min(date) FILTER (WHERE value IS NOT NULL) AS first_value_date, count(value) > 0 AS kept
+FROM finite_cells GROUP BY feature""")

@@ -28,6 +28,7 @@ CASES = [
     (macro.macro_grid_value_fill, macro.MACRO_GRID_VALUE_FILL_SQL, ["series", "date"]),
     (macro.yoy_acceleration, macro.YOY_ACCELERATION_SQL, ["feature", "date"]),
     (macro.macro_feature_job, macro.MACRO_FEATURES_SQL, ["feature", "date"]),
+    (macro.macro_feature_catalog, macro.MACRO_FEATURE_CATALOG_SQL, ["feature"]),
     (cascade.stage2_screen_job, cascade.STAGE2_SCREEN_SQL, ["ticker"]),
     (universe.instrument_dump_quarantine, universe.DUMP_QUARANTINE_SQL, ["line_no"]),
     (prices.low_price_flag, prices.LOW_PRICE_FLAG_SQL, ["ticker"]),

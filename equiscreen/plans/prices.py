@@ -40,7 +40,10 @@ def merge_into_final(spark: SparkSession, deliveries: DataFrame, path: str) -> D
         stored = sinks.read_parquet_table(spark, path, FINAL_BARS_SCHEMA).select(*bar_ops.BAR_COLUMNS)
         touched = incoming.select("ticker").distinct()
         incoming = incoming.unionByName(stored.join(touched, "ticker", "left_semi"))
-    merged = sinks.materialise(bar_ops.final_bars(incoming))
+        # The table is read and rewritten by the same job: cut the lineage first.
+        merged = sinks.materialise(bar_ops.final_bars(incoming))
+    else:
+        merged = bar_ops.final_bars(incoming)
     sinks.upsert_partitions(merged, path, ("ticker",))
     return sinks.read_parquet_table(spark, path, FINAL_BARS_SCHEMA).select(*bar_ops.BAR_COLUMNS)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscreen.session import run_dir, ship_package
@@ -53,3 +53,21 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def held_out(doc_id: str) -> Column:
+    """True for the third of all ids that no model may learn from; false for a null id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def labelled_rows(rows: DataFrame, labels: DataFrame, label: str, at_most: int) -> DataFrame:
+    """Join ``label`` (as ``label``, 0.0 or 1.0) to rows that a model may learn from.
+
+    If there are more than ``at_most``, a share of the ids chosen by their hash stays.
+    """
+    known = (labels.select("doc_id", F.col(label).cast("double").alias("label"))
+             .where(F.col("label").isin(0.0, 1.0) & ~held_out("doc_id"))
+             .groupBy("doc_id").agg(F.max("label").alias("label")))
+    share = min(1.0, at_most / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
+    return rows.join(chosen, "doc_id")

@@ -71,3 +71,17 @@ def labelled_rows(rows: DataFrame, labels: DataFrame, label: str, at_most: int)
     share = min(1.0, at_most / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
     return rows.join(chosen, "doc_id")
+
+
+def span_digest(base: Column, spans: Column, kinds: tuple[str, ...]) -> list[Column]:
+    """Counts of ``base`` spans per kind, their hash, and all spans as text.
+
+    A span reads ``kind:start:end``; spans are joined by commas in their order.
+    """
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def text(column: Column) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return [*map(count, kinds), F.sha2(text(base), 256).alias("base_sha256"), text(spans).alias("spans")]

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiscreen.llm.common import map_slices, read_table, texts
+from equiscreen.llm.common import map_slices, read_table, span_digest, texts
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
@@ -252,9 +252,5 @@ def find_personal_data(docs: DataFrame, training_texts: int = TRAINING_TEXTS) ->
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every document, to redact it before training."""
-    def text(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    return find_personal_data(read_table(spark, data_dir, "documents")).select(
-        "doc_id", *(F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(text("base"), 256).alias("base_sha256"), text("spans").alias("spans"))
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *span_digest(F.col("base"), F.col("spans"), KINDS))

@@ -15,7 +15,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equiscreen.llm.common import read_table, staged, texts
+from equiscreen.llm.common import read_table, span_digest, staged, texts
 
 
 @dataclass(frozen=True)
@@ -120,10 +120,10 @@ def matches(text: Column, rule: Rule) -> Column:
     span = "struct<start:int,end:int,kind:string>"
 
     def add(state, part):
-        start = state["at"] + F.length(part["0"])
-        end = start + F.coalesce(F.length(part["1"]), F.lit(0))
+        start = state["at"] + F.length(part["gap"])
+        end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
         found = F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind")))
-        keep = F.coalesce(F.length(part["2"]) >= rule.min_length, F.lit(False))
+        keep = F.coalesce(F.length(part["value"]) >= rule.min_length, F.lit(False))
         return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], found)).otherwise(state["spans"]).alias("spans"))
 
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
@@ -152,15 +152,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + FORMAT_
     return docs.join(possible, "doc_id", "left").select("doc_id", F.array_sort(ranked).alias("spans"))
 
 
-def span_text(spans: Column) -> Column:
-    """``kind:start:end`` of each span, comma-joined."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the secrets in every document, to redact them before training."""
-    kinds = [rule.kind for rule in BASE_RULES]
-    base = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    kinds = tuple(rule.kind for rule in BASE_RULES)
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
     return find_secrets(read_table(spark, data_dir, "documents")).select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in kinds),
-        F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+        "doc_id", *span_digest(base, F.col("spans"), kinds))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from equiscreen import params
 from equiscreen.functions import nan_to_null
 
-FIGURES = tuple(name for name, _ in params.RULE_ITEMS)
+FIGURES = params.RULE_FIGURES
 RULE_FLAGS = tuple(f"r{i}" for i in range(1, 11))
 
 
@@ -24,24 +24,29 @@ def _statement_rank(col: str = "statement") -> Column:
     return rank
 
 
-def fundamentals_wide(statements: DataFrame) -> DataFrame:
-    """One row per ``(ticker, period_end)`` with the nine figures the rules read.
+def item_name(figure: str) -> str:
+    """Statement item of a figure column: ``basic_eps`` is ``Basic EPS``."""
+    return " ".join(w.upper() if w in params.UPPER_CASE_WORDS else w.capitalize() for w in figure.split("_"))
+
+
+def fundamentals_wide(statements: DataFrame, figures: tuple[str, ...] = FIGURES) -> DataFrame:
+    """One row per ``(ticker, period_end)`` with the given figures (default: the nine the rules read).
 
     The statement chosen for an item is the lowest-ranked one that holds the
     item for that ticker in any quarter (a window keyed by ticker and item, at
     most one row per quarter and statement).  Every period of the ticker gets a
-    row, also when none of the nine items is reported in it.
+    row, also when none of the items is reported in it.
     """
-    items = {item: name for name, item in params.RULE_ITEMS}
+    items = {item_name(name): name for name in figures}
     rank = _statement_rank()
     rows = statements.select("ticker", "period_end", "item", rank.alias("rank"),
                              nan_to_null("value").alias("value"))
     best = F.min("rank").over(Window.partitionBy("ticker", "item"))
     chosen = (rows.withColumn("best", F.when(F.col("item").isin(*items), best))
               .withColumn("use", F.col("rank") == F.col("best")))
-    figures = [F.max(F.when(F.col("use") & (F.col("item") == item), F.col("value"))).alias(name)
+    values = [F.max(F.when(F.col("use") & (F.col("item") == item), F.col("value"))).alias(name)
                for item, name in items.items()]
-    return chosen.groupBy("ticker", "period_end").agg(*figures).select("ticker", "period_end", *FIGURES)
+    return chosen.groupBy("ticker", "period_end").agg(*values).select("ticker", "period_end", *figures)
 
 
 def _margin(oi: Column, rev: Column) -> Column:

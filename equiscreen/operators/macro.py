@@ -26,9 +26,6 @@ ECONOMIC = "economic"
 RATE = "rate"
 PRICE = "price"
 
-# Upper bound of calendar rows per year of look-back, used to justify broadcasts.
-CALENDAR_ROWS_PER_YEAR = 366
-
 
 def clean_observations(obs: DataFrame, as_of: dt.date = params.AS_OF,
                        years: int = params.HISTORY_YEARS) -> DataFrame:

@@ -125,16 +125,44 @@ def _pooled(parts: DataFrame, group: list[str], n: str, k: str, mean: str, m2: s
         F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
 
-def _scope_array(fold: Column, n_folds: int, with_folds: bool) -> Column:
-    """Scopes a row of ``fold`` belongs to: -1 always, and ``f`` for every other fold."""
-    scopes = [F.lit(SCOPE_ALL)]
-    if with_folds:
-        scopes += [F.when(fold != f, F.lit(f)) for f in range(n_folds)]
-    return F.filter(F.array(*scopes), lambda s: s.isNotNull())
+def trains(fold: Column, scope: Column, ordered: bool = False) -> Column:
+    """Whether a row of ``fold`` trains the model of ``scope``.
 
+    Scope -1 takes every row, scope ``f`` the rows outside fold ``f`` or, with
+    ``ordered`` folds, the rows of earlier folds only.
+    """
+    return (scope == SCOPE_ALL) | ((fold < scope) if ordered else (fold != scope))
+
+
+def _with_scopes(parts: DataFrame, n_folds: int, ordered: bool) -> DataFrame:
+    scopes = F.sequence(F.lit(SCOPE_ALL), F.lit(n_folds - 1))
+    return parts.withColumn("scope", F.explode(scopes)).filter(trains(F.col("fold"), F.col("scope"), ordered))
 
-def _with_scopes(parts: DataFrame, n_folds: int, with_folds: bool) -> DataFrame:
-    return parts.withColumn("scope", F.explode(_scope_array(F.col("fold"), n_folds, with_folds)))
+
+def time_folds(labelled: DataFrame, n_folds: int = params.N_FOLDS, key: str = "ticker") -> DataFrame:
+    """Adds ``fold``: the latest rows of each key cut into ``n_folds`` equal runs by date.
+
+    A run has ``n / (n_folds + 1)`` rows, rounded down; the rows before them get
+    -1 and only train.
+    """
+    position = F.row_number().over(Window.partitionBy(key).orderBy(F.col("date").desc())) - 1
+    size = F.floor(F.count(F.lit(1)).over(Window.partitionBy(key)) / (n_folds + 1))
+    run = F.when(size > 0, n_folds - 1 - F.floor(position / F.greatest(size, F.lit(1)))).otherwise(-1)
+    return labelled.withColumn("fold", F.greatest(run, F.lit(-1)).cast("int"))
+
+
+def without_folds(folds: DataFrame, n_folds: int = params.N_FOLDS, ordered: bool = False,
+                  key: str = "ticker") -> DataFrame:
+    """Keys that can't be cross-validated: a fold's fitting rows lack a class, or an ordered fold is empty."""
+    counts = _with_scopes(folds.select(key, "fold", "target"), n_folds, ordered).filter(F.col("scope") != SCOPE_ALL) \
+        .groupBy(key, "scope").agg(F.sum("target").alias("positives"), F.count(F.lit(1)).alias("rows"))
+    usable = counts.filter((F.col("positives") > 0) & (F.col("positives") < F.col("rows"))).select(key, "scope")
+    held = folds.filter("fold >= 0").select(key, F.col("fold").alias("scope")).distinct()
+    tested = held.join(usable.withColumn("fits", F.lit(1)), [key, "scope"], "left").groupBy(key).agg(
+        F.count("fits").alias("fitted"), F.count(F.lit(1)).alias("folds"))
+    needed = F.lit(n_folds) if ordered else F.col("folds")
+    return (folds.select(key).distinct().join(tested, key, "left")
+            .filter(F.coalesce(F.col("fitted"), F.lit(0)) < F.coalesce(needed, F.lit(1))).select(key))
 
 
 def _medians(scoped_parts: DataFrame, key: str) -> DataFrame:
@@ -147,7 +175,7 @@ def _medians(scoped_parts: DataFrame, key: str) -> DataFrame:
     return merged.select(key, "scope", "feature", F.when(n > 0, (lo + hi) / 2).alias("median"))
 
 
-def scoped_medians(train: DataFrame, n_folds: int = params.N_FOLDS, with_folds: bool = True,
+def scoped_medians(train: DataFrame, n_folds: int = params.N_FOLDS, ordered: bool = False,
                    key: str = "ticker") -> DataFrame:
     """Exact median of every ``(key, scope, feature)`` without copying rows per scope.
 
@@ -156,24 +184,23 @@ def scoped_medians(train: DataFrame, n_folds: int = params.N_FOLDS, with_folds:
     scope's median is the middle of the sorted union of its folds' lists.
     """
     parts = train.groupBy(key, "fold", "feature").agg(F.collect_list("value").alias("vals"))
-    return _medians(_with_scopes(parts, n_folds, with_folds), key)
+    return _medians(_with_scopes(parts, n_folds, ordered), key)
 
 
-def scoped_class_moments(train: DataFrame, n_folds: int = params.N_FOLDS, with_folds: bool = True,
+def scoped_class_moments(train: DataFrame, n_folds: int = params.N_FOLDS, ordered: bool = False,
                          key: str = "ticker") -> DataFrame:
     """Per ``(key, scope, feature, target)``: the columns of :func:`class_stats`
     plus ``m2_kc`` and the value range, pooled from per-fold moments.
 
     ``train``: ``(key, fold, date, target, feature, value)`` labelled rows.
-    Scope -1 is every row; with ``with_folds`` scope ``f`` is every row
-    outside fold ``f``.  Moments are aggregated once per ``(key, fold,
+    :func:`trains` tells which folds a scope holds.  Moments are aggregated once per ``(key, fold,
     feature, target)`` and pooled per scope, so no row is copied per scope.
     """
     v = F.col("value")
     parts = train.groupBy(key, "fold", "feature", "target").agg(
         F.count(F.lit(1)).alias("n"), F.count(v).alias("k"), F.avg(v).alias("mean"),
         (F.var_pop(v) * F.count(v)).alias("m2"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-    per_class = _pooled(_with_scopes(parts, n_folds, with_folds), [key, "scope", "feature", "target"],
+    per_class = _pooled(_with_scopes(parts, n_folds, ordered), [key, "scope", "feature", "target"],
                         "n", "k", "mean", "m2")
     return per_class.select(
         key, "scope", "feature", "target", F.col("n").alias("n_c"), F.col("k").alias("k_c"),
@@ -182,7 +209,7 @@ def scoped_class_moments(train: DataFrame, n_folds: int = params.N_FOLDS, with_f
 
 
 def scoped_feature_stats(train: DataFrame, classes: DataFrame, n_folds: int = params.N_FOLDS,
-                         with_folds: bool = True, key: str = "ticker") -> DataFrame:
+                         ordered: bool = False, key: str = "ticker") -> DataFrame:
     """The columns of :func:`feature_stats` for every ``(key, scope, feature)``.
 
     Moments pool the two classes of ``classes`` (from :func:`scoped_class_moments`);
@@ -191,7 +218,7 @@ def scoped_feature_stats(train: DataFrame, classes: DataFrame, n_folds: int = pa
     parts = classes.select(key, "scope", "feature", F.col("n_c").alias("n"), F.col("k_c").alias("k"),
                            F.col("mean_kc").alias("mean"), F.col("m2_kc").alias("m2"), "lo", "hi")
     pooled = _pooled(parts, [key, "scope", "feature"], "n", "k", "mean", "m2")
-    medians = scoped_medians(train, n_folds, with_folds, key)
+    medians = scoped_medians(train, n_folds, ordered, key)
     joined = pooled.join(medians, [key, "scope", "feature"], "left")
     status = (F.when(F.col("k") == 0, "all_missing")
               .when(F.col("lo") == F.col("hi"), "constant").otherwise("kept"))
@@ -204,11 +231,11 @@ def scoped_feature_stats(train: DataFrame, classes: DataFrame, n_folds: int = pa
         F.when(kept, F.sqrt(m2 / F.col("n").cast("double"))).alias("std"))
 
 
-def scoped_statistics(train: DataFrame, n_folds: int = params.N_FOLDS, with_folds: bool = True,
+def scoped_statistics(train: DataFrame, n_folds: int = params.N_FOLDS, ordered: bool = False,
                       key: str = "ticker") -> tuple[DataFrame, DataFrame]:
     """``(stats, classes)`` of every training scope; see the two functions above."""
-    classes = scoped_class_moments(train, n_folds, with_folds, key)
-    return scoped_feature_stats(train, classes, n_folds, with_folds, key), classes
+    classes = scoped_class_moments(train, n_folds, ordered, key)
+    return scoped_feature_stats(train, classes, n_folds, ordered, key), classes
 
 
 def class_stats(long_train: DataFrame, keys: tuple[str, ...] = ("ticker", "scope")) -> DataFrame:

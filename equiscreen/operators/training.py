@@ -37,12 +37,12 @@ def inner_folds(design: DataFrame, n_folds: int = params.N_FOLDS, seed: int = pa
     return design.withColumn("inner_fold", ((F.row_number().over(w) - 1) % n_folds).cast("int"))
 
 
-def scaled_design(train_long: DataFrame, terms: DataFrame) -> DataFrame:
+def scaled_design(train_long: DataFrame, terms: DataFrame, ordered: bool = False) -> DataFrame:
     """One row per ``(ticker, scope, date)``: the scaled values of the scope's features.
 
     ``train_long`` has ``(ticker, scope, date, target, feature, value)``, or
     ``fold`` instead of ``scope``: then each row joins the terms of every
-    scope it trains (scope -1 and the scopes of the other folds), so rows are
+    scope it trains (:func:`selection.trains`), so rows are
     never copied per scope before the join keeps the selected features.
     ``terms`` has ``(ticker, scope, feature, ordinal, median, mean, std)``.
     ``x`` is ordered by ordinal and ``ordinals`` gives the ordinal of each
@@ -55,7 +55,7 @@ def scaled_design(train_long: DataFrame, terms: DataFrame) -> DataFrame:
         t = terms.alias("t")
         r = train_long.alias("r")
         cond = ((F.col("r.ticker") == F.col("t.ticker")) & (F.col("r.feature") == F.col("t.feature"))
-                & ((F.col("t.scope") == selection.SCOPE_ALL) | (F.col("t.scope") != F.col("r.fold"))))
+                & selection.trains(F.col("r.fold"), F.col("t.scope"), ordered))
         joined = r.join(t, cond).select(
             "r.ticker", "t.scope", "r.date", "r.target", "r.feature", "r.value",
             "t.ordinal", "t.median", "t.mean", "t.std")
@@ -148,12 +148,3 @@ def score(rows_long: DataFrame, models: DataFrame, stats: DataFrame,
     intercepts = models.filter(F.col("term") == INTERCEPT).select(*KEYS, F.col("weight").alias("b"))
     return sums.join(intercepts, list(KEYS)).select(*KEYS, "date", sigmoid(F.col("b") + F.col("s"))
                                                     .alias("prob"))
-
-
-def screen_features(train_scoped: DataFrame, ordinals: DataFrame, k: int = params.ANOVA_K):
-    """Statistics, F scores and the top-k features of every ``(ticker, scope)``."""
-    stats = selection.feature_stats(train_scoped, KEYS)
-    classes = selection.class_stats(train_scoped, KEYS)
-    f_scores = selection.anova_f(stats, classes, KEYS)
-    top = selection.top_k_features(f_scores, ordinals, k, KEYS)
-    return stats, f_scores, top

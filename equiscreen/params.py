@@ -70,18 +70,21 @@ RATIO_PAIRS = (
 
 # Statement priority: an item found in several statements comes from the first.
 STATEMENT_ORDER = ("income", "balance", "cash_flow")
-# Statement items the accounting rules read, with their column names.
-RULE_ITEMS = (
-    ("total_revenue", "Total Revenue"),
-    ("net_income", "Net Income"),
-    ("operating_cash_flow", "Operating Cash Flow"),
-    ("free_cash_flow", "Free Cash Flow"),
-    ("operating_income", "Operating Income"),
-    ("current_assets", "Current Assets"),
-    ("current_liabilities", "Current Liabilities"),
-    ("total_debt", "Total Debt"),
-    ("stockholders_equity", "Stockholders Equity"),
+# Figures the accounting rules read.
+RULE_FIGURES = (
+    "total_revenue", "net_income", "operating_cash_flow", "free_cash_flow", "operating_income", "current_assets",
+    "current_liabilities", "total_debt", "stockholders_equity",
 )
+# Figures of the full fundamentals matrix.  Statements name them in capitalised words.
+MATRIX_FIGURES = (
+    "total_revenue", "operating_revenue", "gross_profit", "operating_income", "ebit", "ebitda", "net_income",
+    "net_income_common_stockholders", "basic_eps", "diluted_eps", "total_assets", "current_assets",
+    "total_liabilities_net_minority_interest", "current_liabilities", "total_debt", "net_debt",
+    "cash_and_cash_equivalents", "stockholders_equity", "working_capital", "retained_earnings",
+    "operating_cash_flow", "investing_cash_flow", "financing_cash_flow", "free_cash_flow", "capital_expenditure",
+    "repayment_of_debt", "issuance_of_debt",
+)
+UPPER_CASE_WORDS = ("ebit", "ebitda", "eps")
 
 # Bar columns used as candidate model features, in feature order.
 BAR_FEATURES = ("open", "high", "low", "close", "volume")

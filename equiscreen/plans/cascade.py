@@ -1,11 +1,12 @@
 """The cascade: stage one with payloads, stage two on survivors, final status, report.
 
-Published files (below ``out_dir`` or the session's output root):
+Published files (below ``out_dir`` or the session's output root), each a folder
+of versions; a run adds one that holds its own tickers only:
 
-* ``payloads/ticker=...``   one JSON payload per ticker, replaced on re-run;
+* ``payloads/``             one JSON payload per ticker;
 * ``survivors/``            CSV ``Ticker`` of stage-one survivors;
 * ``signal_dates/``         JSON ``{ticker, dates}`` for survivors;
-* ``diagnostics/ticker=...`` feature audit and rule details per ticker;
+* ``diagnostics/``          feature audit and rule details per ticker;
 * ``final_buys/``           CSV ``Ticker`` of the final buy list, sorted;
 * ``report/``               all payloads with execution date and parameters.
 """
@@ -13,6 +14,7 @@ Published files (below ``out_dir`` or the session's output root):
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +57,7 @@ def _parameters() -> Column:
 
 def stage1_results(stage: ModelStage) -> DataFrame:
     """Stage-one row of every ticker of the stage's universe (ineligible ones NOT_UP)."""
-    models = stage.models(True).filter((F.col("scope") == selection.SCOPE_ALL)
+    models = stage.models().filter((F.col("scope") == selection.SCOPE_ALL)
                                        & (F.col("term") != training.INTERCEPT))
     n_feat = models.groupBy("ticker").agg(F.count(F.lit(1)).cast("int").alias("n_features"))
     out = (stage.eligibility.select("ticker", "eligible", "reason")
@@ -67,13 +69,13 @@ def stage1_results(stage: ModelStage) -> DataFrame:
 
 def weights_map(stage: ModelStage) -> DataFrame:
     """Per ticker: the final model's feature -> weight map (standardised units)."""
-    terms = stage.models(True).filter((F.col("scope") == selection.SCOPE_ALL)
+    terms = stage.models().filter((F.col("scope") == selection.SCOPE_ALL)
                                       & (F.col("term") != training.INTERCEPT))
     return terms.groupBy("ticker").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("weights"))
 
 
-def stage1_payloads(spark: SparkSession, data_dir: str, stage: ModelStage, results: DataFrame) -> DataFrame:
+def payload_rows(spark: SparkSession, data_dir: str, stage: ModelStage, results: DataFrame) -> DataFrame:
     """Prediction payload per ticker after stage one (stage two still pending for survivors)."""
     names = profiles.enrich(
         qualified_tickers(spark, data_dir).join(results.select("ticker"), "ticker", "right")
@@ -86,7 +88,7 @@ def stage1_payloads(spark: SparkSession, data_dir: str, stage: ModelStage, resul
     return rows.select(
         F.col("ticker").alias("stock_name"), F.col("full_name").alias("company_name"),
         F.col("description").alias("company_description"), F.col("latest_close").alias("latest_price"),
-        F.col("price_date").alias("prediction_date"), _parameters().alias("applied_parameters"),
+        F.lit(stage.as_of).alias("prediction_date"), _parameters().alias("applied_parameters"),
         F.struct("cv_accuracy", "ks_cutoff", "latest_prob", "predicted_class",
                  F.col("weights").alias("selected_predictors_and_weights")).alias("step1_model"),
         F.struct(F.when(up, F.lit(PENDING)).otherwise(F.lit(None).cast("string")).alias("predicted_class"))
@@ -95,8 +97,24 @@ def stage1_payloads(spark: SparkSession, data_dir: str, stage: ModelStage, resul
         "ticker")
 
 
+def stage1_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    as_of: dt.date = params.AS_OF, years: int = params.HISTORY_YEARS) -> DataFrame:
+    """Run stage one, publish its payloads and return them, one column per field.
+
+    One row per ticker that has a model, to check published payloads field by field.
+    """
+    stage = ModelStage(spark, data_dir, out_dir, as_of, years, universe=qualified_tickers(spark, data_dir))
+    payloads = payload_rows(spark, data_dir, stage, stage1_results(stage))
+    folder = sinks.write_json(payloads, _out(spark, data_dir, out_dir, "stage1_payloads"), ("ticker",))
+    stored = spark.read.schema(PAYLOAD_SCHEMA).json(folder)
+    return (stored.join(stage.eligibility.filter("eligible").select("ticker"), "ticker", "left_semi")
+            .select("ticker", "company_name", "company_description", "latest_price", "prediction_date",
+                    "applied_parameters.*", "step1_model.*",
+                    F.col("step1_model.predicted_class").alias("final_prediction")))
+
+
 def _write_stage1(spark, data_dir, out_dir, stage, results):
-    payloads = stage1_payloads(spark, data_dir, stage, results)
+    payloads = payload_rows(spark, data_dir, stage, results)
     sinks.write_json(payloads, _out(spark, data_dir, out_dir, "payloads"), ("ticker",))
     passed = cascade.survivors(results)
     sinks.write_csv(passed.orderBy("ticker"), _out(spark, data_dir, out_dir, "survivors"), {"ticker": "Ticker"})
@@ -132,9 +150,8 @@ def stage1_screen_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     stage = ModelStage(spark, data_dir, out_dir, as_of, years, tickers=tickers,
                        universe=qualified_tickers(spark, data_dir))
-    path = _out(spark, data_dir, out_dir, "stage1")
-    sinks.write_table(stage1_results(stage), path)
-    results = sinks.read_parquet_table(spark, path, STAGE1_SCHEMA)
+    folder = sinks.publish(stage1_results(stage), _out(spark, data_dir, out_dir, "stage1"))
+    results = sinks.read_parquet_table(spark, folder, STAGE1_SCHEMA)
     if write:
         _write_stage1(spark, data_dir, out_dir, stage, results)
     return results
@@ -160,37 +177,25 @@ def read_survivor_lists(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def merge_payloads(spark: SparkSession, path: str, stage2: DataFrame) -> None:
-    """Add stage two to the stored payload of each survivor; a missing payload
-    becomes a stub holding only the ticker.  Only survivors' partitions are replaced."""
+    """Publish the stored payloads with stage two added for each survivor; a missing
+    payload becomes a stub holding only the ticker."""
     s2 = stage2.select("ticker", F.col("step2_class").alias("_s2"), F.col("final_prediction").alias("_final"))
-    if sinks.table_exists(spark, path):
-        stored = spark.read.schema(PAYLOAD_SCHEMA).json(path).join(s2.select("ticker"), "ticker", "left_semi")
-        merged = s2.join(stored, "ticker", "left")
-    else:
-        merged = s2
-        for field in PAYLOAD_SCHEMA_FIELDS:
-            if field not in ("ticker",):
-                merged = merged.withColumn(field, F.lit(None).cast(PAYLOAD_TYPES[field]))
+    newest = sinks.current(spark, path)
+    stored = (spark.read.schema(PAYLOAD_SCHEMA).json(newest) if newest
+              else spark.createDataFrame([], PAYLOAD_SCHEMA))
+    merged = stored.join(s2, "ticker", "full")
+    scored = F.col("_final").isNotNull()
     out = merged.select(
         F.coalesce(F.col("stock_name"), F.col("ticker")).alias("stock_name"), "company_name",
         "company_description", "latest_price", "prediction_date", "applied_parameters", "step1_model",
-        F.struct(F.col("_s2").alias("predicted_class")).alias("step2_model"),
-        F.col("_final").alias("final_prediction"), "ticker")
-    sinks.write_json(sinks.materialise(out), path, ("ticker",))
+        F.when(scored, F.struct(F.col("_s2").alias("predicted_class"))).otherwise(F.col("step2_model"))
+        .alias("step2_model"), F.coalesce("_final", "final_prediction").alias("final_prediction"), "ticker")
+    sinks.write_json(out, path, ("ticker",))
 
 
 PAYLOAD_SCHEMA_FIELDS = ("stock_name", "company_name", "company_description", "latest_price",
                          "prediction_date", "applied_parameters", "step1_model", "step2_model",
                          "final_prediction", "ticker")
-PAYLOAD_TYPES = {
-    "stock_name": "string", "company_name": "string", "company_description": "string",
-    "latest_price": "double", "prediction_date": "date",
-    "applied_parameters": ("struct<horizon_days:int, threshold:double, step1_history_years:int, "
-                           "step2_history_years:int, features_to_select:int>"),
-    "step1_model": ("struct<cv_accuracy:double, ks_cutoff:double, latest_prob:double, "
-                    "predicted_class:string, selected_predictors_and_weights:map<string,double>>"),
-    "step2_model": "struct<predicted_class:string>", "final_prediction": "string",
-}
 
 
 def stage2_screen(spark: SparkSession, data_dir: str, passed: DataFrame, out_dir: str | None = None,
@@ -198,9 +203,8 @@ def stage2_screen(spark: SparkSession, data_dir: str, passed: DataFrame, out_dir
     """Stage two for the given survivors: scores, payload merge, rule details, buy list."""
     passed = passed.select("ticker").distinct()
     card = fundamentals.scorecard(fundamentals_wide(spark, data_dir, passed))
-    path = _out(spark, data_dir, out_dir, "stage2")
-    sinks.write_table(cascade.stage2_for_survivors(passed, card), path)
-    result = spark.read.parquet(path)
+    result = spark.read.parquet(sinks.publish(cascade.stage2_for_survivors(passed, card),
+                                              _out(spark, data_dir, out_dir, "stage2")))
     if write:
         merge_payloads(spark, _out(spark, data_dir, out_dir, "payloads"), result)
         sinks.write_json(rule_details(card.join(passed, "ticker", "left_semi")),
@@ -211,13 +215,19 @@ def stage2_screen(spark: SparkSession, data_dir: str, passed: DataFrame, out_dir
 
 
 def stage2_screen_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      survivor_lists: str | None = None) -> DataFrame:
+                      survivor_lists: str | None = None,
+                      survivors: DataFrame | Iterable[str] | None = None) -> DataFrame:
     """Score the accounts of stage-one survivors and write the final buy list.
 
-    ``survivor_lists`` is a path pattern of survivor CSV files (shards); without
-    it every qualified ticker is treated as a survivor.
+    ``survivors`` holds their tickers, as a frame with a ``ticker`` column or as
+    names; ``survivor_lists`` is a path pattern of survivor CSV files (shards).
+    Without either, every qualified ticker is treated as a survivor.
     """
-    if survivor_lists:
+    if isinstance(survivors, DataFrame):
+        passed = survivors
+    elif survivors is not None:
+        passed = spark.createDataFrame([(t,) for t in survivors], "ticker string")
+    elif survivor_lists:
         passed = read_survivor_lists(spark, survivor_lists)
     else:
         passed = qualified_tickers(spark, data_dir).select("ticker")
@@ -242,25 +252,29 @@ def buy_signals_cascade(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def single_ticker_screen(spark: SparkSession, data_dir: str, ticker: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
-    """The two-stage screen for one ticker (default: the first qualified ticker by name)."""
+    """The two-stage screen for one ticker (default: the first qualified ticker by name).
+
+    Its files go to a folder of their own and leave those of the whole universe alone.
+    """
     uni = qualified_tickers(spark, data_dir).select("ticker")
     chosen = (uni.filter(F.col("ticker") == ticker) if ticker
               else uni.orderBy("ticker").limit(1))
-    return _cascade(spark, data_dir, out_dir, chosen)
+    return _cascade(spark, data_dir, _out(spark, data_dir, out_dir, "single_ticker"), chosen)
 
 
 def batch_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      execution_date: dt.date | None = None) -> DataFrame:
     """Run the cascade and publish every payload with the execution date and parameters."""
     buy_signals_cascade(spark, data_dir, out_dir)
-    payloads = spark.read.schema(PAYLOAD_SCHEMA).json(_out(spark, data_dir, out_dir, "payloads"))
+    payloads = spark.read.schema(PAYLOAD_SCHEMA).json(
+        sinks.current(spark, _out(spark, data_dir, out_dir, "payloads")))
     run_date = F.lit(execution_date) if execution_date else F.current_date()
     rows = payloads.select(run_date.alias("execution_date"), _parameters().alias("parameters"),
                            *[c for c in PAYLOAD_SCHEMA_FIELDS if c != "ticker"])
-    path = _out(spark, data_dir, out_dir, "report")
-    sinks.write_json(rows, path)
+    path = sinks.write_json(rows, _out(spark, data_dir, out_dir, "report"))
     return spark.read.schema(
-        "execution_date date, parameters " + PAYLOAD_TYPES["applied_parameters"] + ", "
+        "execution_date date, parameters struct<horizon_days:int, threshold:double, step1_history_years:int, "
+        "step2_history_years:int, features_to_select:int>, "
         + PAYLOAD_SCHEMA.replace(", ticker string", "")).json(path)
 
 
@@ -286,8 +300,7 @@ def signal_dates_export(spark: SparkSession, data_dir: str, out_dir: str | None
     cut = results.select("ticker", F.col("ks_cutoff").alias("cutoff"))
     dates = diagnostics.signal_dates(stage.final_scores().join(passed, "ticker", "left_semi"), cut)
     signal = dates.groupBy("ticker").agg(F.sort_array(F.collect_list("date")).alias("dates"))
-    path = _out(spark, data_dir, out_dir, "signal_dates_export")
-    sinks.write_json(signal, path)
+    path = sinks.write_json(signal, _out(spark, data_dir, out_dir, "signal_dates_export"))
     return spark.read.schema("ticker string, dates array<date>").json(path)
 
 
@@ -297,9 +310,8 @@ def diagnostics_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     s1 = step1_diagnostics(stage)
     card = fundamentals.scorecard(fundamentals_wide(spark, data_dir))
     doc = s1.join(rule_details(card), "ticker", "full")
-    path = _out(spark, data_dir, out_dir, "diagnostics")
-    sinks.write_json(doc, path, ("ticker",))
-    return spark.read.json(path)
+    path = sinks.write_json(doc, _out(spark, data_dir, out_dir, "diagnostics"), ("ticker",))
+    return spark.read.schema(doc.schema).json(path)
 
 
 def consolidate_survivors(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -315,10 +327,10 @@ def consolidate_survivors(spark: SparkSession, data_dir: str, out_dir: str | Non
     dates = diagnostics.signal_dates(stage.final_scores().join(passed, "ticker", "left_semi"), cut)
     signal = dates.groupBy("ticker").agg(F.sort_array(F.collect_list("date")).alias("dates")).select(
         "ticker", "dates", shard)
-    base = _out(spark, data_dir, out_dir, "shards")
-    passed.withColumnRenamed("ticker", "Ticker").write.mode("overwrite").partitionBy("shard") \
+    base = sinks.next_version(spark, _out(spark, data_dir, out_dir, "shards"))
+    passed.withColumnRenamed("ticker", "Ticker").write.partitionBy("shard") \
         .option("header", True).csv(f"{base}/survivors")
-    signal.write.mode("overwrite").partitionBy("shard").json(f"{base}/signal_dates")
+    signal.write.partitionBy("shard").json(f"{base}/signal_dates")
     return consolidate(spark, f"{base}/survivors", f"{base}/signal_dates")
 
 

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from equiscreen import params
 from equiscreen.operators import fundamentals as fund
+from equiscreen.plans.universe import UNIVERSE_SQL_CTE, qualified_tickers
+from equiscreen.session import table_dir
+from equiscreen.sources import sinks
 from equiscreen.sources.tables import read_table
 
 SCORECARD_COLUMNS = ("ticker", "latest_date", "previous_date") + fund.RULE_FLAGS + ("score", "predicted_class")
@@ -36,6 +41,20 @@ def rule_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fund.rule_history(fundamentals_wide(spark, data_dir))
 
 
+def fundamentals_matrix_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            survivors: DataFrame | None = None) -> DataFrame:
+    """Write all 27 figures per quarter of each stage-one survivor, one folder per ticker.
+
+    ``survivors`` has a ``ticker`` column (default: every qualified ticker).  A
+    survivor that reports none of the figures gets no rows.
+    """
+    listed = survivors if survivors is not None else qualified_tickers(spark, data_dir)
+    rows = statements(spark, data_dir).join(listed.select("ticker").distinct(), "ticker", "left_semi")
+    items = [fund.item_name(f) for f in params.MATRIX_FIGURES]
+    reporting = rows.filter(F.col("item").isin(items)).select("ticker").distinct()
+    wide = fund.fundamentals_wide(rows.join(reporting, "ticker", "left_semi"), params.MATRIX_FIGURES)
+    folder = sinks.publish(wide.repartition("ticker"), table_dir(spark, data_dir, "fundamentals_matrix", out_dir), ("ticker",))
+    return sinks.read_parquet_table(spark, folder, wide.schema).select(*wide.columns)
 
 
 # Reference SQL (DuckDB, raw tables as views) of what the accounting queries return.
@@ -119,3 +138,20 @@ scored AS (
       AS total_score
   FROM lagged)
 SELECT *, CASE WHEN total_score >= 7 THEN 'UP' ELSE 'NOT_UP' END AS step2_prediction FROM scored""")
+
+# Every figure of MATRIX_FIGURES from the first statement that has its item for the ticker.
+FUNDAMENTALS_MATRIX_SQL = ("WITH " + UNIVERSE_SQL_CTE + """,
+s AS (
+  SELECT ticker, period_end, item,
+         CASE statement WHEN 'income' THEN 0 WHEN 'balance' THEN 1 WHEN 'cash_flow' THEN 2 END AS rk,
+         CASE WHEN (NOT isfinite(value) AND NOT isinf(value)) THEN NULL ELSE value END AS value
+  FROM fin_statements SEMI JOIN tickers USING (ticker)),
+best AS (SELECT ticker, item, min(rk) AS rk FROM s GROUP BY ticker, item),
+chosen AS (SELECT s.* FROM s JOIN best USING (ticker, item, rk)),
+reporting AS (SELECT DISTINCT ticker FROM s WHERE item IN (""" + ", ".join(
+    f"'{fund.item_name(f)}'" for f in params.MATRIX_FIGURES) + """))
+SELECT p.ticker, p.period_end, """ + ", ".join(
+    f"max(value) FILTER (WHERE item = '{fund.item_name(f)}') AS {f}" for f in params.MATRIX_FIGURES) + """
+FROM (SELECT DISTINCT ticker, period_end FROM s) p SEMI JOIN reporting USING (ticker)
+LEFT JOIN chosen c ON c.ticker = p.ticker AND c.period_end = p.period_end
+GROUP BY p.ticker, p.period_end""")

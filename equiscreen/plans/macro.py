@@ -48,8 +48,8 @@ def macro_feature_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                       as_of: dt.date = params.AS_OF, years: int = params.HISTORY_YEARS) -> DataFrame:
     """Build and write the macro feature table once per run; return it."""
     path = table_dir(spark, data_dir, f"macro_features_{as_of:%Y%m%d}_{years}", out_dir)
-    sinks.write_table(macro_feature_frame(spark, data_dir, as_of, years), path)
-    return sinks.read_parquet_table(spark, path, MACRO_FEATURE_SCHEMA)
+    folder = sinks.publish(macro_feature_frame(spark, data_dir, as_of, years), path)
+    return sinks.read_parquet_table(spark, folder, MACRO_FEATURE_SCHEMA)
 
 
 def macro_feature_catalog(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,

@@ -1,15 +1,16 @@
 """Model-stage jobs: matrix, screening statistics, fits, out-of-fold scores, decision.
 
-The candidate matrix is written once per run (partitioned by split and ticker)
-and every later step reads it back, so the technical windows and macro join
-are computed once and the lineage of the statistics starts at that table.
+A model run writes the candidate matrix of its tickers once and every later step
+reads it back, so the technical windows and the macro join are computed once.
+The statistics jobs aggregate the matrix on the fly.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from copy import copy
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equiscreen import params
@@ -38,8 +39,8 @@ def model_matrix_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     if macro is None:
         macro = macro_feature_job(spark, data_dir, as_of=as_of, years=years)
     long = matrix.model_matrix(rows, macro)
-    long.repartition("split", "ticker").write.mode("overwrite").partitionBy("split", "ticker").parquet(path)
-    return sinks.read_parquet_table(spark, path, MATRIX_SCHEMA).select(*MATRIX_COLUMNS)
+    folder = sinks.publish(long.repartition("split", "ticker"), path, ("split", "ticker"))
+    return sinks.read_parquet_table(spark, folder, MATRIX_SCHEMA).select(*MATRIX_COLUMNS)
 
 
 def eligibility_table(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
@@ -89,36 +90,50 @@ class ModelStage:
                  tickers: DataFrame | None = None, universe: DataFrame | None = None):
         """``universe``: tickers the stage considers (default: every ticker with bars
         in the look-back window; the screen passes the qualified tickers);
-        ``tickers``: an optional further restriction (one ticker, a shard)."""
+        ``tickers``: an optional further restriction (one ticker, a shard).  Only
+        the bars of those tickers are read into the windows."""
         self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir
         self.as_of, self.years = as_of, years
-        self.tickers = tickers
-        self.universe = universe
+        self.ordered = False
+        self.chosen = universe.select("ticker").distinct() if universe is not None else None
+        if tickers is not None:
+            given = tickers.select("ticker").distinct()
+            self.chosen = given if self.chosen is None else self.chosen.join(given, "ticker", "left_semi")
         self._cache: dict[str, DataFrame] = {}
 
-    @property
-    def eligibility(self) -> DataFrame:
-        def build():
-            tech = technical_frame(self.spark, self.data_dir, self.as_of, self.years)
-            uni = self.universe if self.universe is not None else tech
-            uni = uni.select("ticker").distinct()
-            if self.tickers is not None:
-                uni = uni.join(self.tickers.select("ticker"), "ticker", "left_semi")
-            return sinks.materialise(selection.eligibility(uni, tech.join(uni, "ticker", "left_semi")))
-        return self._once("eligibility", build)
+    def with_folds(self, folds: DataFrame, ordered: bool = False) -> ModelStage:
+        """The same stage validated on other folds (``ticker, date, target, fold``)."""
+        other = copy(self)
+        other.ordered = ordered
+        other._cache = {name: self._cache[name] for name in ("eligibility", "matrix", "macro", "ordinals")
+                        if name in self._cache}
+        other._cache["folds"] = sinks.materialise(folds)
+        return other
 
     def _once(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
         return self._cache[name]
 
+    @property
+    def eligibility(self) -> DataFrame:
+        def build():
+            tech = technical_frame(self.spark, self.data_dir, self.as_of, self.years, tickers=self.chosen)
+            listed = self.chosen if self.chosen is not None else tech.select("ticker").distinct()
+            return sinks.materialise(selection.eligibility(listed, tech))
+        return self._once("eligibility", build)
+
     @property
     def matrix(self) -> DataFrame:
+        """The matrix of the eligible tickers, written once since every later step reads it."""
         def build():
-            m = model_matrix_job(self.spark, self.data_dir, self.out_dir and f"{self.out_dir}/matrix",
-                                 self.as_of, self.years, self.macro)
-            elig = self.eligibility.filter("eligible").select("ticker")
-            return m.join(elig, "ticker", "left_semi")
+            modelled = self.eligibility.filter("eligible").select("ticker")
+            rows = technical_frame(self.spark, self.data_dir, self.as_of, self.years, CARRIED, modelled)
+            # The rows grow a few hundredfold, which adaptive coalescing can't foresee.
+            spread = rows.repartition(self.spark.sparkContext.defaultParallelism * 4, "ticker")
+            path = table_dir(self.spark, self.data_dir, "stage_matrix", self.out_dir and f"{self.out_dir}/stage_matrix")
+            folder = sinks.publish(matrix.model_matrix(spread, self.macro), path)
+            return sinks.read_parquet_table(self.spark, folder, MATRIX_SCHEMA)
         return self._once("matrix", build)
 
     @property
@@ -130,19 +145,20 @@ class ModelStage:
     def ordinals(self) -> DataFrame:
         return self._once("ordinals", lambda: selection.feature_ordinals(self.macro))
 
+    def labelled(self) -> DataFrame:
+        """``ticker, date, target`` of the training rows."""
+        return (self.matrix.filter((F.col("split") == "train") & (F.col("feature") == "close"))
+                .select("ticker", "date", "target"))
+
     @property
     def folds(self) -> DataFrame:
-        def build():
-            lab = (self.matrix.filter((F.col("split") == "train") & (F.col("feature") == "close"))
-                   .select("ticker", "date", "target"))
-            return sinks.materialise(selection.stratified_folds(lab))
-        return self._once("folds", build)
+        return self._once("folds", lambda: sinks.materialise(selection.stratified_folds(self.labelled())))
 
     @property
-    def train_all(self) -> DataFrame:
-        """Training rows of the final model (scope -1), long form."""
-        return self._once("train_all", lambda: self.matrix.filter(F.col("split") == "train").select(
-            "ticker", F.lit(selection.SCOPE_ALL).alias("scope"), "date", "target", "feature", "value"))
+    def fallback(self) -> DataFrame:
+        """Tickers whose folds can't all be fitted; their final model validates itself."""
+        return self._once("fallback", lambda: sinks.materialise(
+            selection.without_folds(self.folds, ordered=self.ordered)))
 
     @property
     def train_folded(self) -> DataFrame:
@@ -153,44 +169,47 @@ class ModelStage:
             return train.select("ticker", "fold", "date", "target", "feature", "value")
         return self._once("train_folded", build)
 
-    def screened(self, scoped: bool = True):
-        """Statistics, F scores and top features; the small results are checkpointed.
+    def screened(self):
+        """Statistics, F scores and top features of every scope; the small results are checkpointed.
 
-        Scoped statistics pool per-fold moments, so no row is copied per scope.
+        They pool per-fold moments, so no row is copied per scope.
         """
         def build():
-            if scoped:
-                rows = self.train_folded
-            else:
-                rows = self.train_all.drop("scope").withColumn("fold", F.lit(0))
-            classes = sinks.materialise(selection.scoped_class_moments(rows, with_folds=scoped))
-            stats = sinks.materialise(selection.scoped_feature_stats(rows, classes, with_folds=scoped))
-            f_scores = sinks.materialise(selection.anova_f(stats, classes, training.KEYS))
+            rows = self.train_folded
+            classes = sinks.materialise(selection.scoped_class_moments(rows, ordered=self.ordered))
+            stats = sinks.materialise(selection.scoped_feature_stats(rows, classes, ordered=self.ordered))
+            f_scores = selection.anova_f(stats, classes, training.KEYS)
             top = sinks.materialise(selection.top_k_features(f_scores, self.ordinals, params.ANOVA_K,
                                                              training.KEYS))
-            return stats, f_scores, top
-        return self._once("screened_scoped" if scoped else "screened_all", build)
+            return stats, top
+        return self._once("screened", build)
 
-    def models(self, scoped: bool = True) -> DataFrame:
-        """Fitted terms of every (ticker, scope), materialised once."""
+    def models(self) -> DataFrame:
+        """Fitted terms of every (ticker, scope) whose training rows hold both classes, materialised once."""
         def build():
-            stats, _, top = self.screened(scoped)
+            stats, top = self.screened()
             terms = top.join(stats, [*training.KEYS, "feature"]).select(
                 *training.KEYS, "feature", "ordinal", "median", "mean", "std")
-            rows = self.train_folded if scoped else self.train_all
-            design = training.inner_folds(training.scaled_design(rows, terms))
-            n = self.spark.sparkContext.defaultParallelism * 2
-            return sinks.materialise(training.fit_models(design, terms, params.FEATURES_TO_SELECT, n))
-        return self._once("models_scoped" if scoped else "models_all", build)
+            lacking = self.fallback.withColumn("scope", F.explode(F.sequence(F.lit(0), F.lit(params.N_FOLDS - 1))))
+            terms = terms.join(lacking, list(training.KEYS), "left_anti")
+            design = training.inner_folds(training.scaled_design(self.train_folded, terms, self.ordered))
+            return sinks.materialise(training.fit_models(design, terms, params.FEATURES_TO_SELECT,
+                                                         fit_partitions(terms.select(*training.KEYS).distinct())))
+        return self._once("models", build)
 
     def oof_scores(self) -> DataFrame:
-        """Each labelled row scored by the model fitted without its fold."""
+        """Each labelled row scored by the model fitted without its fold.
+
+        Where the folds can't be fitted, the final model scores the rows.
+        """
         def build():
-            stats, _, _ = self.screened(True)
+            stats, _ = self.screened()
             rows = self.matrix.filter(F.col("split") == "train").join(
-                self.folds.select("ticker", "date", "fold"), ["ticker", "date"])
+                self.folds.select("ticker", "date", "fold").filter("fold >= 0"), ["ticker", "date"])
             long = rows.select("ticker", F.col("fold").alias("scope"), "date", "feature", "value")
-            probs = training.score(long, self.models(True), stats)
+            probs = training.score(long, self.models(), stats).select("ticker", "date", "prob")
+            own = self.final_scores().filter(F.col("target").isNotNull()).join(self.fallback, "ticker", "left_semi")
+            probs = probs.join(self.fallback, "ticker", "left_anti").unionByName(own.select("ticker", "date", "prob"))
             labels = self.folds.select("ticker", "date", "target", "fold")
             return sinks.materialise(probs.join(labels, ["ticker", "date"]).select(
                 "ticker", "date", "fold", "target", "prob"))
@@ -199,10 +218,10 @@ class ModelStage:
     def final_scores(self) -> DataFrame:
         """Every row (labelled or not) scored by the final model."""
         def build():
-            stats, _, _ = self.screened(True)
+            stats, _ = self.screened()
             long = self.matrix.select("ticker", F.lit(selection.SCOPE_ALL).alias("scope"), "date",
                                       "feature", "value")
-            probs = training.score(long, self.models(True).filter(F.col("scope") == selection.SCOPE_ALL),
+            probs = training.score(long, self.models().filter(F.col("scope") == selection.SCOPE_ALL),
                                    stats)
             labels = self.matrix.filter(F.col("feature") == "close").select("ticker", "date", "target")
             return sinks.materialise(
@@ -215,25 +234,34 @@ class ModelStage:
             self.final_scores(), accuracy_scores=self.oof_scores())))
 
 
-def _single_scope_stats(spark, data_dir, as_of, years):
-    stage = ModelStage(spark, data_dir, as_of=as_of, years=years)
-    stats, _, _ = stage.screened(scoped=False)
-    return stats.drop("scope")
+def fit_partitions(groups: DataFrame, groups_per_task: int = 8) -> int:
+    """Tasks for fits whose cost is CPU: as many as there are groups to share."""
+    return max(1, -(-groups.count() // groups_per_task))
+
+
+def training_matrix(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
+                    years: int = params.HISTORY_YEARS) -> DataFrame:
+    """Labelled matrix rows of the tickers with both classes, computed on the fly."""
+    rows = technical_frame(spark, data_dir, as_of, years, CARRIED)
+    share = F.avg("target").over(Window.partitionBy("ticker"))
+    both = rows.withColumn("share", share).filter((F.col("share") > 0) & (F.col("share") < 1)).drop("share")
+    spread = both.repartition(spark.sparkContext.defaultParallelism * 4, "ticker")
+    macro = macro_feature_job(spark, data_dir, as_of=as_of, years=years)
+    return matrix.model_matrix(spread, macro).filter(F.col("split") == "train")
 
 
 def feature_medians(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
                     years: int = params.HISTORY_YEARS) -> DataFrame:
     """Exact median of every candidate feature per eligible ticker's training rows."""
-    stats = _single_scope_stats(spark, data_dir, as_of, years)
+    stats = selection.feature_stats(training_matrix(spark, data_dir, as_of, years), ("ticker",))
     return stats.filter(F.col("n_values") > 0).select("ticker", "feature", "n_values", "median")
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
                            years: int = params.HISTORY_YEARS, accuracy: int = 10000) -> DataFrame:
     """Approximate medians (rank error at most n / accuracy) for very large training sets."""
-    stage = ModelStage(spark, data_dir, as_of=as_of, years=years)
     v = F.col("value")
-    agg = stage.train_all.groupBy("ticker", "feature").agg(
+    agg = training_matrix(spark, data_dir, as_of, years).groupBy("ticker", "feature").agg(
         F.count(v).cast("bigint").alias("n_values"),
         F.percentile_approx(v, 0.5, accuracy).cast("double").alias("approx_median"))
     return agg.filter(F.col("n_values") > 0)
@@ -242,36 +270,40 @@ def approx_feature_medians(spark: SparkSession, data_dir: str, as_of: dt.date =
 def constant_features(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
                       years: int = params.HISTORY_YEARS) -> DataFrame:
     """Status of each candidate feature per ticker: all_missing, constant or kept."""
-    return _single_scope_stats(spark, data_dir, as_of, years).select("ticker", "feature", "n_values", "status")
+    stats = selection.feature_stats(training_matrix(spark, data_dir, as_of, years), ("ticker",))
+    return stats.select("ticker", "feature", "n_values", "status")
 
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
                           years: int = params.HISTORY_YEARS) -> DataFrame:
     """Mean and population std of each kept feature after median filling."""
-    stats = _single_scope_stats(spark, data_dir, as_of, years)
+    stats = selection.feature_stats(training_matrix(spark, data_dir, as_of, years), ("ticker",))
     return stats.filter(F.col("status") == "kept").select("ticker", "feature", "n", "mean", "std")
 
 
 def anova_f_scores(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
                    years: int = params.HISTORY_YEARS) -> DataFrame:
     """Two-class F statistic of every kept feature per ticker."""
-    stage = ModelStage(spark, data_dir, as_of=as_of, years=years)
-    _, f_scores, _ = stage.screened(scoped=False)
-    return f_scores.select("ticker", "feature", "f_score")
+    rows = training_matrix(spark, data_dir, as_of, years)
+    return selection.anova_f(selection.feature_stats(rows, ("ticker",)), selection.class_stats(rows, ("ticker",)),
+                             ("ticker",))
 
 
 def anova_top_features(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
                        years: int = params.HISTORY_YEARS, k: int = params.ANOVA_K) -> DataFrame:
     """The k best F scores per ticker, with rank and ordinal."""
-    stage = ModelStage(spark, data_dir, as_of=as_of, years=years)
-    _, f_scores, _ = stage.screened(scoped=False)
-    top = selection.top_k_features(f_scores, stage.ordinals, k, training.KEYS)
+    ordinals = selection.feature_ordinals(macro_feature_job(spark, data_dir, as_of=as_of, years=years))
+    top = selection.top_k_features(anova_f_scores(spark, data_dir, as_of, years), ordinals, k, ("ticker",))
     return top.select("ticker", "feature", "f_score", "rank", "ordinal")
 
 
 def grouped_logistic_fit(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
                          years: int = params.HISTORY_YEARS) -> DataFrame:
-    """One penalised, class-weighted logistic regression per ticker on its technical features."""
+    """One penalised, class-weighted logistic regression per ticker on its technical features.
+
+    A ticker without a usable feature has only its intercept, which is 0 because
+    the class weights balance.
+    """
     rows = labelled_rows(spark, data_dir, as_of, years)
     long = rows.select("ticker", F.lit(selection.SCOPE_ALL).alias("scope"), "date", "target",
                        F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"))
@@ -282,15 +314,17 @@ def grouped_logistic_fit(spark: SparkSession, data_dir: str, as_of: dt.date = pa
     terms = stats.filter(F.col("status") == "kept").join(F.broadcast(order), "feature").select(
         *training.KEYS, "feature", "ordinal", "median", "mean", "std")
     design = training.scaled_design(long, terms)
-    models = training.fit_models(design, terms, None, spark.sparkContext.defaultParallelism * 2)
-    return models.select("ticker", "term", "weight")
+    models = training.fit_models(design, terms, None, fit_partitions(rows.select("ticker").distinct()))
+    bare = rows.select("ticker").distinct().join(terms.select("ticker"), "ticker", "left_anti").select(
+        "ticker", F.lit(training.INTERCEPT).alias("term"), F.lit(0.0).alias("weight"))
+    return models.select("ticker", "term", "weight").unionByName(bare)
 
 
 def forward_selection(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
                       years: int = params.HISTORY_YEARS) -> DataFrame:
     """The features chosen per ticker, in order, with the inner CV accuracy of each step."""
     stage = ModelStage(spark, data_dir, as_of=as_of, years=years)
-    models = stage.models(True).filter((F.col("scope") == selection.SCOPE_ALL) & F.col("step").isNotNull())
+    models = stage.models().filter((F.col("scope") == selection.SCOPE_ALL) & F.col("step").isNotNull())
     return models.select("ticker", "step", F.col("term").alias("feature"), "ordinal", "cv_accuracy",
                          "weight")
 
@@ -309,11 +343,11 @@ def feature_audit(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS
 
 
 def audit_lists(stage: ModelStage) -> DataFrame:
-    stats, _, top = stage.screened(True)
+    stats, top = stage.screened()
     final = F.col("scope") == selection.SCOPE_ALL
     fetched = stats.filter(final).groupBy("ticker").agg(F.sort_array(F.collect_list("feature")).alias("fetched"))
     screened = top.filter(final).groupBy("ticker").agg(F.sort_array(F.collect_list("feature")).alias("top"))
-    chosen = (stage.models(True).filter(final & (F.col("term") != training.INTERCEPT))
+    chosen = (stage.models().filter(final & (F.col("term") != training.INTERCEPT))
               .groupBy("ticker").agg(F.sort_array(F.collect_list("term")).alias("chosen")))
     out = fetched.join(screened, "ticker", "left").join(chosen, "ticker", "left")
     empty = F.array().cast("array<string>")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from equiscreen import params
 from equiscreen.operators import bars as bar_ops
@@ -28,24 +29,30 @@ def window_bars(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_O
     return bar_ops.closed_history(raw_bars(spark, data_dir), as_of, years)
 
 
+def read_final(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
+    """The final bar table, or only the given months of it (``month=yyyy-MM``)."""
+    newest = sinks.partitions(spark, path)
+    folders = [newest[m] for m in sorted(newest) if months is None or m in months]
+    if not folders:
+        return spark.createDataFrame([], FINAL_BARS_SCHEMA)
+    return spark.read.schema(FINAL_BARS_SCHEMA).parquet(*folders)
+
+
 def merge_into_final(spark: SparkSession, deliveries: DataFrame, path: str) -> DataFrame:
     """Upsert deliveries into the final bar table at ``path``; return the table.
 
-    Only tickers present in ``deliveries`` are rewritten.  For those tickers the
+    Only the months that ``deliveries`` touch are rewritten.  For those the
     stored bars and the new deliveries are merged by latest ``fetched_at``; the
     merge is associative and idempotent, so replays and restarts converge.
     """
+    month = F.date_format("date", "yyyy-MM").alias("month")
     incoming = deliveries.select(*bar_ops.BAR_COLUMNS)
-    if sinks.table_exists(spark, path):
-        stored = sinks.read_parquet_table(spark, path, FINAL_BARS_SCHEMA).select(*bar_ops.BAR_COLUMNS)
-        touched = incoming.select("ticker").distinct()
-        incoming = incoming.unionByName(stored.join(touched, "ticker", "left_semi"))
-        # The table is read and rewritten by the same job: cut the lineage first.
-        merged = sinks.materialise(bar_ops.final_bars(incoming))
-    else:
-        merged = bar_ops.final_bars(incoming)
-    sinks.upsert_partitions(merged, path, ("ticker",))
-    return sinks.read_parquet_table(spark, path, FINAL_BARS_SCHEMA).select(*bar_ops.BAR_COLUMNS)
+    # The calendar bounds this list.
+    touched = [f"month={r.month}" for r in incoming.select(month).distinct().collect()]
+    if touched:
+        merged = bar_ops.final_bars(incoming.unionByName(read_final(spark, path, touched)))
+        sinks.publish(merged.select("*", month).repartition("month"), path, ("month",))
+    return read_final(spark, path)
 
 
 def bar_delivery_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,9 +83,16 @@ def latest_close_per_ticker(spark: SparkSession, data_dir: str, as_of: dt.date =
 
 
 def technical_frame(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
-                    years: int = params.HISTORY_YEARS, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Technical features and label of every ticker-day of the window (not written)."""
-    return technicals.technical_features(window_bars(spark, data_dir, as_of, years), carry=carry)
+                    years: int = params.HISTORY_YEARS, carry: tuple[str, ...] = (),
+                    tickers: DataFrame | None = None) -> DataFrame:
+    """Technical features and label of every ticker-day of the window (not written).
+
+    With ``tickers``, only their bars enter the delivery merge and the windows.
+    """
+    raw = raw_bars(spark, data_dir)
+    if tickers is not None:
+        raw = raw.join(tickers.select("ticker"), "ticker", "left_semi")
+    return technicals.technical_features(bar_ops.closed_history(raw, as_of, years), carry=carry)
 
 
 def technical_feature_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -89,11 +103,11 @@ def technical_feature_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     if not write:
         return feats
     path = table_dir(spark, data_dir, "technical_features", out_dir)
-    sinks.upsert_partitions(feats, path, ("ticker",))
+    folder = sinks.publish(feats.repartition("ticker"), path, ("ticker",))
     schema = ("ticker string, date date, close double, " +
               ", ".join(f"{c} double" for c in params.TECHNICAL_FEATURES) +
               ", future_return double, target int")
-    return sinks.read_parquet_table(spark, path, schema).select(*FEATURE_COLUMNS)
+    return sinks.read_parquet_table(spark, folder, schema).select(*FEATURE_COLUMNS)
 
 
 def momentum_screen(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
@@ -119,14 +133,6 @@ def ticker_eligibility(spark: SparkSession, data_dir: str, as_of: dt.date = para
                        technical_frame(spark, data_dir, as_of, years))
 
 
-def history_features_for(spark: SparkSession, data_dir: str, tickers: DataFrame,
-                         as_of: dt.date = params.AS_OF, years: int = params.HISTORY_YEARS) -> DataFrame:
-    """Technical features restricted to a set of tickers (semi join before the windows)."""
-    bars = window_bars(spark, data_dir, as_of, years).join(tickers.select("ticker"), "ticker", "left_semi")
-    return technicals.technical_features(bars)
-
-
-
 def low_price_flag(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
                    years: int = params.HISTORY_YEARS) -> DataFrame:
     """Qualified tickers whose latest close is 30 EUR or less are flagged unreliable."""

@@ -19,24 +19,26 @@ def profile_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_cache(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """The maintained cache at ``path`` if it exists, else the input cache."""
-    if sinks.table_exists(spark, path):
-        return sinks.read_parquet_table(spark, path, CACHE_SCHEMA)
-    return read_table(spark, data_dir, "profile_cache")
+    """The input cache and the entries that earlier runs added to the table at ``path``."""
+    given = read_table(spark, data_dir, "profile_cache").select(*profiles.CACHE_COLUMNS)
+    stored = sinks.current(spark, path)
+    if not stored:
+        return given
+    added = sinks.read_parquet_table(spark, stored, CACHE_SCHEMA).join(given.select("ticker"), "ticker", "left_anti")
+    return given.unionByName(added.select(*profiles.CACHE_COLUMNS))
 
 
 def profile_cache_upsert_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new profiles into the cache for qualified tickers not cached yet.
 
-    The updated cache is written (via a checkpoint, since it replaces the table
-    it was read from); re-running with the same arrivals changes nothing.
+    The updated cache is written as a new version; re-running with the same
+    arrivals changes nothing, and rows added to the input cache appear.
     """
     path = table_dir(spark, data_dir, "profile_cache", out_dir)
     cache = current_cache(spark, data_dir, path)
     updated = profiles.upsert_cache(qualified_tickers(spark, data_dir), cache,
                                     read_table(spark, data_dir, "profile_arrivals"))
-    sinks.write_table(sinks.materialise(updated), path)
-    return sinks.read_parquet_table(spark, path, CACHE_SCHEMA).select(*profiles.CACHE_COLUMNS)
+    return sinks.read_parquet_table(spark, sinks.publish(updated, path), CACHE_SCHEMA).select(*profiles.CACHE_COLUMNS)
 
 
 # DuckDB statements of what the profile jobs return, over the raw tables.

@@ -45,9 +45,8 @@ def instrument_dump_quarantine(spark: SparkSession, data_dir: str, out_dir: str
     bad = dump_parser.quarantine(dump, dump_parser.read_header(dump))
     if write:
         path = table_dir(spark, data_dir, "instrument_quarantine", out_dir)
-        sinks.write_table(bad, path)
         return sinks.read_parquet_table(
-            spark, path, "line_no bigint, line string, field_count int, reason string")
+            spark, sinks.publish(bad, path), "line_no bigint, line string, field_count int, reason string")
     return bad
 
 

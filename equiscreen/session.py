@@ -1,8 +1,9 @@
 """Session settings and the shared folder that jobs write to.
 
-Jobs cut long lineages with reliable checkpoints and write their tables below
-the cluster's shared checkpoint folder (``spark.checkpoint.dir``) unless the
-caller passes an explicit output folder.  A session without that setting gets a
+Jobs cut long lineages with reliable checkpoints.  They write their tables and
+stream state to an explicit output folder, or else to a folder of fixed name in
+the cluster's shared checkpoint folder (``spark.checkpoint.dir``), so a later
+session continues where an earlier one stopped.  A session without that setting gets a
 private folder only when it runs in local mode, where the local disk *is* the
 shared disk; on a cluster the setting is required.
 """
@@ -89,12 +90,15 @@ def output_root(spark: SparkSession) -> str:
         explicit = None
     if explicit:
         return explicit
-    return os.path.join(checkpoint_root(spark), "tables")
+    # Spark keeps checkpoints in a new folder below the configured one for each
+    # session; tables and stream state lie beside them, where the next session finds them.
+    return os.path.join(os.path.dirname(checkpoint_root(spark).rstrip("/")), "equiscreen-tables")
 
 
 def dataset_key(source_dir: str) -> str:
     """Short stable key of an input folder, so tables of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
 
 
 def table_dir(spark: SparkSession, source_dir: str, name: str, out_dir: str | None = None) -> str:

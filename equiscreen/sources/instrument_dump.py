@@ -20,19 +20,20 @@ from pyspark.sql import functions as F
 
 from equiscreen import params
 
-# One field: either quoted (doubled quotes inside, closing quote optional at the
-# end of the line, any text after the closing quote kept) or unquoted up to the
-# next ';'.  A field starts at the beginning of the line or right after a ';'.
-FIELD_PATTERN = r'(?:^|(?<=;))("(?:[^"]|"")*(?:"|$)[^;]*|[^;]*)'
+# One field of a line with a ';' put before it: either quoted (doubled quotes
+# inside, closing quote optional at the end of the line, any text after the
+# closing quote kept) or unquoted up to the next ';'.  The possessive repeats
+# never go back, so neither an open quote nor a very long field costs a retry.
+FIELD_PATTERN = r';("[^"]*+(?:""[^"]*+)*+(?:"|$)[^;]*|[^;]*)'
 # A quoted field: its inner text and any text after the closing quote.
-QUOTED_PATTERN = r'^"((?:[^"]|"")*)"?(.*)$'
+QUOTED_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 
 PREAMBLE_LINES = 2
 
 
 def split_fields(line: Column) -> Column:
     """``array<string>`` of the raw (still quoted) fields of a line."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), F.lit(1))
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD_PATTERN), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

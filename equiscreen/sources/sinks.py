@@ -1,31 +1,59 @@
 """Writers of the job outputs.
 
-Tables are Parquet folders.  Keyed tables that are merged incrementally are
-partitioned by their main key and updated with dynamic partition overwrite:
-only the partitions that receive rows are replaced.  A merge that reads its
-own target is first materialised with a reliable checkpoint, so the write
-never reads files it is replacing and a restarted run starts from a consistent
-copy.
+A published table is a folder of versions.  Every write adds one, complete in
+itself, and Spark's ``_SUCCESS`` marker makes it valid: readers take the newest
+valid version, so a job that stops half-way changes nothing, no run sees rows of
+another one, and nothing is ever deleted.  Old versions can be removed by hand
+once no job reads them.
+
+A table that is merged incrementally is partitioned, and each version holds only
+the partitions it replaces; reading takes every partition from the newest
+version that has it.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from equiscreen.session import checkpoint_root
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True if ``path`` holds a committed Spark table (a ``_SUCCESS`` marker or data files)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and len(fs.listStatus(jvm_path)) > 0
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system that Spark reads; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the valid versions of a published table, oldest first."""
+    found = [child(path, name) for name in _children(spark, path) if name.startswith("v")]
+    return [folder for folder in found if "_SUCCESS" in _children(spark, folder)]
+
+
+def current(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest valid version, or None if nothing was published."""
+    return (versions(spark, path) or [None])[-1]
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """An unused folder that sorts after all versions begun so far."""
+    begun = [int(name[1:9]) for name in _children(spark, path) if name.startswith("v")]
+    return child(path, f"v{max(begun, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}")
+
+
+def partitions(spark: SparkSession, path: str) -> dict[str, str]:
+    """Partition name (``column=value``) to its folder in the newest version that has it."""
+    return {name: child(folder, name) for folder in versions(spark, path)
+            for name in _children(spark, folder) if "=" in name}
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a table written by this package, with its declared schema if given."""
+    """Read one written folder, with its declared schema if given."""
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
@@ -38,39 +66,43 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
-                mode: str = "overwrite") -> None:
-    """Write a whole table, replacing what was there."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def upsert_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.repartition(*partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def publish(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as the new version of a Parquet table; return the version's folder."""
+    folder = next_version(df.sparkSession, path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(folder)
+    return folder
 
 
-def write_csv(df: DataFrame, path: str, header: dict[str, str] | None = None) -> None:
-    """Write a CSV folder with a header line; ``header`` renames columns for the file.
+def write_csv(df: DataFrame, path: str, header: dict[str, str] | None = None) -> str:
+    """Write a new CSV version with a header line; ``header`` renames columns for the file.
 
     The frame's sort order is kept: part files follow the global order.
     """
-    out = df
-    if header:
-        out = df.select(*[df[c].alias(h) for c, h in header.items()])
-    out.write.mode("overwrite").option("header", True).csv(path)
-
-
-def write_json(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write JSON lines; with ``partition_by``, one folder per key, replaced on re-run."""
-    writer = df.write.mode("overwrite").option("ignoreNullFields", False)
+    folder = next_version(df.sparkSession, path)
+    out = df.select(*[df[c].alias(h) for c, h in header.items()]) if header else df
+    # Quotes are doubled, and spaces at the ends of a name belong to it.
+    out.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                      ignoreTrailingWhiteSpace=False).csv(folder)
+    return folder
+
+
+def read_ticker_list(spark: SparkSession, path: str) -> DataFrame:
+    """``ticker, company`` of a stored list; a list without companies names them all ``Unknown Company``."""
+    rows = spark.read.options(header=True, escape='"', ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False).csv(path)
+    company = F.col("Company") if "Company" in rows.columns else F.lit("Unknown Company")
+    return rows.select(F.col("Ticker").alias("ticker"), company.alias("company"))
+
+
+def write_json(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write a new version of JSON lines; with ``partition_by``, one folder per key."""
+    folder = next_version(df.sparkSession, path)
+    writer = df.write.option("ignoreNullFields", False)
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.json(path)
+        writer = writer.partitionBy(*partition_by)
+    writer.json(folder)
+    return folder
 
 
 def child(path: str, name: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscreen.operators import bars as bar_ops
-from equiscreen.plans.prices import BAR_DELIVERY_MERGE_SQL, FINAL_BARS_SCHEMA, FINAL_BARS_SQL_CTE, merge_into_final
+from equiscreen.plans.prices import BAR_DELIVERY_MERGE_SQL, FINAL_BARS_SQL_CTE, merge_into_final, read_final
 from equiscreen.session import table_dir
 from equiscreen.sources import sinks
 from equiscreen.sources.tables import stream_table
@@ -50,20 +50,22 @@ def bar_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     where it stopped; all input available now is processed, then the table is
     returned.
     """
-    table = table_dir(spark, data_dir, "final_bars_stream", out_dir)
+    base = table_dir(spark, data_dir, "final_bars_stream", out_dir)
+    table = f"{base}/bars"
     deliveries = stream_table(spark, data_dir, "daily_bars", max_files_per_trigger)
-    upsert_bar_stream(spark, deliveries, table, table + "_checkpoint")
-    return sinks.read_parquet_table(spark, table, FINAL_BARS_SCHEMA).select(*bar_ops.BAR_COLUMNS)
+    upsert_bar_stream(spark, deliveries, table, f"{base}/_checkpoint")
+    return read_final(spark, table)
 
 
 def refresh_latest(spark: SparkSession, path: str, bars_of_touched: DataFrame, touched: DataFrame) -> None:
     """Replace the latest close of the touched tickers (one row per ticker table)."""
     fresh = (bar_ops.latest_close(bars_of_touched).filter(F.col("price_date").isNotNull())
              .select("ticker", "price_date", "latest_close"))
-    if sinks.table_exists(spark, path):
-        kept = sinks.read_parquet_table(spark, path, LATEST_SCHEMA).join(touched, "ticker", "left_anti")
+    stored = sinks.current(spark, path)
+    if stored:
+        kept = sinks.read_parquet_table(spark, stored, LATEST_SCHEMA).join(touched, "ticker", "left_anti")
         fresh = kept.unionByName(fresh)
-    sinks.write_table(sinks.materialise(fresh), path)
+    sinks.publish(fresh, path)
 
 
 def latest_price_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -74,7 +76,8 @@ def latest_price_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     deliveries = stream_table(spark, data_dir, "daily_bars", max_files_per_trigger)
     upsert_bar_stream(spark, deliveries, bars_path, f"{base}/_checkpoint",
                       lambda bars, touched: refresh_latest(spark, latest_path, bars, touched))
-    return sinks.read_parquet_table(spark, latest_path, LATEST_SCHEMA)
+    stored = sinks.current(spark, latest_path)
+    return sinks.read_parquet_table(spark, stored, LATEST_SCHEMA) if stored else spark.createDataFrame([], LATEST_SCHEMA)
 
 
 # DuckDB statements of the tables the streams converge to, over the raw tables:

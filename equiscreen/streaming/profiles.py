@@ -35,25 +35,26 @@ def profile_arrival_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     def merge(batch: DataFrame, batch_id: int) -> None:
         cands = batch.join(fresh.select("ticker"), "ticker", "left_semi").select(
             "ticker", "full_name", "description", "generated_at")
-        if sinks.table_exists(spark, entries_path):
-            stored = sinks.read_parquet_table(spark, entries_path, ENTRY_SCHEMA).withColumn(
+        newest = sinks.current(spark, entries_path)
+        if newest:
+            stored = sinks.read_parquet_table(spark, newest, ENTRY_SCHEMA).withColumn(
                 "full_name", F.lit(None).cast("string"))
             cands = cands.unionByName(stored)
         best = profiles.best_arrivals(cands).select("ticker", "description", "generated_at")
-        sinks.write_table(sinks.materialise(best), entries_path)
+        sinks.publish(best, entries_path)
 
     arrivals = stream_table(spark, data_dir, "profile_arrivals", max_files_per_trigger)
     _run(arrivals.writeStream.foreachBatch(merge), f"{base}/_checkpoint")
-    if sinks.table_exists(spark, entries_path):
-        entries = sinks.read_parquet_table(spark, entries_path, ENTRY_SCHEMA)
+    newest = sinks.current(spark, entries_path)
+    if newest:
+        entries = sinks.read_parquet_table(spark, newest, ENTRY_SCHEMA)
     else:
         entries = spark.createDataFrame([], ENTRY_SCHEMA)
     added = entries.join(fresh, "ticker").select(
         "ticker", F.col("listed_name").alias("full_name"), "description",
         F.col("generated_at").alias("cached_at"))
     result = cache.select(*profiles.CACHE_COLUMNS).unionByName(added)
-    sinks.write_table(result, cache_path)
-    return sinks.read_parquet_table(spark, cache_path, "ticker string, full_name string, "
+    return sinks.read_parquet_table(spark, sinks.publish(result, cache_path), "ticker string, full_name string, "
                                     "description string, cached_at timestamp")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from equiscreen.operators import universe
 from equiscreen.plans.universe import instrument_dump_quarantine, ticker_universe_job
 from equiscreen.sources import instrument_dump as parser
+from equiscreen.sources import sinks
 
 HEADER = ("Instrument ID;ISIN;WKN;Mnemonic;Instrument;Instrument Type;Product Assignment Group;"
           "Product Assignment Group Description;Instrument Status;First Trading Date")
@@ -62,10 +63,30 @@ def test_split_matches_python_csv_on_sample(spark, medium_dir):
             assert got[line_no] == next(csv.reader([line], delimiter=";")), line
 
 
+def test_open_quotes_and_long_fields(spark):
+    long = "x" * 200_000
+    # Made-up lines with faulty quotes.
+    lines = {'a;"b;c;d;': ["a", "b;c;d;"], "a;b;": ["a", "b", ""], f'a;"{long}""{long}";c': ["a", f'{long}"{long}', "c"],
+             '"a"tail;;"': ["atail", "", ""], "": [""]}
+    rows = spark.createDataFrame([(k,) for k in lines], "line string")
+    got = rows.select("line", F.transform(parser.split_fields(F.col("line")), parser.unquote).alias("fields")).collect()
+    assert {r.line: r.fields for r in got} == lines
+
+
+def test_stored_lists_return_exact_names(spark, tmp_path):
+    # Made-up names with every character that CSV treats specially.
+    rows = [("A", 'Comma, "Quote" AG'), ("B", "  spaces  inside  "), ("C", "back\\slash\\"), ("D", "Ünïcode ß"), ("A", "'single'")]
+    frame = spark.createDataFrame(rows, "ticker string, company string")
+    full = sinks.write_csv(frame, str(tmp_path / "full"), {"ticker": "Ticker", "company": "Company"})
+    short = sinks.write_csv(frame.select("ticker"), str(tmp_path / "short"), {"ticker": "Ticker"})
+    assert sorted(map(tuple, sinks.read_ticker_list(spark, full).collect())) == sorted(rows)
+    assert sorted(map(tuple, sinks.read_ticker_list(spark, short).collect())) == sorted((t, "Unknown Company") for t, _ in rows)
+
+
 def test_universe_job_writes_csv(spark, medium_dir, tmp_path):
     out = str(tmp_path / "tickers")
     result = ticker_universe_job(spark, medium_dir, out)
-    written = spark.read.option("header", True).csv(out)
+    written = spark.read.option("header", True).csv(sinks.current(spark, out))
     assert written.columns == ["Ticker", "Company"]
     assert sorted(tuple(r) for r in written.collect()) == sorted(tuple(r) for r in result.collect())
     quarantine = instrument_dump_quarantine(spark, medium_dir, str(tmp_path / "q"))

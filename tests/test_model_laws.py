@@ -24,7 +24,7 @@ def test_folds_are_balanced_and_independent_of_partitioning(spark, medium_dir):
 
 def test_approximate_medians_within_rank_bound(spark, small_dir):
     approx = {(r.ticker, r.feature): r for r in model.approx_feature_medians(spark, small_dir).collect()}
-    train = model.ModelStage(spark, small_dir).train_all.filter(F.col("value").isNotNull())
+    train = model.training_matrix(spark, small_dir).filter(F.col("value").isNotNull())
     values = {}
     for r in train.select("ticker", "feature", "value").collect():
         values.setdefault((r.ticker, r.feature), []).append(r.value)

@@ -23,6 +23,7 @@ CASES = [
     (fundamentals.fundamentals_wide, fundamentals.FUNDAMENTALS_WIDE_SQL, ["ticker", "period_end"]),
     (fundamentals.fundamental_scorecard, fundamentals.SCORECARD_SQL, ["ticker"]),
     (fundamentals.rule_history, fundamentals.RULE_HISTORY_SQL, ["ticker", "period_end"]),
+    (fundamentals.fundamentals_matrix_job, fundamentals.FUNDAMENTALS_MATRIX_SQL, ["ticker", "period_end"]),
     (macro.series_classification, macro.SERIES_CLASSIFICATION_SQL, ["series"]),
     (macro.macro_business_day_grid, macro.MACRO_GRID_SQL, ["series", "date"]),
     (macro.macro_grid_value_fill, macro.MACRO_GRID_VALUE_FILL_SQL, ["series", "date"]),
@@ -47,9 +48,6 @@ def test_matches_reference_sql(spark, medium_dir, query, sql, keys):
     assert_same(query(spark, medium_dir), sql, medium_dir, keys)
 
 
-ODD_CASES = CASES[:4] + CASES[7:10] + CASES[11:]
-
-
 @pytest.mark.parametrize("sample", ["sf0.1", "odd"])
 def test_universe_matches_reference_sql(spark, data_root, sample):
     """Qualified records in line order, repeats kept (the dump is small at every size)."""
@@ -60,7 +58,7 @@ def test_universe_matches_reference_sql(spark, data_root, sample):
     assert_same_sequence(rows, universe.TICKER_UNIVERSE_SQL, folder)
 
 
-@pytest.mark.parametrize("query,sql,keys", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+@pytest.mark.parametrize("query,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, query, sql, keys):
     """The sample with nulls, repeated rows and repeated keys."""
     odd = os.path.join(data_root, "odd")

@@ -135,5 +135,5 @@ def test_scoped_statistics_equal_per_scope_aggregates(spark):
 def test_scoped_medians_single_scope(spark):
     rows = [("A", 0, D0 + dt.timedelta(days=i), 0, "x", v) for i, v in enumerate([3.0, 1.0, None, 2.0, 2.0, 9.0])]
     train = spark.createDataFrame(rows, "ticker string, fold int, date date, target int, feature string, value double")
-    med = selection.scoped_medians(train, with_folds=False).collect()
-    assert [(r.scope, r.median) for r in med] == [(-1, 2.0)]
+    med = selection.scoped_medians(train).collect()
+    assert [(r.scope, r.median) for r in med if r.scope == -1] == [(-1, 2.0)]

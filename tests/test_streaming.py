@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
 from equiscreen.operators import bars
+from equiscreen.plans.prices import merge_into_final
+from equiscreen.sources import sinks
+from equiscreen.sources.tables import RAW_SCHEMAS
 from equiscreen.streaming.bars import bar_stream_upsert, latest_price_stream
 from equiscreen.streaming.profiles import profile_arrival_stream
 from equiscreen.plans.profiles import profile_cache_upsert_job
@@ -57,3 +63,49 @@ def test_profile_stream_equals_upsert_job(spark, medium_dir, tmp_path):
     again = sorted(map(tuple, profile_cache_upsert_job(spark, medium_dir, str(tmp_path / "b")).collect()))
     assert streamed == batch
     assert again == batch
+
+
+def _deliver(data, folder, prices):
+    """Run the bar stream in a session of its own; ``prices`` are new deliveries, older files are gone."""
+    code = f"""
+import datetime as dt, os, shutil, sys
+from pyspark.sql import SparkSession
+from equiscreen.session import build_session
+from equiscreen.sources.tables import RAW_SCHEMAS
+from equiscreen.streaming.bars import bar_stream_upsert
+spark = build_session("local[2]", 2, extra={{"spark.checkpoint.dir": {folder!r}}})
+table = {data!r} + "/daily_bars.parquet"
+rows = [(t, dt.date(2025, m, 2), c, c, c, c, c, 1, dt.datetime(2025, m, d)) for t, m, d, c in {prices!r}]
+staged = {folder!r} + "/staged-" + str(len(os.listdir({folder!r})))
+spark.createDataFrame(rows, RAW_SCHEMAS["daily_bars"]).coalesce(1).write.parquet(staged)
+os.makedirs(table, exist_ok=True)
+for name in os.listdir(table):
+    os.remove(os.path.join(table, name))
+for name in os.listdir(staged):
+    if name.endswith(".parquet"):
+        shutil.copy(os.path.join(staged, name), table)
+print("ROWS", sorted((r.ticker, str(r.date), r.close) for r in bar_stream_upsert(spark, {data!r}).collect()))
+"""
+    run = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300, check=True)
+    return next(line for line in run.stdout.splitlines() if line.startswith("ROWS"))
+
+
+def test_a_new_session_keeps_what_earlier_ones_merged(tmp_path):
+    data, shared = str(tmp_path / "data"), str(tmp_path / "shared")
+    os.makedirs(shared)
+    _deliver(data, shared, [("A", 1, 3, 1.0), ("A", 2, 3, 2.0), ("B", 1, 3, 3.0)])
+    got = _deliver(data, shared, [("A", 2, 4, 2.5)])
+    assert got == "ROWS [('A', '2025-01-02', 1.0), ('A', '2025-02-02', 2.5), ('B', '2025-01-02', 3.0)]"
+
+
+def test_an_interrupted_write_changes_nothing_and_old_months_stay(spark, tmp_path):
+    table = str(tmp_path / "bars")
+    row = lambda ticker, month, close: (ticker, dt.date(2025, month, 2), *[close] * 5, 1, dt.datetime(2025, month, 3))
+    frame = lambda *rows: spark.createDataFrame(rows, RAW_SCHEMAS["daily_bars"])
+    merge_into_final(spark, frame(row("A", 1, 1.0), row("A", 2, 2.0)), table)
+    january = sinks.partitions(spark, table)["month=2025-01"]
+    broken = sinks.publish(frame(row("A", 1, 9.0)).withColumn("month", F.lit("2025-01")), table, ("month",))
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    got = merge_into_final(spark, frame(row("B", 2, 3.0)), table)
+    assert {(r.ticker, r.date.month, r.close) for r in got.collect()} == {("A", 1, 1.0), ("A", 2, 2.0), ("B", 2, 3.0)}
+    assert sinks.partitions(spark, table)["month=2025-01"] == january

@@ -5,9 +5,8 @@ Macro features are global (one value per feature and grid date), so they are
 joined by date: each ticker row takes the features of the latest macro grid
 date among the ticker's own rows up to that day (its previous row's values
 when its date is not a grid date).  The macro table is bounded by
-features x calendar days and does not grow with the number of tickers; the
-planner broadcasts it when its measured size is under the broadcast threshold
-and falls back to a shuffle join otherwise.
+features x calendar days and does not grow with the number of tickers, so one
+row per date is joined and expanded afterwards.
 """
 
 from __future__ import annotations
@@ -22,6 +21,8 @@ from equiscreen import params
 # Key of ticker rows that precede the first macro grid date: they join a
 # catalogue of NULL-valued features so every candidate feature is present.
 BEFORE_GRID = dt.date(1900, 1, 1)
+# Values of macro features that may be broadcast (about 50 bytes each).
+BROADCAST_CELLS = 2_000_000
 ROW_FEATURES = params.BAR_FEATURES + params.TECHNICAL_FEATURES
 
 
@@ -45,12 +46,18 @@ def row_features_long(rows: DataFrame) -> DataFrame:
     return rows.select("ticker", "date", "target", "future_return", F.inline(entries))
 
 
-def macro_lookup(macro_features: DataFrame) -> DataFrame:
-    """Macro features keyed by ``macro_date`` plus a NULL row per feature for pre-grid rows."""
-    table = macro_features.select(F.col("date").alias("macro_date"), "feature", "value")
-    empty = macro_features.select("feature").distinct().select(
-        F.lit(BEFORE_GRID).alias("macro_date"), "feature", F.lit(None).cast("double").alias("value"))
-    return table.unionByName(empty)
+def macro_by_date(macro_features: DataFrame) -> DataFrame:
+    """``macro_date, cells``: the features of each grid date in one row, and a row of NULLs for pre-grid rows.
+
+    The row count is that of the calendar.  The table is broadcast if it has at
+    most ``BROADCAST_CELLS`` values; beyond that the join shuffles.
+    """
+    table = macro_features.groupBy(F.col("date").alias("macro_date")).agg(
+        F.collect_list(F.struct("feature", "value")).alias("cells"))
+    nothing = F.lit(None).cast("double").alias("value")
+    empty = macro_features.select("feature").distinct().agg(F.collect_list(F.struct("feature", nothing)).alias("cells"))
+    both = table.unionByName(empty.withColumn("macro_date", F.lit(BEFORE_GRID)))
+    return F.broadcast(both) if macro_features.count() <= BROADCAST_CELLS else both
 
 
 def model_matrix(rows: DataFrame, macro_features: DataFrame) -> DataFrame:
@@ -58,8 +65,8 @@ def model_matrix(rows: DataFrame, macro_features: DataFrame) -> DataFrame:
     keyed = with_macro_date(rows, macro_features)
     own = row_features_long(keyed)
     macro = (keyed.select("ticker", "date", "target", "future_return", "macro_date")
-             .join(macro_lookup(macro_features), "macro_date")
-             .select("ticker", "date", "target", "future_return", "feature", "value"))
+             .join(macro_by_date(macro_features), "macro_date")
+             .select("ticker", "date", "target", "future_return", F.inline("cells")))
     both = own.unionByName(macro)
     return both.select("ticker", "date", "feature", "value", split_column().alias("split"),
                        "target", "future_return")

@@ -153,3 +153,31 @@ def signal_dates(scores: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """All scored rows, labelled or not, whose score reaches the ticker's cutoff."""
     rows = scores.join(cutoffs.filter(F.col("cutoff").isNotNull()).select("ticker", "cutoff"), "ticker")
     return rows.filter(F.col("prob") >= F.col("cutoff")).select("ticker", "date", "prob")
+
+
+def backtest(scores: DataFrame, cutoffs: DataFrame, horizon: int = params.HORIZON_DAYS) -> DataFrame:
+    """What buying on signals earned per ticker, against buying on any labelled day.
+
+    ``scores`` also has ``future_return``.  Entries are the signals a buyer can
+    take who holds each purchase for ``horizon`` rows: the first one, then the
+    next at least that many rows later.  One ticker's signals, bounded by the
+    look-back window, are folded in date order.
+    """
+    row = F.row_number().over(Window.partitionBy("ticker").orderBy("date"))
+    rows = labelled(scores.withColumn("row", row)).join(cutoffs.select("ticker", "cutoff"), "ticker", "left")
+    signal = predicted() == 1
+    gain = F.col("future_return")
+    taken = F.when(signal, F.struct("row", F.col("future_return").alias("gain")))
+    sums = rows.groupBy("ticker").agg(
+        F.count("*").alias("labelled_days"), F.count_if(signal).alias("signals"),
+        F.count_if(signal & (F.col("target") == 1)).alias("hits"), F.avg(gain).alias("all_return"),
+        F.avg(F.when(signal, gain)).alias("signal_return"), F.array_sort(F.collect_list(taken)).alias("taken"))
+    start = F.struct(F.lit(-horizon).alias("last"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("total"))
+
+    def step(state, s):
+        entry = F.struct(s["row"].alias("last"), (state["n"] + 1).alias("n"), (state["total"] + s["gain"]).alias("total"))
+        return F.when(s["row"] - state["last"] >= horizon, entry).otherwise(state)
+
+    return sums.withColumn("held", F.aggregate("taken", start, step)).select(
+        "ticker", "labelled_days", "signals", "hits", F.try_divide("hits", "signals").alias("hit_rate"), "all_return",
+        "signal_return", F.col("held.n").alias("entries"), F.try_divide("held.total", "held.n").alias("entry_return"))

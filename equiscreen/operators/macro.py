@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from equiscreen import params
-from equiscreen.functions import contains_any, full_window, nan_to_null, nonfinite_to_null, ratio
+from equiscreen.functions import contains_any, full_window, nan_to_null, nonfinite_to_null, ratio, rows_window
 from equiscreen.operators.bars import history_filter
 
 ECONOMIC = "economic"
@@ -167,28 +167,41 @@ def yoy_expr(x: Column, lag, is_rate: Column) -> Column:
     return nonfinite_to_null(F.when(is_rate, diff).otherwise(rets))
 
 
-def _window_columns(grid: DataFrame) -> DataFrame:
-    """Per series by date: the value, its lags and full-window means and deviations."""
+def _partial_std(x: Column, w: WindowSpec, n: int) -> Column:
+    """Sample deviation of the values present in the last ``n`` rows, exactly 0 if all are equal."""
+    frame = rows_window(w, n)
+    return F.when((F.count(x).over(frame) > 1) & (F.min(x).over(frame) == F.max(x).over(frame)), F.lit(0.0)) \
+        .otherwise(F.stddev_samp(x).over(frame))
+
+
+def _window_columns(grid: DataFrame, partial: bool = False) -> DataFrame:
+    """Per series by date: the value, its lags, and means and deviations.
+
+    Windows must be full, or with ``partial`` take the values that are there.
+    """
     w = Window.partitionBy("series").orderBy("date")
     x = F.col("value")
+    mean = (lambda n: F.avg(x).over(rows_window(w, n))) if partial else (lambda n: full_window(x, F.avg, w, n))
+    n = params.ZSCORE_WINDOW
+    deviation = _partial_std(x, w, n) if partial else full_window(x, F.stddev_samp, w, n)
     lags = sorted(set(params.MOMENTUM_OFFSETS) | set(params.YOY_OFFSETS))
     return grid.select(
         "series", "date", "value",
         *[F.lag(x, n).over(w).alias(f"lag{n}") for n in lags],
-        full_window(x, F.avg, w, params.MACRO_SMA).alias("m200"),
-        full_window(x, F.avg, w, params.ZSCORE_WINDOW).alias("m504"),
-        full_window(x, F.stddev_samp, w, params.ZSCORE_WINDOW).alias("s504"))
+        mean(params.MACRO_SMA).alias("m200"), mean(n).alias("m504"), deviation.alias("s504"))
 
 
-def feature_rows(grid: DataFrame, kinds: DataFrame) -> DataFrame:
+def feature_rows(grid: DataFrame, kinds: DataFrame, partial: bool = False) -> DataFrame:
     """Long macro features ``(series, kind, feature, date, value)`` before dropping and filling.
 
     One window pass per series computes every candidate; an array of
-    ``(name, value)`` structs keeps only the features of the series' kind.
+    ``(name, value)`` structs keeps only the features of the series' kind.  With
+    ``partial``, windows need not be full and a z-score without spread is NULL.
     """
-    cols = _window_columns(grid).join(F.broadcast(kinds), "series")
+    cols = _window_columns(grid, partial).join(F.broadcast(kinds), "series")
     x, kind = F.col("value"), F.col("kind")
-    zscore = (x - F.col("m504")) / (F.col("s504") + F.lit(params.ZSCORE_EPS))
+    distance = x - F.col("m504")
+    zscore = ratio(distance, F.col("s504")) if partial else distance / (F.col("s504") + F.lit(params.ZSCORE_EPS))
 
     def lag(_col, n):
         return F.col(f"lag{n}")
@@ -245,6 +258,17 @@ def macro_features(obs: DataFrame) -> DataFrame:
     return finish_features(feature_rows(grid, kinds))
 
 
+def sql_feature_view(obs: DataFrame) -> DataFrame:
+    """``series, feature, date, value`` with partial windows and nothing dropped or filled.
+
+    Feature names are plain SQL identifiers: ``^`` and ``=`` are left out, ``-``
+    and ``.`` become ``_``.
+    """
+    rows = feature_rows(grid_with_ratios(obs, "row"), classify(catalog_with_ratios(obs)), partial=True)
+    suffix = F.substr("feature", F.length("series") + 1)
+    return rows.select("series", F.concat(F.translate("series", "-.^=", "__"), suffix).alias("feature"), "date", "value")
+
+
 def yoy_acceleration(grid: DataFrame) -> DataFrame:
     """YoY acceleration of every series named after a growth-sensitive indicator.
 

@@ -293,8 +293,8 @@ def report_view(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def signal_dates_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """For stage-one survivors among all tickers with bars, the dates the final model signalled."""
-    stage = ModelStage(spark, data_dir, out_dir)
+    """For stage-one survivors, the dates the final model signalled."""
+    stage = ModelStage(spark, data_dir, out_dir, universe=qualified_tickers(spark, data_dir))
     results = stage1_results(stage)
     passed = cascade.survivors(results)
     cut = results.select("ticker", F.col("ks_cutoff").alias("cutoff"))
@@ -306,9 +306,9 @@ def signal_dates_export(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def diagnostics_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per ticker: the stage-one feature audit and the stage-two rule details in one document."""
-    stage = ModelStage(spark, data_dir, out_dir)
+    stage = ModelStage(spark, data_dir, out_dir, universe=qualified_tickers(spark, data_dir))
     s1 = step1_diagnostics(stage)
-    card = fundamentals.scorecard(fundamentals_wide(spark, data_dir))
+    card = fundamentals.scorecard(fundamentals_wide(spark, data_dir, qualified_tickers(spark, data_dir)))
     doc = s1.join(rule_details(card), "ticker", "full")
     path = sinks.write_json(doc, _out(spark, data_dir, out_dir, "diagnostics"), ("ticker",))
     return spark.read.schema(doc.schema).json(path)
@@ -319,7 +319,7 @@ def consolidate_survivors(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Run stage one in ticker shards, each writing its survivor list and signal-date
     map, then merge them: survivors de-duplicated and sorted with their signal dates
     (for a ticker in several maps, the last file read wins)."""
-    stage = ModelStage(spark, data_dir, out_dir)
+    stage = ModelStage(spark, data_dir, out_dir, universe=qualified_tickers(spark, data_dir))
     results = stage1_results(stage)
     shard = F.pmod(F.xxhash64("ticker"), F.lit(shards)).alias("shard")
     passed = cascade.survivors(results).select("ticker", shard)

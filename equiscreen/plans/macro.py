@@ -64,6 +64,12 @@ def yoy_acceleration(spark: SparkSession, data_dir: str, as_of: dt.date = params
     return macro.yoy_acceleration(macro_business_day_grid(spark, data_dir, as_of, years))
 
 
+def sql_macro_feature_view(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
+                           years: int = params.HISTORY_YEARS) -> DataFrame:
+    """The SQL form of the macro features (partial windows, nothing filled)."""
+    return macro.sql_feature_view(observations(spark, data_dir, as_of, years))
+
+
 # Reference SQL (DuckDB, raw tables as views) of the series classification.
 SERIES_CLASSIFICATION_SQL = """
 WITH catalog AS (
@@ -197,3 +203,25 @@ SELECT feature, any_value(series) AS series, any_value(kind) AS kind, count(*) A
        count(value) AS non_null,
        min(date) FILTER (WHERE value IS NOT NULL) AS first_value_date, count(value) > 0 AS kept
 FROM finite_cells GROUP BY feature""")
+
+# The same features over the values present in each window, under plain SQL names.
+SQL_MACRO_FEATURE_VIEW_SQL = ("WITH " + MACRO_GRID_SQL_CTE + """,
+loose AS (
+  SELECT y.*, avg(x) OVER (PARTITION BY series ORDER BY date ROWS 199 PRECEDING) AS a200,
+         avg(x) OVER w AS a504, count(x) OVER w AS n504,
+         CASE WHEN min(x) OVER w = max(x) OVER w THEN 0 ELSE stddev_samp(x) OVER w END AS d504,
+         replace(replace(replace(replace(series, '^', ''), '=', ''), '-', '_'), '.', '_') AS name
+  FROM yoy y WINDOW w AS (PARTITION BY series ORDER BY date ROWS 503 PRECEDING)),
+scored AS (SELECT *, CASE WHEN n504 > 1 THEN (x - a504) / NULLIF(d504, 0) END AS z FROM loose),
+cells AS (
+  SELECT series, name || '_Level' AS feature, date, x AS value FROM scored WHERE kind IN ('economic', 'rate')
+  UNION ALL SELECT series, name || '_ZScore', date, z FROM scored WHERE kind = 'economic'
+  UNION ALL SELECT series, name || '_Roll_ZScore_2Y', date, z FROM scored WHERE is_stress
+  UNION ALL SELECT series, name || '_YoY_Accel_3M', date, accel FROM scored WHERE has_accel
+  UNION ALL SELECT series, name || '_Dist_SMA200', date, CASE WHEN kind = 'rate' THEN x - a200 ELSE x / NULLIF(a200, 0) - 1 END
+    FROM scored WHERE kind <> 'economic'
+  """ + "\n  ".join(
+    f"UNION ALL SELECT series, name || '_{n}D_diff', date, x - l{n} FROM scored WHERE kind = 'rate' "
+    f"UNION ALL SELECT series, name || '_{n}D_ret', date, x / NULLIF(l{n}, 0) - 1 FROM scored WHERE kind = 'price'"
+    for n in params.MOMENTUM_OFFSETS) + """)
+SELECT series, feature, date, CASE WHEN isfinite(value) THEN value END AS value FROM cells""")

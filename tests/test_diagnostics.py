@@ -78,3 +78,18 @@ def test_lift_and_decision(spark):
     assert sum(r.rows for r in lift) == 4
     d = dg.stage1_decision(s, min_accuracy=0.7).collect()[0]
     assert d.latest_prob == 0.9 and d.predicted_class == "UP"
+
+
+def test_backtest_takes_only_signals_a_buyer_can_hold(spark):
+    day = lambda i: dt.date(2025, 1, 1) + dt.timedelta(days=i)
+    # (row, target, score, return): signals at 0, 1, 3 and 6; holding three rows leaves 0, 3 and 6.
+    rows = [(0, 1, 0.9, 0.2), (1, 0, 0.8, 0.1), (2, 0, 0.1, -0.4), (3, 1, 0.7, 0.3), (4, None, 0.9, None), (5, 0, 0.2, 0.0),
+            (6, 1, 0.6, 0.4)]
+    scores = spark.createDataFrame([(t, day(i), y, p, r) for t in "AB" for i, y, p, r in rows],
+                                   "ticker string, date date, target int, prob double, future_return double")
+    cutoffs = spark.createDataFrame([("A", 0.5), ("B", None)], "ticker string, cutoff double")
+    got = {r.ticker: r for r in dg.backtest(scores, cutoffs, horizon=3).collect()}
+    a, b = got["A"], got["B"]
+    assert (a.labelled_days, a.signals, a.hits, a.entries, a.hit_rate) == (6, 4, 3, 3, 0.75)
+    assert abs(a.entry_return - 0.3) < 1e-12 and abs(a.signal_return - 0.25) < 1e-12 and abs(a.all_return - 0.1) < 1e-12
+    assert (b.signals, b.hits, b.entries, b.hit_rate, b.signal_return, b.entry_return) == (0, 0, 0, None, None, None)

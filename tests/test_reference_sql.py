@@ -28,6 +28,7 @@ CASES = [
     (macro.macro_business_day_grid, macro.MACRO_GRID_SQL, ["series", "date"]),
     (macro.macro_grid_value_fill, macro.MACRO_GRID_VALUE_FILL_SQL, ["series", "date"]),
     (macro.yoy_acceleration, macro.YOY_ACCELERATION_SQL, ["feature", "date"]),
+    (macro.sql_macro_feature_view, macro.SQL_MACRO_FEATURE_VIEW_SQL, ["series", "feature", "date"]),
     (macro.macro_feature_job, macro.MACRO_FEATURES_SQL, ["feature", "date"]),
     (macro.macro_feature_catalog, macro.MACRO_FEATURE_CATALOG_SQL, ["feature"]),
     (cascade.stage2_screen_job, cascade.STAGE2_SCREEN_SQL, ["ticker"]),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -164,38 +165,54 @@ def evidence(text: str | None, lexicon: Lexicon) -> list[float]:
     return [*map(math.log1p, counts), math.log1p(densest), 10 * math.sqrt(len(voiced) / len(words))]
 
 
-def term_contexts(rows: DataFrame, only: frozenset[str] | None = None) -> DataFrame:
+def _terms(word: str) -> tuple[str, ...]:
+    """A word and its beginnings."""
+    return (word, *(word[:n] + "*" for n in STEM_LETTERS if len(word) >= n))
+
+
+def term_contexts(rows: DataFrame) -> DataFrame:
     """``term, contexts``: in how many contexts each word, or beginning of words, occurs.
 
     A term counts once per distinct preceding word, not once per document:
     copies of a document repeat its words in the same contexts, so they make no
     ordinary word stand out.
     """
-    wanted = None if only is None else rows.sparkSession.sparkContext.broadcast(only)
-
     def pairs(batch):
         found = set()
         for text in batch.column("text").to_pylist():
             words = _WORD.findall((text or "").lower())
-            found.update(zip(words, ["", *words]))
-        terms = [(t, before) for word, before in found
-                 for t in (word, *(word[:n] + "*" for n in STEM_LETTERS if len(word) >= n))
-                 if wanted is None or t in wanted.value]
-        return {"term": [t for t, _ in terms], "context": [c for _, c in terms]}
+            found.update((t, before) for word, before in zip(words, ["", *words]) for t in _terms(word))
+        return {"term": [t for t, _ in found], "context": [c for _, c in found]}
 
     return (map_slices(rows.select("text"), pairs, "term string, context string")
             .distinct().groupBy("term").agg(F.count("*").alias("contexts")))
 
 
+def term_documents(rows: DataFrame, only: frozenset[str]) -> DataFrame:
+    """``term, documents``: how many texts hold each of the given terms, summed up before the shuffle."""
+    wanted = rows.sparkSession.sparkContext.broadcast(only)
+
+    def counts(batch):
+        found = Counter()
+        for text in batch.column("text").to_pylist():
+            words = set(_WORD.findall((text or "").lower()))
+            found.update(wanted.value.intersection(t for word in words for t in _terms(word)))
+        return {"term": list(found), "documents": list(found.values())}
+
+    return (map_slices(rows.select("text"), counts, "term string, documents long", rows=1024)
+            .groupBy("term").agg(F.sum("documents").alias("documents")))
+
+
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """Terms from ``text, label`` rows; at most ``MAX_TERMS`` of them, the most frequent first."""
     toxic, clean = labelled.where("label = 1"), labelled.where("label = 0")
     found = (term_contexts(toxic).where(F.col("contexts") >= MIN_CONTEXTS)
              .orderBy(F.desc("contexts"), "term").limit(25 * MAX_TERMS).toPandas().set_index("term")["contexts"])
-    usual = term_contexts(clean, frozenset(found.index)).toPandas().set_index("term")["contexts"]
-    sizes = dict(labelled.groupBy("label").agg(F.sum(F.length("text"))).collect())
+    shares = [term_documents(rows, frozenset(found.index)).toPandas().set_index("term")["documents"]
+              .reindex(found.index).fillna(0) for rows in (toxic, clean)]
+    sizes = dict(labelled.groupBy("label").count().collect())
     ratio = (sizes.get(0.0) or 1) / (sizes.get(1.0) or 1)
-    found = found[found * ratio >= MIN_ODDS * (usual.reindex(found.index).fillna(0) + 0.1)]
+    found = found[shares[0] * ratio >= MIN_ODDS * (shares[1] + 0.1)]
     # A beginning that nearly always continues as one and the same word adds nothing to that word.
     counts = found.to_dict()
     single = {word[:n] + "*" for word, count in counts.items() if word[-1] != "*" for n in STEM_LETTERS

@@ -21,7 +21,8 @@ from equiscreen.llm.common import map_slices, read_table, staged, texts
 
 RARE_WORDS = 4
 BLOCK_WORDS = 10
-_PART = re.compile(r"\n|.+?(?:\n|[.!?] |\Z)", re.S)
+# Up to the end of a line or of a sentence; the last match of a text is empty.
+_PART = re.compile(r"[^\n.!?]*(?:[.!?](?! )[^\n.!?]*)*(?:\n|[.!?] |\Z)")
 UNITS = "doc_id long, digest long, unit long, at int, words int"
 
 
@@ -32,7 +33,7 @@ def units(text: str | None) -> list[tuple[str, int]]:
     to the unit of the next longer part.
     """
     found, begun, words = [], "", 0
-    for part in _PART.findall(text or ""):
+    for part in filter(None, _PART.findall(text or "")):
         begun, new = begun + part, len(part.split())
         words += new
         if new >= RARE_WORDS:
@@ -101,7 +102,7 @@ def blocks(shared: list[dict], block_words: int = BLOCK_WORDS) -> list[tuple[int
 
 def repeated_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id, digest, cuts``: blocks of at least ``block_words`` words that earlier documents hold."""
-    rows = unit_hashes(docs)
+    rows = staged(unit_hashes(docs), "unit-hashes")
     first = F.min(F.struct("doc_id", "digest", "at")).alias("first")
     holders = staged(rows.groupBy("unit").agg(first, F.max(F.struct("doc_id", "digest")).alias("last"))
                      .where("first.doc_id <> last.doc_id or first.digest <> last.digest")

@@ -1,17 +1,19 @@
 """Removal of passages that documents repeat from earlier documents.
 
-Lines, and sentences inside long lines, are the units.  A unit that more than
-one document holds links each later document to the first one that holds it: as
-many links as units, however many documents share a passage.  Each linked pair
-is aligned by patience diff, that is by the longest run of common units in the
-same order, and aligned blocks are cut from the later document.
+Every line, and every sentence inside a line, is a unit.  Runs of neighbouring
+units are hashed, and each run that more than one document holds is linked to
+the first one that holds it: as many links as runs, however many documents share
+a passage.  Each linked pair is aligned by patience diff, that is by the longest
+series of common runs in the same order, and aligned blocks are cut from the
+later document.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,49 +24,92 @@ from equiscreen.llm.common import map_slices, read_table, staged, texts
 RARE_WORDS = 4
 BLOCK_WORDS = 10
 # Up to the end of a line or of a sentence; the last match of a text is empty.
-_PART = re.compile(r"[^\n.!?]*(?:[.!?](?! )[^\n.!?]*)*(?:\n|[.!?] |\Z)")
-UNITS = "doc_id long, digest long, unit long, at int, words int"
+_FULL = "\u3002\uff01\uff1f\uff61\u0964\u061f\u06d4"
+_END = rf"\n|[.!?] |[{_FULL}][\u300d\u300f\u201d\uff09]*"
+_PART = re.compile(rf"[^\n.!?{_FULL}]*(?:[.!?](?! )[^\n.!?{_FULL}]*)*(?:{_END}|\Z)")
+# Thai, Lao, Burmese and Khmer put spaces between sentences; Chinese and Japanese need none at all.
+_SPACED_SENTENCES = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+_UNSPACED = re.compile(f"[{_SPACED_SENTENCES}\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_UNSPACED_PART = re.compile(rf"(?:[^\n.!? {_FULL}]|(?<![{_SPACED_SENTENCES}]) |[.!?](?! ))*"
+                            rf"(?:{_END}|(?<=[{_SPACED_SENTENCES}]) |\Z)")
+UNSPACED_LETTERS = 2
+RUNS = "doc_id long, digest long, run long, at int, after int"
 
 
 def units(text: str | None) -> list[tuple[str, int]]:
     """The text cut into units with their number of words; joined, they are the text.
 
-    Parts of fewer than ``RARE_WORDS`` words are hardly ever rare, so they belong
-    to the unit of the next longer part.
+    Where a script has no spaces between words, ``UNSPACED_LETTERS`` letters count
+    as a word.  Blank parts belong to the next unit, or at the end to the last one.
     """
-    found, begun, words = [], "", 0
-    for part in filter(None, _PART.findall(text or "")):
-        begun, new = begun + part, len(part.split())
-        words += new
-        if new >= RARE_WORDS:
-            found.append((begun, words))
-            begun, words = "", 0
-    return found + [(begun, words)] if begun else found
-
-
-def unit_hashes(docs: DataFrame) -> DataFrame:
-    """One row per unit.  A unit that a document repeats counts as another unit each time."""
-    from xxhash import xxh3_64_intdigest
+    text = text or ""
+    unspaced = not text.isascii() and _UNSPACED.search(text) is not None
+    found, blank = [], ""
+    for part in filter(None, (_UNSPACED_PART if unspaced else _PART).findall(text)):
+        words = len(part.split())
+        if unspaced:
+            words = max(words, len(_UNSPACED.findall(part)) // UNSPACED_LETTERS)
+        if words:
+            found.append((blank + part, words))
+            blank = ""
+        else:
+            blank += part
+    if blank:
+        last, words = found.pop() if found else ("", 0)
+        found.append((last + blank, words))
+    return found
+
+
+def runs(offsets: list[int], block_words: int) -> set[tuple[int, int]]:
+    """Runs of units, (first, after the last), to look up in other documents.
+
+    ``offsets`` has the number of words before each unit, and of all.  The runs are the
+    shortest ones of ``block_words`` words that begin or end at a unit, which
+    together cover any longer passage, and the shortest ones of ``RARE_WORDS``.
+    """
+    last, found = len(offsets) - 1, set()
+    for i, words in enumerate(offsets):
+        for least in (RARE_WORDS, block_words):
+            after = bisect_left(offsets, words + least, i)
+            if after <= last:
+                found.add((i, after))
+        first = bisect_right(offsets, words - block_words, 0, i + 1) - 1
+        if first >= 0:
+            found.add((first, i))
+    return found
+
+
+def run_hashes(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """One row per run of units, with the number of words before it and up to its end.
+
+    A run that a document repeats counts as another run each time.
+    """
+    from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
     def hashes(rows):
-        out = {name: [] for name in ("doc_id", "digest", "unit", "at", "words")}
+        out = {name: [] for name in ("doc_id", "digest", "run", "at", "after")}
         for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
-            times, digest = Counter(), _signed(xxh3_64_intdigest((text or "").encode()))
-            for at, (unit, words) in enumerate(units(text)):
-                key = " ".join(unit.split())
+            times, digest, parts = Counter(), _signed(xxh3_64_intdigest((text or "").encode())), units(text)
+            keys = [xxh3_64_digest(" ".join(unit.split()).encode()) for unit, _ in parts]
+            offsets = [0, *accumulate(words for _, words in parts)]
+            for first, after in sorted(runs(offsets, block_words)):
+                key = b"".join(keys[first:after])
                 times[key] += 1
-                for name, value in zip(out, (doc_id, digest, _signed(xxh3_64_intdigest(key.encode(), times[key])), at, words)):
-                    out[name].append(value)
+                out["doc_id"].append(doc_id)
+                out["digest"].append(digest)
+                out["run"].append(_signed(xxh3_64_intdigest(key, times[key])))
+                out["at"].append(offsets[first])
+                out["after"].append(offsets[after])
         return out
 
-    return map_slices(texts(docs).where("doc_id is not null"), hashes, UNITS)
+    return map_slices(texts(docs).where("doc_id is not null"), hashes, RUNS)
 
 
 def _signed(number: int) -> int:
     return number - 2**64 if number >= 2**63 else number
 
 
-def in_order(places: list[int]) -> list[int]:
+def in_order(places: list) -> list[int]:
     """Indexes of a longest increasing subsequence (patience sorting)."""
     tops, piles, before = [], [], []
     for i, place in enumerate(places):
@@ -80,37 +125,36 @@ def in_order(places: list[int]) -> list[int]:
 
 
 def blocks(shared: list[dict], block_words: int = BLOCK_WORDS) -> list[tuple[int, int]]:
-    """Runs of units, (first, after the last), that alignment with earlier documents explains.
+    """Passages, (words before, words up to the end), that earlier documents hold.
 
-    ``shared`` has, per shared unit, its place ``at`` and ``words`` here, and the
+    ``shared`` has, per shared run, its place here (``at``, ``after``), and the
     document and place (``first_doc``, ``first_digest``, ``first_at``) of its
     first holder.
     """
-    pairs, words = defaultdict(list), {}
-    for row in sorted(shared, key=lambda r: r["at"]):
-        pairs[row["first_doc"], row["first_digest"]].append((row["at"], row["first_at"]))
-        words[row["at"]] = row["words"]
-    aligned = sorted(pair[i][0] for pair in pairs.values() for i in in_order([place for _, place in pair]))
+    pairs: dict[tuple, list] = defaultdict(list)
+    for row in sorted(shared, key=lambda r: (r["at"], r["after"])):
+        pairs[row["first_doc"], row["first_digest"]].append((row["at"], row["after"], (row["first_at"], row["after"] - row["at"])))
+    held = [pair[i][:2] for pair in pairs.values() for i in in_order([place for *_, place in pair])]
     found: list[list[int]] = []
-    for at in aligned:
-        if found and found[-1][1] == at:
-            found[-1][1] += 1
+    for at, after in sorted(held):
+        if found and found[-1][1] >= at:
+            found[-1][1] = max(found[-1][1], after)
         else:
-            found.append([at, at + 1])
-    return [(a, b) for a, b in found if sum(words[i] for i in range(a, b)) >= block_words]
+            found.append([at, after])
+    return [(at, after) for at, after in found if after - at >= block_words]
 
 
 def repeated_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id, digest, cuts``: blocks of at least ``block_words`` words that earlier documents hold."""
-    rows = staged(unit_hashes(docs), "unit-hashes")
+    rows = staged(run_hashes(docs, block_words), "run-hashes")
     first = F.min(F.struct("doc_id", "digest", "at")).alias("first")
-    holders = staged(rows.groupBy("unit").agg(first, F.max(F.struct("doc_id", "digest")).alias("last"))
+    holders = staged(rows.groupBy("run").agg(first, F.max(F.struct("doc_id", "digest")).alias("last"))
                      .where("first.doc_id <> last.doc_id or first.digest <> last.digest")
-                     .select("unit", F.col("first.doc_id").alias("first_doc"), F.col("first.digest").alias("first_digest"),
-                             F.col("first.at").alias("first_at")), "shared-units")
-    shared = (rows.join(holders, "unit").where("doc_id <> first_doc or digest <> first_digest")
+                     .select("run", F.col("first.doc_id").alias("first_doc"), F.col("first.digest").alias("first_digest"),
+                             F.col("first.at").alias("first_at")), "shared-runs")
+    shared = (rows.join(holders, "run").where("doc_id <> first_doc or digest <> first_digest")
               .groupBy("doc_id", "digest")
-              .agg(F.collect_set(F.struct("at", "words", "first_doc", "first_digest", "first_at")).alias("shared")))
+              .agg(F.collect_set(F.struct("at", "after", "first_doc", "first_digest", "first_at")).alias("shared")))
 
     def align(batch):
         found = [[{"first": a, "after": b} for a, b in blocks(s, block_words)] for s in batch.column("shared").to_pylist()]
@@ -119,6 +163,18 @@ def repeated_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     return map_slices(shared, align, "doc_id long, digest long, cuts array<struct<first:int,after:int>>").where("size(cuts) > 0")
 
 
+def without_blocks(text: str, found: list[dict]) -> tuple[str, int]:
+    """The text without the units inside the given blocks, and the number of words removed."""
+    kept, at, left = [], 0, sorted((block["first"], block["after"]) for block in found)
+    for unit, words in units(text):
+        while left and left[0][1] <= at:
+            left.pop(0)
+        if not left or at < left[0][0]:
+            kept.append(unit)
+        at += words
+    return "".join(kept), sum(block["after"] - block["first"] for block in found)
+
+
 def cut_repeats(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` without the passages that a document with a smaller id holds; ``removed_words`` counts them.
 
@@ -135,16 +191,7 @@ def cut_repeats(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
 
     @F.pandas_udf("text string, removed_words int")
     def cut(text: pd.Series, cuts: pd.Series) -> pd.DataFrame:
-        kept = []
-        for whole, found in zip(text, cuts):
-            removed = 0
-            if found is not None and len(found):
-                parts = units(whole)
-                for block in reversed(list(found)):
-                    removed += sum(words for _, words in parts[block["first"]:block["after"]])
-                    del parts[block["first"]:block["after"]]
-                whole = "".join(part for part, _ in parts)
-            kept.append((whole, removed))
+        kept = [(whole, 0) if found is None else without_blocks(whole, found) for whole, found in zip(text, cuts)]
         return pd.DataFrame(kept, columns=["text", "removed_words"])
 
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), digest("text").alias("of"))

@@ -52,6 +52,26 @@ def test_lines_in_another_order_are_no_aligned_block(spark):
     assert got[1] == rows[1][1]
 
 
+def cut(spark, *texts: str) -> list[str]:
+    rows = line_dedup.cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_short_lines_are_units_of_their_own(spark):
+    long_line, poem = " ".join(lines(20, 8)).replace("\n", "") + "\n", "".join(f"{w} falls\n" for w in "rain snow hail dusk night dew".split())
+    own = ["".join(lines(21 + i, 2)) for i in range(4)]
+    got = cut(spark, f"Title A\n{long_line}", f"Title B\n{long_line}", own[0] + poem + own[1], own[2] + poem + own[3])
+    assert got[1] == "Title B\n" and got[3] == own[2] + own[3]
+
+
+def test_texts_without_spaces(spark):
+    # Made-up sentences: random letters of each script.
+    rng = random.Random(5)
+    for first, end in (("\u4e00", "\u3002"), ("\u0e01", " ")):
+        a, b, c = ("".join(chr(ord(first) + rng.randrange(40)) for _ in range(30)) + end for _ in range(3))
+        assert cut(spark, a + b, c + b) == [a + b, c]
+
+
 def test_odd_rows(odd_documents, odd_rows, no_documents):
     rows = line_dedup.cut_repeats(odd_documents).collect()
     assert len(rows) == len(odd_rows)

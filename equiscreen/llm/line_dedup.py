@@ -3,9 +3,10 @@
 Every line, and every sentence inside a line, is a unit.  Runs of neighbouring
 units are hashed, and each run that more than one document holds is linked to
 the first one that holds it: as many links as runs, however many documents share
-a passage.  Each linked pair is aligned by patience diff, that is by the longest
-series of common runs in the same order, and aligned blocks are cut from the
-later document.
+a passage.  A run long enough to be a passage is cut from every later document,
+wherever it stands there.  Shorter runs are aligned by patience diff, that is by
+the longest series of common runs in the same order, so that passages are also
+found where the earlier document has lines in between.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def runs(offsets: list[int], block_words: int) -> set[tuple[int, int]]:
 def run_hashes(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per run of units, with the number of words before it and up to its end.
 
-    A run that a document repeats counts as another run each time.
+    A run shorter than a block that a document repeats counts as another run each time.
     """
     from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
@@ -94,7 +95,8 @@ def run_hashes(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
             offsets = [0, *accumulate(words for _, words in parts)]
             for first, after in sorted(runs(offsets, block_words)):
                 key = b"".join(keys[first:after])
-                times[key] += 1
+                if offsets[after] - offsets[first] < block_words:
+                    times[key] += 1
                 out["doc_id"].append(doc_id)
                 out["digest"].append(digest)
                 out["run"].append(_signed(xxh3_64_intdigest(key, times[key])))
@@ -109,7 +111,7 @@ def _signed(number: int) -> int:
     return number - 2**64 if number >= 2**63 else number
 
 
-def in_order(places: list) -> list[int]:
+def in_order(places: list[int]) -> list[int]:
     """Indexes of a longest increasing subsequence (patience sorting)."""
     tops, piles, before = [], [], []
     for i, place in enumerate(places):
@@ -131,10 +133,14 @@ def blocks(shared: list[dict], block_words: int = BLOCK_WORDS) -> list[tuple[int
     document and place (``first_doc``, ``first_digest``, ``first_at``) of its
     first holder.
     """
-    pairs: dict[tuple, list] = defaultdict(list)
-    for row in sorted(shared, key=lambda r: (r["at"], r["after"])):
-        pairs[row["first_doc"], row["first_digest"]].append((row["at"], row["after"], (row["first_at"], row["after"] - row["at"])))
-    held = [pair[i][:2] for pair in pairs.values() for i in in_order([place for *_, place in pair])]
+    pairs, held = defaultdict(list), []
+    for row in sorted(shared, key=lambda r: r["at"]):
+        if row["after"] - row["at"] >= block_words:
+            held.append((row["at"], row["after"]))
+        else:
+            pairs[row["first_doc"], row["first_digest"]].append((row["at"], row["after"], row["first_at"]))
+    for pair in pairs.values():
+        held += [pair[i][:2] for i in in_order([place for *_, place in pair])]
     found: list[list[int]] = []
     for at, after in sorted(held):
         if found and found[-1][1] >= at:

@@ -72,6 +72,14 @@ def test_texts_without_spaces(spark):
         assert cut(spark, a + b, c + b) == [a + b, c]
 
 
+def test_passages_in_another_order_than_in_their_first_document(spark):
+    one, two = "".join(lines(30, 5)), "".join(lines(31, 5))
+    assert cut(spark, two + one, one + two, one + two) == [two + one, "", ""]
+    short = [" ".join(line.split()[:5]) + "\n" for line in lines(32, 12)]
+    mixed = short[::-1]
+    assert cut(spark, "".join(mixed), "".join(short), "".join(short))[1:] == ["".join(short), ""]
+
+
 def test_odd_rows(odd_documents, odd_rows, no_documents):
     rows = line_dedup.cut_repeats(odd_documents).collect()
     assert len(rows) == len(odd_rows)

@@ -3,13 +3,15 @@
 Spaced seeds are fixed masks over neighbouring words that ignore some positions.
 The masks below leave no gap: five words of which at most one was replaced
 always share a seed.  Seeds of benchmark and documents are joined by their
-hash, hits are counted per document, item and alignment, and alignments with
-enough hits are verified word by word.
+hash, hits are counted per document, item and neighbouring alignments, and where
+there are enough the overlap is extended and verified word by word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equiscreen.llm.common import read_table, staged, texts
@@ -17,6 +19,10 @@ from equiscreen.llm.common import read_table, staged, texts
 MASKS = ("1111", "11101", "11011", "10111")
 MIN_WORDS = 5
 SIMILARITY = 0.8
+# So many words in common are no coincidence, however long the item is.
+LONG_WORDS = 13
+# Words that may be added or dropped between two parts of an overlap.
+MOVED_WORDS = 8
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -34,13 +40,37 @@ def _seeds(rows: DataFrame, key: str) -> DataFrame:
     return at.select(key, "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
+def _overlap(places: Column, similarity: float) -> Column:
+    """``same, length, start``, the last two negative, of the overlap with most equal words.
+
+    ``places`` has, per word of an item, its place in the document or null.  The
+    overlap grows word by word and begins anew once less than ``similarity`` of it is equal.
+    """
+    best = "struct<same:int,length:int,start:int>"
+    nothing = F.struct(F.lit(None).cast("int").alias("start"), F.lit(0).alias("same"), F.lit(0).alias("length"),
+                       F.lit(None).cast(best).alias("best"))
+
+    def grow(overlap: Column, place: Column) -> Column:
+        start = F.least(overlap["start"], place)
+        same, length = overlap["same"] + place.isNotNull().cast("int"), overlap["length"] + 1
+        now = F.struct(same.alias("same"), (-length).alias("length"), (-start).alias("start"))
+        return F.when(same >= similarity * length - 1e-9, F.struct(
+            start.alias("start"), same.alias("same"), length.alias("length"),
+            F.greatest(overlap["best"], now).alias("best"))).otherwise(F.struct(
+                F.lit(None).cast("int").alias("start"), F.lit(0).alias("same"), F.lit(0).alias("length"),
+                overlap["best"].alias("best")))
+
+    return F.aggregate(places, nothing, grow, lambda overlap: overlap["best"])
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, item_id, start_word, item_words, same_words, similarity`` of every leaked item.
 
-    An item is leaked if at least ``similarity`` of its words stand at their
-    places in the document; the best alignment is reported.  Items of fewer than
-    five words identify nothing and are left out, as are null texts and rows
-    without an id.
+    An item is leaked if the document repeats ``similarity`` of its words, or
+    ``LONG_WORDS`` of them, in an overlap of which at least ``similarity`` is equal.
+    Words may be replaced, added or dropped inside the overlap; the best one is
+    reported with the share of its words that are equal.  Items of fewer than five
+    words identify nothing and are left out, as are null texts and rows without an id.
     """
     items = (benchmark.select("item_id", words("text").alias("item"))
              .where((F.size("item") >= MIN_WORDS) & F.col("item_id").isNotNull()))
@@ -49,23 +79,40 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
                    .select("seed", "item_id", F.col("at").alias("item_at"), "item_words"), "benchmark-seeds")
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
-    # With one word in five replaced, at least half of an item's windows still hit; a third is asked for.
-    enough = F.greatest(F.lit(1), F.expr("(item_words - 4) div 3"))
+    # With one word in five replaced, at least half of an overlap's windows still hit; a third is asked for.
+    longest = math.ceil(LONG_WORDS / similarity)
+    enough = F.greatest(F.lit(1), F.expr(f"(least(item_words, {longest}) - 4) div 3"))
     documents = texts(docs).where("doc_id is not null").select("doc_id", words("text").alias("words"))
+    near = Window.partitionBy("doc_id", "item_id").orderBy("shift").rangeBetween(-MOVED_WORDS, MOVED_WORDS)
     aligned = staged(_seeds(documents, "doc_id").join(seeds, "seed")
                      .groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift"))
-                     .count().where(F.col("count") >= enough).select("doc_id", "item_id", "shift"), "benchmark-hits")
-    same = F.size(F.filter(F.sequence(F.lit(0), F.size("item") - 1),
-                           lambda k: F.get("item", k) == F.when(k + F.col("shift") >= 0, F.get("words", k + F.col("shift")))))
+                     .agg(F.count("*").alias("hits"), F.min("item_at").alias("first"), F.max("item_at").alias("last"))
+                     .withColumn("near_hits", F.sum("hits").over(near))
+                     .withColumn("near", F.collect_list(F.struct("shift", "first", "last")).over(near))
+                     .where(F.col("near_hits") >= enough).select("doc_id", "item_id", "shift", "near"), "benchmark-hits")
+
+    def equal(k: Column, shift: Column) -> Column:
+        return F.get("item", k) == F.when(k + shift >= 0, F.get("words", k + shift))
+
+    def place(k: Column) -> Column:
+        """Where the document has word ``k`` of the item, by a shift with hits around that word."""
+        fits = F.filter("near", lambda n: k.between(n["first"] - MIN_WORDS, n["last"] + 2 * MIN_WORDS) & equal(k, n["shift"]))
+        return F.when(equal(k, F.col("shift")), k + F.col("shift")).otherwise(k + F.get(fits, F.lit(0))["shift"])
+
+    size, every = F.size("item"), F.sequence(F.lit(0), F.size("item") - 1)
+    in_place = F.size(F.filter(every, lambda k: equal(k, F.col("shift"))))
+    whole = F.when(in_place >= similarity * size - 1e-9, F.struct(
+        in_place.alias("same"), (-size).alias("length"), (-F.greatest("shift", F.lit(0))).alias("start")))
     compared = (documents.join(aligned.join(items, "item_id"), "doc_id")
-                .select("doc_id", "item_id", F.greatest("shift", F.lit(0)).alias("start_word"),
-                        F.size("item").alias("item_words"), same.alias("same_words"))
-                .withColumn("similarity", F.col("same_words") / F.col("item_words"))
-                .where(F.col("similarity") >= similarity))
-    best = F.max(F.struct("similarity", (-F.col("start_word")).alias("place"), "item_words", "same_words"))
-    return compared.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
-        "doc_id", "item_id", (-F.col("best.place")).alias("start_word"), "best.item_words", "best.same_words",
-        "best.similarity")
+                .select("doc_id", "item_id", size.alias("item_words"), whole.alias("whole"), F.transform(every, place).alias("places"))
+                .select("doc_id", "item_id", "item_words", F.greatest(
+                    "whole", _overlap(F.col("places"), similarity), _overlap(F.reverse("places"), similarity)).alias("overlap"))
+                .where(F.col("overlap.same") >= F.least(similarity * F.col("item_words") - 1e-9, F.lit(LONG_WORDS))))
+    best = F.max(F.struct("overlap", "item_words")).alias("best")
+    return compared.groupBy("doc_id", "item_id").agg(best).select(
+        "doc_id", "item_id", (-F.col("best.overlap.start")).alias("start_word"), "best.item_words",
+        F.col("best.overlap.same").alias("same_words"),
+        (F.col("best.overlap.same") / -F.col("best.overlap.length")).alias("similarity"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

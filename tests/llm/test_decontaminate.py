@@ -36,6 +36,16 @@ def test_any_fifth_word_may_differ(spark, prose):
     assert found.count() == 80
 
 
+def test_added_and_dropped_words_and_long_parts(spark, prose):
+    item, around = prose(4, 60).split(), prose(5, 20).split()
+    docs = [item[:30] + ["added"] + item[30:], item[:30] + item[31:], item[:20] + ["two", "more"] + item[20:40] + item[41:],
+            item[10:55], item[:8], around]
+    rows = leaks(spark.createDataFrame([(i, " ".join(around + d + around)) for i, d in enumerate(docs)], "doc_id long, text string"),
+                 spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: r.same_words for r in rows} == {0: 60, 1: 59, 2: 59, 3: 45}
+    assert all(r.start_word == 20 and r.similarity > 0.95 for r in rows)
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     benchmark = odd_documents.selectExpr("doc_id as item_id", "text", "score")
     rows = leaks(odd_documents, benchmark).collect()

@@ -31,8 +31,11 @@ FUZZY_LETTERS = 5
 STEM_LETTERS = (4, 5, 6)
 WINDOW_TOKENS = 12
 WINDOW_CHARS = 80
-EXACT, MISSPELLED = 1, 2
+DISGUISED_LETTERS = 4
+EXACT, MISSPELLED, DISGUISED = 1, 2, 3
 _WORD = re.compile(r"[^\W\d_]+")
+# Digits and symbols may stand for letters at the beginning of a word and inside it.
+_TOKEN = re.compile(r"[\d$@*]?[^\W\d_]+(?:[\d$@*!#+]+[^\W\d_]+)*")
 _OPEN, _CLOSE = "\u201c\u201e\u00ab", "\u201d\u00bb"
 
 
@@ -46,24 +49,27 @@ class Lexicon:
 
     The states of the automaton are sets of (trie node, edits so far).  They are
     built when a token first needs them, which keeps the automaton as small as
-    the texts allow.  The first letter must be right, and terms of fewer than
-    ``FUZZY_LETTERS`` letters match only as they are.  ``known`` holds ordinary
-    words that look like a misspelled term.
+    the texts allow.  Two swapped neighbours are one edit.  Terms of fewer than
+    ``FUZZY_LETTERS`` letters match only as they are, or from ``DISGUISED_LETTERS``
+    on with a digit or symbol in the word.  ``known`` holds ordinary words that
+    look like a misspelled term.
     """
 
     terms: tuple[str, ...]
     known: frozenset[str] = frozenset()
     _nodes: list[dict[str, int]] = field(default_factory=lambda: [{}])
     _ends: dict[int, tuple[bool, int]] = field(default_factory=dict)
+    _turned: dict[int, str] = field(default_factory=dict)
 
     def __post_init__(self):
         for term in self.terms:
             letters, node = term.rstrip("*"), 0
-            for letter in letters:
+            for before, letter in zip(["", *letters], letters):
                 if letter not in self._nodes[node]:
                     self._nodes[node][letter] = len(self._nodes)
                     self._nodes.append({})
                 node = self._nodes[node][letter]
+                self._turned[node] = before
             self._ends[node] = (term.endswith("*") or self._ends.get(node, (False,))[0], len(letters))
         self._states: dict[frozenset, int] = {}
         self._sets: list[frozenset] = []
@@ -75,9 +81,9 @@ class Lexicon:
 
     def _grade(self, node: int, edits: int, finished: bool) -> int:
         open_ended, letters = self._ends.get(node, (False, 0))
-        if not letters or not (finished or open_ended) or edits and letters < FUZZY_LETTERS:
+        if not letters or not (finished or open_ended) or edits and letters < DISGUISED_LETTERS:
             return 0
-        return MISSPELLED if edits else EXACT
+        return EXACT if not edits else MISSPELLED if letters >= FUZZY_LETTERS else DISGUISED
 
     def _state(self, pairs: frozenset) -> int:
         """Number of a state, with the grade of a word that passes it and of one that ends in it."""
@@ -99,13 +105,20 @@ class Lexicon:
                 reached[node] = edits
 
         for node, edits in self._sets[state]:
+            if node < 0:  # The later of two swapped letters was read; the earlier one must follow.
+                if letter == self._turned[-node]:
+                    reach(-node, 1)
+                continue
             children = self._nodes[node]
             reach(children.get(letter), edits)
-            if node and not edits:
+            if not edits:
                 reach(node, 1)
                 for child in children.values():
                     reach(child, 1)
-                    reach(self._nodes[child].get(letter), 1)
+                    after = self._nodes[child].get(letter)
+                    if after is not None:
+                        reach(after, 1)
+                        reach(-after, 1)
         return self._state(frozenset(reached.items()))
 
     def _walk(self, word: str) -> int:
@@ -127,11 +140,17 @@ class Lexicon:
             if len(self._seen) > 300_000:
                 self._seen.clear()
             found = self._walk(word)
+            if found == DISGUISED:
+                found = 0 if word.isalpha() else MISSPELLED
             if found == MISSPELLED and word in self.known:
                 found = 0
             self._seen[word] = found
         return found
 
+    def match_token(self, token: str) -> int:
+        """The best match of a token as a whole and of the words that digits and symbols part."""
+        return self.match(token) if token.isalpha() else _best(map(self.match, (token, *_WORD.findall(token))))
+
 
 def quoted(text: str, start: int, end: int) -> bool:
     """True if quotation marks open before the span and close after it, within the window."""
@@ -145,11 +164,11 @@ def quoted(text: str, start: int, end: int) -> bool:
 def evidence(text: str | None, lexicon: Lexicon) -> list[float]:
     """Counts of matches of a whole text: own voice, misspelled, quoted, densest window, per word."""
     lowered = (text or "").lower()
-    words = _WORD.findall(lowered)
-    found = [(i, grade) for i, grade in enumerate(map(lexicon.match, words)) if grade]
+    words = _TOKEN.findall(lowered)
+    found = [(i, grade) for i, grade in enumerate(map(lexicon.match_token, words)) if grade]
     if not found:
         return [0.0] * 5
-    spans = [m.span() for m in _WORD.finditer(lowered)]
+    spans = [m.span() for m in _TOKEN.finditer(lowered)]
     counts, voiced = [0, 0, 0], []
     for i, grade in found:
         if quoted(lowered, *spans[i]):
@@ -221,7 +240,8 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     shared = labelled.sparkSession.sparkContext.broadcast(Lexicon(terms))
 
     def lookalikes(batch):
-        words = [w for t in batch.column("text").to_pylist() for w in set(_WORD.findall((t or "").lower()))]
+        lowered = [(t or "").lower() for t in batch.column("text").to_pylist()]
+        words = [w for t in lowered for w in {*_TOKEN.findall(t), *_WORD.findall(t)}]
         return {"word": [w for w in words if shared.value.match(w) == MISSPELLED]}
 
     known = (map_slices(clean.select("text"), lookalikes, "word string").groupBy("word").count()

@@ -42,12 +42,13 @@ def test_odd_rows_and_missing_labels(spark, odd_documents, no_documents, score,
 
 
 def one_edit(word: str, term: str) -> bool:
-    """Whether one inserted, missing or wrong letter after the first turns ``term`` into ``word``."""
+    """Whether one inserted, missing or wrong letter, or a swap of neighbours, turns ``term`` into ``word``."""
     letters = "abcdef"
-    shorter = {term[:i] + term[i + 1:] for i in range(1, len(term))}
-    wrong = {term[:i] + x + term[i + 1:] for i in range(1, len(term)) for x in letters}
-    longer = {term[:i] + x + term[i:] for i in range(1, len(term) + 1) for x in letters}
-    return word in shorter | wrong | longer
+    shorter = {term[:i] + term[i + 1:] for i in range(len(term))}
+    wrong = {term[:i] + x + term[i + 1:] for i in range(len(term)) for x in letters}
+    longer = {term[:i] + x + term[i:] for i in range(len(term) + 1) for x in letters}
+    swapped = {term[:i] + term[i + 1] + term[i] + term[i + 2:] for i in range(len(term) - 1)}
+    return word in shorter | wrong | longer | swapped
 
 
 def test_lexicon_equals_edit_distance():
@@ -57,7 +58,10 @@ def test_lexicon_equals_edit_distance():
         word = list(rng.choice(terms))
         for _ in range(rng.randint(0, 2)):
             i = rng.randint(0, len(word))
-            word[i:i + rng.randint(0, 1)] = rng.choices("abcdef", k=rng.randint(0, 1))
+            if rng.random() < 0.3:
+                word[i:i + 2] = word[i:i + 2][::-1]
+            else:
+                word[i:i + rng.randint(0, 1)] = rng.choices("abcdef", k=rng.randint(0, 1))
         word = "".join(word)
         near = any(len(t) >= toxicity.FUZZY_LETTERS and one_edit(word, t) for t in terms)
         assert lexicon.match(word) == (toxicity.EXACT if word in terms else toxicity.MISSPELLED if near else 0), word
@@ -68,6 +72,15 @@ def test_beginnings_and_ordinary_words():
     assert [lexicon.match(w) for w in ("stemxed", "stemyed", "stem", "clowns", "crown", "frown")] == [1, 2, 2, 2, 0, 0]
 
 
+def test_disguised_terms():
+    # Misspellings made up for the test.
+    lexicon = toxicity.Lexicon(("idiot", "moron", "stupid", "scum"))
+    for word in ("id1ot", "mor0n", "st*pid", "idoit", "$tupid", "sc*m", "0idiot"):
+        assert any(toxicity.evidence(f"you {word}!", lexicon)), word
+    assert not any(toxicity.evidence("a scam, 5 drums and b2b", lexicon))
+    assert toxicity.evidence("idiot!you", lexicon)[0] > 0
+
+
 def test_quotation_counts_apart_from_abuse():
     lexicon = toxicity.Lexicon(("clown",))
     own = toxicity.evidence("You clown, you utter clown", lexicon)

@@ -24,7 +24,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equiscreen.llm.common import map_slices, read_table, staged, texts
+from equiscreen.llm.common import file_system, map_slices, read_table, staged, texts
 from equiscreen.llm.tokens import broadcast_model, encoder
 from equiscreen.session import run_dir, ship_package
 
@@ -53,13 +53,6 @@ def unframe(record: bytes) -> bytes:
     return data
 
 
-def _open(path: str):
-    """File system and path inside it, for local and mounted folders and for object stores."""
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
-
-
 def write_records(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: int = END_ID,
                   partitions: int | None = None) -> DataFrame:
     """Encode every text, write the records in ascending ``doc_id`` order, return the index.
@@ -82,7 +75,7 @@ def write_records(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: in
 
         part, before, offset, out = TaskContext.get().partitionId(), 0, 0, None
         width = "<u2" if max(encoder(model.value).vocabulary_size, end_id + 1) <= 2**16 else "<u4"
-        file_system, folder = _open(out_dir)
+        store, folder = file_system(out_dir)
         name = f"part-{part:05d}-{uuid.uuid4().hex}.{width[1:]}.rec"
         try:
             for batch in batches:
@@ -90,8 +83,8 @@ def write_records(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: in
                     rows = batch.slice(first, 64)
                     index = {c: [] for c in ("doc_id", "offset", "size", "n_tokens", "before")}
                     if out is None:
-                        file_system.create_dir(folder, recursive=True)
-                        out = file_system.open_output_stream(f"{folder}/{name}")
+                        store.create_dir(folder, recursive=True)
+                        out = store.open_output_stream(f"{folder}/{name}")
                     for doc_id, ids in zip(rows.column("doc_id").to_pylist(),
                                            encoder(model.value).encode(rows.column("text").to_pylist())):
                         ids = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
@@ -126,12 +119,12 @@ def read_records(index: DataFrame, out_dir: str) -> DataFrame:
     byte ranges are read.
     """
     def read(batch):
-        file_system, folder = _open(out_dir)
+        store, folder = file_system(out_dir)
         out = {"doc_id": batch.column("doc_id").to_pylist(), "start": batch.column("start").to_pylist(), "ids": []}
         name = source = None
         for file, offset, size in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "size"))):
             if file != name:
-                name, source = file, file_system.open_input_file(f"{folder}/{file}")
+                name, source = file, store.open_input_file(f"{folder}/{file}")
             source.seek(offset)
             data = unframe(source.read(size))
             out["ids"].append(np.frombuffer(data[8:], "<" + file.split(".")[-2]).astype("<u4").tobytes())

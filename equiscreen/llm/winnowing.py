@@ -31,16 +31,17 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
     def wider(smallest: Column, step: Column) -> Column:
         """Minima of windows that reach ``step`` further, each from two windows that overlap or touch."""
-        step = F.greatest(F.least(step, F.size(smallest) - 1), F.lit(0))
-        count = F.size(smallest) - step
-        return F.zip_with(F.slice(smallest, 1, count), F.slice(smallest, step + 1, count), lambda a, b: F.least(a, b))
+        return F.transform(smallest, lambda value, i: F.least(value, F.get(smallest, i + step)))
 
     steps, covered = [], 1
     while covered < window:
         steps.append(min(covered, window - covered))
         covered += steps[-1]
-    smallest = F.aggregate(F.array(*map(F.lit, steps)), packed, wider) if steps else packed
-    return F.transform(F.array_distinct(smallest), _unpack)
+    if steps:
+        # Windows that would reach past the end are left out, unless there is no other.
+        whole = F.greatest(F.char_length(text) - (gram + window - 2), F.lit(1))
+        packed = F.slice(F.aggregate(F.array(*map(F.lit, steps)), packed, wider), F.lit(1), whole)
+    return F.transform(F.array_distinct(packed), _unpack)
 
 
 def _unpack(packed: Column) -> Column:

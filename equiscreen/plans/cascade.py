@@ -27,18 +27,12 @@ from equiscreen.plans.model import ModelStage, audit_lists
 from equiscreen.plans.prices import window_bars
 from equiscreen.plans.universe import UNIVERSE_SQL_CTE, qualified_tickers
 from equiscreen.session import table_dir
-from equiscreen.sources import sinks
+from equiscreen.sources import reports, sinks
 from equiscreen.sources.tables import read_table
 
 STAGE1_SCHEMA = ("ticker string, eligible boolean, reason string, cv_accuracy double, ks_cutoff double, "
                  "latest_prob double, predicted_class string, n_features int")
-PAYLOAD_SCHEMA = (
-    "stock_name string, company_name string, company_description string, latest_price double, "
-    "prediction_date date, applied_parameters struct<horizon_days:int, threshold:double, "
-    "step1_history_years:int, step2_history_years:int, features_to_select:int>, "
-    "step1_model struct<cv_accuracy:double, ks_cutoff:double, latest_prob:double, predicted_class:string, "
-    "selected_predictors_and_weights:map<string,double>>, step2_model struct<predicted_class:string>, "
-    "final_prediction string, ticker string")
+PAYLOAD_SCHEMA = reports.PREDICTION + ", ticker string"
 PENDING = "PENDING"
 
 
@@ -193,11 +187,6 @@ def merge_payloads(spark: SparkSession, path: str, stage2: DataFrame) -> None:
     sinks.write_json(out, path, ("ticker",))
 
 
-PAYLOAD_SCHEMA_FIELDS = ("stock_name", "company_name", "company_description", "latest_price",
-                         "prediction_date", "applied_parameters", "step1_model", "step2_model",
-                         "final_prediction", "ticker")
-
-
 def stage2_screen(spark: SparkSession, data_dir: str, passed: DataFrame, out_dir: str | None = None,
                   write: bool = True) -> DataFrame:
     """Stage two for the given survivors: scores, payload merge, rule details, buy list."""
@@ -269,19 +258,36 @@ def batch_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     payloads = spark.read.schema(PAYLOAD_SCHEMA).json(
         sinks.current(spark, _out(spark, data_dir, out_dir, "payloads")))
     run_date = F.lit(execution_date) if execution_date else F.current_date()
-    rows = payloads.select(run_date.alias("execution_date"), _parameters().alias("parameters"),
-                           *[c for c in PAYLOAD_SCHEMA_FIELDS if c != "ticker"])
-    path = sinks.write_json(rows, _out(spark, data_dir, out_dir, "report"))
-    return spark.read.schema(
-        "execution_date date, parameters struct<horizon_days:int, threshold:double, step1_history_years:int, "
-        "step2_history_years:int, features_to_select:int>, "
-        + PAYLOAD_SCHEMA.replace(", ticker string", "")).json(path)
+    folder = reports.write_report(payloads.drop("ticker"), _out(spark, data_dir, out_dir, "report"), run_date, _parameters())
+    return reports.report_predictions(reports.read_report(spark, folder))
+
+
+def comparison(spark: SparkSession, previous: str, current: str) -> DataFrame:
+    """What changed between two published reports: each ticker's status then and now.
+
+    Both are paths of reports in any form.  The run dates stand on every row, or
+    are null for a report that doesn't tell its own.
+    """
+    stored, runs = [], []
+    for path in (previous, current):
+        report_files = reports.read_report(spark, path)
+        runs.append(F.lit(report_files.agg(F.max("execution_date")).first()[0]).cast("date"))
+        stored.append(reports.report_predictions(report_files).select(
+            F.col("stock_name").alias("ticker"), "final_prediction", "step1_model.cv_accuracy"))
+    return (report.compare_reports(*stored)
+            .select("ticker", "previous_status", "current_status", "previous_accuracy", "current_accuracy",
+                    runs[0].alias("previous_run"), runs[1].alias("current_run"), "change"))
 
 
 def report_view(spark: SparkSession, data_dir: str, out_dir: str | None = None, term: str = "",
-                status: str = "ALL", sort_key: str = "final_prediction", ascending: bool = True) -> DataFrame:
-    """Searchable, sortable display rows of all predictions, split into buys and others."""
-    report_rows = batch_report_job(spark, data_dir, out_dir)
+                status: str = "ALL", sort_key: str = "final_prediction", ascending: bool = True,
+                stored: str | None = None) -> DataFrame:
+    """Searchable, sortable display rows of all predictions, split into buys and others.
+
+    ``stored`` is the path of a published report to show; without it a new one is made.
+    """
+    report_rows = (reports.report_predictions(reports.read_report(spark, stored)) if stored
+                   else batch_report_job(spark, data_dir, out_dir))
     flat = report_rows.select(
         F.col("stock_name").alias("ticker"), "company_name", "latest_price",
         F.col("step1_model.cv_accuracy").alias("cv_accuracy"), F.col("step1_model.ks_cutoff").alias("ks_cutoff"),

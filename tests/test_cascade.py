@@ -155,11 +155,12 @@ def test_tables_hold_the_rows_of_their_own_run(spark, small_dir, tmp_path):
 
 def test_new_cache_rows_reach_later_runs(spark, small_dir, tmp_path):
     data = str(tmp_path / "data")
-    shutil.copytree(small_dir, data, ignore=lambda _, names: [n for n in names if not n.startswith(("instrument", "profile"))])
-    first = profiles.profile_cache_upsert_job(spark, data, str(tmp_path / "cache")).count()
+    os.makedirs(data)
+    for name in ("instrument_dump", "profile_arrivals"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{data}/{name}.parquet")
+    first = profiles.profile_cache_upsert_job(spark, small_dir, str(tmp_path / "cache")).count()
     cache = spark.read.parquet(f"{small_dir}/profile_cache.parquet")
     more = spark.createDataFrame([("NEW.DE", "New AG", "text", dt.datetime(2025, 1, 1))], cache.schema)
-    os.remove(f"{data}/profile_cache.parquet")
     cache.unionByName(more).write.parquet(f"{data}/profile_cache.parquet")
     got = profiles.profile_cache_upsert_job(spark, data, str(tmp_path / "cache"))
     assert got.count() == first + 1 and got.filter("ticker = 'NEW.DE'").count() == 1

@@ -7,9 +7,9 @@ every group builds its subtrees on its own: a leaf holds the count of a suffix,
 and a phrase occurs as often as the leaves below its node say.
 
 Suffixes that can't count are cut before they are shuffled: a phrase is at most as
-frequent as the words and pairs of words in it.  Two bitmaps of fixed size tell
-which are frequent.  They are keyed by hash and may let a rare one pass, which
-costs a little work; all counts are exact.
+frequent as the words and the runs of two and three words in it.  Two bitmaps of
+fixed size tell which are frequent.  They are keyed by hash and may let a rare one
+pass, which costs a little work; all counts are exact.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from equiscreen.session import ship_package
 
 NO_LANGUAGE = "und"
 BITMAP_BITS = 27
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 GROUP_LEAVES = 200_000
 # Words are kept as UTF-8, where no byte of another character looks like one of these.
 _LOWER = bytes(range(256)).lower()
@@ -70,29 +70,35 @@ def hashes(lang: str, words) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w, seed=seed) for w in words.to_pylist()), np.uint64, len(words))
 
 
-def bitmap(frequent: DataFrame, key: str) -> np.ndarray:
-    """Bits ``key mod 2**BITMAP_BITS`` of all rows, at most 16 MB."""
-    bit = F.pmod(F.col(key), F.lit(1 << BITMAP_BITS))
-    rows = (frequent.groupBy(F.shiftright(bit, 6).alias("place"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({key} & 63 as int))")).alias("bits")).toArrow())
+def bitmap(buckets: DataFrame) -> np.ndarray:
+    """Bits of all rows' ``bucket`` numbers, below ``2**BITMAP_BITS``, in 16 MB."""
+    rows = (buckets.groupBy(F.shiftright("bucket", 6).alias("place"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(bucket & 63 as int))")).alias("bits")).toArrow())
     found = np.zeros(1 << BITMAP_BITS - 6, np.int64)
     found[rows.column("place").to_numpy()] = rows.column("bits").to_numpy()
     return found.view(np.uint8)
 
 
-def among(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys & np.uint64((1 << BITMAP_BITS) - 1)
-    return (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+def bucket(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64((1 << BITMAP_BITS) - 1)).astype(np.int32)
 
 
-def pairs(lang: str, words, ids: np.ndarray, frequent_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions where two frequent words follow each other, and a hash of the two."""
+def among(bits: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    return (bits[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def runs(lang: str, words, ids: np.ndarray, frequent_words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Where two and where three frequent words follow each other, with the buckets of these runs."""
     known = hashes(lang, words)
-    usable = np.append(among(frequent_words, known), False)[ids]
-    first = np.flatnonzero(usable[:-1] & usable[1:])
-    a, b = known[ids[first]], known[ids[first + 1]]
-    mixed = (a * np.uint64(0x9E3779B97F4A7C15) ^ a >> np.uint64(29)) + b * np.uint64(0xC2B2AE3D27D4EB4F)
-    return first, mixed ^ mixed >> np.uint64(32)
+    usable = np.append(among(frequent_words, bucket(known)), False)[ids]
+    found, at = [], np.flatnonzero(usable[:-1])
+    key = known[ids[at]]
+    for length in (2, 3):
+        longer = usable[np.minimum(at + length - 1, len(ids) - 1)]
+        at, key = at[longer], key[longer]
+        key = (key ^ key >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + known[ids[at + length - 1]]
+        found.append((at, bucket(key ^ key >> np.uint64(32))))
+    return found
 
 
 def as_string(words):
@@ -115,37 +121,40 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def leaves(docs: DataFrame, words: DataFrame, most_words: int, min_count: int) -> DataFrame:
     """``lang, suffix, n``: suffixes of two to ``most_words`` words with their counts.
 
-    A suffix ends before a pair of words that is too rare for any phrase.
+    A suffix ends before a run of two or three words that is too rare for any phrase.
     """
     sc = docs.sparkSession.sparkContext
-    known = sc.broadcast(bitmap(words.select(F.xxhash64("lang", "phrase").alias("key")), "key"))
+    key = F.xxhash64("lang", "phrase")
+    known = sc.broadcast(bitmap(words.select(F.pmod(key, F.lit(1 << BITMAP_BITS)).alias("bucket"))))
 
-    def count_pairs(batches):
+    def count_runs(batches):
         import pyarrow as pa
 
         for lang, block, ids in word_blocks(batches):
-            keys, counts = np.unique(pairs(lang, block, ids, known.value)[1], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": counts})
+            for _, buckets in runs(lang, block, ids, known.value):
+                buckets, counts = np.unique(buckets, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"bucket": buckets, "n": counts.astype(np.int32)})
 
-    frequent = (docs.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    # Runs that share a bucket add up, so no frequent one is missed.
+    frequent = (docs.mapInArrow(count_runs, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
                 .where(F.col("n") >= min_count))
-    linked = sc.broadcast(bitmap(frequent, "key"))
+    linked = sc.broadcast(bitmap(frequent))
 
     def cut(batches):
         import pyarrow as pa
         import pyarrow.compute as pc
 
         for lang, block, ids in word_blocks(batches):
-            first, keys = pairs(lang, block, ids, known.value)
-            follows = np.zeros(len(ids) + most_words, bool)
-            follows[first[among(linked.value, keys)]] = True
-            at = np.flatnonzero(follows)
+            follows = np.zeros((2, len(ids) + most_words), bool)
+            for frequent, (at, buckets) in zip(follows, runs(lang, block, ids, known.value)):
+                frequent[at[among(linked.value, buckets)]] = True
+            at = np.flatnonzero(follows[0])
             ids = np.append(ids, np.full(most_words, -1))
             members, going = [ids[at]], np.ones(len(at), bool)
             # Equal suffixes get equal numbers, one word at a time.
             number = members[0]
             for offset in range(1, most_words):
-                going = going & follows[at + offset - 1]
+                going = going & (follows[0][at] if offset == 1 else follows[1][at + offset - 2])
                 members.append(np.where(going, ids[at + offset], -1))
                 number = np.unique(number * (len(block) + 1) + members[-1] + 1, return_inverse=True)[1]
             _, example, counts = np.unique(number, return_index=True, return_counts=True)

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiscreen import params
-from equiscreen.functions import contains_any, full_window, nan_to_null, nonfinite_to_null, ratio, rows_window
+from equiscreen.functions import contains_any, nan_to_null, nonfinite_to_null, ratio
 from equiscreen.operators.bars import history_filter
+from equiscreen.operators.rolling import with_rolling
 
 ECONOMIC = "economic"
 RATE = "rate"
@@ -167,28 +168,18 @@ def yoy_expr(x: Column, lag, is_rate: Column) -> Column:
     return nonfinite_to_null(F.when(is_rate, diff).otherwise(rets))
 
 
-def _partial_std(x: Column, w: WindowSpec, n: int) -> Column:
-    """Sample deviation of the values present in the last ``n`` rows, exactly 0 if all are equal."""
-    frame = rows_window(w, n)
-    return F.when((F.count(x).over(frame) > 1) & (F.min(x).over(frame) == F.max(x).over(frame)), F.lit(0.0)) \
-        .otherwise(F.stddev_samp(x).over(frame))
-
-
 def _window_columns(grid: DataFrame, partial: bool = False) -> DataFrame:
     """Per series by date: the value, its lags, and means and deviations.
 
     Windows must be full, or with ``partial`` take the values that are there.
     """
+    rows = grid.select("series", "date", "value")
+    for name, length in (("trend", params.MACRO_SMA), ("score", params.ZSCORE_WINDOW)):
+        rows = with_rolling(rows, "value", length, name, "series", partial=partial)
     w = Window.partitionBy("series").orderBy("date")
-    x = F.col("value")
-    mean = (lambda n: F.avg(x).over(rows_window(w, n))) if partial else (lambda n: full_window(x, F.avg, w, n))
-    n = params.ZSCORE_WINDOW
-    deviation = _partial_std(x, w, n) if partial else full_window(x, F.stddev_samp, w, n)
     lags = sorted(set(params.MOMENTUM_OFFSETS) | set(params.YOY_OFFSETS))
-    return grid.select(
-        "series", "date", "value",
-        *[F.lag(x, n).over(w).alias(f"lag{n}") for n in lags],
-        mean(params.MACRO_SMA).alias("m200"), mean(n).alias("m504"), deviation.alias("s504"))
+    return rows.select("series", "date", "value", *[F.lag("value", n).over(w).alias(f"lag{n}") for n in lags],
+                       "trend_mean", "score_mean", "score_std")
 
 
 def feature_rows(grid: DataFrame, kinds: DataFrame, partial: bool = False) -> DataFrame:
@@ -200,8 +191,8 @@ def feature_rows(grid: DataFrame, kinds: DataFrame, partial: bool = False) -> Da
     """
     cols = _window_columns(grid, partial).join(F.broadcast(kinds), "series")
     x, kind = F.col("value"), F.col("kind")
-    distance = x - F.col("m504")
-    zscore = ratio(distance, F.col("s504")) if partial else distance / (F.col("s504") + F.lit(params.ZSCORE_EPS))
+    distance = x - F.col("score_mean")
+    zscore = ratio(distance, F.col("score_std")) if partial else distance / (F.col("score_std") + F.lit(params.ZSCORE_EPS))
 
     def lag(_col, n):
         return F.col(f"lag{n}")
@@ -215,8 +206,8 @@ def feature_rows(grid: DataFrame, kinds: DataFrame, partial: bool = False) -> Da
     for n in params.MOMENTUM_OFFSETS:
         entries.append(entry(rate, f"{n}D_diff", x - lag(x, n)))
         entries.append(entry(price, f"{n}D_ret", ratio(x, lag(x, n)) - 1))
-    entries.append(entry(rate, "Dist_SMA200", x - F.col("m200")))
-    entries.append(entry(price, "Dist_SMA200", ratio(x, F.col("m200")) - 1))
+    entries.append(entry(rate, "Dist_SMA200", x - F.col("trend_mean")))
+    entries.append(entry(price, "Dist_SMA200", ratio(x, F.col("trend_mean")) - 1))
     entries.append(entry(F.col("is_stress"), "Roll_ZScore_2Y", zscore))
     entries.append(entry(F.col("has_accel"), "YoY_Accel_3M",
                          yoy_expr(x, lag, contains_any("series", params.RATE_KEYWORDS))))

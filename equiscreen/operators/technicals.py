@@ -1,8 +1,8 @@
 """Technical features of each ticker and the forward-return label.
 
-All windows are partitioned by ticker and ordered by date, and all share one
-partitioning and sort: the plan has a single shuffle by ticker, then window
-operators stacked on the same sorted partitions.  After the delivery merge a
+All windows are partitioned by ticker: the plan has a single shuffle, then window
+operators stacked on its partitions.  Long averages merge blocks of rows (see
+``rolling``), so their cost doesn't grow with their length.  After the delivery merge a
 ticker has at most one row per trading day of the look-back window, so a
 window partition stays small however much raw data arrives.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from equiscreen import params
 from equiscreen.functions import full_window, ratio, rows_window, ticker_window
+from equiscreen.operators.rolling import with_means
 
 
 def carry_forward(col: str, w=None) -> Column:
@@ -42,12 +43,13 @@ def technical_features(bars: DataFrame, horizon: int = params.HORIZON_DAYS,
         "ticker", "date",
         *[carry_forward(c, w).alias(c) for c in ("close",) + tuple(carry)])
     c = F.col("close")
-    step = carried.select("*", (ratio(c, F.lag(c, 1).over(w)) - 1).alias("_r1"))
+    averaged = with_means(carried, "close", params.SMA_LENGTHS)
+    step = averaged.withColumn("_r1", ratio(c, F.lag(c, 1).over(w)) - 1)
     feats = [F.col(x) for x in carried.columns]
     for n in params.MOMENTUM_OFFSETS:
         feats.append((ratio(c, F.lag(c, n).over(w)) - 1).alias(f"ret_{n}d"))
     for n in params.SMA_LENGTHS:
-        sma = full_window(c, F.avg, w, n)
+        sma = F.col(f"mean_{n}")
         feats.append(ratio(c - sma, sma).alias(f"dist_sma_{n}"))
     feats.append(full_window(F.col("_r1"), F.stddev_samp, w, params.VOL_WINDOW).alias("vol_21d"))
     fut = (ratio(F.lead(c, horizon).over(w), c) - 1).alias("future_return")
@@ -65,13 +67,13 @@ def sql_feature_view(bars: DataFrame, horizon: int = params.HORIZON_DAYS,
     """
     w = ticker_window()
     c = F.col("close")
-    r1 = (ratio(c, F.lag(c, 1).over(w)) - 1).alias("_r1")
-    step = bars.select("ticker", "date", "close", r1)
+    averaged = with_means(bars.select("ticker", "date", "close"), "close", params.SMA_LENGTHS, partial=True)
+    step = averaged.withColumn("_r1", ratio(c, F.lag(c, 1).over(w)) - 1)
     cols = [F.col("ticker"), F.col("date"), c]
     for n in params.MOMENTUM_OFFSETS:
         cols.append((ratio(c, F.lag(c, n).over(w)) - 1).alias(f"ret_{n}d"))
     for n in params.SMA_LENGTHS:
-        cols.append((ratio(c, F.avg(c).over(rows_window(w, n))) - 1).alias(f"dist_sma_{n}"))
+        cols.append((ratio(c, F.col(f"mean_{n}")) - 1).alias(f"dist_sma_{n}"))
     cols.append(F.stddev_samp("_r1").over(rows_window(w, params.VOL_WINDOW)).alias("vol_21d"))
     cols.append((ratio(F.lead(c, horizon).over(w), c) - 1).alias("future_return"))
     out = step.select(*cols)

@@ -5,10 +5,10 @@ Objective (class-weighted, L2-penalised, intercept penalised too):
     1/2 * (b^2 + |beta|^2) + C * sum_i w_i * logloss(y_i, sigmoid(b + beta . x_i))
 
 with ``C = 1``.  It is strictly convex, so the minimum is unique; damped Newton
-steps reach it in a handful of iterations.  Fits are batched: many designs of
-the same shape (candidate feature sets x cross-validation folds) are solved at
-once with ``einsum``, and a fold is expressed as zero weights on its held-out
-rows so every design in a batch shares one row set.
+steps reach it in a handful of iterations.  Forward selection solves the fits of
+all candidates and cross-validation folds at once: they share the columns chosen so
+far and differ in one more, so every step is a few matrix products over the shared
+columns.  A fold is expressed as zero weights on its held-out rows.
 """
 
 from __future__ import annotations
@@ -20,53 +20,52 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * z))
 
 
-def _scores(X, theta):
-    return np.matmul(X, theta[:, :, None])[:, :, 0]
+def fit_extended(A: np.ndarray, C: np.ndarray, y: np.ndarray, w: np.ndarray, start: np.ndarray,
+                 c: float = 1.0, max_iter: int = 100, tol: float = 1e-7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit every column of ``C`` (n, m) added to the shared columns ``A`` (n, d), for each row of weights ``w`` (f, n).
 
-
-def _objective(theta, z, y, w, c):
-    softplus = np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z)))
-    return 0.5 * np.sum(theta * theta, axis=1) + c * np.sum(w * (softplus - y * z), axis=1)
-
-
-def fit_batch(X: np.ndarray, y: np.ndarray, w: np.ndarray, c: float = 1.0,
-              max_iter: int = 100, tol: float = 1e-10, theta0: np.ndarray | None = None) -> np.ndarray:
-    """Solve a batch of fits.
-
-    ``X``: (B, n, d) designs whose first column is the constant 1 (intercept);
-    ``y``: (n,) labels in {0, 1}; ``w``: (B, n) row weights, 0 excludes a row;
-    ``theta0``: optional (B, d) starting point.  Returns ``theta`` (B, d) with
-    the intercept first.  Each Newton step is halved until the objective does
-    not increase; the scores of the accepted point feed the next iteration.
+    ``start`` (f, d) solves the fits without the added column.  Returns ``theta``
+    (f, m, d + 1), the scores of all rows (f, m, n) and whether each fit converged
+    (f, m).  Steps are halved until the objective doesn't increase.  They
+    shrink quadratically, so after one below ``tol`` the error is far below it.
     """
-    b, _, d = X.shape
-    theta = np.zeros((b, d)) if theta0 is None else theta0.astype(float).copy()
-    eye = np.eye(d)
-    y = np.broadcast_to(y, w.shape)
-    Xt = X.transpose(0, 2, 1)
-    z = _scores(X, theta)
-    current = _objective(theta, z, y, w, c)
+    d, Ct, w = A.shape[1], C.T, w[:, None, :]
+    first, second = np.triu_indices(d)
+    products = A[:, first] * A[:, second]
+    theta = np.zeros((len(w), len(Ct), d + 1))
+    theta[:, :, :d] = start[:, None]
+
+    def evaluate(theta):
+        z = theta[..., :d] @ A.T + theta[..., d:] * Ct
+        e = np.exp(-np.abs(z))
+        loss = w * (np.maximum(z, 0.0) + np.log1p(e) - y * z)
+        return z, e, 0.5 * (theta * theta).sum(-1) + c * loss.sum(-1)
+
+    z, e, current = evaluate(theta)
+    hess = np.empty((len(w), len(Ct), d + 1, d + 1))
+    size = np.full(current.shape, np.inf)
     for _ in range(max_iter):
-        p = sigmoid(z)
-        grad = c * np.matmul(Xt, (w * (p - y))[:, :, None])[:, :, 0] + theta
-        hess = c * np.matmul(Xt * (w * p * (1.0 - p))[:, None, :], X) + eye
-        step = np.linalg.solve(hess, grad[..., None])[..., 0]
-        t = np.ones(b)
-        trial = theta - step
-        z_trial = _scores(X, trial)
-        value = _objective(trial, z_trial, y, w, c)
+        p = np.where(z >= 0, 1.0, e) / (1.0 + e)
+        error, curve = c * w * (p - y), c * w * p * (1.0 - p)
+        grad = theta + np.concatenate([error @ A, (error * Ct).sum(-1, keepdims=True)], -1)
+        added = curve * Ct
+        hess[..., first, second] = hess[..., second, first] = curve @ products
+        hess[..., d, :d] = hess[..., :d, d] = added @ A
+        hess[..., d, d] = (added * Ct).sum(-1)
+        step = np.linalg.solve(hess + np.eye(d + 1), grad[..., None])[..., 0]
+        share = np.ones(current.shape)
         for _ in range(30):
+            trial = theta - share[..., None] * step
+            z, e, value = evaluate(trial)
             worse = value > current + 1e-12 * np.abs(current)
             if not worse.any():
                 break
-            t = np.where(worse, t * 0.5, t)
-            trial = theta - t[:, None] * step
-            z_trial = _scores(X, trial)
-            value = _objective(trial, z_trial, y, w, c)
-        theta, z, current = trial, z_trial, value
-        if np.max(np.abs(t[:, None] * step)) < tol:
+            share = np.where(worse, share * 0.5, share)
+        theta, current = trial, value
+        size = np.abs(share[..., None] * step).max(-1)
+        if size.max() < tol:
             break
-    return theta
+    return theta, z, size < tol
 
 
 def gradient(theta: np.ndarray, X: np.ndarray, y: np.ndarray, w: np.ndarray, c: float = 1.0) -> np.ndarray:
@@ -91,10 +90,12 @@ def with_intercept(X: np.ndarray) -> np.ndarray:
     return np.concatenate([np.ones(X.shape[:-1] + (1,)), X], axis=-1)
 
 
-def fit_one(X: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Balanced fit on all rows of ``X`` (n, p); returns ``[b, beta...]``."""
+def fit_one(X: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Balanced fit on all rows of ``X`` (n, p): ``[b, beta...]`` and whether it converged."""
     w = balanced_weights(y, np.ones(len(y), dtype=bool))
-    return fit_batch(with_intercept(X)[None], y.astype(float), w[None])[0]
+    full = with_intercept(X)
+    theta, _, converged = fit_extended(full[:, :-1], full[:, -1:], y.astype(float), w[None], np.zeros((1, X.shape[1])))
+    return theta[0, 0], bool(converged[0, 0])
 
 
 def forward_select(X: np.ndarray, y: np.ndarray, folds: np.ndarray, n_select: int):
@@ -117,19 +118,11 @@ def forward_select(X: np.ndarray, y: np.ndarray, folds: np.ndarray, n_select: in
     base = np.zeros((nf, 1))
     for _ in range(min(n_select, p)):
         candidates = [j for j in range(p) if j not in chosen]
-        designs = np.stack([with_intercept(X[:, chosen + [j]]) for j in candidates])
-        nc = len(candidates)
-        Xb = np.repeat(designs, nf, axis=0)
-        Wb = np.tile(train_w, (nc, 1))
-        start = np.tile(np.concatenate([base, np.zeros((nf, 1))], axis=1), (nc, 1))
-        theta = fit_batch(Xb, y, Wb, theta0=start)
-        z = _scores(Xb, theta)
-        hit = ((z > 0).astype(float) == y)
-        tb = np.tile(test, (nc, 1))
-        acc = (hit * tb).sum(axis=1) / tb.sum(axis=1)
-        mean_acc = acc.reshape(nc, nf).mean(axis=1)
+        theta, z, _ = fit_extended(with_intercept(X[:, chosen]), X[:, candidates], y, train_w, base)
+        hit = ((z > 0) == (y > 0)) & test[:, None]
+        mean_acc = (hit.sum(-1) / test.sum(-1)[:, None]).mean(0)
         best = int(np.argmax(mean_acc))
-        base = theta[best * nf:(best + 1) * nf]
+        base = theta[:, best]
         chosen.append(candidates[best])
         scores.append(float(mean_acc[best]))
     return chosen, scores

@@ -7,6 +7,10 @@ date among the ticker's own rows up to that day (its previous row's values
 when its date is not a grid date).  The macro table is bounded by
 features x calendar days and does not grow with the number of tickers, so one
 row per date is joined and expanded afterwards.
+
+The model stage keeps the narrow form: one row per ticker and day with its own
+values, and one array of all macro features per grid date.  :func:`with_values`
+joins them to the full vector of a day, which no step writes.
 """
 
 from __future__ import annotations
@@ -70,3 +74,30 @@ def model_matrix(rows: DataFrame, macro_features: DataFrame) -> DataFrame:
     both = own.unionByName(macro)
     return both.select("ticker", "date", "feature", "value", split_column().alias("split"),
                        "target", "future_return")
+
+
+def day_rows(rows: DataFrame, macro_features: DataFrame) -> DataFrame:
+    """``ticker, date, target, macro_date, own``: technical rows with their values in the order of ``ROW_FEATURES``."""
+    own = F.array(*[F.col(f).cast("double") for f in ROW_FEATURES]).alias("own")
+    return with_macro_date(rows, macro_features).select("ticker", "date", "target", "macro_date", own)
+
+
+def macro_vectors(macro_features: DataFrame, ordinals: DataFrame) -> DataFrame:
+    """``macro_date, cells``: all macro features of each grid date in column order, and NULLs for pre-grid rows.
+
+    The feature table has every feature on every grid date.
+    """
+    named = macro_features.join(F.broadcast(ordinals), "feature")
+    by_date = named.groupBy(F.col("date").alias("macro_date")).agg(
+        F.array_sort(F.collect_list(F.struct("ordinal", "value")))["value"].alias("cells"))
+    names = macro_features.select("feature").distinct()
+    before = names.agg(F.array_repeat(F.lit(None).cast("double"), F.count("*").cast("int")).alias("cells"))
+    return by_date.unionByName(before.withColumn("macro_date", F.lit(BEFORE_GRID)))
+
+
+def with_values(days: DataFrame, vectors: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Replace ``macro_date`` and ``own`` by ``values``: every feature's value at its ordinal, counted from 1."""
+    bars = len(params.BAR_FEATURES)
+    values = F.concat(F.slice("own", 1, bars), "cells", F.slice("own", bars + 1, len(params.TECHNICAL_FEATURES)))
+    joined = days.join(F.broadcast(vectors) if broadcast else vectors, "macro_date")
+    return joined.withColumn("values", values).drop("macro_date", "own", "cells")

@@ -15,6 +15,7 @@ class statistics of the filled column follow from the non-null aggregates
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,24 +108,6 @@ def feature_stats(long_train: DataFrame, keys: tuple[str, ...] = ("ticker", "sco
         F.when(kept, F.sqrt(m2 / F.col("n").cast("double"))).alias("std"))
 
 
-def _pooled(parts: DataFrame, group: list[str], n: str, k: str, mean: str, m2: str) -> DataFrame:
-    """Pools partial moments of non-null values per ``group`` (stable pairwise form).
-
-    ``M2 = sum(M2_i) + sum(k_i * (mean_i - mean)^2)`` with the pooled mean from a
-    window over the few partials of each group, so no large sums of squares
-    cancel.  Returns ``group + (n, k, mean, m2, lo, hi)``.
-    """
-    w = Window.partitionBy(*group)
-    k_d = F.col(k).cast("double")
-    pooled_mean = F.try_divide(F.sum(k_d * F.col(mean)).over(w), F.sum(k_d).over(w))
-    spread = (parts.withColumn("_pm", pooled_mean)
-              .withColumn("_dev", F.when(F.col(k) > 0, k_d * (F.col(mean) - F.col("_pm")) ** 2)))
-    return spread.groupBy(*group).agg(
-        F.sum(n).alias("n"), F.sum(k).alias("k"), F.first("_pm", ignorenulls=True).alias("mean"),
-        (F.sum(m2) + F.coalesce(F.sum("_dev"), F.lit(0.0))).alias("m2"),
-        F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-
-
 def trains(fold: Column, scope: Column, ordered: bool = False) -> Column:
     """Whether a row of ``fold`` trains the model of ``scope``.
 
@@ -165,77 +148,70 @@ def without_folds(folds: DataFrame, n_folds: int = params.N_FOLDS, ordered: bool
             .filter(F.coalesce(F.col("fitted"), F.lit(0)) < F.coalesce(needed, F.lit(1))).select(key))
 
 
-def _medians(scoped_parts: DataFrame, key: str) -> DataFrame:
-    """Median of each ``(key, scope, feature)``: middle of the sorted union of its parts."""
-    merged = scoped_parts.groupBy(key, "scope", "feature").agg(
-        F.array_sort(F.flatten(F.collect_list("vals"))).alias("_sorted"))
-    n = F.size("_sorted")
-    lo = F.try_element_at("_sorted", (F.floor((n - 1) / 2) + 1).cast("int"))
-    hi = F.try_element_at("_sorted", (F.ceil((n - 1) / 2) + 1).cast("int"))
-    return merged.select(key, "scope", "feature", F.when(n > 0, (lo + hi) / 2).alias("median"))
-
+def _column_statistics(x: np.ndarray, positive: np.ndarray) -> dict:
+    """Statistics of each column of one training set (rows x features, NaN where missing)."""
+    rows = len(x)
+    ordered = np.sort(x, axis=0)
+    known = rows - np.isnan(x).sum(0)
+    every = np.arange(x.shape[1])
+    low, high = ordered[0], ordered[np.maximum(known - 1, 0), every]
+    median = (ordered[np.maximum(known - 1, 0) // 2, every] + ordered[np.minimum(known // 2, rows - 1), every]) / 2
+    filled = np.where(np.isnan(x), median, x)
+    mean = filled.mean(0)
+    between = within = 0.0
+    for part in (filled[positive], filled[~positive]):
+        if len(part):
+            centre = part.mean(0)
+            between = between + len(part) * (centre - mean) ** 2
+            within = within + np.where(part.min(0) == part.max(0), 0.0, ((part - centre) ** 2).sum(0))
+    with np.errstate(all="ignore"):
+        f_score = np.where((within == 0) & (between > 0), np.inf, between / (within / (rows - 2)) if rows > 2 else np.nan)
+    status = np.where(known == 0, "all_missing", np.where(low == high, "constant", "kept"))
+    kept = status == "kept"
+    return {"n": np.full(len(every), rows), "n_values": known, "median": median, "status": status,
+            "mean": np.where(kept, mean, np.nan), "std": np.where(kept, filled.std(0), np.nan),
+            "f_score": np.where(kept, f_score, np.nan)}
 
-def scoped_medians(train: DataFrame, n_folds: int = params.N_FOLDS, ordered: bool = False,
-                   key: str = "ticker") -> DataFrame:
-    """Exact median of every ``(key, scope, feature)`` without copying rows per scope.
 
-    Each ``(key, fold, feature)`` collects its non-null values -- one ticker's
-    values of one feature in one fold, bounded by the look-back window -- and a
-    scope's median is the middle of the sorted union of its folds' lists.
-    """
-    parts = train.groupBy(key, "fold", "feature").agg(F.collect_list("value").alias("vals"))
-    return _medians(_with_scopes(parts, n_folds, ordered), key)
+STATISTICS = ("ticker string, scope int, ordinal int, n long, n_values long, median double, status string, mean double, "
+              "std double, f_score double")
 
 
-def scoped_class_moments(train: DataFrame, n_folds: int = params.N_FOLDS, ordered: bool = False,
-                         key: str = "ticker") -> DataFrame:
-    """Per ``(key, scope, feature, target)``: the columns of :func:`class_stats`
-    plus ``m2_kc`` and the value range, pooled from per-fold moments.
+def scope_statistics(train: DataFrame, n_folds: int = params.N_FOLDS, ordered: bool = False) -> DataFrame:
+    """The columns of :func:`feature_stats` and the F score of every ``(ticker, scope, ordinal)``.
 
-    ``train``: ``(key, fold, date, target, feature, value)`` labelled rows.
-    :func:`trains` tells which folds a scope holds.  Moments are aggregated once per ``(key, fold,
-    feature, target)`` and pooled per scope, so no row is copied per scope.
+    ``train`` has ``ticker, fold, target, values`` of labelled rows; :func:`trains`
+    tells which folds a scope holds.  A group is one ticker's window, at most one
+    row per trading day, so the calendar bounds it, however large the input.
     """
-    v = F.col("value")
-    parts = train.groupBy(key, "fold", "feature", "target").agg(
-        F.count(F.lit(1)).alias("n"), F.count(v).alias("k"), F.avg(v).alias("mean"),
-        (F.var_pop(v) * F.count(v)).alias("m2"), F.min(v).alias("lo"), F.max(v).alias("hi"))
-    per_class = _pooled(_with_scopes(parts, n_folds, ordered), [key, "scope", "feature", "target"],
-                        "n", "k", "mean", "m2")
-    return per_class.select(
-        key, "scope", "feature", "target", F.col("n").alias("n_c"), F.col("k").alias("k_c"),
-        F.col("mean").alias("mean_kc"), F.try_divide(F.col("m2"), F.col("k")).alias("var_kc"),
-        F.col("m2").alias("m2_kc"), "lo", "hi")
-
-
-def scoped_feature_stats(train: DataFrame, classes: DataFrame, n_folds: int = params.N_FOLDS,
-                         ordered: bool = False, key: str = "ticker") -> DataFrame:
-    """The columns of :func:`feature_stats` for every ``(key, scope, feature)``.
-
-    Moments pool the two classes of ``classes`` (from :func:`scoped_class_moments`);
-    each scope's median is the middle of the sorted union of its folds' values.
+    def statistics(rows):
+        import pyarrow as pa
+
+        fold, target = (rows.column(c).to_numpy() for c in ("fold", "target"))
+        x = rows.column("values").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(fold), -1)
+        tables = []
+        for scope in range(SCOPE_ALL, n_folds):
+            inside = (fold < scope if ordered else fold != scope) | (scope == SCOPE_ALL)
+            if inside.any():
+                found = _column_statistics(x[inside], target[inside] == 1)
+                size = x.shape[1]
+                tables.append(pa.table({
+                    "ticker": pa.array([rows.column("ticker")[0].as_py()] * size, pa.string()),
+                    "scope": np.full(size, scope, np.int32), "ordinal": np.arange(1, size + 1, dtype=np.int32),
+                    **{c: pa.array(v, from_pandas=True) for c, v in found.items()}}))
+        return pa.concat_tables(tables)
+
+    return train.select("ticker", "fold", "target", "values").groupBy("ticker").applyInArrow(statistics, STATISTICS)
+
+
+def numbered_folds(folds: DataFrame) -> tuple[DataFrame, int]:
+    """Renumber the folds of a table from 0, whatever their numbers, and count them.
+
+    Rows with a negative fold or none get -1: they only train.
     """
-    parts = classes.select(key, "scope", "feature", F.col("n_c").alias("n"), F.col("k_c").alias("k"),
-                           F.col("mean_kc").alias("mean"), F.col("m2_kc").alias("m2"), "lo", "hi")
-    pooled = _pooled(parts, [key, "scope", "feature"], "n", "k", "mean", "m2")
-    medians = scoped_medians(train, n_folds, ordered, key)
-    joined = pooled.join(medians, [key, "scope", "feature"], "left")
-    status = (F.when(F.col("k") == 0, "all_missing")
-              .when(F.col("lo") == F.col("hi"), "constant").otherwise("kept"))
-    mean, m2 = _filled_moments(F.col("k"), F.col("mean"), F.col("m2"), F.col("n"), F.col("median"))
-    kept = status == "kept"
-    return joined.select(
-        key, "scope", "feature", F.col("n").cast("bigint").alias("n"),
-        F.col("k").cast("bigint").alias("n_values"), F.col("median").cast("double").alias("median"),
-        status.alias("status"), F.when(kept, mean).alias("mean"),
-        F.when(kept, F.sqrt(m2 / F.col("n").cast("double"))).alias("std"))
-
-
-def scoped_statistics(train: DataFrame, n_folds: int = params.N_FOLDS, ordered: bool = False,
-                      key: str = "ticker") -> tuple[DataFrame, DataFrame]:
-    """``(stats, classes)`` of every training scope; see the two functions above."""
-    classes = scoped_class_moments(train, n_folds, ordered, key)
-    return scoped_feature_stats(train, classes, n_folds, ordered, key), classes
+    found = [r.fold for r in folds.filter("fold >= 0").select("fold").distinct().orderBy("fold").collect()]
+    number = F.array_position(F.array(*map(F.lit, found)), F.col("fold")) - 1 if found else F.lit(-1)
+    return folds.withColumn("fold", F.coalesce(number, F.lit(-1)).cast("int")), len(found)
 
 
 def class_stats(long_train: DataFrame, keys: tuple[str, ...] = ("ticker", "scope")) -> DataFrame:

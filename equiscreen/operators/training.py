@@ -26,7 +26,7 @@ from equiscreen.session import ship_package
 
 INTERCEPT = "(intercept)"
 MODEL_SCHEMA = ("ticker string, scope int, term string, ordinal int, weight double, "
-                "step int, cv_accuracy double")
+                "step int, cv_accuracy double, converged boolean")
 KEYS = ("ticker", "scope")
 
 
@@ -37,28 +37,16 @@ def inner_folds(design: DataFrame, n_folds: int = params.N_FOLDS, seed: int = pa
     return design.withColumn("inner_fold", ((F.row_number().over(w) - 1) % n_folds).cast("int"))
 
 
-def scaled_design(train_long: DataFrame, terms: DataFrame, ordered: bool = False) -> DataFrame:
+def scaled_design(train_long: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per ``(ticker, scope, date)``: the scaled values of the scope's features.
 
-    ``train_long`` has ``(ticker, scope, date, target, feature, value)``, or
-    ``fold`` instead of ``scope``: then each row joins the terms of every
-    scope it trains (:func:`selection.trains`), so rows are
-    never copied per scope before the join keeps the selected features.
-    ``terms`` has ``(ticker, scope, feature, ordinal, median, mean, std)``.
-    ``x`` is ordered by ordinal and ``ordinals`` gives the ordinal of each
-    slot; feature names stay out of the rows (the fits name their terms by a
-    join on the ordinal), which keeps the shuffle and the Arrow batches lean.
+    ``train_long`` has ``(ticker, scope, date, target, feature, value)`` and
+    ``terms`` ``(ticker, scope, feature, ordinal, median, mean, std)``.  ``x`` is
+    ordered by ordinal and ``ordinals`` gives the ordinal of each slot; feature
+    names stay out of the rows (the fits name their terms by a join on the
+    ordinal), which keeps the shuffle and the Arrow batches lean.
     """
-    if "scope" in train_long.columns:
-        joined = train_long.join(terms, [*KEYS, "feature"])
-    else:
-        t = terms.alias("t")
-        r = train_long.alias("r")
-        cond = ((F.col("r.ticker") == F.col("t.ticker")) & (F.col("r.feature") == F.col("t.feature"))
-                & selection.trains(F.col("r.fold"), F.col("t.scope"), ordered))
-        joined = r.join(t, cond).select(
-            "r.ticker", "t.scope", "r.date", "r.target", "r.feature", "r.value",
-            "t.ordinal", "t.median", "t.mean", "t.std")
+    joined = train_long.join(terms, [*KEYS, "feature"])
     z = (F.coalesce(F.col("value"), F.col("median")) - F.col("mean")) / F.col("std")
     rows = joined.groupBy(*KEYS, "date", "target").agg(
         F.array_sort(F.collect_list(F.struct("ordinal", z.alias("z")))).alias("cells"))
@@ -66,6 +54,29 @@ def scaled_design(train_long: DataFrame, terms: DataFrame, ordered: bool = False
                        F.col("cells.ordinal").alias("ordinals"))
 
 
+def term_lists(terms: DataFrame, *more: str) -> DataFrame:
+    """``ticker, scope, terms``: the terms of each scope in column order, at most ``ANOVA_K`` of them."""
+    return terms.groupBy(*KEYS).agg(
+        F.array_sort(F.collect_list(F.struct("ordinal", "median", "mean", "std", *more))).alias("terms"))
+
+
+def _scaled(term):
+    return (F.coalesce(F.get("values", term["ordinal"] - 1), term["median"]) - term["mean"]) / term["std"]
+
+
+def day_design(days: DataFrame, terms: DataFrame, with_values, ordered: bool = False) -> DataFrame:
+    """The design of :func:`scaled_design` from one row per ticker and day.
+
+    ``days`` has ``ticker, date, target, fold``, and ``with_values`` adds the
+    vector of all features.  Each row joins the scopes it trains
+    (:func:`selection.trains`).
+    """
+    lists = term_lists(terms)
+    rows = days.join(lists, "ticker").filter(selection.trains(F.col("fold"), F.col("scope"), ordered))
+    return with_values(rows).select(*KEYS, "date", "target", F.transform("terms", lambda term: _scaled(term)).alias("x"),
+                                    F.col("terms.ordinal").alias("ordinals"))
+
+
 def _fit_group(n_select: int | None):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
@@ -82,12 +93,12 @@ def _fit_group(n_select: int | None):
             for i, (j, s) in enumerate(zip(chosen, scores)):
                 steps[j], cv[j] = i + 1, s
         order = sorted(chosen)
-        theta = logistic.fit_one(X[:, order], y)
-        out = [(ticker, scope, INTERCEPT, None, float(theta[0]), None, None)]
+        theta, converged = logistic.fit_one(X[:, order], y)
+        out = [(ticker, scope, INTERCEPT, None, float(theta[0]), None, None, converged)]
         for j, coef in zip(order, theta[1:]):
-            out.append((ticker, scope, None, int(ordinals[j]), float(coef), steps[j], cv[j]))
+            out.append((ticker, scope, None, int(ordinals[j]), float(coef), steps[j], cv[j], converged))
         return pd.DataFrame(out, columns=["ticker", "scope", "term", "ordinal", "weight", "step",
-                                          "cv_accuracy"])
+                                          "cv_accuracy", "converged"])
     return fit
 
 
@@ -112,7 +123,7 @@ def fit_models(design: DataFrame, terms: DataFrame, n_select: int | None = param
     named = terms.select(*KEYS, "ordinal", F.col("feature").alias("_feature"))
     return fitted.join(named, [*KEYS, "ordinal"], "left").select(
         *KEYS, F.coalesce(F.col("term"), F.col("_feature")).alias("term"), "ordinal", "weight", "step",
-        "cv_accuracy")
+        "cv_accuracy", "converged")
 
 
 def model_terms(models: DataFrame, stats: DataFrame) -> DataFrame:
@@ -123,7 +134,8 @@ def model_terms(models: DataFrame, stats: DataFrame) -> DataFrame:
     """
     feats = models.filter(F.col("term") != INTERCEPT).withColumnRenamed("term", "feature")
     usable = stats.filter((F.col("std") > 0) & F.col("mean").isNotNull())
-    return feats.join(usable.select(*KEYS, "feature", "median", "mean", "std"), [*KEYS, "feature"])
+    return feats.join(usable.drop(*(c for c in usable.columns if c not in (*KEYS, "feature", "ordinal", "median", "mean", "std"))),
+                      [*KEYS, "feature"])
 
 
 def score(rows_long: DataFrame, models: DataFrame, stats: DataFrame,
@@ -148,3 +160,12 @@ def score(rows_long: DataFrame, models: DataFrame, stats: DataFrame,
     intercepts = models.filter(F.col("term") == INTERCEPT).select(*KEYS, F.col("weight").alias("b"))
     return sums.join(intercepts, list(KEYS)).select(*KEYS, "date", sigmoid(F.col("b") + F.col("s"))
                                                     .alias("prob"))
+
+
+def score_days(days: DataFrame, models: DataFrame, stats: DataFrame, with_values) -> DataFrame:
+    """:func:`score` for one row per ticker, scope and day; ``with_values`` adds the vector of all features."""
+    lists = term_lists(model_terms(models.drop("ordinal"), stats), "weight")
+    intercepts = models.filter(F.col("term") == INTERCEPT).select(*KEYS, F.col("weight").alias("b"))
+    rows = days.join(lists.join(intercepts, list(KEYS)), list(KEYS))
+    total = F.aggregate("terms", F.lit(0.0), lambda total, term: total + term["weight"] * _scaled(term))
+    return with_values(rows).select(*KEYS, "date", sigmoid(F.col("b") + total).alias("prob"))

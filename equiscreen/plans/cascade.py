@@ -127,10 +127,13 @@ def step1_diagnostics(stage: ModelStage) -> DataFrame:
     conf = diagnostics.confusion(oof, cut)
     lift = diagnostics.lift_table(diagnostics.quantile_bins(oof)).groupBy("ticker").agg(
         F.sort_array(F.collect_list(F.struct("bin", "rows", "positives", "rate", "lift"))).alias("lift"))
-    audit = audit_lists(stage)
+    # A model whose final fit didn't converge is marked, not dropped.
+    fits = (stage.models().filter(F.col("scope") == selection.SCOPE_ALL).groupBy("ticker")
+            .agg(F.min("converged").alias("converged")))
+    audit = audit_lists(stage).join(fits, "ticker", "left")
     out = audit.join(cut, "ticker", "left").join(conf, "ticker", "left").join(lift, "ticker", "left")
     return out.select("ticker", F.struct(
-        "fetched_features", "removed_by_anova", "removed_by_sfs", "ks", "cutoff",
+        "fetched_features", "removed_by_anova", "removed_by_sfs", "converged", "ks", "cutoff",
         F.struct("tn", "fp", "fn", "tp").alias("cv_confusion"), "lift").alias("step1_macro"))
 
 

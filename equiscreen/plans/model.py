@@ -1,8 +1,9 @@
 """Model-stage jobs: matrix, screening statistics, fits, out-of-fold scores, decision.
 
-A model run writes the candidate matrix of its tickers once and every later step
-reads it back, so the technical windows and the macro join are computed once.
-The statistics jobs aggregate the matrix on the fly.
+A model run keeps one row per ticker and day and one vector of macro features per
+date; each step joins them to the values it needs, so the technical windows are
+computed once and no run writes the long matrix.  The statistics jobs aggregate the
+matrix on the fly.
 """
 
 from __future__ import annotations
@@ -94,18 +95,23 @@ class ModelStage:
         the bars of those tickers are read into the windows."""
         self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir
         self.as_of, self.years = as_of, years
-        self.ordered = False
+        self.ordered, self.n_folds = False, params.N_FOLDS
         self.chosen = universe.select("ticker").distinct() if universe is not None else None
         if tickers is not None:
             given = tickers.select("ticker").distinct()
             self.chosen = given if self.chosen is None else self.chosen.join(given, "ticker", "left_semi")
         self._cache: dict[str, DataFrame] = {}
 
-    def with_folds(self, folds: DataFrame, ordered: bool = False) -> ModelStage:
-        """The same stage validated on other folds (``ticker, date, target, fold``)."""
+    def with_folds(self, folds: DataFrame, ordered: bool = False, n_folds: int | None = None) -> ModelStage:
+        """The same stage validated on other folds (``ticker, date, target, fold``).
+
+        Without ``n_folds`` the table tells how many there are and how they are numbered.
+        """
         other = copy(self)
-        other.ordered = ordered
-        other._cache = {name: self._cache[name] for name in ("eligibility", "matrix", "macro", "ordinals")
+        other.ordered, other.n_folds = ordered, n_folds
+        if n_folds is None:
+            folds, other.n_folds = selection.numbered_folds(folds)
+        other._cache = {name: self._cache[name] for name in ("eligibility", "days", "macro", "ordinals", "vectors")
                         if name in self._cache}
         other._cache["folds"] = sinks.materialise(folds)
         return other
@@ -115,26 +121,33 @@ class ModelStage:
             self._cache[name] = build()
         return self._cache[name]
 
+    @property
+    def days(self) -> DataFrame:
+        """One row per ticker and day of the tickers considered."""
+        def build():
+            rows = technical_frame(self.spark, self.data_dir, self.as_of, self.years, CARRIED, self.chosen)
+            return sinks.materialise(matrix.day_rows(rows, self.macro))
+        return self._once("days", build)
+
     @property
     def eligibility(self) -> DataFrame:
         def build():
-            tech = technical_frame(self.spark, self.data_dir, self.as_of, self.years, tickers=self.chosen)
-            listed = self.chosen if self.chosen is not None else tech.select("ticker").distinct()
-            return sinks.materialise(selection.eligibility(listed, tech))
+            listed = self.chosen if self.chosen is not None else self.days.select("ticker").distinct()
+            return sinks.materialise(selection.eligibility(listed, self.days))
         return self._once("eligibility", build)
 
     @property
-    def matrix(self) -> DataFrame:
-        """The matrix of the eligible tickers, written once since every later step reads it."""
+    def modelled(self) -> DataFrame:
+        """The days of eligible tickers."""
+        return self.days.join(self.eligibility.filter("eligible").select("ticker"), "ticker", "left_semi")
+
+    def with_values(self, days: DataFrame) -> DataFrame:
+        """``days`` with the vector of all features."""
         def build():
-            modelled = self.eligibility.filter("eligible").select("ticker")
-            rows = technical_frame(self.spark, self.data_dir, self.as_of, self.years, CARRIED, modelled)
-            # The rows grow a few hundredfold, which adaptive coalescing can't foresee.
-            spread = rows.repartition(self.spark.sparkContext.defaultParallelism * 4, "ticker")
-            path = table_dir(self.spark, self.data_dir, "stage_matrix", self.out_dir and f"{self.out_dir}/stage_matrix")
-            folder = sinks.publish(matrix.model_matrix(spread, self.macro), path)
-            return sinks.read_parquet_table(self.spark, folder, MATRIX_SCHEMA)
-        return self._once("matrix", build)
+            vectors = sinks.materialise(matrix.macro_vectors(self.macro, self.ordinals))
+            cells = vectors.agg(F.sum(F.size("cells"))).first()[0] or 0
+            return vectors, cells <= matrix.BROADCAST_CELLS
+        return matrix.with_values(days, *self._once("vectors", build))
 
     @property
     def macro(self) -> DataFrame:
@@ -147,8 +160,7 @@ class ModelStage:
 
     def labelled(self) -> DataFrame:
         """``ticker, date, target`` of the training rows."""
-        return (self.matrix.filter((F.col("split") == "train") & (F.col("feature") == "close"))
-                .select("ticker", "date", "target"))
+        return self.modelled.filter(F.col("target").isNotNull()).select("ticker", "date", "target")
 
     @property
     def folds(self) -> DataFrame:
@@ -158,27 +170,21 @@ class ModelStage:
     def fallback(self) -> DataFrame:
         """Tickers whose folds can't all be fitted; their final model validates itself."""
         return self._once("fallback", lambda: sinks.materialise(
-            selection.without_folds(self.folds, ordered=self.ordered)))
+            selection.without_folds(self.folds, self.n_folds, self.ordered)))
 
     @property
-    def train_folded(self) -> DataFrame:
-        """Training rows with their outer fold, long form (one copy of each row)."""
-        def build():
-            train = self.matrix.filter(F.col("split") == "train").join(
-                self.folds.select("ticker", "date", "fold"), ["ticker", "date"])
-            return train.select("ticker", "fold", "date", "target", "feature", "value")
-        return self._once("train_folded", build)
+    def train_days(self) -> DataFrame:
+        """Training rows with their outer fold."""
+        return self.modelled.join(self.folds.select("ticker", "date", "fold"), ["ticker", "date"])
 
     def screened(self):
-        """Statistics, F scores and top features of every scope; the small results are checkpointed.
-
-        They pool per-fold moments, so no row is copied per scope.
-        """
+        """Statistics with F scores, and top features, of every scope; both are checkpointed."""
         def build():
-            rows = self.train_folded
-            classes = sinks.materialise(selection.scoped_class_moments(rows, ordered=self.ordered))
-            stats = sinks.materialise(selection.scoped_feature_stats(rows, classes, ordered=self.ordered))
-            f_scores = selection.anova_f(stats, classes, training.KEYS)
+            # Dealt by ticker while the rows are narrow: the vectors are joined in place.
+            dealt = self.train_days.repartition(self.spark.sparkContext.defaultParallelism * 4, "ticker")
+            found = selection.scope_statistics(self.with_values(dealt), self.n_folds, self.ordered)
+            stats = sinks.materialise(found.join(F.broadcast(self.ordinals), "ordinal"))
+            f_scores = stats.filter(F.col("status") == "kept").select(*training.KEYS, "feature", "f_score")
             top = sinks.materialise(selection.top_k_features(f_scores, self.ordinals, params.ANOVA_K,
                                                              training.KEYS))
             return stats, top
@@ -188,11 +194,11 @@ class ModelStage:
         """Fitted terms of every (ticker, scope) whose training rows hold both classes, materialised once."""
         def build():
             stats, top = self.screened()
-            terms = top.join(stats, [*training.KEYS, "feature"]).select(
+            terms = top.join(stats.drop("ordinal"), [*training.KEYS, "feature"]).select(
                 *training.KEYS, "feature", "ordinal", "median", "mean", "std")
-            lacking = self.fallback.withColumn("scope", F.explode(F.sequence(F.lit(0), F.lit(params.N_FOLDS - 1))))
+            lacking = self.fallback.withColumn("scope", F.explode(F.sequence(F.lit(0), F.lit(max(0, self.n_folds - 1)))))
             terms = terms.join(lacking, list(training.KEYS), "left_anti")
-            design = training.inner_folds(training.scaled_design(self.train_folded, terms, self.ordered))
+            design = training.inner_folds(training.day_design(self.train_days, terms, self.with_values, self.ordered))
             return sinks.materialise(training.fit_models(design, terms, params.FEATURES_TO_SELECT,
                                                          fit_partitions(terms.select(*training.KEYS).distinct())))
         return self._once("models", build)
@@ -204,10 +210,8 @@ class ModelStage:
         """
         def build():
             stats, _ = self.screened()
-            rows = self.matrix.filter(F.col("split") == "train").join(
-                self.folds.select("ticker", "date", "fold").filter("fold >= 0"), ["ticker", "date"])
-            long = rows.select("ticker", F.col("fold").alias("scope"), "date", "feature", "value")
-            probs = training.score(long, self.models(), stats).select("ticker", "date", "prob")
+            held = self.train_days.filter("fold >= 0").withColumnRenamed("fold", "scope")
+            probs = training.score_days(held, self.models(), stats, self.with_values).select("ticker", "date", "prob")
             own = self.final_scores().filter(F.col("target").isNotNull()).join(self.fallback, "ticker", "left_semi")
             probs = probs.join(self.fallback, "ticker", "left_anti").unionByName(own.select("ticker", "date", "prob"))
             labels = self.folds.select("ticker", "date", "target", "fold")
@@ -219,11 +223,9 @@ class ModelStage:
         """Every row (labelled or not) scored by the final model."""
         def build():
             stats, _ = self.screened()
-            long = self.matrix.select("ticker", F.lit(selection.SCOPE_ALL).alias("scope"), "date",
-                                      "feature", "value")
-            probs = training.score(long, self.models().filter(F.col("scope") == selection.SCOPE_ALL),
-                                   stats)
-            labels = self.matrix.filter(F.col("feature") == "close").select("ticker", "date", "target")
+            rows = self.modelled.withColumn("scope", F.lit(selection.SCOPE_ALL))
+            probs = training.score_days(rows, self.models(), stats, self.with_values)
+            labels = self.modelled.select("ticker", "date", "target")
             return sinks.materialise(
                 probs.join(labels, ["ticker", "date"]).select("ticker", "date", "target", "prob"))
         return self._once("final", build)

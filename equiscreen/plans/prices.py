@@ -16,6 +16,7 @@ from equiscreen.sources import sinks
 from equiscreen.sources.tables import RAW_SCHEMAS, read_table
 
 FINAL_BARS_SCHEMA = RAW_SCHEMAS["daily_bars"]
+BARS_PER_TASK = 2_000_000
 FEATURE_COLUMNS = ("ticker", "date", "close") + params.TECHNICAL_FEATURES + ("future_return", "target")
 
 
@@ -43,15 +44,17 @@ def merge_into_final(spark: SparkSession, deliveries: DataFrame, path: str) -> D
 
     Only the months that ``deliveries`` touch are rewritten.  For those the
     stored bars and the new deliveries are merged by latest ``fetched_at``; the
-    merge is associative and idempotent, so replays and restarts converge.
+    merge is associative and idempotent, so replays and restarts converge.  A
+    month's bars are dealt to more tasks the more deliveries it has.
     """
     month = F.date_format("date", "yyyy-MM").alias("month")
     incoming = deliveries.select(*bar_ops.BAR_COLUMNS)
     # The calendar bounds this list.
-    touched = [f"month={r.month}" for r in incoming.select(month).distinct().collect()]
+    touched = {f"month={r.month}": r["count"] for r in incoming.groupBy(month).count().collect()}
     if touched:
-        merged = bar_ops.final_bars(incoming.unionByName(read_final(spark, path, touched)))
-        sinks.publish(merged.select("*", month).repartition("month"), path, ("month",))
+        merged = bar_ops.final_bars(incoming.unionByName(read_final(spark, path, list(touched))))
+        bucket = F.pmod(F.xxhash64("ticker"), F.lit(-(-max(touched.values()) // BARS_PER_TASK)))
+        sinks.publish(merged.select("*", month).repartition("month", bucket), path, ("month",))
     return read_final(spark, path)
 
 

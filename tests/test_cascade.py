@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equiscreen import params
-from equiscreen.operators import fundamentals, report
+from equiscreen.operators import fundamentals, report, selection
 from equiscreen.plans import cascade, model, prices, profiles, validation
 from equiscreen.plans.fundamentals import fundamental_scorecard
 from equiscreen.sources import sinks
@@ -144,6 +144,21 @@ def test_validation_and_predictors(spark, medium_dir, tmp_path):
         assert len(r.fetched_features) - len(r.removed_by_anova) == params.ANOVA_K
 
 
+def test_callers_folds_in_any_number(spark, small_dir, tmp_path):
+    """Five time-independent folds numbered from 1 give out-of-fold scores wherever each fold can be fitted."""
+    stage = model.ModelStage(spark, small_dir, str(tmp_path))
+    given = selection.stratified_folds(stage.labelled(), 5).select("ticker", "date", (F.col("fold") + 1).alias("fold"))
+    rows = validation.model_validation_job(spark, small_dir, str(tmp_path), folds=given).filter("scheme = 'given'").toPandas()
+    counts = stage.labelled().groupBy("ticker").agg(F.sum("target").alias("up"), F.count("*").alias("n")).toPandas().set_index("ticker")
+    assert len(rows)
+    for r in rows.itertuples():
+        up, n = counts.loc[r.ticker]
+        assert r.rows == n and r.cv_fallback == (min(up, n - up) < 2)
+    own = stage.with_folds(stage.labelled().join(given, ["ticker", "date"]))
+    scopes = {r.scope for r in own.models().select("scope").distinct().collect()}
+    assert scopes == {-1, 0, 1, 2, 3, 4} and own.oof_scores().select("fold").distinct().count() == 5
+
+
 def test_tables_hold_the_rows_of_their_own_run(spark, small_dir, tmp_path):
     out = str(tmp_path / "features")
     earlier = prices.technical_feature_job(spark, small_dir, out, as_of=dt.date(2021, 12, 30))

@@ -16,22 +16,33 @@ def _data(n=600, p=50, seed=0):
 
 def test_gradient_vanishes_at_solution():
     X, y = _data()
-    theta = logistic.fit_one(X[:, :6], y)
+    theta, converged = logistic.fit_one(X[:, :6], y)
+    assert converged
     w = logistic.balanced_weights(y, np.ones(len(y), dtype=bool))
     grad = logistic.gradient(theta, logistic.with_intercept(X[:, :6]), y, w)
     assert np.abs(grad).max() < 1e-6
 
 
-def test_batch_equals_single_fits():
+def test_every_candidate_and_fold_equals_a_fit_of_its_own():
     X, y = _data(n=200, p=8)
     folds = np.arange(200) % 3
     W = np.stack([logistic.balanced_weights(y, folds != f) for f in range(3)])
-    Xb = np.repeat(logistic.with_intercept(X)[None], 3, axis=0)
-    batch = logistic.fit_batch(Xb, y, W)
+    shared = logistic.with_intercept(X[:, :3])
+    theta, scores, converged = logistic.fit_extended(shared, X[:, 3:], y, W, np.zeros((3, 4)))
+    assert converged.all()
     for f in range(3):
-        mask = folds != f
-        single = logistic.fit_batch(logistic.with_intercept(X[mask])[None], y[mask], W[f][mask][None])[0]
-        assert np.allclose(batch[f], single, atol=1e-8)
+        for j in range(5):
+            design = np.column_stack([shared, X[:, 3 + j]])
+            assert np.abs(logistic.gradient(theta[f, j], design, y, W[f])).max() < 1e-9
+            assert np.allclose(scores[f, j], design @ theta[f, j])
+            own, _ = logistic.fit_one(np.column_stack([X[folds != f, :3], X[folds != f, 3 + j]]), y[folds != f])
+            assert np.allclose(theta[f, j], own, atol=1e-8)
+
+
+def test_unfinished_fits_are_reported():
+    X, y = _data(n=200, p=8)
+    w = np.ones((1, 200))
+    assert not logistic.fit_extended(logistic.with_intercept(X[:, :3]), X[:, 3:], y, w, np.zeros((1, 4)), max_iter=1)[2].any()
 
 
 def test_forward_selection_finds_planted_feature():

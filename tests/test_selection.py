@@ -103,37 +103,39 @@ def _folded_rows(seed: int):
     return rows
 
 
-def test_scoped_statistics_equal_per_scope_aggregates(spark):
-    schema = "ticker string, fold int, date date, target int, feature string, value double"
-    train = spark.createDataFrame(_folded_rows(7), schema)
-    stats, classes = selection.scoped_statistics(train)
-    copied = selection.with_scopes(train)
-    want_stats = {(r.ticker, r.scope, r.feature): r for r in
-                  selection.feature_stats(copied, ("ticker", "scope")).collect()}
-    want_classes = {(r.ticker, r.scope, r.feature, r.target): r for r in
-                    selection.class_stats(copied, ("ticker", "scope")).collect()}
-    got_stats = {(r.ticker, r.scope, r.feature): r for r in stats.collect()}
-    got_classes = {(r.ticker, r.scope, r.feature, r.target): r for r in classes.collect()}
-    assert set(got_stats) == set(want_stats) and len(got_stats) == 2 * 4 * 4
-    assert set(got_classes) == set(want_classes)
+def test_scope_statistics_equal_per_scope_aggregates(spark):
+    rows = _folded_rows(7)
+    names = ["x", "y", "flat", "empty"]
+    long = selection.with_scopes(spark.createDataFrame(
+        rows, "ticker string, fold int, date date, target int, feature string, value double"))
+    want = {(r.ticker, r.scope, r.feature): r for r in selection.feature_stats(long).collect()}
+    scores = {(r.ticker, r.scope, r.feature): r.f_score for r in selection.anova_f(
+        selection.feature_stats(long), selection.class_stats(long)).collect()}
+    days = {}
+    for ticker, fold, date, target, feature, value in rows:
+        days.setdefault((ticker, fold, date, target), {})[feature] = value
+    wide = spark.createDataFrame([(t, f, y, [v[n] for n in names]) for (t, f, _, y), v in days.items()],
+                                 "ticker string, fold int, target int, values array<double>")
+    got = {(r.ticker, r.scope, names[r.ordinal - 1]): r for r in selection.scope_statistics(wide).collect()}
+    assert set(got) == set(want) and len(got) == 2 * 4 * 4
 
     def close(a, b):
         return (a is None and b is None) or (a is not None and b is not None and abs(a - b) <= 1e-9 * max(1, abs(b)))
 
-    for key, want in want_stats.items():
-        got = got_stats[key]
-        assert (got.n, got.n_values, got.status) == (want.n, want.n_values, want.status), key
-        for col in ("median", "mean", "std"):
-            assert close(got[col], want[col]), (key, col, got[col], want[col])
-    for key, want in want_classes.items():
-        got = got_classes[key]
-        assert (got.n_c, got.k_c) == (want.n_c, want.k_c), key
-        for col in ("mean_kc", "var_kc"):
-            assert close(got[col], want[col]), (key, col, got[col], want[col])
-
-
-def test_scoped_medians_single_scope(spark):
-    rows = [("A", 0, D0 + dt.timedelta(days=i), 0, "x", v) for i, v in enumerate([3.0, 1.0, None, 2.0, 2.0, 9.0])]
-    train = spark.createDataFrame(rows, "ticker string, fold int, date date, target int, feature string, value double")
-    med = selection.scoped_medians(train).collect()
-    assert [(r.scope, r.median) for r in med if r.scope == -1] == [(-1, 2.0)]
+    for key, r in want.items():
+        assert (got[key].n, got[key].n_values, got[key].status) == (r.n, r.n_values, r.status), key
+        assert all(close(got[key][c], r[c]) for c in ("median", "mean", "std")), key
+        assert close(got[key].f_score, scores.get(key)), key
+
+
+def test_ordered_scopes_hold_earlier_folds(spark):
+    wide = spark.createDataFrame([("A", f, i % 2, [float(10 * f + i)]) for f in (-1, 0, 1, 2) for i in range(f + 3)],
+                                 "ticker string, fold int, target int, values array<double>")
+    got = {r.scope: r.n for r in selection.scope_statistics(wide, 3, ordered=True).collect()}
+    assert got == {-1: 14, 0: 2, 1: 5, 2: 9}
+
+
+def test_folds_are_numbered_from_zero(spark):
+    folds = spark.createDataFrame([(str(i), f) for i, f in enumerate([7, 3, None, -5, 3, 20])], "ticker string, fold int")
+    found, count = selection.numbered_folds(folds)
+    assert count == 3 and [r.fold for r in found.orderBy("ticker").collect()] == [1, 0, -1, -1, 0, 2]

@@ -86,13 +86,13 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length``.
 
-    Random groups of about ``group_pieces`` pieces are packed independently,
-    longest first: a group is large enough to fill its sequences within half a
+    ``pieces`` must be a written table.  Random groups of about ``group_pieces`` rows,
+    whatever their ids, are packed independently, longest first: a group is large enough to fill its sequences within half a
     percent, and the number of groups grows with the input.  Pieces as long as
     a sequence need no partner.  Repeated rows are packed like any other.
     """
     groups = max(1, -(-pieces.count() // group_pieces))
-    keyed = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece", F.lit("group")), F.lit(groups)))
+    keyed = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)

@@ -28,6 +28,8 @@ from equiscreen.llm.common import file_system, map_slices, read_table, staged, t
 from equiscreen.llm.tokens import broadcast_model, encoder
 from equiscreen.session import run_dir, ship_package
 
+NO_ID = -2**63
+ROWS_PER_FILE = 100_000
 INDEX = "doc_id long, file string, offset long, size long, n_tokens long, part int, before long"
 END_ID = 2
 _MASK_ADDED = 0xA282EAD8
@@ -58,7 +60,7 @@ def write_records(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: in
     """Encode every text, write the records in ascending ``doc_id`` order, return the index.
 
     Null and empty texts hold only the end id; rows without an id come first and
-    are stored under the smallest number.  Each attempt of a task writes a file of
+    are stored under the smallest number.  Repeated rows each get a record.  Each attempt of a task writes a file of
     its own and the index names the files of the attempts that succeeded, so
     retried tasks never mix.  ``start`` counts the ids of all documents before a
     record.  ``out_dir`` must be reachable from every executor through pyarrow.
@@ -66,8 +68,7 @@ def write_records(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: in
     spark = docs.sparkSession
     ship_package(spark)
     model = broadcast_model(spark, tokenizer_path)
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    no_id = -2**63
+    partitions = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-docs.count() // ROWS_PER_FILE))
 
     def write(batches):
         import pyarrow as pa
@@ -88,7 +89,7 @@ def write_records(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: in
                     for doc_id, ids in zip(rows.column("doc_id").to_pylist(),
                                            encoder(model.value).encode(rows.column("text").to_pylist())):
                         ids = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
-                        record = frame(struct.pack("<q", no_id if doc_id is None else doc_id) + ids.astype(width).tobytes())
+                        record = frame(struct.pack("<q", NO_ID if doc_id is None else doc_id) + ids.astype(width).tobytes())
                         out.write(record)
                         for c, value in zip(index, (doc_id, offset, len(record), len(ids), before)):
                             index[c].append(value)
@@ -102,7 +103,9 @@ def write_records(docs: DataFrame, out_dir: str, tokenizer_path: str, end_id: in
             if out is not None:
                 out.close()
 
-    ordered = texts(docs).repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", "text")
+    # Rows of one id may spread over several files.
+    numbered = texts(docs).withColumn("row", F.monotonically_increasing_id())
+    ordered = numbered.repartitionByRange(partitions, "doc_id", "row").sortWithinPartitions("doc_id", "row").drop("row")
     index = staged(ordered.mapInArrow(write, INDEX), "record-index")
     # One row per file; the running sum over them is as small as the number of partitions.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,17 +119,21 @@ def read_records(index: DataFrame, out_dir: str) -> DataFrame:
     """Read the indexed records, in any order, and check them: ``doc_id, start, ids``.
 
     The index can be filtered, sampled or shuffled first; only the rows' own
-    byte ranges are read.
+    byte ranges are read.  A record of another document than the index says is an error.
     """
     def read(batch):
         store, folder = file_system(out_dir)
-        out = {"doc_id": batch.column("doc_id").to_pylist(), "start": batch.column("start").to_pylist(), "ids": []}
+        out = {"doc_id": [], "start": batch.column("start").to_pylist(), "ids": []}
         name = source = None
-        for file, offset, size in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "size"))):
+        for doc_id, file, offset, size in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "file", "offset", "size"))):
             if file != name:
                 name, source = file, store.open_input_file(f"{folder}/{file}")
             source.seek(offset)
             data = unframe(source.read(size))
+            stored, = struct.unpack_from("<q", data)
+            if stored != (NO_ID if doc_id is None else doc_id):
+                raise ValueError(f"the record at {file}:{offset} isn't that of document {doc_id}")
+            out["doc_id"].append(None if stored == NO_ID else stored)
             out["ids"].append(np.frombuffer(data[8:], "<" + file.split(".")[-2]).astype("<u4").tobytes())
         return out
 

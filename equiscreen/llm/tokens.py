@@ -25,10 +25,12 @@ class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     ``cache_words`` bounds the dictionary of encoded words; when it is full it
-    starts afresh.  Strings of special tokens inside a text are ordinary text.
+    starts afresh.  A special token written out in a text gets its own id, as in
+    the library's plain call, unless ``special_tokens`` is false: then it is
+    ordinary text.
     """
 
-    def __init__(self, model_json: str, cache_words: int = 400_000):
+    def __init__(self, model_json: str, cache_words: int = 400_000, special_tokens: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -40,6 +42,9 @@ class WordEncoder:
         self._letters.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(" ", "merged_with_next"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        # Texts that hold a special token are rare and encoded in one call.
+        self._plain = Tokenizer.from_str(model_json)
+        self._special = [t.content for t in self._plain.get_added_tokens_decoder().values() if t.special] if special_tokens else []
         vocabulary = self._full.get_vocab()
         self.vocabulary_size = max(vocabulary.values()) + 1
         self._starts_word = np.zeros(self.vocabulary_size, dtype=bool)
@@ -82,7 +87,8 @@ class WordEncoder:
         spaced = {w for w in new if not w or w[0].isspace()}
         if new:
             self._learn_new(new - spaced)
-        return [self._encode_spaced(text) if spaced and not spaced.isdisjoint(words[1:])
+        return [self._ids(self._plain, text).tobytes() if text and any(s in text for s in self._special)
+                else self._encode_spaced(text) if spaced and not spaced.isdisjoint(words[1:])
                 else self._first(words[0]) + b"".join(map(self._words.__getitem__, words[1:]))
                 for text, words in zip(texts, split)]
 

@@ -5,17 +5,20 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from equiscreen.llm.packing import pack_documents, sum_of_squares
 from equiscreen.llm.tokens import WordEncoder
 
 
-def test_word_encoder_equals_one_call_per_text(tokenizer_path, prose):
+@pytest.mark.parametrize("special_tokens", [True, False])
+def test_word_encoder_equals_one_call_per_text(tokenizer_path, prose, special_tokens):
     with open(tokenizer_path, encoding="utf-8") as f:
-        encoder = WordEncoder(f.read(), cache_words=500)
+        encoder = WordEncoder(f.read(), cache_words=500, special_tokens=special_tokens)
     whole = Tokenizer.from_file(tokenizer_path)
-    whole.encode_special_tokens = True
+    if not special_tokens:
+        whole.encode_special_tokens = True
     rng = random.Random(3)
     parts = [" ", "  ", "\n", "\t", "a", "bc", "'s", "'", "1", "23", "é", ".", "!?", "日本", "<|endoftext|>", "\x85", "ab."]
     texts = [prose(s, 200) for s in range(5)] + ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]

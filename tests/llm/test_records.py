@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from equiscreen.llm.records import frame, read_records, unframe, write_records
@@ -27,6 +28,15 @@ def test_files_return_every_text_in_order(odd_documents, odd_rows, tokenizer_pat
     assert len(one) == 1 and one[0].ids == next(r.ids for r in rows if r.doc_id == 7)
 
 
+def test_swapped_index_rows_are_noticed(spark, tokenizer_path, tmp_path):
+    docs = spark.createDataFrame([(i, "one two"[:i]) for i in range(5)], "doc_id long, text string")
+    index = write_records(docs, str(tmp_path), tokenizer_path, partitions=1)
+    swapped = index.withColumn("doc_id", F.when(F.col("doc_id") == 3, 4).when(F.col("doc_id") == 4, 3).otherwise(F.col("doc_id")))
+    assert read_records(swapped.where("doc_id < 3"), str(tmp_path)).count() == 3
+    with pytest.raises(Exception, match="isn't that of document"):
+        read_records(swapped, str(tmp_path)).collect()
+
+
 def test_damage_is_noticed():
     record = frame(b"some data")
     assert unframe(record) == b"some data"

@@ -17,9 +17,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """The id and the text of each row; other columns, whatever their names, stay out."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def texts(docs: DataFrame, *more: str) -> DataFrame:
+    """The id and the text of each row, and the columns ``more``; others, whatever their names, stay out."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
 
 
 def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str,

@@ -23,12 +23,14 @@ SIMILARITY = 0.8
 LONG_WORDS = 13
 # Words that may be added or dropped between two parts of an overlap.
 MOVED_WORDS = 8
+NO_WORD = r"[^\p{L}\p{N}]+"
 BROADCAST_SEEDS = 1_000_000
+BROADCAST_IDS = 5_000_000
 
 
 def words(text: str) -> Column:
     """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(F.col(text)), NO_WORD), "")
 
 
 def _seeds(rows: DataFrame, key: str) -> DataFrame:
@@ -63,14 +65,40 @@ def _overlap(places: Column, similarity: float) -> Column:
     return F.aggregate(places, nothing, grow, lambda overlap: overlap["best"])
 
 
+def with_ids(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id is in ``found``, by a broadcast of the ids unless they are very many."""
+    ids = found.select("doc_id").distinct()
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
+def short_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """The columns of :func:`leaks` for items of fewer than ``MIN_WORDS`` words that are a line of a document.
+
+    None if the benchmark has no such items, so that no text is read for them.
+    """
+    items = staged(benchmark.select("item_id", words("text").alias("item"))
+                   .where(F.col("item_id").isNotNull() & F.size("item").between(1, MIN_WORDS - 1)).distinct(), "short-items")
+    count = items.count()
+    if not count:
+        return None
+    split = texts(docs).where("doc_id is not null").select("doc_id", F.split("text", "\n").alias("lines"))
+    lines = split.select("doc_id", "lines", F.posexplode("lines").alias("line", "text")).withColumn("item", words("text"))
+    start = F.size(F.array_remove(F.split(F.lower(F.array_join(F.slice("lines", F.lit(1), F.col("line")), "\n")), NO_WORD), ""))
+    return (lines.join(F.broadcast(items) if count <= BROADCAST_SEEDS else items, "item")
+            .groupBy("doc_id", "item_id", F.size("item").alias("item_words")).agg(F.min(start).alias("start_word"))
+            .select("doc_id", "item_id", "start_word", "item_words", F.col("item_words").alias("same_words"),
+                    F.lit(1.0).alias("similarity")))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, item_id, start_word, item_words, same_words, similarity`` of every leaked item.
 
     An item is leaked if the document repeats ``similarity`` of its words, or
     ``LONG_WORDS`` of them, in an overlap of which at least ``similarity`` is equal.
     Words may be replaced, added or dropped inside the overlap; the best one is
-    reported with the share of its words that are equal.  Items of fewer than five
-    words identify nothing and are left out, as are null texts and rows without an id.
+    reported with the share of its words that are equal.  An item of fewer than five
+    words is leaked if it is a whole line, so one of several lines never is.  Rows of one id count as one document; null
+    and empty texts and rows without an id are left out.
     """
     items = (benchmark.select("item_id", words("text").alias("item"))
              .where((F.size("item") >= MIN_WORDS) & F.col("item_id").isNotNull()))
@@ -91,6 +119,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
                      .withColumn("near", F.collect_list(F.struct("shift", "first", "last")).over(near))
                      .where(F.col("near_hits") >= enough).select("doc_id", "item_id", "shift", "near"), "benchmark-hits")
 
+    # Only documents with hits are shuffled to be verified.
+    documents = with_ids(texts(docs), aligned).select("doc_id", words("text").alias("words"))
+
     def equal(k: Column, shift: Column) -> Column:
         return F.get("item", k) == F.when(k + shift >= 0, F.get("words", k + shift))
 
@@ -109,10 +140,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY)
                     "whole", _overlap(F.col("places"), similarity), _overlap(F.reverse("places"), similarity)).alias("overlap"))
                 .where(F.col("overlap.same") >= F.least(similarity * F.col("item_words") - 1e-9, F.lit(LONG_WORDS))))
     best = F.max(F.struct("overlap", "item_words")).alias("best")
-    return compared.groupBy("doc_id", "item_id").agg(best).select(
+    overlaps = compared.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.overlap.start")).alias("start_word"), "best.item_words",
         F.col("best.overlap.same").alias("same_words"),
         (F.col("best.overlap.same") / -F.col("best.overlap.length")).alias("similarity"))
+    short = short_leaks(docs, benchmark)
+    return overlaps if short is None else overlaps.unionByName(short)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

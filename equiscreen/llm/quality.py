@@ -17,7 +17,7 @@ from operator import eq
 
 import numpy as np
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equiscreen.llm.common import held_out, labelled_rows, map_slices, read_table, staged, texts
@@ -59,12 +59,13 @@ def text_statistics(text: str | None) -> list[float]:
             sum(map(eq, words, words[1:])) / n, math.log1p(n / (1 + text.count("\n")))]
 
 
-def statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id, features`` of every row."""
-    return map_slices(texts(docs), lambda rows: {
-        "doc_id": rows.column("doc_id").to_pylist(),
+def statistics(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """``doc_id, row, features`` of every row; ``row`` is a number to tell rows apart, or null."""
+    numbered = docs.select("doc_id", "text", (F.lit(None) if row is None else row).cast("long").alias("row"))
+    return map_slices(texts(numbered, "row"), lambda rows: {
+        "doc_id": rows.column("doc_id").to_pylist(), "row": rows.column("row"),
         "features": [text_statistics(t) for t in rows.column("text").to_pylist()]},
-        "doc_id long, features array<double>")
+        "doc_id long, row long, features array<double>")
 
 
 @dataclass
@@ -141,26 +142,27 @@ def fit(labelled: DataFrame, partitions: int = 12, seed: int = 7) -> KernelRidge
     return model
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FIT_ROWS) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` of every row of ``docs``.
+def quality_scores(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_FIT_ROWS, row: Column | None = None) -> DataFrame:
+    """``doc_id, held_out, score, predicted, row`` of every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; other values are ignored).
     At most about ``max_fit_rows`` labelled rows outside the held-out third are
     used to fit.  Without labels of both classes every score is the share of
     good rows, or 0.5.  Null and empty texts are scored like others; repeated
-    rows get equal scores.
+    rows get equal scores.  ``row``, null by default, numbers the rows of ``docs``
+    where ids may repeat.
     """
-    features = staged(statistics(docs), "text-statistics")
+    features = staged(statistics(docs, row), "text-statistics")
     labelled = (labelled_rows(features, labels, "quality", max_fit_rows)
                 .withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(5))))
     model = fit(labelled.select("features", "label", "fold"))
     scores = map_slices(features, lambda rows: {
-        "doc_id": rows.column("doc_id").to_pylist(),
-        "score": model.score(np.array(rows.column("features").to_pylist()))}, "doc_id long, score double", rows=4096)
+        "doc_id": rows.column("doc_id").to_pylist(), "row": rows.column("row"),
+        "score": model.score(np.array(rows.column("features").to_pylist()))}, "doc_id long, row long, score double", rows=4096)
     return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score",
-                         (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+                         (F.col("score") >= ACCEPTED).cast("int").alias("predicted"), "row")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of every document, to leave junk out of a training corpus."""
-    return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")).drop("row")

@@ -82,15 +82,15 @@ class WordEncoder:
         if len(self._words) > self._limit:
             self._words.clear()
         split = [(text or "").split(" ") for text in texts]
-        known = self._words.get
-        new = {w for words in split for w in words[1:] if known(w) is None}
+        first = [words.pop(0) for words in split]
+        new = set().union(*split).difference(self._words)
         spaced = {w for w in new if not w or w[0].isspace()}
         if new:
             self._learn_new(new - spaced)
         return [self._ids(self._plain, text).tobytes() if text and any(s in text for s in self._special)
-                else self._encode_spaced(text) if spaced and not spaced.isdisjoint(words[1:])
-                else self._first(words[0]) + b"".join(map(self._words.__getitem__, words[1:]))
-                for text, words in zip(texts, split)]
+                else self._encode_spaced(text) if spaced and not spaced.isdisjoint(words)
+                else self._first(begin) + b"".join(map(self._words.__getitem__, words))
+                for text, begin, words in zip(texts, first, split)]
 
     def _first(self, word: str) -> bytes:
         return self._ids(self._full, word).tobytes() if word else b""

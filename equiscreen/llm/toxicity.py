@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -24,19 +25,19 @@ from equiscreen.llm.common import held_out, labelled_rows, map_slices, read_tabl
 
 TOXIC = 0.7
 MAX_FIT_ROWS = 40_000
-MAX_TERMS = 4_000
 MIN_CONTEXTS = 4
 MIN_ODDS = 30.0
 FUZZY_LETTERS = 5
 STEM_LETTERS = (4, 5, 6)
 WINDOW_TOKENS = 12
-WINDOW_CHARS = 80
 DISGUISED_LETTERS = 4
 EXACT, MISSPELLED, DISGUISED = 1, 2, 3
 _WORD = re.compile(r"[^\W\d_]+")
 # Digits and symbols may stand for letters at the beginning of a word and inside it.
 _TOKEN = re.compile(r"[\d$@*]?[^\W\d_]+(?:[\d$@*!#+]+[^\W\d_]+)*")
-_OPEN, _CLOSE = "\u201c\u201e\u00ab", "\u201d\u00bb"
+# Marks that open a quotation, and those that close it.
+_QUOTES = {'"': '"', "\u201c": "\u201d", "\u201e": "\u201c\u201d", "\u00ab": "\u00bb", "\u00bb": "\u00ab"}
+_MARK = re.compile('[\n"\u201c\u201d\u201e\u00ab\u00bb]')
 
 
 def _best(grades) -> int:
@@ -152,13 +153,18 @@ class Lexicon:
         return self.match(token) if token.isalpha() else _best(map(self.match, (token, *_WORD.findall(token))))
 
 
-def quoted(text: str, start: int, end: int) -> bool:
-    """True if quotation marks open before the span and close after it, within the window."""
-    before, after = text[max(0, start - WINDOW_CHARS):start], text[end:end + WINDOW_CHARS]
-    before, after = before[before.rfind("\n") + 1:], after.split("\n", 1)[0]
-    if before.count('"') % 2 and '"' in after:
-        return True
-    return max(map(before.rfind, _OPEN)) > max(map(before.rfind, _CLOSE)) and any(c in after for c in _CLOSE)
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Spans between quotation marks that open and close on the same line, in their order."""
+    found, opened, start = [], None, 0
+    for mark in _MARK.finditer(text):
+        if mark.group() == "\n":
+            opened = None
+        elif opened is None:
+            opened, start = (mark.group() if mark.group() in _QUOTES else None), mark.end()
+        elif mark.group() in _QUOTES[opened]:
+            found.append((start, mark.start()))
+            opened = None
+    return found
 
 
 def evidence(text: str | None, lexicon: Lexicon) -> list[float]:
@@ -169,9 +175,12 @@ def evidence(text: str | None, lexicon: Lexicon) -> list[float]:
     if not found:
         return [0.0] * 5
     spans = [m.span() for m in _TOKEN.finditer(lowered)]
+    quotes = quotations(lowered)
     counts, voiced = [0, 0, 0], []
     for i, grade in found:
-        if quoted(lowered, *spans[i]):
+        # The last quotation that begins before the term.
+        before = bisect_right(quotes, (spans[i][0], math.inf))
+        if before and spans[i][1] <= quotes[before - 1][1]:
             counts[2] += 1
         else:
             counts[grade - 1] += 1
@@ -223,20 +232,20 @@ def term_documents(rows: DataFrame, only: frozenset[str]) -> DataFrame:
 
 
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
-    """Terms from ``text, label`` rows; at most ``MAX_TERMS`` of them, the most frequent first."""
+    """All terms from ``text, label`` rows that are far commoner in toxic texts; the rows bound their number."""
     toxic, clean = labelled.where("label = 1"), labelled.where("label = 0")
-    found = (term_contexts(toxic).where(F.col("contexts") >= MIN_CONTEXTS)
-             .orderBy(F.desc("contexts"), "term").limit(25 * MAX_TERMS).toPandas().set_index("term")["contexts"])
-    shares = [term_documents(rows, frozenset(found.index)).toPandas().set_index("term")["documents"]
-              .reindex(found.index).fillna(0) for rows in (toxic, clean)]
+    contexts = staged(term_contexts(toxic).where(F.col("contexts") >= MIN_CONTEXTS), "toxic-terms")
+    candidates = frozenset(r.term for r in contexts.select("term").collect())
     sizes = dict(labelled.groupBy("label").count().collect())
     ratio = (sizes.get(0.0) or 1) / (sizes.get(1.0) or 1)
-    found = found[shares[0] * ratio >= MIN_ODDS * (shares[1] + 0.1)]
+    in_toxic, in_clean = (term_documents(rows, candidates).withColumnRenamed("documents", name)
+                          for rows, name in ((toxic, "in_toxic"), (clean, "in_clean")))
+    common = F.col("in_toxic") * ratio >= MIN_ODDS * (F.coalesce("in_clean", F.lit(0)) + 0.1)
+    counts = {r.term: r.contexts for r in contexts.join(in_toxic, "term").join(in_clean, "term", "left").where(common).collect()}
     # A beginning that nearly always continues as one and the same word adds nothing to that word.
-    counts = found.to_dict()
     single = {word[:n] + "*" for word, count in counts.items() if word[-1] != "*" for n in STEM_LETTERS
               if count > 0.8 * counts.get(word[:n] + "*", math.inf)}
-    terms = tuple(t for t in counts if t not in single)[:MAX_TERMS]
+    terms = tuple(sorted(t for t in counts if t not in single))
     shared = labelled.sparkSession.sparkContext.broadcast(Lexicon(terms))
 
     def lookalikes(batch):
@@ -244,9 +253,8 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         words = [w for t in lowered for w in {*_TOKEN.findall(t), *_WORD.findall(t)}]
         return {"word": [w for w in words if shared.value.match(w) == MISSPELLED]}
 
-    known = (map_slices(clean.select("text"), lookalikes, "word string").groupBy("word").count()
-             .orderBy(F.desc("count"), "word").limit(25 * MAX_TERMS).toPandas()["word"])
-    return Lexicon(terms, frozenset(known))
+    known = map_slices(clean.select("text"), lookalikes, "word string").distinct().collect()
+    return Lexicon(terms, frozenset(r.word for r in known))
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -271,7 +279,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, max_fit_rows: int = MAX_
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other values are ignored).
     At most about ``max_fit_rows`` labelled rows outside the held-out third are
-    used to learn the lexicon and the weights.  Null and empty texts match
+    used to learn the lexicon and the weights.  Repeated rows get equal scores.  Null and empty texts match
     nothing and get the score of other texts without a match.
     """
     spark = docs.sparkSession

@@ -46,8 +46,34 @@ def test_added_and_dropped_words_and_long_parts(spark, prose):
     assert all(r.start_word == 20 and r.similarity > 0.95 for r in rows)
 
 
+def test_short_items_are_whole_lines(spark):
+    docs = [(1, "Some words first.\n- Forty two!\nmore"), (2, "They are forty two"), (3, "forty two"), (4, None), (None, "forty two")]
+    rows = leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                 spark.createDataFrame([(7, "Forty-two."), (8, "..."), (9, "")], "item_id long, text string")).collect()
+    assert sorted(map(tuple, rows)) == [(1, 7, 3, 2, 2, 1.0), (3, 7, 0, 2, 2, 1.0)]
+
+
+def test_equals_brute_force(spark):
+    """Whole items with replaced words, against every item at every place of every document."""
+    rng = random.Random(9)
+    vocabulary = [f"w{i}" for i in range(40)]
+    items = [(i, rng.choices(vocabulary, k=rng.randint(5, 12))) for i in range(12)]
+    docs = []
+    for i in range(150):
+        words = rng.choices(vocabulary, k=rng.randint(0, 25))
+        part = [rng.choice(vocabulary) if rng.random() < 0.15 else w for w in rng.choice(items)[1]]
+        docs.append((i, words[:9] + part + words[9:]))
+    expected = {(d, i) for d, words in docs for i, item in items for at in range(len(words) - len(item) + 1)
+                if sum(a == b for a, b in zip(item, words[at:])) >= 0.8 * len(item) - 1e-9}
+    found = leaks(spark.createDataFrame([(d, " ".join(w)) for d, w in docs], "doc_id long, text string"),
+                  spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")).collect()
+    # Added and dropped words may make further overlaps, which have as many equal words.
+    assert expected <= {(r.doc_id, r.item_id) for r in found}
+    assert all(r.same_words >= 0.8 * r.item_words - 1e-9 and r.similarity >= 0.8 for r in found)
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     benchmark = odd_documents.selectExpr("doc_id as item_id", "text", "score")
     rows = leaks(odd_documents, benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in rows} == {(3, 3), (3, 4), (4, 3), (4, 4), (5, 5)} | ({(6, 6)} if any(r.doc_id == 6 for r in rows) else set())
+    assert {(r.doc_id, r.item_id) for r in rows} == {(3, 3), (3, 4), (4, 3), (4, 4), (5, 5), (7, 7)}
     assert leaks(no_documents, benchmark).count() == leaks(odd_documents, benchmark.limit(0)).count() == 0

@@ -87,3 +87,22 @@ def test_quotation_counts_apart_from_abuse():
     quote = toxicity.evidence('He wrote "you clown" and then “clown” again', lexicon)
     assert own[0] > 0 and own[2] == 0 and own[3] > 0
     assert quote[0] == 0 and quote[2] > 0 and quote[3] == 0
+
+
+def test_quotations_of_any_length():
+    lexicon, long = toxicity.Lexicon(("clown",)), "word " * 60
+    inside = (f'"{long} clown {long}"', f"\u201c{long} clown \u201d", f'\u201e{long} "x clown" {long}\u201c', f"\u00bb clown {long}\u00ab")
+    outside = (f'"{long}" you clown, she said "no"', f'"{long}\nyou clown, she said "no', "\u201cno\u201d clown \u201cno\u201d", '" clown')
+    assert all(toxicity.evidence(t, lexicon)[2] and not toxicity.evidence(t, lexicon)[0] for t in inside)
+    assert all(toxicity.evidence(t, lexicon)[0] and not toxicity.evidence(t, lexicon)[2] for t in outside)
+
+
+def test_every_rare_term_is_learned(spark):
+    """Thousands of toxic terms, each far rarer than the ordinary words around it."""
+    rng = random.Random(8)
+    rare = ["".join(rng.choices("bcdfgklmnprst", k=9)) for _ in range(6000)]
+    plain = ["".join(rng.choices("aeiouhw", k=7)) for _ in range(300)]
+    rows = [(" ".join(w for term in rare[i % 200::200] for w in (rng.choice(plain), term)), 1.0) for i in range(2000)]
+    rows += [(" ".join(rng.choices(plain, k=60)), 0.0) for _ in range(4000)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label double"))
+    assert set(rare) <= set(lexicon.terms) and not set(plain) & set(lexicon.terms)

@@ -12,8 +12,8 @@ def test_each_stage_takes_effect(spark, small_dir):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, small_dir).checkpoint()
         assert kept.columns == columns, name
-        ids = {r.doc_id for r in kept.select("doc_id").collect()}
-        before = {r.doc_id for r in docs.select("doc_id").collect()}
+        ids = sorted(r.doc_id for r in kept.select("doc_id").collect())
+        before = [r.doc_id for r in docs.select("doc_id").collect()]
         if name == "quality classifier":
             scores = quality_scores(docs, spark.read.parquet(f"{small_dir}/labels.parquet"))
             gone = {r.doc_id for r in scores.where("predicted = 0").collect()}
@@ -24,10 +24,10 @@ def test_each_stage_takes_effect(spark, small_dir):
         else:
             gone = set()
             assert kept.where("n_chars <> length(text)").count() == 0
-        assert ids == before - gone, name
+        assert ids == sorted(i for i in before if i not in gone), name
         docs = kept
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).collect()
-    assert {r.doc_id for r in packed} == ids and all(len(r.ids) == 4 * r.length for r in packed)
+    assert sorted(r.doc_id for r in packed if r.piece == 0) == ids and all(len(r.ids) == 4 * r.length for r in packed)
 
 
 def test_odd_rows(spark, odd_documents, odd_rows, small_dir, tmp_path):
@@ -36,5 +36,13 @@ def test_odd_rows(spark, odd_documents, odd_rows, small_dir, tmp_path):
     for table in ("labels", "benchmark"):
         spark.read.parquet(f"{small_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    # Of the blank texts and the copies one document each stays; rows without an id can't be told apart and stay.
-    assert sorted({r.doc_id for r in packed}, key=str) == sorted([0, 3, 5, 6, 7, None], key=str)
+    # Of the blank texts and of the copies, repeated rows and rows without an id among them, one stays each.
+    assert sorted(r.doc_id for r in packed if r.piece == 0) == [0, 3, 5, 6, 7]
+
+
+def test_repeated_ids_with_other_texts_stay(spark, prose, small_dir, tmp_path):
+    rows = [(i // 3, prose(i, 50)) for i in range(30)] + [(None, prose(i, 50)) for i in range(25, 35)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.one_of_each_group(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), small_dir)
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([i for i, _ in rows[:30]] + [None] * 5, key=str)

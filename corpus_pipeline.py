@@ -3,6 +3,9 @@
 ``run(spark, data_dir)`` applies the stages to ``documents`` in order.  Each stage
 reads what the one before it wrote, so a failed stage can be repeated alone and
 a lost executor costs only part of one stage.
+
+Ids may repeat or be missing, so stages that drop documents tell rows apart by
+their place in the written input.
 """
 
 from __future__ import annotations
@@ -16,15 +19,25 @@ from equiscreen.llm import decontaminate, line_dedup, packing, quality, simhash
 from equiscreen.llm.common import read_table, staged
 
 
+ROW = "place_in_input"
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row's place in the input as its ``doc_id``, and the own id as ``known_id``."""
+    return docs.select(F.monotonically_increasing_id().alias("doc_id"), F.col("doc_id").alias("known_id"), "text")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Rows whose ``doc_id`` isn't in ``rejected``; rows without an id stay."""
-    gone = staged(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
-    return docs.join(gone, docs["doc_id"] == gone["rejected_id"], "left_anti")
+    """Rows of ``docs`` whose place isn't a ``doc_id`` of ``rejected``."""
+    gone = staged(rejected.select(F.col("doc_id").alias("rejected_row")).distinct(), "rejected")
+    return (docs.withColumn(ROW, F.monotonically_increasing_id())
+            .join(gone, F.col(ROW) == F.col("rejected_row"), "left_anti").drop(ROW))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return without(docs, quality.quality_scores(docs, read_table(spark, data_dir, "labels")).where("predicted = 0"))
+    scores = quality.quality_scores(docs, read_table(spark, data_dir, "labels"), row=F.monotonically_increasing_id())
+    return without(docs, scores.where("predicted = 0").select(F.col("row").alias("doc_id")))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,12 +48,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return without(docs, simhash.near_duplicates(docs, shingle_words=3, max_distance=3).where("doc_id <> component_id"))
+    rows = by_row(docs)
+    groups = simhash.near_duplicates(rows, shingle_words=3, max_distance=3).select("doc_id", "component_id")
+    # In a group of several rows, one with an id stays, if there is one.
+    copies = staged(groups.groupBy("component_id").count().where("count > 1").select("component_id"), "groups-of-copies")
+    members = staged(groups.join(copies, "component_id").join(rows.select("doc_id", "known_id"), "doc_id"), "copies")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("known_id").isNull().alias("unknown"), "known_id", "doc_id")).alias("first"))
+    return without(docs, members.join(first, "component_id").where("doc_id <> first.doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that contain benchmark items."""
-    return without(docs, decontaminate.leaks(docs, read_table(spark, data_dir, "benchmark")))
+    return without(docs, decontaminate.leaks(by_row(docs), read_table(spark, data_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiscreen import params
@@ -108,3 +108,32 @@ def quality_report(raw: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.max("last_fetched_at").alias("last_fetched_at"))
+
+
+VERSION_VALUES = ("open", "high", "low", "close", "volume")
+
+
+def bar_versions(deliveries: DataFrame) -> DataFrame:
+    """Each bar's versions in the order they were fetched: ``ticker, date, fetched, *VERSION_VALUES``.
+
+    ``fetched`` lists when a version was delivered.  A version begins where a value
+    differs from the delivery before; ``adj_close`` is restated by every later
+    dividend and doesn't count.  Repeated deliveries count once.
+    """
+    order = Window.partitionBy("ticker", "date").orderBy("fetched_at")
+    values = F.struct(*VERSION_VALUES)
+    rows = (clean_prices(deliveries.select("ticker", "date", "fetched_at", *VERSION_VALUES))
+            .dropDuplicates(["ticker", "date", "fetched_at"]))
+    begins = F.lag(values).over(order).isNull() | ~F.equal_null(F.lag(values).over(order), values)
+    numbered = rows.withColumn("begins", begins.cast("int")).withColumn("version", F.sum("begins").over(order))
+    return (numbered.groupBy("ticker", "date", "version")
+            .agg(F.array_sort(F.collect_list("fetched_at")).alias("fetched"), *(F.first(v).alias(v) for v in VERSION_VALUES))
+            .drop("version"))
+
+
+def version_periods(versions: DataFrame) -> DataFrame:
+    """When each version was valid; ``valid_to`` is null for the current one."""
+    start = F.col("fetched")[0]
+    following = F.lead(start).over(Window.partitionBy("ticker", "date").orderBy(start))
+    return versions.select("ticker", "date", start.alias("valid_from"), following.alias("valid_to"), *VERSION_VALUES,
+                           F.size("fetched").cast("long").alias("deliveries"))

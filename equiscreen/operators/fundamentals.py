@@ -119,3 +119,83 @@ def rule_history(wide: DataFrame, min_score: int = params.MIN_RULE_SCORE) -> Dat
     out = wide.select("ticker", "period_end", score.cast("int").alias("total_score"))
     return out.withColumn("step2_prediction",
                           F.when(F.col("total_score") >= min_score, params.UP).otherwise(params.NOT_UP))
+
+
+# Figures in each rule's formula: of the quarter, and of the one before it.
+RULE_INPUTS = {
+    "r1": (("total_revenue",), ("total_revenue",)),
+    "r2": (("net_income",), ()),
+    "r3": (("net_income",), ("net_income",)),
+    "r4": (("operating_cash_flow",), ()),
+    "r5": (("operating_cash_flow", "net_income"), ()),
+    "r6": (("free_cash_flow",), ()),
+    "r7": (("operating_income", "total_revenue"), ("operating_income", "total_revenue")),
+    "r8": (("current_assets", "current_liabilities"), ()),
+    "r9": (("total_debt",), ("total_debt",)),
+    "r10": (("net_income", "stockholders_equity"), ()),
+}
+
+
+def quarter_rules(wide: DataFrame) -> DataFrame:
+    """Every quarter that has an earlier one, with the rules of :func:`scorecard` and their figures.
+
+    ``q`` and ``p`` hold the figures of the quarter and of the one before it,
+    ``age`` counts quarters back from the ticker's latest.
+    """
+    newest = Window.partitionBy("ticker").orderBy(F.desc("period_end"))
+    pairs = wide.select("ticker", "period_end", F.row_number().over(newest).alias("age"), F.struct(*FIGURES).alias("q"),
+                        F.lead(F.struct(*FIGURES)).over(newest).alias("p")).where("p is not null")
+    q, p = ({f: F.coalesce(F.col(f"{side}.{f}"), F.lit(0.0)) for f in FIGURES} for side in "qp")
+    return pairs.select("*", *(rule.alias(name) for rule, name in zip(_rules(q, p), RULE_FLAGS)))
+
+
+def gap_audit(wide: DataFrame, min_score: int = params.MIN_RULE_SCORE) -> DataFrame:
+    """Per ticker, how much of its latest score rests on missing figures, which count as zero.
+
+    A rule with a missing figure is open.  ``sure_class`` is the class that holds
+    whatever the missing figures are, or ``OPEN``.
+    """
+    def missing(side: str, figures) -> list[Column]:
+        return [F.col(f"{side}.{f}").isNull() for f in figures]
+
+    def count(flags) -> Column:
+        return sum((F.coalesce(flag, F.lit(False)).cast("int") for flag in flags), F.lit(0))
+
+    opened = {rule: count(missing("q", now) + missing("p", before)) > 0 for rule, (now, before) in RULE_INPUTS.items()}
+    previous = sorted({f for _, before in RULE_INPUTS.values() for f in before})
+    rows = quarter_rules(wide).where("age = 1").select(
+        "ticker", count(F.col(r) for r in RULE_FLAGS).alias("score"),
+        count(missing("q", FIGURES) + missing("p", previous)).alias("missing_figures"),
+        count(opened.values()).alias("open_rules"), count(F.col(r) & ~opened[r] for r in RULE_FLAGS).alias("sure_score"))
+    sure = (F.when(F.col("sure_score") >= min_score, params.UP)
+            .when(F.col("sure_score") + F.col("open_rules") < min_score, params.NOT_UP).otherwise("OPEN"))
+    return rows.select("ticker", "score", F.when(F.col("score") >= min_score, params.UP).otherwise(params.NOT_UP).alias("predicted_class"),
+                       "missing_figures", "open_rules", "sure_score", sure.alias("sure_class"))
+
+
+def rule_value(wide: DataFrame, features: DataFrame, after_days: tuple[int, int] = (90, 100),
+               min_score: int = params.MIN_RULE_SCORE) -> DataFrame:
+    """What stocks gained after a quarter that passed each rule, and after one that failed it.
+
+    A quarter's entry is the ticker's first row of ``features`` within
+    ``after_days`` of the quarter's end, when its accounts are public.  Quarters
+    without a labelled entry are left out.  ``stage2`` is the whole scorecard.
+    """
+    days = F.date_diff("date", "period_end")
+    entry = F.min_by(F.struct("target", "future_return"), "date").alias("entry")
+    score = sum(F.col(r).cast("int") for r in RULE_FLAGS)
+    quarters = quarter_rules(wide).select("ticker", "period_end", *RULE_FLAGS, (score >= min_score).alias("stage2"))
+    names = (*RULE_FLAGS, "stage2")
+    entries = (features.join(quarters, "ticker").where(days.between(*after_days))
+               .groupBy("ticker", "period_end", *names).agg(entry).where("entry.target is not null"))
+    passed = entries.select("entry.*", F.inline(F.array(*(F.struct(F.lit(n).alias("rule"), F.col(n).alias("passes")) for n in names))))
+    rules = entries.sparkSession.createDataFrame([(n,) for n in names], "rule string")
+
+    def of(flag: Column, value: str) -> Column:
+        return F.avg(F.when(flag, F.col(value).cast("double")))
+
+    yes, no = F.col("passes"), ~F.col("passes")
+    return rules.join(passed, "rule", "left").groupBy("rule").agg(
+        F.count_if(yes).alias("passed"), F.count_if(no).alias("failed"), of(yes, "target").alias("passed_hit_rate"),
+        of(no, "target").alias("failed_hit_rate"), of(yes, "future_return").alias("passed_return"),
+        of(no, "future_return").alias("failed_return"))

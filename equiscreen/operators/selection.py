@@ -268,3 +268,26 @@ def top_k_features(f_scores: DataFrame, ordinals: DataFrame, k: int = params.ANO
     w = Window.partitionBy(*keys).orderBy(usable.desc_nulls_last(), F.col("ordinal").desc())
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.filter(F.col("rank") <= k)
+
+
+def range_drift(long: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per ticker and feature: how many values to predict lie outside the range of the training rows.
+
+    ``long`` is the model matrix.  The rows to predict are those of the last
+    forward horizon, so their values fit in a list.  ``latest_value`` decides the
+    ticker's prediction.
+    """
+    train = F.when(F.col("split") == "train", F.col("value"))
+    ranges = long.groupBy("ticker", "feature").agg(
+        F.min(train).alias("train_min"), F.max(train).alias("train_max"),
+        F.collect_list(F.when(F.col("split") != "train", F.col("value"))).alias("predict"),
+        F.max_by("value", "date").alias("latest_value")).where("train_min is not null")
+
+    def outside(value: Column) -> Column:
+        low, high = F.col("train_min"), F.col("train_max")
+        return ((value < low - tolerance * F.greatest(F.lit(1.0), F.abs(low)))
+                | (value > high + tolerance * F.greatest(F.lit(1.0), F.abs(high))))
+
+    return ranges.select("ticker", "feature", "train_min", "train_max", F.size("predict").cast("long").alias("predict_values"),
+                         F.size(F.filter("predict", outside)).cast("long").alias("outside_values"), "latest_value",
+                         outside(F.col("latest_value")).alias("latest_outside"))

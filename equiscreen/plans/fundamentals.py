@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from equiscreen import params
 from equiscreen.operators import fundamentals as fund
+from equiscreen.plans.prices import TECHNICAL_ROWS_SQL_CTE, technical_frame
 from equiscreen.plans.universe import UNIVERSE_SQL_CTE, qualified_tickers
 from equiscreen.session import table_dir
 from equiscreen.sources import sinks
@@ -57,6 +58,16 @@ def fundamentals_matrix_job(spark: SparkSession, data_dir: str, out_dir: str | N
     return sinks.read_parquet_table(spark, folder, wide.schema).select(*wide.columns)
 
 
+def scorecard_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which verdicts on accounts rest on missing figures, to look those up before buying."""
+    return fund.gap_audit(fundamentals_wide(spark, data_dir))
+
+
+def rule_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether stocks that passed a rule gained more afterwards than those that failed it."""
+    return fund.rule_value(fundamentals_wide(spark, data_dir), technical_frame(spark, data_dir))
+
+
 # Reference SQL (DuckDB, raw tables as views) of what the accounting queries return.
 FUNDAMENTALS_WIDE_SQL_CTE = """s AS (
   SELECT ticker, period_end, item,
@@ -117,6 +128,63 @@ scored AS (
   FROM flags)
 SELECT *, CASE WHEN score >= 7 THEN 'UP' ELSE 'NOT_UP' END AS predicted_class FROM scored""")
 
+# Every quarter with an earlier one: figures now and before (``p_``), and the ten rules with missing figures as zero.
+QUARTER_RULES_SQL_CTE = FUNDAMENTALS_WIDE_SQL_CTE + """,
+lagged AS (
+  SELECT *, lag(total_revenue) OVER w AS p_revenue, lag(net_income) OVER w AS p_income, lag(operating_income) OVER w AS p_operating,
+         lag(total_debt) OVER w AS p_debt, row_number() OVER w AS number, lead(period_end) OVER w IS NULL AS latest
+  FROM wide WINDOW w AS (PARTITION BY ticker ORDER BY period_end)),
+filled AS (
+  SELECT ticker, period_end, coalesce(total_revenue, 0) AS rev, coalesce(net_income, 0) AS ni, coalesce(operating_cash_flow, 0) AS ocf,
+         coalesce(free_cash_flow, 0) AS fcf, coalesce(operating_income, 0) AS oi, coalesce(current_assets, 0) AS ca,
+         coalesce(current_liabilities, 0) AS cl, coalesce(total_debt, 0) AS debt, coalesce(stockholders_equity, 0) AS eq,
+         coalesce(p_revenue, 0) AS p_rev, coalesce(p_income, 0) AS p_ni, coalesce(p_operating, 0) AS p_oi, coalesce(p_debt, 0) AS p_d
+  FROM lagged WHERE number > 1),
+rules AS (
+  SELECT ticker, period_end, rev > p_rev AS r1, ni > 0 AS r2, ni > p_ni AS r3, ocf > 0 AS r4, ocf > ni AS r5, fcf > 0 AS r6,
+         (CASE WHEN rev > 0 THEN oi / rev ELSE -1 END) > (CASE WHEN p_rev > 0 THEN p_oi / p_rev ELSE -1 END) AS r7,
+         (CASE WHEN cl > 0 THEN ca / cl ELSE 0 END) > 1.2 AS r8, debt < p_d AS r9,
+         (CASE WHEN eq > 0 THEN ni / eq ELSE -1 END) > 0.03 AS r10
+  FROM filled),
+scores AS (
+  SELECT *, r1::INT + r2::INT + r3::INT + r4::INT + r5::INT + r6::INT + r7::INT + r8::INT + r9::INT + r10::INT AS score FROM rules)"""
+
+SCORECARD_GAP_SQL = ("WITH " + QUARTER_RULES_SQL_CTE + """,
+open_rules AS (
+  SELECT ticker, period_end,
+         [total_revenue IS NULL OR p_revenue IS NULL, net_income IS NULL, net_income IS NULL OR p_income IS NULL,
+          operating_cash_flow IS NULL, operating_cash_flow IS NULL OR net_income IS NULL, free_cash_flow IS NULL,
+          operating_income IS NULL OR total_revenue IS NULL OR p_operating IS NULL OR p_revenue IS NULL,
+          current_assets IS NULL OR current_liabilities IS NULL, total_debt IS NULL OR p_debt IS NULL,
+          net_income IS NULL OR stockholders_equity IS NULL] AS opened,
+         (total_revenue IS NULL)::INT + (net_income IS NULL)::INT + (operating_cash_flow IS NULL)::INT + (free_cash_flow IS NULL)::INT
+         + (operating_income IS NULL)::INT + (current_assets IS NULL)::INT + (current_liabilities IS NULL)::INT
+         + (total_debt IS NULL)::INT + (stockholders_equity IS NULL)::INT + (p_revenue IS NULL)::INT + (p_income IS NULL)::INT
+         + (p_operating IS NULL)::INT + (p_debt IS NULL)::INT AS missing_figures
+  FROM lagged WHERE latest AND number > 1),
+counted AS (
+  SELECT ticker, score, missing_figures, len(list_filter(opened, lambda o: o))::INT AS open_rules,
+         len(list_filter(list_zip([r1, r2, r3, r4, r5, r6, r7, r8, r9, r10], opened), lambda p: p[1] AND NOT p[2]))::INT AS sure_score
+  FROM scores JOIN open_rules USING (ticker, period_end))
+SELECT ticker, score, CASE WHEN score >= 7 THEN 'UP' ELSE 'NOT_UP' END AS predicted_class, missing_figures, open_rules, sure_score,
+       CASE WHEN sure_score >= 7 THEN 'UP' WHEN sure_score + open_rules < 7 THEN 'NOT_UP' ELSE 'OPEN' END AS sure_class
+FROM counted""")
+
+RULE_VALUE_SQL = ("WITH " + QUARTER_RULES_SQL_CTE + ", " + TECHNICAL_ROWS_SQL_CTE + """,
+entries AS (
+  SELECT s.ticker, s.period_end, arg_min_null(l.target, l.date) AS target, arg_min_null(l.future_return, l.date) AS future_return
+  FROM scores s JOIN labelled l ON l.ticker = s.ticker AND l.date BETWEEN s.period_end + 90 AND s.period_end + 100
+  GROUP BY s.ticker, s.period_end),
+judged AS (
+  SELECT e.target, e.future_return, r1, r2, r3, r4, r5, r6, r7, r8, r9, r10, score >= 7 AS stage2
+  FROM entries e JOIN scores USING (ticker, period_end) WHERE e.target IS NOT NULL),
+long AS (SELECT * FROM judged UNPIVOT (passes FOR rule IN (r1, r2, r3, r4, r5, r6, r7, r8, r9, r10, stage2))),
+names AS (SELECT unnest(['r1', 'r2', 'r3', 'r4', 'r5', 'r6', 'r7', 'r8', 'r9', 'r10', 'stage2']) AS rule)
+SELECT rule, count(*) FILTER (WHERE passes) AS passed, count(*) FILTER (WHERE NOT passes) AS failed,
+       avg(target) FILTER (WHERE passes) AS passed_hit_rate, avg(target) FILTER (WHERE NOT passes) AS failed_hit_rate,
+       avg(future_return) FILTER (WHERE passes) AS passed_return, avg(future_return) FILTER (WHERE NOT passes) AS failed_return
+FROM names LEFT JOIN long USING (rule) GROUP BY rule""")
+
 RULE_HISTORY_SQL = ("WITH " + FUNDAMENTALS_WIDE_SQL_CTE + """,
 lagged AS (
   SELECT *, lag(total_revenue) OVER w AS p_rev, lag(net_income) OVER w AS p_ni,

@@ -252,6 +252,15 @@ def training_matrix(spark: SparkSession, data_dir: str, as_of: dt.date = params.
     return matrix.model_matrix(spread, macro).filter(F.col("split") == "train")
 
 
+def prediction_drift_job(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
+                         years: int = params.HISTORY_YEARS) -> DataFrame:
+    """Features of the days to predict that have left the range each stock's model was trained on."""
+    rows = technical_frame(spark, data_dir, as_of, years, CARRIED)
+    spread = rows.repartition(spark.sparkContext.defaultParallelism * 4, "ticker")
+    macro = macro_feature_job(spark, data_dir, as_of=as_of, years=years)
+    return selection.range_drift(matrix.model_matrix(spread, macro))
+
+
 def feature_medians(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
                     years: int = params.HISTORY_YEARS) -> DataFrame:
     """Exact median of every candidate feature per eligible ticker's training rows."""
@@ -442,6 +451,20 @@ ordinals AS (
 
 MODEL_MATRIX_SQL = "WITH " + MODEL_MATRIX_SQL_CTE + " SELECT * FROM matrix"
 
+PREDICTION_DRIFT_SQL = ("WITH " + MODEL_MATRIX_SQL_CTE + """,
+limits AS (
+  SELECT ticker, feature, min(value) AS train_min, max(value) AS train_max FROM matrix
+  WHERE split = 'train' AND value IS NOT NULL GROUP BY ticker, feature),
+judged AS (
+  SELECT m.*, l.train_min, l.train_max,
+         value < train_min - 1e-9 * greatest(1, abs(train_min)) OR value > train_max + 1e-9 * greatest(1, abs(train_max)) AS outside
+  FROM matrix m JOIN limits l USING (ticker, feature))
+SELECT ticker, feature, any_value(train_min) AS train_min, any_value(train_max) AS train_max,
+       count(value) FILTER (WHERE split = 'predict') AS predict_values,
+       count(*) FILTER (WHERE split = 'predict' AND outside) AS outside_values,
+       arg_max_null(value, date) AS latest_value, arg_max_null(outside, date) AS latest_outside
+FROM judged GROUP BY ticker, feature""")
+
 FEATURE_MEDIANS_SQL = ("WITH " + MODEL_MATRIX_SQL_CTE + """
 SELECT ticker, feature, n_values, median FROM status WHERE n_values > 0""")
 

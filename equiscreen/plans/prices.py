@@ -17,7 +17,11 @@ from equiscreen.sources.tables import RAW_SCHEMAS, read_table
 
 FINAL_BARS_SCHEMA = RAW_SCHEMAS["daily_bars"]
 BARS_PER_TASK = 2_000_000
+VERSIONS_SCHEMA = ("ticker string, date date, fetched array<timestamp>, open double, high double, low double, close double, "
+                   "volume bigint")
 FEATURE_COLUMNS = ("ticker", "date", "close") + params.TECHNICAL_FEATURES + ("future_return", "target")
+FEATURE_SCHEMA = ("ticker string, date date, close double, " + ", ".join(f"{c} double" for c in params.TECHNICAL_FEATURES)
+                  + ", future_return double, target int")
 
 
 def raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +72,32 @@ def bar_delivery_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merge_into_final(spark, raw_bars(spark, data_dir), path)
 
 
+def bar_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        deliveries: DataFrame | None = None) -> DataFrame:
+    """Keep every version of each bar with the time it was valid, to reproduce earlier runs.
+
+    The stored versions and the new deliveries (default: the raw feed) are merged
+    month by month, also where a delivery was fetched before stored ones.
+    """
+    path = table_dir(spark, data_dir, "bar_versions", out_dir)
+    month = F.date_format("date", "yyyy-MM").alias("month")
+    incoming = (raw_bars(spark, data_dir) if deliveries is None else deliveries).select(
+        "ticker", "date", "fetched_at", *bar_ops.VERSION_VALUES)
+    touched = {f"month={r.month}": r["count"] for r in incoming.groupBy(month).count().collect()}
+    schema = VERSIONS_SCHEMA
+    if touched:
+        newest = sinks.partitions(spark, path)
+        stored = [newest[m] for m in touched if m in newest]
+        if stored:
+            known = spark.read.schema(schema).parquet(*stored).withColumn("fetched_at", F.explode("fetched"))
+            incoming = incoming.unionByName(known.select(*incoming.columns))
+        bucket = F.pmod(F.xxhash64("ticker"), F.lit(-(-max(touched.values()) // BARS_PER_TASK)))
+        sinks.publish(bar_ops.bar_versions(incoming).select("*", month).repartition("month", bucket), path, ("month",))
+    folders = sinks.partitions(spark, path).values()
+    versions = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return bar_ops.version_periods(versions)
+
+
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-ticker defect counts of the raw bar feed."""
     return bar_ops.quality_report(raw_bars(spark, data_dir))
@@ -107,10 +137,7 @@ def technical_feature_job(spark: SparkSession, data_dir: str, out_dir: str | Non
         return feats
     path = table_dir(spark, data_dir, "technical_features", out_dir)
     folder = sinks.publish(feats.repartition("ticker"), path, ("ticker",))
-    schema = ("ticker string, date date, close double, " +
-              ", ".join(f"{c} double" for c in params.TECHNICAL_FEATURES) +
-              ", future_return double, target int")
-    return sinks.read_parquet_table(spark, folder, schema).select(*FEATURE_COLUMNS)
+    return sinks.read_parquet_table(spark, folder, FEATURE_SCHEMA).select(*FEATURE_COLUMNS)
 
 
 def momentum_screen(spark: SparkSession, data_dir: str, as_of: dt.date = params.AS_OF,
@@ -173,6 +200,26 @@ SELECT ticker, arg_max(close, date) FILTER (WHERE close IS NOT NULL) AS latest_c
        max(date) FILTER (WHERE close IS NOT NULL) AS price_date
 FROM window_bars GROUP BY ticker""")
 
+BAR_VERSION_HISTORY_SQL = """
+WITH seen AS (
+  SELECT DISTINCT ticker, date, fetched_at,
+         CASE WHEN isfinite(open) OR isinf(open) THEN open END AS open, CASE WHEN isfinite(high) OR isinf(high) THEN high END AS high,
+         CASE WHEN isfinite(low) OR isinf(low) THEN low END AS low, CASE WHEN isfinite(close) OR isinf(close) THEN close END AS close,
+         volume
+  FROM daily_bars),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR (open, high, low, close, volume) IS DISTINCT FROM
+                      (lag(open) OVER w, lag(high) OVER w, lag(low) OVER w, lag(close) OVER w, lag(volume) OVER w)
+                 THEN 1 ELSE 0 END AS begins
+  FROM seen WINDOW w AS (PARTITION BY ticker, date ORDER BY fetched_at)),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY ticker, date ORDER BY fetched_at) AS version FROM marked),
+versions AS (
+  SELECT ticker, date, version, min(fetched_at) AS valid_from, any_value(open) AS open, any_value(high) AS high,
+         any_value(low) AS low, any_value(close) AS close, any_value(volume) AS volume, count(*) AS deliveries
+  FROM numbered GROUP BY ticker, date, version)
+SELECT ticker, date, valid_from, lead(valid_from) OVER (PARTITION BY ticker, date ORDER BY valid_from) AS valid_to,
+       open, high, low, close, volume, deliveries FROM versions"""
+
 BAR_QUALITY_SQL = """
 WITH distinct_rows AS (SELECT ticker, count(*) AS n FROM (SELECT DISTINCT * FROM daily_bars) GROUP BY ticker),
 days AS (SELECT ticker, date, count(DISTINCT fetched_at) AS deliveries FROM daily_bars GROUP BY ticker, date)

@@ -29,6 +29,12 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def versions(spark: SparkSession, path: str) -> list[str]:
     """Folders of the valid versions of a published table, oldest first."""
     found = [child(path, name) for name in _children(spark, path) if name.startswith("v")]

@@ -11,11 +11,16 @@ kept, and deliveries may arrive any time after their date.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equiscreen import params
 from equiscreen.operators import bars as bar_ops
-from equiscreen.plans.prices import BAR_DELIVERY_MERGE_SQL, FINAL_BARS_SQL_CTE, merge_into_final, read_final
+from equiscreen.operators import technicals
+from equiscreen.plans.prices import (BAR_DELIVERY_MERGE_SQL, FEATURE_COLUMNS, FEATURE_SCHEMA, FINAL_BARS_SQL_CTE, merge_into_final,
+                                     read_final)
 from equiscreen.session import table_dir
 from equiscreen.sources import sinks
 from equiscreen.sources.tables import stream_table
@@ -80,6 +85,46 @@ def latest_price_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return sinks.read_parquet_table(spark, stored, LATEST_SCHEMA) if stored else spark.createDataFrame([], LATEST_SCHEMA)
 
 
+FEATURE_BUCKETS = 64
+
+
+def refresh_features(spark: SparkSession, path: str, bars_of_touched: DataFrame, touched: DataFrame,
+                     as_of: dt.date = params.AS_OF, years: int = params.HISTORY_YEARS) -> None:
+    """Replace the feature rows of the touched tickers.
+
+    A late bar changes rows before and after it, so all rows of its ticker's
+    window are computed again from the final bars.  Other tickers stay as stored,
+    and buckets without a touched ticker aren't rewritten.
+    """
+    bucket = F.pmod(F.xxhash64("ticker"), F.lit(FEATURE_BUCKETS)).cast("int").alias("bucket")
+    fresh = technicals.technical_features(bars_of_touched.filter(bar_ops.history_filter(as_of, years))).select(*FEATURE_COLUMNS)
+    names = [f"bucket={r.bucket}" for r in touched.select(bucket).distinct().collect()]
+    newest = sinks.partitions(spark, path)
+    stored = [newest[n] for n in names if n in newest]
+    if stored:
+        kept = spark.read.schema(fresh.schema).parquet(*stored).join(touched, "ticker", "left_anti")
+        fresh = fresh.unionByName(kept.select(*FEATURE_COLUMNS))
+    if names:
+        sinks.publish(fresh.select("*", bucket).repartition("bucket"), path, ("bucket",))
+
+
+def technical_feature_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the technical feature table current while deliveries stream in, in any order.
+
+    A replayed batch computes the same rows again, so a restart neither loses nor
+    doubles any.
+    """
+    base = table_dir(spark, data_dir, "technical_feature_stream", out_dir)
+    path = f"{base}/features"
+    deliveries = stream_table(spark, data_dir, "daily_bars", max_files_per_trigger)
+    upsert_bar_stream(spark, deliveries, f"{base}/bars", f"{base}/_checkpoint",
+                      lambda bars, touched: refresh_features(spark, path, bars, touched))
+    folders = sinks.partitions(spark, path).values()
+    return (spark.read.schema(FEATURE_SCHEMA).parquet(*folders) if folders
+            else spark.createDataFrame([], FEATURE_SCHEMA)).select(*FEATURE_COLUMNS)
+
+
 # DuckDB statements of the tables the streams converge to, over the raw tables:
 # the final bar table, and the latest non-null final close of each ticker.
 BAR_STREAM_UPSERT_SQL = BAR_DELIVERY_MERGE_SQL

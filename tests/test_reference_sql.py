@@ -23,6 +23,10 @@ CASES = [
     (fundamentals.fundamentals_wide, fundamentals.FUNDAMENTALS_WIDE_SQL, ["ticker", "period_end"]),
     (fundamentals.fundamental_scorecard, fundamentals.SCORECARD_SQL, ["ticker"]),
     (fundamentals.rule_history, fundamentals.RULE_HISTORY_SQL, ["ticker", "period_end"]),
+    (fundamentals.rule_value_job, fundamentals.RULE_VALUE_SQL, ["rule"]),
+    (fundamentals.scorecard_gap_audit, fundamentals.SCORECARD_GAP_SQL, ["ticker"]),
+    (prices.bar_version_history, prices.BAR_VERSION_HISTORY_SQL, ["ticker", "date", "valid_from"]),
+    (bar_stream.technical_feature_stream, prices.TECHNICAL_FEATURES_SQL, ["ticker", "date"]),
     (fundamentals.fundamentals_matrix_job, fundamentals.FUNDAMENTALS_MATRIX_SQL, ["ticker", "period_end"]),
     (macro.series_classification, macro.SERIES_CLASSIFICATION_SQL, ["series"]),
     (macro.macro_business_day_grid, macro.MACRO_GRID_SQL, ["series", "date"]),
@@ -69,6 +73,7 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, query, sql, keys):
 
 
 MODEL_CASES = [
+    (model.prediction_drift_job, model.PREDICTION_DRIFT_SQL, ["ticker", "feature"]),
     (model.feature_medians, model.FEATURE_MEDIANS_SQL, ["ticker", "feature"]),
     (model.constant_features, model.CONSTANT_FEATURES_SQL, ["ticker", "feature"]),
     (model.feature_scaling_stats, model.FEATURE_SCALING_STATS_SQL, ["ticker", "feature"]),

@@ -11,10 +11,11 @@ import sys
 from pyspark.sql import functions as F
 
 from equiscreen.operators import bars
+from equiscreen.plans import prices
 from equiscreen.plans.prices import merge_into_final
 from equiscreen.sources import sinks
 from equiscreen.sources.tables import RAW_SCHEMAS
-from equiscreen.streaming.bars import bar_stream_upsert, latest_price_stream
+from equiscreen.streaming.bars import bar_stream_upsert, latest_price_stream, technical_feature_stream
 from equiscreen.streaming.profiles import profile_arrival_stream
 from equiscreen.plans.profiles import profile_cache_upsert_job
 
@@ -109,3 +110,30 @@ def test_an_interrupted_write_changes_nothing_and_old_months_stay(spark, tmp_pat
     got = merge_into_final(spark, frame(row("B", 2, 3.0)), table)
     assert {(r.ticker, r.date.month, r.close) for r in got.collect()} == {("A", 1, 1.0), ("A", 2, 2.0), ("B", 2, 3.0)}
     assert sinks.partitions(spark, table)["month=2025-01"] == january
+
+
+def test_feature_stream_follows_deliveries_in_any_order(spark, small_dir, tmp_path):
+    """Batches split at random, late corrections among them, and a restart give the batch job's table."""
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    raw, files = _split_copy(spark, small_dir, data, 4)
+    table_dir = os.path.join(data, "daily_bars.parquet")
+    os.makedirs(table_dir)
+    want = prices.technical_feature_job(spark, small_dir, write=False)
+    for part in (files[2:], files[:2]):
+        for f in part:
+            shutil.copy(f, os.path.join(table_dir, f"part-{files.index(f):03d}.parquet"))
+        got = technical_feature_stream(spark, data, out, max_files_per_trigger=1)
+    assert got.count() == want.count() > 0
+    rounded = [F.round(c, 9).alias(c) if t == "double" else c for c, t in want.dtypes]
+    assert got.select(rounded).exceptAll(want.select(rounded)).count() == 0
+
+
+def test_versions_merge_in_any_order(spark, tmp_path):
+    """Made-up deliveries of one bar, the earliest of which arrives last, and one of them twice."""
+    bars = [(h, close) for h, close in ((9, 1.0), (10, 1.0), (11, 2.0), (12, float("nan")), (13, None), (14, 1.0))]
+    rows = [("A", dt.date(2025, 1, 2), dt.datetime(2025, 1, 2, h), 1.0, 1.0, 1.0, close, 5) for h, close in bars]
+    schema = "ticker string, date date, fetched_at timestamp, open double, high double, low double, close double, volume long"
+    for part in (rows[4:], rows[1:3], rows[2:4], rows[:1]):
+        got = prices.bar_version_history(spark, "", str(tmp_path), spark.createDataFrame(part, schema))
+    found = [(r.valid_from.hour, r.valid_to and r.valid_to.hour, r.close, r.deliveries) for r in got.orderBy("valid_from").collect()]
+    assert found == [(9, 11, 1.0, 2), (11, 12, 2.0, 1), (12, 14, None, 2), (14, None, 1.0, 1)]

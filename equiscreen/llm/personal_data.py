@@ -147,23 +147,32 @@ def _neighbour_labels(links: np.ndarray, one_hot: np.ndarray) -> np.ndarray:
     return total
 
 
-def train(graph: Graph, steps: int = 400, rate: float = 0.5, decay: float = 1e-3) -> Field:
-    """Maximise the pseudo-likelihood: each token's label given its form and its neighbours' labels.
+def observations(graph: Graph) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different observations of tokens -- form, labels of neighbours, own label -- and how often each occurs."""
+    labels = np.where(graph.labels < 0, OTHER, graph.labels)
+    y = np.eye(OTHER + 1)[labels]
+    x = np.hstack([graph.features, _neighbour_labels(graph.chain, y), _neighbour_labels(graph.skip, y)])
+    kinds, counts = np.unique(np.hstack([x, labels[:, None]]), axis=0, return_counts=True)
+    return kinds[:, :-1], kinds[:, -1].astype(np.int64), counts
+
+
+def train(x: np.ndarray, labels: np.ndarray, counts: np.ndarray, steps: int = 400, rate: float = 0.5,
+          decay: float = 1e-3) -> Field:
+    """Maximise the pseudo-likelihood of ``observations``: each label given the form and the neighbours' labels.
 
     The prior expects equal labels at both ends of a skip link, because texts
     rarely show the patterns a number in two forms.
     """
     n = OTHER + 1
-    y = np.eye(n)[np.where(graph.labels < 0, OTHER, graph.labels)]
-    x = np.hstack([graph.features, _neighbour_labels(graph.chain, y), _neighbour_labels(graph.skip, y)])
-    prior = np.zeros((x.shape[1], n))
+    y, share = np.eye(n)[labels], (counts / max(1, counts.sum()))[:, None]
+    prior = np.zeros((_SHAPES + 2 * n, n))
     prior[-n:] = AGREEMENT * np.eye(n)
     weights = prior.copy()
     speed = np.zeros_like(weights)
     for _ in range(steps if len(x) else 0):
         z = x @ weights
         p = np.exp(z - z.max(1, keepdims=True))
-        gradient = x.T @ (y - p / p.sum(1, keepdims=True)) / len(x) - decay * (weights - prior)
+        gradient = x.T @ (share * (y - p / p.sum(1, keepdims=True))) - decay * (weights - prior)
         speed = 0.9 * speed + rate * gradient / (1 + np.abs(x).max())
         weights += speed
     both = lambda w: (w + w.T) / 2
@@ -215,8 +224,9 @@ def find_personal_data(docs: DataFrame, training_texts: int = TRAINING_TEXTS) ->
 
     Positions count code points, ends are exclusive.  ``base`` has the regular
     forms, ``spans`` these and what the field adds.  Null texts count as empty.
-    The field is trained on at most about ``training_texts`` texts with digits or
-    at signs, chosen by the hash of the text.
+    The field is trained on at most about ``training_texts`` different texts with
+    digits or at signs, chosen by the hash of the text.  Only counts of equal observations
+    leave the tasks, and there are few kinds of them.  Repeated rows get equal spans.
     """
     docs = texts(docs)
     marked = docs.where(F.col("text").rlike("[0-9@]"))
@@ -224,21 +234,13 @@ def find_personal_data(docs: DataFrame, training_texts: int = TRAINING_TEXTS) ->
     sample = marked.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
 
     def observe(rows):
-        # One row per token: a small table, whatever the length of the texts.
         found = [(t, base_spans(t)) for t in rows.column("text").to_pylist()]
-        g = build_graph(found)
-        lists = lambda a: [a.ravel().tolist()]
-        return {"features": lists(g.features), "labels": lists(g.labels), "chain": lists(g.chain), "skip": lists(g.skip)}
-
-    schema = "features array<double>, labels array<int>, chain array<long>, skip array<long>"
-    parts, offset = [], 0
-    for row in map_slices(sample, observe, schema).toLocalIterator():
-        parts.append((np.reshape(row.features, (-1, _SHAPES)), np.array(row.labels, np.int64),
-                      np.reshape(row.chain, (-1, 2)) + offset, np.reshape(row.skip, (-1, 2)) + offset))
-        offset += len(row.labels)
-    columns = list(zip(*parts)) or [(np.empty((0, _SHAPES)),), (np.empty(0, np.int64),), (np.empty((0, 2)),), (np.empty((0, 2)),)]
-    features, labels, chain, skip = (np.concatenate(c) for c in columns)
-    crf = train(Graph([], features, labels, chain.astype(np.int64), skip.astype(np.int64)))
+        x, labels, counts = observations(build_graph(found))
+        return {"x": list(x), "label": labels, "tokens": counts}
+
+    seen = (map_slices(sample, observe, "x array<double>, label long, tokens long").groupBy("x", "label")
+            .agg(F.sum("tokens").alias("tokens")).orderBy("x", "label").toPandas())
+    crf = train(np.array(seen["x"].tolist()).reshape(len(seen), -1), seen["label"].to_numpy(), seen["tokens"].to_numpy())
 
     def scan(rows):
         found = [(t or "", base_spans(t or "")) for t in rows.column("text").to_pylist()]

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from equiscreen.llm import personal_data, secrets
@@ -76,3 +77,16 @@ def test_odd_rows(find, odd_documents, no_documents):
     rows = find(odd_documents).collect()
     assert len(rows) == odd_documents.count() and not any(r.spans for r in rows)
     assert find(no_documents).count() == 0
+
+
+def test_counted_observations_train_the_same_field():
+    """Many copies of a text give the same kinds of observations, and their counts the weight of the copies."""
+    texts = ["card 4111 1111 1111 1111, again 4111-1111-1111-1111", "mail a@b.de or 10.0.0.1, 10.0.0.1", "call +49 30 1234567 no 5"]
+    once = [(t, personal_data.base_spans(t)) for t in texts]
+    whole = personal_data.observations(personal_data.build_graph(once * 50))
+    x, labels, counts = personal_data.observations(personal_data.build_graph(once))
+    assert (whole[0] == x).all() and (whole[1] == labels).all() and (whole[2] == 50 * counts).all()
+    one, other = personal_data.train(x, labels, counts), personal_data.train(*whole)
+    assert np.allclose(one.unary, other.unary) and np.allclose(one.skip, other.skip) and np.diag(one.skip).min() > 0
+    spread = [np.repeat(a, counts, axis=0) for a in (x, labels)]
+    assert np.allclose(personal_data.train(*spread, np.ones(counts.sum(), int)).chain, one.chain)

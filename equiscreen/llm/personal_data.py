@@ -240,7 +240,7 @@ def find_personal_data(docs: DataFrame, training_texts: int = TRAINING_TEXTS) ->
 
     seen = (map_slices(sample, observe, "x array<double>, label long, tokens long").groupBy("x", "label")
             .agg(F.sum("tokens").alias("tokens")).orderBy("x", "label").toPandas())
-    crf = train(np.array(seen["x"].tolist()).reshape(len(seen), -1), seen["label"].to_numpy(), seen["tokens"].to_numpy())
+    crf = train(np.array(seen["x"].tolist()).reshape(-1, _SHAPES + 2 * len(KINDS) + 2), seen["label"].to_numpy(), seen["tokens"].to_numpy())
 
     def scan(rows):
         found = [(t or "", base_spans(t or "")) for t in rows.column("text").to_pylist()]

@@ -159,6 +159,30 @@ def test_callers_folds_in_any_number(spark, small_dir, tmp_path):
     assert scopes == {-1, 0, 1, 2, 3, 4} and own.oof_scores().select("fold").distinct().count() == 5
 
 
+def test_replay_sees_nothing_after_its_date(spark, medium_dir, tmp_path):
+    """The classes of a past run are those of the screen over tables that end before its date."""
+    day, data = dt.date(2024, 12, 30), str(tmp_path / "data")
+    replay = validation.screen_replay_job(spark, medium_dir, str(tmp_path / "a"), run_dates=(day,)).toPandas().set_index("ticker")
+    os.makedirs(data)
+    for name, column in (("daily_bars", "date"), ("macro_obs", "date"), ("fin_statements", "period_end")):
+        spark.read.parquet(f"{medium_dir}/{name}.parquet").filter(F.col(column) < F.lit(day)).write.parquet(f"{data}/{name}.parquet")
+    for name in ("instrument_dump", "profile_cache"):
+        shutil.copyfile(f"{medium_dir}/{name}.parquet", f"{data}/{name}.parquet")
+    then = cascade.buy_signals_cascade(spark, data, str(tmp_path / "b"), as_of=day).filter("reason is null").toPandas().set_index("ticker")
+    assert len(replay) and set(replay.index) == set(then.index)
+    for c in ("step1_class", "final_prediction"):
+        assert (replay[c] == then[c][replay.index]).all()
+    closes = prices.technical_feature_job(spark, medium_dir, write=False).toPandas().set_index("ticker")
+    for r in replay.itertuples():
+        own = closes.loc[r.Index].sort_values("date")["close"]
+        before = int((closes.loc[r.Index]["date"] < day).sum())
+        assert r.entry_close == own.iloc[before - 1]
+        if before + 125 < len(own):
+            assert r.future_return == pytest.approx(own.iloc[before + 125] / r.entry_close - 1) and r.gained == (r.future_return >= 0.15)
+        else:
+            assert r.future_return is None or r.future_return != r.future_return
+
+
 def test_tables_hold_the_rows_of_their_own_run(spark, small_dir, tmp_path):
     out = str(tmp_path / "features")
     earlier = prices.technical_feature_job(spark, small_dir, out, as_of=dt.date(2021, 12, 30))

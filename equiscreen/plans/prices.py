@@ -58,7 +58,7 @@ def merge_into_final(spark: SparkSession, deliveries: DataFrame, path: str) -> D
     if touched:
         merged = bar_ops.final_bars(incoming.unionByName(read_final(spark, path, list(touched))))
         bucket = F.pmod(F.xxhash64("ticker"), F.lit(-(-max(touched.values()) // BARS_PER_TASK)))
-        sinks.publish(merged.select("*", month).repartition("month", bucket), path, ("month",))
+        sinks.publish_partitions(merged.select("*", month).repartition("month", bucket), path, "month")
     return read_final(spark, path)
 
 
@@ -92,7 +92,7 @@ def bar_version_history(spark: SparkSession, data_dir: str, out_dir: str | None
             known = spark.read.schema(schema).parquet(*stored).withColumn("fetched_at", F.explode("fetched"))
             incoming = incoming.unionByName(known.select(*incoming.columns))
         bucket = F.pmod(F.xxhash64("ticker"), F.lit(-(-max(touched.values()) // BARS_PER_TASK)))
-        sinks.publish(bar_ops.bar_versions(incoming).select("*", month).repartition("month", bucket), path, ("month",))
+        sinks.publish_partitions(bar_ops.bar_versions(incoming).select("*", month).repartition("month", bucket), path, "month")
     folders = sinks.partitions(spark, path).values()
     versions = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
     return bar_ops.version_periods(versions)

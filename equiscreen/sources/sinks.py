@@ -8,7 +8,8 @@ once no job reads them.
 
 A table that is merged incrementally is partitioned, and each version holds only
 the partitions it replaces; reading takes every partition from the newest
-version that has it.
+version that has it.  After ``PARTS_AT_MOST`` such versions the whole table is written
+once, and readers look no further back, however long a stream has run.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 
 from equiscreen.session import checkpoint_root
 
+PARTS_AT_MOST = 200
+# Marks a version that holds every partition.
+WHOLE = "_WHOLE"
+
 
 def _children(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder of any file system that Spark reads; none if it doesn't exist."""
@@ -52,10 +57,38 @@ def next_version(spark: SparkSession, path: str) -> str:
     return child(path, f"v{max(begun, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}")
 
 
+def _recent_partitions(spark: SparkSession, path: str) -> tuple[dict[str, str], int]:
+    """Folder of each partition in the newest version that has it, and the number of versions looked at."""
+    found, looked = {}, 0
+    for version in reversed([name for name in _children(spark, path) if name.startswith("v")]):
+        folder = child(path, version)
+        names = _children(spark, folder)
+        if "_SUCCESS" in names:
+            looked += 1
+            for name in names:
+                if "=" in name:
+                    found.setdefault(name, child(folder, name))
+            if WHOLE in names:
+                break
+    return found, looked
+
+
 def partitions(spark: SparkSession, path: str) -> dict[str, str]:
     """Partition name (``column=value``) to its folder in the newest version that has it."""
-    return {name: child(folder, name) for folder in versions(spark, path)
-            for name in _children(spark, folder) if "=" in name}
+    return _recent_partitions(spark, path)[0]
+
+
+def publish_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions of ``column`` that ``df`` holds, and now and then write the whole table anew."""
+    spark = df.sparkSession
+    publish(df, path, (column,))
+    newest, looked = _recent_partitions(spark, path)
+    if looked > PARTS_AT_MOST:
+        value = F.regexp_extract(F.col("_metadata.file_path"), f"/{column}=([^/]+)/", 1).alias(column)
+        folder = publish(spark.read.parquet(*newest.values()).select("*", value), path, (column,))
+        # Until the mark exists, the version is one like any other.
+        mark = spark._jvm.org.apache.hadoop.fs.Path(child(folder, WHOLE))
+        mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark).close()
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

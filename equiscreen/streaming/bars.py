@@ -105,7 +105,7 @@ def refresh_features(spark: SparkSession, path: str, bars_of_touched: DataFrame,
         kept = spark.read.schema(fresh.schema).parquet(*stored).join(touched, "ticker", "left_anti")
         fresh = fresh.unionByName(kept.select(*FEATURE_COLUMNS))
     if names:
-        sinks.publish(fresh.select("*", bucket).repartition("bucket"), path, ("bucket",))
+        sinks.publish_partitions(fresh.select("*", bucket).repartition("bucket"), path, "bucket")
 
 
 def technical_feature_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,

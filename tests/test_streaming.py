@@ -137,3 +137,16 @@ def test_versions_merge_in_any_order(spark, tmp_path):
         got = prices.bar_version_history(spark, "", str(tmp_path), spark.createDataFrame(part, schema))
     found = [(r.valid_from.hour, r.valid_to and r.valid_to.hour, r.close, r.deliveries) for r in got.orderBy("valid_from").collect()]
     assert found == [(9, 11, 1.0, 2), (11, 12, 2.0, 1), (12, 14, None, 2), (14, None, 1.0, 1)]
+
+
+def test_long_streams_write_the_whole_table_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "PARTS_AT_MOST", 3)
+    path, want = str(tmp_path), {}
+    for i in range(11):
+        month = f"2025-{i % 4 + 1:02d}"
+        want[month] = i
+        sinks.publish_partitions(spark.createDataFrame([(i, month)], "n int, month string"), path, "month")
+        newest = sinks.partitions(spark, path)
+        got = {name: spark.read.parquet(folder).first().n for name, folder in newest.items()}
+        assert got == {f"month={m}": n for m, n in want.items()}
+        assert sinks._recent_partitions(spark, path)[1] <= 3

@@ -1,12 +1,13 @@
 """Removal of passages that documents repeat from earlier documents.
 
 Every line, and every sentence inside a line, is a unit.  Runs of neighbouring
-units are hashed, and each run that more than one document holds is linked to
-the first one that holds it: as many links as runs, however many documents share
-a passage.  A run long enough to be a passage is cut from every later document,
-wherever it stands there.  Shorter runs are aligned by patience diff, that is by
-the longest series of common runs in the same order, so that passages are also
-found where the earlier document has lines in between.
+units are hashed; of a few words on, hardly any run is shared by chance.  Each run
+that more than one document holds is linked to the first one that holds it: as many
+links as runs, however many documents share a passage.  The links pair a document
+with earlier ones, and each pair is aligned by patience diff, that is by the longest
+series of common runs in the same order, which also finds passages where the earlier
+document has lines in between.  What was moved is aligned again on its own, if it is
+long enough to be a passage.  The aligned blocks are cut from the later document.
 """
 
 from __future__ import annotations
@@ -134,13 +135,11 @@ def blocks(shared: list[dict], block_words: int = BLOCK_WORDS) -> list[tuple[int
     first holder.
     """
     pairs, held = defaultdict(list), []
-    for row in sorted(shared, key=lambda r: r["at"]):
-        if row["after"] - row["at"] >= block_words:
-            held.append((row["at"], row["after"]))
-        else:
-            pairs[row["first_doc"], row["first_digest"]].append((row["at"], row["after"], row["first_at"]))
+    for row in sorted(shared, key=lambda r: (r["at"], r["after"])):
+        pairs[row["first_doc"], row["first_digest"]].append((row["at"], row["after"], row["first_at"]))
     for pair in pairs.values():
-        held += [pair[i][:2] for i in in_order([place for *_, place in pair])]
+        aligned = set(in_order([place for *_, place in pair]))
+        held += [(at, after) for i, (at, after, _) in enumerate(pair) if i in aligned or after - at >= block_words]
     found: list[list[int]] = []
     for at, after in sorted(held):
         if found and found[-1][1] >= at:
@@ -184,8 +183,9 @@ def without_blocks(text: str, found: list[dict]) -> tuple[str, int]:
 def cut_repeats(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` without the passages that a document with a smaller id holds; ``removed_words`` counts them.
 
-    All rows and columns stay; a copy keeps an empty text.  Null texts and rows
-    without an id are left as they are, and equal rows count as one document.
+    All rows and columns stay, but for an earlier ``removed_words``; a copy keeps an
+    empty text.  Null texts and rows without an id are left as they are, and repeated
+    rows count as one document.
     """
     from xxhash import xxh3_64_intdigest
 

@@ -80,6 +80,18 @@ def test_passages_in_another_order_than_in_their_first_document(spark):
     assert cut(spark, "".join(mixed), "".join(short), "".join(short))[1:] == ["".join(short), ""]
 
 
+def test_equals_brute_force(spark):
+    """Documents of long lines in any order, some shared: a line goes if any earlier document has it."""
+    rng, pool = random.Random(7), [" ".join(lines(200 + i, 3)).replace("\n", " ") + "\n" for i in range(60)]
+    docs = [[rng.choice(pool) if rng.random() < 0.5 else " ".join(lines(1000 + 20 * i + k, 3)).replace("\n", " ") + "\n"
+             for k in range(rng.randint(0, 12))] for i in range(80)]
+    seen, expected = set(), []
+    for doc in docs:
+        expected.append("".join(line for line in doc if line not in seen))
+        seen.update(doc)
+    assert cut(spark, *map("".join, docs)) == expected
+
+
 def test_odd_rows(odd_documents, odd_rows, no_documents):
     rows = line_dedup.cut_repeats(odd_documents).collect()
     assert len(rows) == len(odd_rows)

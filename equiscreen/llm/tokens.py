@@ -30,7 +30,7 @@ class WordEncoder:
     ordinary text.
     """
 
-    def __init__(self, model_json: str, cache_words: int = 400_000, special_tokens: bool = True):
+    def __init__(self, model_json: str, cache_words: int = 800_000, special_tokens: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -42,6 +42,10 @@ class WordEncoder:
         self._letters.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(" ", "merged_with_next"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        # The byte-level alphabet leaves plain letters as they are and writes a space as \u0120.
+        self._plain_letters = Tokenizer.from_str(model_json)
+        self._plain_letters.encode_special_tokens = True
+        self._plain_letters.pre_tokenizer = pre_tokenizers.Metaspace("\u0120", "never", True)
         # Texts that hold a special token are rare and encoded in one call.
         self._plain = Tokenizer.from_str(model_json)
         self._special = [t.content for t in self._plain.get_added_tokens_decoder().values() if t.special] if special_tokens else []
@@ -69,7 +73,10 @@ class WordEncoder:
         marked = [w for w in rest if w[-1] in _MARKS and w[:-1].isalpha()]
         self._learn(self._full, list(rest.difference(marked)))
         letters.update(w[:-1] for w in marked)
-        self._learn(self._letters, list(letters.difference(self._words)))
+        letters = letters.difference(self._words)
+        plain = set(filter(str.isascii, letters))
+        self._learn(self._plain_letters, list(plain))
+        self._learn(self._letters, list(letters - plain))
         for word in marked:
             self._words[word] = self._words[word[:-1]] + self._marks[word[-1]]
 

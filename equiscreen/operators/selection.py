@@ -1,16 +1,17 @@
 """Training-set statistics of the model stage, computed for all tickers at once.
 
 The model stage fits one pipeline per ticker and training scope (``scope`` -1
-is all labelled rows; 0, 1, 2 are all rows outside that fold).  Instead of a
-loop over tickers, every statistic here is a grouped aggregate keyed by
-``(ticker, scope, feature)`` over the long training matrix.  Aggregates combine
-partially on the map side; the exact median keeps a value-count map per group,
-which is bounded by the rows of one ticker's window.
-
-Median filling is folded into the algebra: a feature's filled values are its
-non-null values plus ``n - k`` copies of the median, so means, variances and
-class statistics of the filled column follow from the non-null aggregates
-(Chan's pairwise update), without a second pass that writes filled values.
+is all labelled rows; 0, 1, ... are all rows outside that fold).
+
+For the statistics jobs every figure is a grouped aggregate keyed by ticker and
+feature over the long training matrix.  Median filling is folded into the algebra:
+a feature's filled values are its non-null values plus ``n - k`` copies of the
+median, so means, variances and class statistics of the filled column follow from
+the non-null aggregates (Chan's pairwise update), without a second pass.
+
+The model stage needs all scopes of all features of a ticker at once.
+:func:`scope_statistics` takes them from one row per day, which spares it a row per
+day and feature.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equiscreen import params
+from equiscreen.session import ship_package
 
 SCOPE_ALL = -1
 
@@ -201,6 +203,7 @@ def scope_statistics(train: DataFrame, n_folds: int = params.N_FOLDS, ordered: b
                     **{c: pa.array(v, from_pandas=True) for c, v in found.items()}}))
         return pa.concat_tables(tables)
 
+    ship_package(train.sparkSession)
     return train.select("ticker", "fold", "target", "values").groupBy("ticker").applyInArrow(statistics, STATISTICS)
 
 

@@ -4,9 +4,9 @@ Pipeline of one scope: median fill -> drop empty and constant features ->
 standard scaling -> ANOVA top 40 -> forward selection of 12 by inner 3-fold
 accuracy -> class-weighted penalised logistic regression.
 
-Statistics, screening and scoring are Spark aggregates and joins
-(``selection``).  Only the iterative part -- forward selection and the final
-fit -- runs in Python, in ``applyInPandas`` grouped by ``(ticker, scope)``.
+Statistics come from ``selection``; screening, the scaled design and scoring are
+Spark expressions.  The iterative part -- forward selection and the final fit --
+runs in Python, in ``applyInPandas`` grouped by ``(ticker, scope)``.
 Each group receives at most 40 scaled features per training row of one
 ticker's look-back window, so a group is bounded by the calendar, not by the
 size of the data set.

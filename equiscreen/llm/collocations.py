@@ -113,7 +113,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
         for lang, words, ids in word_blocks(batches):
             found = np.bincount(ids[ids >= 0], minlength=len(words))
             used = np.flatnonzero(found)
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(used), pa.string()), "phrase": as_string(words.take(used)), "f": found[used]})
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array([lang] * len(used), pa.string()), "phrase": as_string(words.take(used)), "f": found[used]})
 
     return docs.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
@@ -180,8 +181,8 @@ def grouped(suffixes: DataFrame, most_words: int, group_leaves: int) -> DataFram
     words = F.lit(1)
     for depth in range(1, most_words):
         found = heavy.where(F.col("depth") == depth).select(F.col("lang").alias("l"), F.col("prefix"), F.lit(1).alias(f"heavy_{depth}"))
-        suffixes = (suffixes.join(found, (F.col("lang") == F.col("l")) & (F.substring_index("suffix", " ", depth) == F.col("prefix")), "left")
-                    .drop("l", "prefix"))
+        same = (F.col("lang") == F.col("l")) & (F.substring_index("suffix", " ", depth) == F.col("prefix"))
+        suffixes = suffixes.join(found, same, "left").drop("l", "prefix")
         words = words + F.coalesce(f"heavy_{depth}", F.lit(0))
     groups = max(1, -(-2 * suffixes.count() // group_leaves))
     return (suffixes.withColumn("prefix_words", words)
@@ -221,7 +222,8 @@ def subtrees(leaves, most_words: int, min_count: int):
     return pa.Table.from_pydict(found, pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("f", pa.int64())]))
 
 
-def phrase_counts(docs: DataFrame, most_words: int = 5, min_count: int = 100, group_leaves: int = GROUP_LEAVES) -> tuple[DataFrame, DataFrame]:
+def phrase_counts(docs: DataFrame, most_words: int = 5, min_count: int = 100,
+                  group_leaves: int = GROUP_LEAVES) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, f`` of all phrases up to ``most_words`` words that occur ``min_count`` times, and ``lang, n`` of all words.
 
     Texts are lower-cased in A-Z and split into pieces at punctuation and line

@@ -271,7 +271,8 @@ def best_in_windows(blocks: Blocks, asks: DataFrame, k: int, same_label: bool, a
                 for zone in zones.to_pylist():
                     rows = read(zone["file"], zone["row_group"])
                     questions = np.flatnonzero(np.unpackbits(np.frombuffer(zone["asked"], np.uint8), count=len(asked["anchor_id"])))
-                    search_block(best, asked, questions, rows.column("vec_id").to_numpy(), rectangle(rows.column("terms").combine_chunks(), width))
+                    terms = rectangle(rows.column("terms").combine_chunks(), width)
+                    search_block(best, asked, questions, rows.column("vec_id").to_numpy(), terms)
             yield pa.RecordBatch.from_pydict({
                 "anchor_id": asked["anchor_id"][best.question], "positive_id": asked["positive_id"][best.question],
                 "vec_id": best.vec_id, "score": best.score.astype(np.int64)})

@@ -13,10 +13,10 @@ long enough to be a passage.  The aligned blocks are cut from the later document
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
-from itertools import accumulate
+from bisect import bisect_left
+from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +35,15 @@ _UNSPACED = re.compile(f"[{_SPACED_SENTENCES}\u3040-\u30ff\u3400-\u4dbf\u4e00-\u
 _UNSPACED_PART = re.compile(rf"(?:[^\n.!? {_FULL}]|(?<![{_SPACED_SENTENCES}]) |[.!?](?! ))*"
                             rf"(?:{_END}|(?<=[{_SPACED_SENTENCES}]) |\Z)")
 UNSPACED_LETTERS = 2
+# An odd number and its inverse modulo 2**64, and one to tell repeats apart.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+TIMES = np.uint64(0xC2B2AE3D27D4EB4F)
 RUNS = "doc_id long, digest long, run long, at int, after int"
 
 
-def units(text: str | None) -> list[tuple[str, int]]:
-    """The text cut into units with their number of words; joined, they are the text.
+def units(text: str | None) -> list[tuple[str, int, str]]:
+    """The text cut into units, each with its number of words and its words alone; joined, the units are the text.
 
     Where a script has no spaces between words, ``UNSPACED_LETTERS`` letters count
     as a word.  Blank parts belong to the next unit, or at the end to the last one.
@@ -47,63 +51,72 @@ def units(text: str | None) -> list[tuple[str, int]]:
     text = text or ""
     unspaced = not text.isascii() and _UNSPACED.search(text) is not None
     found, blank = [], ""
-    for part in filter(None, (_UNSPACED_PART if unspaced else _PART).findall(text)):
-        words = len(part.split())
+    for part in (_UNSPACED_PART if unspaced else _PART).findall(text):
+        split = part.split()
+        words = len(split)
         if unspaced:
             words = max(words, len(_UNSPACED.findall(part)) // UNSPACED_LETTERS)
         if words:
-            found.append((blank + part, words))
+            found.append((blank + part, words, " ".join(split)))
             blank = ""
         else:
             blank += part
     if blank:
-        last, words = found.pop() if found else ("", 0)
-        found.append((last + blank, words))
+        last, words, alone = found.pop() if found else ("", 0, "")
+        found.append((last + blank, words, alone))
     return found
 
 
-def runs(offsets: list[int], block_words: int) -> set[tuple[int, int]]:
-    """Runs of units, (first, after the last), to look up in other documents.
+def runs(offsets: np.ndarray, block_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of units to look up in other documents: their first units, and the units after their last.
 
     ``offsets`` has the number of words before each unit, and of all.  The runs are the
     shortest ones of ``block_words`` words that begin or end at a unit, which
     together cover any longer passage, and the shortest ones of ``RARE_WORDS``.
     """
-    last, found = len(offsets) - 1, set()
-    for i, words in enumerate(offsets):
-        for least in (RARE_WORDS, block_words):
-            after = bisect_left(offsets, words + least, i)
-            if after <= last:
-                found.add((i, after))
-        first = bisect_right(offsets, words - block_words, 0, i + 1) - 1
-        if first >= 0:
-            found.add((first, i))
-    return found
+    every, size = np.arange(len(offsets)), len(offsets)
+    pairs = [(every, np.searchsorted(offsets, offsets + least)) for least in (RARE_WORDS, block_words)]
+    pairs.append((np.searchsorted(offsets, offsets - block_words, "right") - 1, every))
+    return np.divmod(np.unique(np.concatenate([first[ok] * size + after[ok] for first, after in pairs
+                                               for ok in [(first >= 0) & (after < size)]])), size)
+
+
+def times_before(keys: np.ndarray) -> np.ndarray:
+    """How often each key occurs earlier in ``keys``."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    earlier = np.empty(len(keys), np.uint64)
+    earlier[order] = np.arange(len(keys)) - np.searchsorted(ordered, ordered)
+    return earlier
 
 
 def run_hashes(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per run of units, with the number of words before it and up to its end.
 
-    A run shorter than a block that a document repeats counts as another run each time.
+    A run's hash is a polynomial in the hashes of its units.  A run shorter than a
+    block that a document repeats counts as another run each time.
     """
-    from xxhash import xxh3_64_digest, xxh3_64_intdigest
+    from xxhash import xxh3_64_intdigest
 
     def hashes(rows):
-        out = {name: [] for name in ("doc_id", "digest", "run", "at", "after")}
+        names = ("doc_id", "digest", "run", "at", "after")
+        found = {name: [np.empty(0, np.int64)] for name in names}
         for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text").to_pylist()):
-            times, digest, parts = Counter(), _signed(xxh3_64_intdigest((text or "").encode())), units(text)
-            keys = [xxh3_64_digest(" ".join(unit.split()).encode()) for unit, _ in parts]
-            offsets = [0, *accumulate(words for _, words in parts)]
-            for first, after in sorted(runs(offsets, block_words)):
-                key = b"".join(keys[first:after])
-                if offsets[after] - offsets[first] < block_words:
-                    times[key] += 1
-                out["doc_id"].append(doc_id)
-                out["digest"].append(digest)
-                out["run"].append(_signed(xxh3_64_intdigest(key, times[key])))
-                out["at"].append(offsets[first])
-                out["after"].append(offsets[after])
-        return out
+            parts = units(text)
+            offsets = np.cumsum([0, *(words for _, words, _ in parts)])
+            first, after = runs(offsets, block_words)
+            powers = BASE ** np.arange(len(offsets), dtype=np.uint64)
+            keys = np.array([0, *(xxh3_64_intdigest(alone.encode()) for *_, alone in parts)], np.uint64)
+            sums = np.cumsum(keys * powers[::-1], dtype=np.uint64)
+            # The same units give the same number wherever they stand.
+            run = (sums[after] - sums[first]) * INVERSE ** (len(parts) - after).astype(np.uint64)
+            short = offsets[after] - offsets[first] < block_words
+            run[short] += (times_before(run[short]) + np.uint64(1)) * TIMES
+            digest = _signed(xxh3_64_intdigest((text or "").encode()))
+            for name, values in zip(names, (np.full(len(run), doc_id), np.full(len(run), digest), run.view(np.int64),
+                                            offsets[first], offsets[after])):
+                found[name].append(values)
+        return {name: np.concatenate(values) for name, values in found.items()}
 
     return map_slices(texts(docs).where("doc_id is not null"), hashes, RUNS)
 
@@ -171,7 +184,7 @@ def repeated_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
 def without_blocks(text: str, found: list[dict]) -> tuple[str, int]:
     """The text without the units inside the given blocks, and the number of words removed."""
     kept, at, left = [], 0, sorted((block["first"], block["after"]) for block in found)
-    for unit, words in units(text):
+    for unit, words, _ in units(text):
         while left and left[0][1] <= at:
             left.pop(0)
         if not left or at < left[0][0]:

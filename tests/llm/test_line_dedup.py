@@ -13,7 +13,7 @@ def lines(seed: int, n: int) -> list[str]:
 
 def test_units_are_the_text(prose):
     for text in (prose(1, 300), "", "\n\n", "a. b", "One two three four. x\ny z! Last", " \n.", "é " * 50):
-        assert "".join(unit for unit, _ in line_dedup.units(text)) == text
+        assert "".join(unit for unit, *_ in line_dedup.units(text)) == text
 
 
 def test_longest_run_in_order():

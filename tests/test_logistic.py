@@ -50,3 +50,38 @@ def test_forward_selection_finds_planted_feature():
     chosen, scores = logistic.forward_select(X[:, :40], y, np.arange(len(y)) % 3, 5)
     assert chosen[0] == 7 and len(chosen) == 5 and len(set(chosen)) == 5
     assert scores[0] > 0.8
+
+
+def test_forward_selection_equals_finished_fits_of_all_candidates():
+    rng = np.random.default_rng(4)
+    X = np.cumsum(rng.normal(size=(150, 9)), 0)
+    X = (X - X.mean(0)) / X.std(0)
+    X[:, 6] = X[:, 2]
+    y = (X[:, 0] + X[:, 3] + rng.normal(size=150) > 0.6).astype(float)
+    folds = rng.permutation(150) % 3
+    W = np.stack([logistic.balanced_weights(y, folds != f) for f in range(3)])
+    want, scores = [], []
+    for _ in range(6):
+        rest = [j for j in range(9) if j not in want]
+        shared = logistic.with_intercept(X[:, want])
+        z = logistic.fit_extended(shared, X[:, rest], y, W, np.zeros((3, shared.shape[1])))[1]
+        accuracy = np.mean([((z[f] > 0) == (y > 0))[:, folds == f].mean(-1) for f in range(3)], 0)
+        want.append(rest[int(np.argmax(accuracy.round(12)))])
+        scores.append(accuracy.max())
+    got = logistic.forward_select(X, y, folds, 6)
+    assert got[0] == want and np.allclose(got[1], scores)
+
+
+def test_a_settled_row_keeps_its_class():
+    """Counts before the fits are finished enclose those of the finished fits."""
+    X, y = _data(n=200, p=8)
+    held = np.arange(200) % 3 == 0
+    weights = logistic.balanced_weights(y, ~held)
+    final = logistic.fit_extended(np.ones((200, 1)), X, y, weights[None], np.zeros((1, 1)))[1][0]
+    hits = ((final > 0) == (y > 0))[:, held].sum(-1)
+    fits = logistic.FoldFits((X[~held], y[~held], weights[~held]), (X[held], y[held]), [], np.arange(8), np.zeros(1))
+    for _ in range(8):
+        fits.step()
+        low, high = fits.hits()
+        assert (low <= hits).all() and (hits <= high).all()
+    assert (low == high).all()

@@ -139,3 +139,37 @@ def test_folds_are_numbered_from_zero(spark):
     folds = spark.createDataFrame([(str(i), f) for i, f in enumerate([7, 3, None, -5, 3, 20])], "ticker string, fold int")
     found, count = selection.numbered_folds(folds)
     assert count == 3 and [r.fold for r in found.orderBy("ticker").collect()] == [1, 0, -1, -1, 0, 2]
+
+
+def test_rows_with_all_features_give_the_figures_of_the_long_matrix(spark):
+    names = ["x", "y", "flat", "empty"]
+    rows = [(t, d, y, n, v) for t, _, d, y, n, v in _folded_rows(5)]
+    long = spark.createDataFrame(rows, "ticker string, date date, target int, feature string, value double")
+    days = {}
+    for ticker, date, target, feature, value in rows:
+        days.setdefault((ticker, date, target), {})[feature] = value
+    wide = spark.createDataFrame([(*key, [v[n] for n in names]) for key, v in days.items()],
+                                 "ticker string, date date, target int, values array<double>")
+    keys, found = ("ticker",), []
+    for frame in (long, wide):
+        stats = selection.feature_stats(frame, keys)
+        scores = selection.anova_f(stats, selection.class_stats(frame, keys), keys)
+        label = "feature" if frame is long else "ordinal"
+        found.append([{(r.ticker, r[label] if frame is long else names[r[label] - 1]): r for r in part.collect()}
+                      for part in (stats, scores)])
+    (want, want_f), (got, got_f) = found
+    assert set(got) == set(want) and set(got_f) == set(want_f) and len(got_f) == 4
+    for key, r in want.items():
+        assert (got[key].n, got[key].n_values, got[key].status) == (r.n, r.n_values, r.status)
+        assert all((got[key][c] is None) == (r[c] is None) and np.isclose(got[key][c] or 0, r[c] or 0) for c in ("median", "mean", "std"))
+        known = sorted(v for t, _, _, n, v in rows if (t, n) == key and v is not None)
+        assert got[key].middle == (known[(len(known) - 1) // 2] if known else None)
+    assert all(np.isclose(got_f[key].f_score, r.f_score) for key, r in want_f.items())
+
+
+def test_drift_counts_values_outside_the_training_range(spark):
+    days = [(0, [1.0, None, 3.0]), (1, [2.0, None, None]), (None, [2.5, 1.0, None]), (None, [1.5, 1.0, 4.0]), (None, [0.0, 1.0, None])]
+    frame = spark.createDataFrame([("A", D0 + dt.timedelta(days=i), t, v) for i, (t, v) in enumerate(days)],
+                                  "ticker string, date date, target int, values array<double>")
+    got = [tuple(r) for r in selection.range_drift(frame).orderBy("ordinal").collect()]
+    assert got == [("A", 1, 1.0, 2.0, 3, 2, 0.0, True), ("A", 3, 3.0, 3.0, 1, 1, None, None)]

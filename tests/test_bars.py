@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from equiscreen.operators import bars
+from equiscreen.plans import prices
 from equiscreen.plans.prices import merge_into_final
 from equiscreen.sources.tables import RAW_SCHEMAS
 
@@ -62,3 +63,18 @@ def test_history_window_drops_open_bar(spark):
             ("A", dt.date(2022, 12, 30), 1.0, 1.0, 1.0, 1.0, 1.0, 1, T1)]
     got = sorted(r.date for r in bars.closed_history(_raw(spark, rows)).collect())
     assert got == [dt.date(2022, 12, 31), dt.date(2025, 12, 29)]
+
+
+def _many(spark):
+    return _raw(spark, [(f"T{i}", D1, 1.0, 1.0, 1.0, 1.0, 1.0, i, T1) for i in range(400)])
+
+
+def _largest_file(spark, pattern):
+    rows = spark.read.parquet(pattern).groupBy("_metadata.file_path").count()
+    return rows.agg({"count": "max"}).first()[0]
+
+
+def test_a_larger_month_is_merged_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(prices, "BARS_PER_TASK", 5)
+    merged = merge_into_final(spark, _many(spark), str(tmp_path / "final"))
+    assert merged.count() == 400 and _largest_file(spark, str(tmp_path / "final" / "v*")) < 40

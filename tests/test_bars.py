@@ -78,3 +78,10 @@ def test_a_larger_month_is_merged_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(prices, "BARS_PER_TASK", 5)
     merged = merge_into_final(spark, _many(spark), str(tmp_path / "final"))
     assert merged.count() == 400 and _largest_file(spark, str(tmp_path / "final" / "v*")) < 40
+
+
+def test_more_versions_are_kept_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(prices, "BARS_PER_TASK", 5)
+    periods = prices.bar_version_history(spark, "", str(tmp_path / "versions"), _many(spark))
+    assert periods.count() == 400 and _largest_file(spark, str(tmp_path / "versions" / "v*")) < 40
+    assert periods.rdd.getNumPartitions() == 80

@@ -150,3 +150,21 @@ def test_long_streams_write_the_whole_table_now_and_then(spark, tmp_path, monkey
         got = {name: spark.read.parquet(folder).first().n for name, folder in newest.items()}
         assert got == {f"month={m}": n for m, n in want.items()}
         assert sinks._recent_partitions(spark, path)[1] <= 3
+
+
+def _deliver_month(spark, tmp_path, monkeypatch):
+    """A month of 400 made-up bars, of which a task is to take about five."""
+    monkeypatch.setattr(prices, "BARS_PER_TASK", 5)
+    day, seen = dt.date(2025, 1, 6), dt.datetime(2025, 1, 6, 20)
+    bars_of_day = [(f"T{i}", day, 1.0, 1.0, 1.0, 1.0, 1.0, i, seen) for i in range(400)]
+    spark.createDataFrame(bars_of_day, RAW_SCHEMAS["daily_bars"]).write.parquet(str(tmp_path / "data" / "daily_bars.parquet"))
+    return str(tmp_path / "data"), str(tmp_path / "out")
+
+
+def _largest_file(spark, out):
+    return spark.read.parquet(f"{out}/bars/v*").groupBy("_metadata.file_path").count().agg({"count": "max"}).first()[0]
+
+
+def test_a_larger_batch_is_merged_by_more_tasks(spark, tmp_path, monkeypatch):
+    data, out = _deliver_month(spark, tmp_path, monkeypatch)
+    assert bar_stream_upsert(spark, data, out).count() == 400 and _largest_file(spark, out) < 40

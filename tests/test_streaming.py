@@ -168,3 +168,8 @@ def _largest_file(spark, out):
 def test_a_larger_batch_is_merged_by_more_tasks(spark, tmp_path, monkeypatch):
     data, out = _deliver_month(spark, tmp_path, monkeypatch)
     assert bar_stream_upsert(spark, data, out).count() == 400 and _largest_file(spark, out) < 40
+
+
+def test_latest_prices_of_a_larger_batch_come_from_more_tasks(spark, tmp_path, monkeypatch):
+    data, out = _deliver_month(spark, tmp_path, monkeypatch)
+    assert latest_price_stream(spark, data, out).count() == 400 and _largest_file(spark, out) < 40

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equiscreen.plans import cascade
-from equiscreen.sources import reports
+from equiscreen.sources import reports, sinks
 
 # Made-up predictions.
 OLD = [{"stock_name": "A", "final_prediction": "UP", "step1_model": {"cv_accuracy": 0.7}},
@@ -65,3 +65,10 @@ def test_written_report_reads_back(spark, tmp_path, rows):
     assert sorted(map(tuple, back.select("stock_name", "company_name", "latest_price", "step1_model.cv_accuracy").collect())) == sorted(
         (r.stock_name, r.company_name, r.latest_price, 0.5) for r in predictions.collect())
     assert cascade.report_view(spark, "", stored=folder).count() == rows
+
+
+def test_documents_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(60).select(F.concat(F.lit("T"), "id").alias("ticker"), "id").coalesce(1)
+    sinks.write_json(rows, str(tmp_path / "payloads"), ("ticker",))
+    files = [p.name for p in (tmp_path / "payloads").glob("v*/ticker=*/*.json")]
+    assert len(files) == 60 and len({name[:10] for name in files}) > 3

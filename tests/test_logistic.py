@@ -85,3 +85,20 @@ def test_a_settled_row_keeps_its_class():
         low, high = fits.hits()
         assert (low <= hits).all() and (hits <= high).all()
     assert (low == high).all()
+
+
+def test_folds_refined_together_equal_single_folds():
+    """Folds of unequal size are filled up with rows that change neither the fits nor the hits."""
+    X, y = _data(n=200, p=8)
+    folds = np.minimum(np.arange(200) % 7, 2)
+    held = [folds == f for f in range(3)]
+    weights = np.stack([logistic.balanced_weights(y, ~rows) for rows in held])
+    together = logistic.FoldFits(logistic._padded(X, [(y, 0.0), (weights, 0.0)], [~rows for rows in held]),
+                                 logistic._padded(X, [(y, np.nan)], held), [], np.arange(8), np.zeros((3, 1)))
+    single = [logistic.FoldFits((X[~rows], y[~rows], w[~rows]), (X[rows], y[rows]), [], np.arange(8), np.zeros(1))
+              for rows, w in zip(held, weights)]
+    for _ in range(6):
+        for fits in (together, *single):
+            fits.step()
+    assert np.allclose(together.theta, np.stack([fits.theta for fits in single]))
+    assert (np.stack(together.hits(), 1) == np.stack([fits.hits() for fits in single])).all()

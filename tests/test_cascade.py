@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equiscreen import params
-from equiscreen.operators import fundamentals, report, selection
+from equiscreen.operators import fundamentals, report, selection, training
 from equiscreen.plans import cascade, model, prices, profiles, validation
 from equiscreen.plans.fundamentals import fundamental_scorecard
 from equiscreen.sources import sinks
@@ -159,6 +159,32 @@ def test_callers_folds_in_any_number(spark, small_dir, tmp_path):
     assert scopes == {-1, 0, 1, 2, 3, 4} and own.oof_scores().select("fold").distinct().count() == 5
 
 
+def test_only_the_models_a_result_needs_are_fitted(spark, small_dir, monkeypatch):
+    """Selected features come from final models, out-of-fold scores from those of the folds."""
+    fitted = []
+
+    def fit(design, terms, *more):
+        fitted.append({tuple(r) for r in terms.select("ticker", "scope").distinct().collect()})
+        return fit_models(design, terms, *more)
+
+    fit_models = training.fit_models
+    monkeypatch.setattr(training, "fit_models", fit)
+    whole = model.ModelStage(spark, small_dir)
+    want = whole.models().filter("scope = -1 and step is not null").select("ticker", "step", "term").collect()
+    got = model.forward_selection(spark, small_dir).select("ticker", "step", "feature").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    scores = model.out_of_fold_scores(spark, small_dir)
+    assert scores.select("ticker", "date", "fold").exceptAll(whole.folds.select("ticker", "date", "fold")).isEmpty()
+    lacking = {r.ticker for r in whole.fallback.collect()}
+    final = {key for key in fitted[0] if key[1] == -1}
+    assert fitted[1] == final and fitted[2] == {key for key in fitted[0] if key[1] >= 0 or key[0] in lacking}
+    assert scores.count() == whole.folds.count()
+    fitted.clear()
+    timed = whole.with_folds(selection.time_folds(whole.labelled()), ordered=True, n_folds=3)
+    assert {r.scope for r in timed.models().select("scope").distinct().collect()} >= {-1}
+    assert all(scope >= 0 for _, scope in fitted[0])
+
+
 def test_replay_sees_nothing_after_its_date(spark, medium_dir, tmp_path):
     """The classes of a past run are those of the screen over tables that end before its date."""
     day, data = dt.date(2024, 12, 30), str(tmp_path / "data")

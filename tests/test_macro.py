@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from equiscreen.operators import macro
 
@@ -79,3 +80,9 @@ def test_feature_names_by_kind(spark):
     names = {r.feature for r in feats.select("feature").distinct().collect()}
     assert "SPY_21D_ret" in names and "^TNX_Level" in names and "^TNX_21D_diff" in names
     assert "SPY_Level" not in names and "SPY_252D_ret" not in names
+
+
+def test_series_are_dealt_to_several_tasks(spark):
+    grid = spark.createDataFrame([(name, dt.date(2024, 1, 1), 1.0) for name in "abcdefgh"], "series string, date date, value double")
+    tasks = macro._window_columns(grid).select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks > 1

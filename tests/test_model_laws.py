@@ -83,3 +83,9 @@ def test_out_of_fold_quality_is_consistent(spark, small_dir):
             tpr = r.tp / r.positives
             fpr = r.fp / (r.labelled - r.positives)
             assert abs((tpr - fpr) - r.ks) < 1e-12
+
+
+def test_many_fits_share_a_bounded_number_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert model.fit_partitions(spark.range(80)) == 10
+    assert model.fit_partitions(spark.range(10_000 * cores)) == 32 * cores

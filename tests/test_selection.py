@@ -128,6 +128,22 @@ def test_scope_statistics_equal_per_scope_aggregates(spark):
         assert close(got[key].f_score, scores.get(key)), key
 
 
+def test_only_features_that_can_lead_are_described(spark):
+    rng = random.Random(3)
+    # The last two features are equal, so both can be the second best; one is constant and one empty.
+    rows = []
+    for i in range(60):
+        target, noise = i % 2, rng.random()
+        rows.append(("A", i % 3, target, [rng.random(), 9.0 * target + noise, 5.0, None, rng.random(), target + noise, target + noise]))
+    days = spark.createDataFrame(rows, "ticker string, fold int, target int, values array<double>")
+    every = {(r.scope, r.ordinal): r for r in selection.scope_statistics(days).collect()}
+    found = {(r.scope, r.ordinal): r for r in selection.scope_statistics(days, leading=2).collect()}
+    assert set(found) == {(scope, ordinal) for scope in (-1, 0, 1, 2) for ordinal in (2, 6, 7)}
+    assert all(every[key] == row for key, row in found.items())
+    # With fewer usable features than asked for, all of them stay.
+    assert {r.ordinal for r in selection.scope_statistics(days, leading=6).collect()} == {1, 2, 5, 6, 7}
+
+
 def test_ordered_scopes_hold_earlier_folds(spark):
     wide = spark.createDataFrame([("A", f, i % 2, [float(10 * f + i)]) for f in (-1, 0, 1, 2) for i in range(f + 3)],
                                  "ticker string, fold int, target int, values array<double>")

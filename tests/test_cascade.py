@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import shutil
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -185,6 +186,18 @@ def test_only_the_models_a_result_needs_are_fitted(spark, small_dir, monkeypatch
     assert all(scope >= 0 for _, scope in fitted[0])
 
 
+def test_replayed_dates_are_decided_side_by_side():
+    both = threading.Barrier(2, timeout=30)
+    decided = []
+
+    class Stage:
+        def decision(self):
+            decided.append(both.wait())
+
+    validation.decide_together([Stage(), Stage()])
+    assert sorted(decided) == [0, 1]
+
+
 def test_replay_sees_nothing_after_its_date(spark, medium_dir, tmp_path):
     """The classes of a past run are those of the screen over tables that end before its date."""
     day, data = dt.date(2024, 12, 30), str(tmp_path / "data")
